@@ -8,9 +8,9 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows
-from wardlake.operators.cleaning import Rules, cap_at_fences, clean, clean_to_fixed_point, fill_gaps
-from wardlake.operators.frequencies import commonest_values
-from wardlake.operators.profiling import describe_variety, narrow_integers
+from wardlake.operators.cleaning import Rules, cap_at_fences, clean, clean_and_audit, clean_to_fixed_point, fill_gaps
+from wardlake.operators.frequencies import commonest_values, distinct_estimates
+from wardlake.operators.profiling import narrow_integers
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.session import local_frame
 
@@ -22,7 +22,8 @@ def rules(request):
     return request.param
 
 
-def test_histogram_quantiles_equal_sorted_ones_to_the_last_bit(spread_spark):
+@pytest.mark.parametrize("max_values", [0, 100], ids=["many_groups", "few_groups"])
+def test_histogram_quantiles_equal_sorted_ones_to_the_last_bit(spread_spark, max_values):
     chance, probabilities = random.Random(3), [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
     groups = {
         "normal": [chance.gauss(0, 1) for _ in range(3000)],
@@ -32,10 +33,11 @@ def test_histogram_quantiles_equal_sorted_ones_to_the_last_bit(spread_spark):
         "infinite ends": [-INFINITY, INFINITY, *map(float, range(30))],
         None: [2.5],
     }
-    values = local_frame(spread_spark, [(key, v) for key, own in groups.items() for v in own], "`a.b` string, value double")
+    rows = [(key, value) for key, own in groups.items() for value in own]
+    arguments = (local_frame(spread_spark, rows, "`a.b` string, `{x}` double"), ["{x}"], probabilities, ["a.b"])
     by_sorting, by_histogram = (
-        {row[0]: (row.n, row.quantiles) for row in exact_quantiles(values, ["a.b"], probabilities, **limit).collect()}
-        for limit in ({}, {"max_values_in_task": 0})
+        {row[0]: (row.n, row.quantiles) for row in exact_quantiles(*arguments, **limit).collect()}
+        for limit in ({}, {"max_values_in_task": max_values})
     )
     assert by_histogram == by_sorting
     for key, own in groups.items():
@@ -66,7 +68,7 @@ def test_gaps_get_the_median_or_the_smallest_commonest_value(spark, rules):
 def test_ties_go_by_code_point_and_empty_text_is_a_value(spark):
     frame = local_frame(spark, [("\U0001f600", ""), ("\uffff", ""), (None, "x")], "a string, b string")
     assert_same_rows(commonest_values(frame, ["a", "b"]), [("a", "\uffff", 1, 2), ("b", "", 2, 1)])
-    assert_same_rows(describe_variety({"t": frame}), [("t", "a", 2, 2), ("t", "b", 3, 2)])
+    assert_same_rows(distinct_estimates(frame, ["a", "b"]), [("a", 2, 2), ("b", 3, 2)])
 
 
 def test_equal_quartiles_flatten_a_column_unless_told_not_to(spark, rules):
@@ -108,6 +110,26 @@ def test_cleaning_repeats_for_as_long_as_capping_makes_repeats(spark, rules):
     assert_same_rows(stable, [row.values() for row in rows])
 
 
+def test_rows_that_capping_made_equal_are_told_apart_from_the_rest(spark, rules):
+    # The quartiles of x are 3 and 9, so its upper fence is 18, on which one row lies already.
+    rows = [(str(x), float(x), None) for x in range(10)] + [("far", x, None) for x in (18.0, 50.0, 60.0)]
+    cleaning = clean(local_frame(spark, rows, "id string, x double, empty double"), rules)
+    assert_same_rows(cleaning.rows, [*rows[:10], *[("far", 18.0, None)] * 3])
+    assert_same_rows(cleaning.distinct_rows, rows[:11])
+
+
+def test_the_audit_covers_complete_and_empty_columns_too(spark, rules):
+    rows = [(-90, 1.0, None), (2, None, None), (3, 3.0, None), (4, 5.0, None), (101, NAN, None), (101, None, None)]
+    _, audit = clean_and_audit(local_frame(spark, rows, "complete int, gappy double, empty double"), rules)
+    figures = ["fill_value", "n_filled", "n_rows", "q1", "q3", "n_raised", "n_lowered", "mean_before", "mean_after"]
+    expected = [
+        ("complete", 3.5, 0, 5, 2.0, 4.0, 1, 1, 121 / 6, 3.0),
+        ("gappy", 3.0, 3, 5, 3.0, 3.0, 1, 1, 3.0, 3.0),
+        ("empty", None, 0, 5, None, None, 0, 0, None, None),
+    ]
+    assert_same_rows(audit.select("column_name", *figures), expected)
+
+
 def test_a_wide_table_takes_no_more_jobs_than_a_narrow_one(spark):
     def n_jobs(width):
         cells = [f"nullif(id % 7, {n}) AS n{n}, CAST(nullif(id % 5, {n % 5}) AS string) AS t{n}" for n in range(width)]

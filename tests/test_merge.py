@@ -27,6 +27,13 @@ def test_new_rows_keep_their_repeats_and_null_equals_null(spark):
     assert_same_rows(rows_not_in(pairs(spark, NEW), pairs(spark, OLD).select("v", "k")), [(1, "b"), (3, "c"), (3, "c")])
 
 
+def test_the_copies_of_one_new_row_are_made_by_several_tasks(spread_spark):
+    batch = [(3, "c")] * 1003 + OLD * 50
+    new = rows_not_in(pairs(spread_spark, batch), pairs(spread_spark, OLD), copies_per_task=10)
+    assert_same_rows(new, batch[:1003])
+    assert max(row["count"] for row in new.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
 def test_merging_appends_unseen_rows_once_and_leaves_stored_files_alone(spark, table):
     merge_distinct(table, pairs(spark, OLD))
     first_files = set(table.read().inputFiles())
@@ -60,6 +67,13 @@ def test_union_aligns_names_and_types(spark):
     assert_same_rows(union, [(1, True), (2, None)])
 
 
+def test_a_small_upsert_into_a_large_table_keeps_the_other_rows(spark, table):
+    table.replace(spark.range(200).selectExpr("nullif(id, 7) AS k", "1 AS version"))
+    batch = local_frame(spark, [(None, 2), (3, 2), (4, 0), (500, 0)], "k int, version int")
+    assert upsert_latest(table, batch, ["k"], ["version"], max_broadcast_hashes=10) == 201
+    assert_same_rows(table.read().where("version != 1"), [(None, 2), (3, 2), (500, 0)])
+
+
 def test_upserts_give_the_latest_whole_row_in_any_order(spark, tmp_path):
     batches = [[("a", 1, "old"), ("b", 1, "stays")], [("a", 3, None)], [("a", 2, "late")]]
     for number, order in enumerate(permutations(batches)):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -42,16 +43,40 @@ def nan_as_null(frame: DataFrame) -> DataFrame:
     )
 
 
-def present_values(frame: DataFrame, columns: Sequence[str], value_type: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row ``(*by, column_name, value)`` per non-null cell of ``columns``.
+def constant(value: object, data_type: str) -> Column:
+    """A list or other nested value as a literal, which ``F.lit`` would build element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def aggregate_columns(
+    frame: DataFrame, columns: Sequence[str], figures: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row ``(*by, column_name, *figures)`` per group and column, all from one aggregation.
 
-    In this form one aggregation serves any number of columns, and spreads them over tasks.
+    A figure is a SQL aggregate in which ``{0}`` stands for the column, such as ``{"n": "count({0})"}``.
     """
     keys = [quoted(name) for name in by]
-    if not columns:
-        return frame.selectExpr(*keys, "'' AS column_name", f"CAST(NULL AS {value_type}) AS value").where("false")
-    cells = frame.selectExpr(*keys, *(f"CAST({quoted(name)} AS {value_type}) AS {quoted(name)}" for name in columns))
-    return cells.unpivot(keys, None, "column_name", "value").where(F.col("value").isNotNull())
+    struct = f"struct({', '.join(f'{aggregate} AS {name}' for name, aggregate in figures.items())})"
+    structs = F.expr(f"array({', '.join(struct.format(quoted(name)) for name in columns)})")
+    return (
+        frame.groupBy(*keys)
+        .agg(F.map_from_arrays(constant(columns, "array<string>"), structs).alias("_per_column"))
+        .selectExpr(*keys, "explode(_per_column) AS (column_name, _figures)")
+        .selectExpr(*keys, "column_name", "_figures.*")
+    )
+
+
+def present_values(frame: DataFrame, columns: Sequence[str], value_type: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row ``(*by, column_no, value)`` per non-null cell, so that one shuffle serves all ``columns``."""
+    cells = ", ".join(f"CAST({quoted(name)} AS {value_type})" for name in columns)
+    values = frame.selectExpr(*map(quoted, by), f"posexplode(array({cells})) AS (column_no, value)")
+    return values.where("value IS NOT NULL")
+
+
+def with_column_names(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the ``column_no`` of ``present_values`` by the ``column_name``."""
+    named = frame.withColumn("column_no", constant(columns, "array<string>")[F.col("column_no")])
+    return named.withColumnRenamed("column_no", "column_name")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.columns import quoted
 from wardlake.ingest.profile import ColumnProfile, FileProfile
-from wardlake.operators.cleaning import Rules, Shape, clean
+from wardlake.operators.cleaning import Rules, clean
 from wardlake.operators.merge import union_aligned
+from wardlake.operators.shape import Shape
 from wardlake.sources.csv_records import ROW
 from wardlake.sources.landing import per_file
 from wardlake.sources.scratch import Scratch
@@ -66,14 +67,11 @@ class CleanedBatch:
         )
 
     def _shape(self, profiles: Sequence[FileProfile]) -> Shape:
-        sizes = [profile.n_rows for profile in profiles]
-        with_gaps = {
-            slot
-            for profile in profiles
-            for slot, column in zip(self._slots[profile.delivery.file_id], profile.columns, strict=True)
-            if column.n_missing
-        }
-        return Shape(sum(sizes), len(sizes), max(sizes), with_gaps)
+        sizes, gaps = [profile.n_rows for profile in profiles], Counter()
+        for profile in profiles:
+            missing = (column.n_missing for column in profile.columns)
+            gaps += Counter(dict(zip(self._slots[profile.delivery.file_id], missing, strict=True)))
+        return Shape(sum(sizes), len(sizes), max(sizes), gaps)
 
 
 def _slots_of(columns: Sequence[ColumnProfile]) -> list[str]:

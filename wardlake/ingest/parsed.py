@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from wardlake.functions.columns import nan_as_null, quoted
-from wardlake.operators.cleaning import Rules, Shape, clean
+from wardlake.operators.cleaning import Rules, clean
 from wardlake.operators.merge import merge_distinct
+from wardlake.operators.shape import Shape
 from wardlake.session import local_frame, run_concurrently
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import Store
@@ -27,22 +27,16 @@ def clean_and_store(deliveries: Mapping[str, DataFrame], store: Store) -> DataFr
 
     def load(name: str) -> tuple:
         frame, table = deliveries[name], store.table(name)
-        rules = Rules(protect=identifier_columns(frame))
-        n_rows, fillable = _count_fillable_gaps(frame, rules)
         with Scratch(store.spark) as scratch:
-            cleaning = clean(frame, rules, Shape(n_rows, 1, n_rows, fillable), scratch)
-            merge_distinct(table, cleaning.rows)
-            return name, n_rows, sum(fillable.values()), cleaning.deduplicated.count(), table.version().n_rows
+            cleaning = clean(frame, Rules(protect=identifier_columns(frame)), scratch=scratch)
+            merge_distinct(table, cleaning.distinct_rows, is_distinct=True)
+            n_filled, n_deduplicated = _count_filled(frame, cleaning.shape), cleaning.deduplicated.count()
+        return name, cleaning.shape.n_rows, n_filled, n_deduplicated, table.version().n_rows
 
     return local_frame(store.spark, run_concurrently(store.spark, load, deliveries), _REPORT_SCHEMA)
 
 
-def _count_fillable_gaps(frame: DataFrame, rules: Rules) -> tuple[int, dict[str, int]]:
-    """The row count, and the gaps of each column that has some and something to fill them with."""
-    names, types = [*rules.measures(frame), *rules.categories(frame)], dict(frame.dtypes)
-    n_rows, *n_present = nan_as_null(frame).selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()
-    return n_rows, {
-        name: n_rows - n
-        for name, n in zip(names, n_present, strict=True)
-        if n < n_rows and (n > 0 or types[name] == "string")
-    }
+def _count_filled(frame: DataFrame, shape: Shape) -> int:
+    """All gaps are filled, except those of a column that has no values and is not text."""
+    types = dict(frame.dtypes)
+    return sum(n for name, n in shape.gaps.items() if n < shape.n_rows or types[name] == "string")

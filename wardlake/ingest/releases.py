@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.facility import keyed
-from wardlake.operators.merge import merge_distinct, rows_not_in, upsert_latest
+from wardlake.operators.merge import merge_distinct, rows_not_in, screen, upsert_latest
 from wardlake.sources.datasets import RELEASE_CONTENT
 from wardlake.sources.store import StoredTable
 
@@ -22,10 +22,11 @@ CURRENT_SCHEMA = """
 
 def new_in_latest_release(releases: DataFrame) -> DataFrame:
     """The content rows of the newest release that no earlier release has, repeats included."""
-    is_latest = F.col("release_date") == releases.agg(F.max("release_date")).first()[0]
-    return rows_not_in(
-        releases.where(is_latest).select(*RELEASE_CONTENT), releases.where(~is_latest).select(*RELEASE_CONTENT)
-    )
+    newest, n_rows = releases.selectExpr("max(release_date)", "count(*)").first()
+    is_newest = F.col("release_date") == newest
+    batch, history = (releases.where(wanted).select(*RELEASE_CONTENT) for wanted in (is_newest, ~is_newest))
+    similar, _ = screen(history, n_rows, batch)
+    return rows_not_in(batch, similar)
 
 
 def merge_release(history: StoredTable, releases: DataFrame, release_date: date) -> int:

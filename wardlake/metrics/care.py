@@ -20,10 +20,9 @@ def scores_by_area(measures: DataFrame) -> DataFrame:
         _scored(measures)
         .withColumn("area", F.explode(F.lit(["state", "nation"])))
         .withColumn("state", F.when(F.col("area") == "state", state_code()))
-        .select(*keys, F.col("year_score").alias("value"))
     )
-    means = values.groupBy(*keys).agg(F.avg("value").alias("avg_score"))
-    medians = exact_quantiles(values, keys, [0.5])
+    means = values.groupBy(*keys).agg(F.avg("year_score").alias("avg_score"))
+    medians = exact_quantiles(values, ["year_score"], [0.5], keys)
     return null_safe_join(means, medians, keys).selectExpr(*keys, "n", "avg_score", "quantiles[0] AS median_score")
 
 

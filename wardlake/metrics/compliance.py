@@ -45,10 +45,8 @@ def citations_by_staffing_level(
 
 def correction_times(citations: DataFrame) -> DataFrame:
     """Per severity, in upper case: the count and exact quartiles of ``days_to_correct``. Negative days are errors."""
-    days = citations.where("days_to_correct >= 0").selectExpr(
-        "upper(severity) AS severity", "CAST(days_to_correct AS double) AS value"
-    )
-    return exact_quantiles(days, ["severity"], [0.25, 0.5, 0.75]).selectExpr(
+    corrected = citations.where("days_to_correct >= 0").withColumn("severity", F.upper("severity"))
+    return exact_quantiles(corrected, ["days_to_correct"], [0.25, 0.5, 0.75], ["severity"]).selectExpr(
         "severity", "n", "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
     )
 
@@ -57,7 +55,8 @@ def with_published_staffing(citations: DataFrame, releases: DataFrame) -> DataFr
     """Add the ``release_date`` and ``nurse_hours`` that the facility last published by ``survey_date``.
 
     A facility's releases are packed into one short array, with an entry per release date. That makes
-    the as-of join a lookup, which can be salted for a facility with very many citations.
+    the as-of join a lookup, which can be salted for a facility with very many citations. Citations
+    from before the first release can match nothing, and are not shuffled.
     """
     timelines = (
         final_rows(releases.select("ccn", "release_date", "update_id", "nurse_hours"))
@@ -65,10 +64,12 @@ def with_published_staffing(citations: DataFrame, releases: DataFrame) -> DataFr
         .agg(F.sort_array(F.collect_list(F.struct("release_date", "nurse_hours")), asc=False).alias("newest_first"))
     )
     published = F.get(F.filter("newest_first", lambda release: release["release_date"] <= F.col("survey_date")), 0)
+    may_match = F.col("survey_date") >= releases.agg(F.min("release_date")).first()[0]
     return (
-        salted_join(citations, timelines, ["ccn"])
+        salted_join(citations.where(may_match), timelines, ["ccn"], spread_by=["survey_date"])
         .withColumn("published", published)
         .select(*citations.columns, "published.*")
+        .unionByName(citations.where(may_match.isNull() | ~may_match), allowMissingColumns=True)
     )
 
 

@@ -6,26 +6,28 @@ fences come from the rows that remain. Capping can make rows equal again; those
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, TimestampNTZType, TimestampType
 
 from wardlake.functions.columns import (
+    aggregate_columns,
     column,
     columns_of_type,
     nan_as_null,
     numeric_columns,
-    present_values,
     quoted,
+    union_all,
 )
 from wardlake.functions.numbers import clamp
+from wardlake.operators.figures import Figures, GroupFigures
 from wardlake.operators.frequencies import commonest_values
-from wardlake.operators.joins import null_safe_join, salted_join
 from wardlake.operators.quantiles import MAX_VALUES_IN_TASK, approximate_quantiles, exact_quantiles
-from wardlake.session import local_frame
+from wardlake.operators.shape import Shape, measure_shape
 from wardlake.sources.scratch import Scratch
 
 # Fences lie this many interquartile ranges beyond the quartiles, and a text column without any
@@ -64,68 +66,31 @@ class Rules:
         return columns_of_type(frame, _CATEGORY_TYPES, {*self.protect, *self.by})
 
 
-@dataclass(frozen=True)
-class Shape:
-    """What picks the plan: upper bounds of a table's sizes, and the columns that need filling."""
-
-    n_rows: int
-    n_groups: int
-    largest_group: int
-    columns_with_gaps: Collection[str]
-
-
-class Figures:
-    """Statistics per group and ``column_name``, computed once and then applied to any rows.
-
-    Without groups they become literals. With groups they are joined: by broadcast if their number
-    is known to be small, and by a salted join otherwise.
-    """
-
-    def __init__(self, table: DataFrame, columns: Sequence[str], rules: Rules, shape: Shape, scratch: Scratch):
-        self._columns, self._by = columns, rules.by
-        self._is_small = not rules.by or shape.n_groups * len(columns) <= rules.max_values_in_task
-        self._rows = table.collect() if self._is_small and columns else []
-        if self._is_small:
-            self.table = local_frame(table.sparkSession, self._rows, table.schema)
-        else:
-            self.table = scratch.keep(table)
-        self._names = [name for name in table.columns if name not in (*rules.by, "column_name")]
-
-    def apply(self, frame: DataFrame, rule: Callable[[str, Callable[[str], Column]], Column]) -> DataFrame:
-        """Replace each column by ``rule(name, figure)``, where ``figure('q1')`` is the row's own."""
-        if not self._columns:
-            return frame
-        if not self._by:
-            rows = {row.column_name: row.asDict() for row in self._rows}
-            return frame.withColumns({name: rule(name, _literals(rows.get(name, {}))) for name in self._columns})
-        holders = {name: f"_figures_{index}" for index, name in enumerate(self._columns)}
-        per_column = F.map_from_entries(F.collect_list(F.struct("column_name", F.struct(*self._names))))
-        per_group = (
-            (self.table.coalesce(1) if self._is_small else self.table)
-            .groupBy(*map(quoted, self._by))
-            .agg(*(per_column[name].alias(holder) for name, holder in holders.items()))
-        )
-        if self._is_small:
-            joined = null_safe_join(frame, F.broadcast(per_group), self._by, "left")
-        else:
-            joined = salted_join(frame, per_group, self._by, null_safe=True)
-        changed = {name: rule(name, F.col(holder).getField) for name, holder in holders.items()}
-        return joined.withColumns(changed).drop(*holders.values())
-
-
-def _literals(figures: Mapping[str, object]) -> Callable[[str], Column]:
-    return lambda name: F.lit(figures.get(name))
-
-
 @dataclass(frozen=True)
 class Cleaning:
-    """The stages of one cleaning, with the ``fills`` and ``fences`` that led from one to the next."""
+    """One cleaning: the ``shape`` of its input, the ``fills`` and ``fences`` it found, and the rows between."""
 
-    raw: DataFrame
+    shape: Shape
     fills: Figures
     deduplicated: DataFrame
     fences: Figures
-    rows: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The cleaned table."""
+        return self.fences.with_columns(self.deduplicated, _capped(self.fences))
+
+    @property
+    def distinct_rows(self) -> DataFrame:
+        """``rows`` without the repeats that capping made. Those have a value on a fence; no other row is shuffled."""
+        fence = self.fences.of
+        touches = [
+            (column(name) <= fence(name, "lower_fence")) | (column(name) >= fence(name, "upper_fence"))
+            for name in self.fences.columns
+        ]
+        on_fence = reduce(lambda either, other: either | other, touches, F.lit(False))
+        rows = self.fences.with_columns(self.deduplicated, {**_capped(self.fences), "_on_fence": on_fence})
+        return rows.where("_on_fence IS NOT TRUE").union(rows.where("_on_fence").distinct()).drop("_on_fence")
 
 
 def clean(
@@ -138,18 +103,17 @@ def clean(
     many or the caller brings a ``scratch``. A caller that knows the ``shape`` saves a scan.
     """
     raw = _prepare(frame, rules)
-    shape = shape or measure_shape(raw, rules)
-    keep = scratch is not None or shape.n_rows > rules.max_values_in_task
+    shape = shape or _measure(raw, rules)
+    keep = scratch is not None or shape.n_rows * len(raw.columns) > rules.max_values_in_task
     scratch = scratch or Scratch(frame.sparkSession)
     fills = _find_fills(raw, rules, shape, scratch)
     deduplicated = _fill(raw, fills).distinct()
     if keep:
-        # Sorted groups let a reader of one group skip the row groups of the others.
+        # Sorted groups let a reader of one group skip the pages of the others.
         deduplicated = scratch.keep(
             deduplicated.sortWithinPartitions(*map(quoted, rules.by)) if rules.by else deduplicated
         )
-    fences = _find_fences(deduplicated, rules, shape, scratch)
-    return Cleaning(raw, fills, deduplicated, fences, _cap(deduplicated, fences))
+    return Cleaning(shape, fills, deduplicated, _find_fences(deduplicated, rules, shape, scratch))
 
 
 def fill_gaps(frame: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -158,14 +122,14 @@ def fill_gaps(frame: DataFrame, rules: Rules = Rules()) -> DataFrame:
     A text column without values becomes ``UNKNOWN``; any other such column stays null.
     """
     raw = _prepare(frame, rules)
-    return _fill(raw, _find_fills(raw, rules, measure_shape(raw, rules), Scratch(frame.sparkSession)))
+    return _fill(raw, _find_fills(raw, rules, _measure(raw, rules), Scratch(frame.sparkSession)))
 
 
 def cap_at_fences(frame: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Move each number that lies beyond one of its column's fences onto that fence."""
     raw = _prepare(frame, rules)
-    shape = measure_shape(raw.select(*map(quoted, rules.by)), rules)
-    return _cap(raw, _find_fences(raw, rules, shape, Scratch(frame.sparkSession)))
+    fences = _find_fences(raw, rules, measure_shape(raw, rules.by), Scratch(frame.sparkSession))
+    return fences.with_columns(raw, _capped(fences))
 
 
 def clean_to_fixed_point(frame: DataFrame, rules: Rules = Rules()) -> tuple[DataFrame, int]:
@@ -174,70 +138,60 @@ def clean_to_fixed_point(frame: DataFrame, rules: Rules = Rules()) -> tuple[Data
     Every pass but the last removes rows, so the loop ends. Each pass starts from a written table.
     """
     scratch = Scratch(frame.sparkSession)
-    shape = measure_shape(_prepare(frame, rules), rules)
-    first = clean(frame, rules, shape, scratch)
-    capped, n_rows, n_passes = first.rows, first.deduplicated.count(), 1
+    cleaning = clean(frame, rules, scratch=scratch)
+    n_before, n_passes = cleaning.deduplicated.count(), 1
     while True:
-        distinct = scratch.keep(capped.distinct())
-        n_distinct = distinct.count()
-        if n_distinct == n_rows:
-            return distinct, n_passes
-        shape = replace(shape, largest_group=min(shape.largest_group, n_distinct))
-        capped = _cap(distinct, _find_fences(distinct, rules, shape, scratch))
-        n_rows, n_passes = n_distinct, n_passes + 1
+        earlier, scratch = scratch, Scratch(frame.sparkSession)
+        rows, n_rows = scratch.keep_counted(cleaning.distinct_rows)
+        earlier.close()
+        if n_rows == n_before:
+            return rows, n_passes
+        cleaning = replace(cleaning, deduplicated=rows, fences=_find_fences(rows, rules, cleaning.shape, scratch))
+        n_before, n_passes = n_rows, n_passes + 1
 
 
-def audit_cleaning(cleaning: Cleaning, columns: Sequence[str], tolerance: float = 0.0) -> DataFrame:
-    """What an ungrouped cleaning did to each of some measure ``columns``.
+def clean_and_audit(frame: DataFrame, rules: Rules = Rules(), tolerance: float = 0.0) -> tuple[DataFrame, DataFrame]:
+    """Clean a table as a whole. Returns its rows, and what the cleaning did to each measure.
 
-    Returns the figures used (``fill_value``, quartiles and fences), ``n_filled``, the ``n_rows``
-    left, the ``n_raised`` and ``n_lowered`` by more than ``tolerance``, and the mean before and after.
+    That is the ``fill_value``, ``q1`` and ``q3`` used, the gaps ``n_filled``, the ``n_rows`` left, the
+    ``n_raised`` and ``n_lowered`` by more than ``tolerance``, and ``mean_before`` and ``mean_after``.
     """
-    fences = {row.column_name: _literals(row.asDict()) for row in cleaning.fences.table.collect()}
-
-    def before(name: str) -> list[Column]:
-        n_gaps = F.count("*") - F.count(quoted(name))
-        n_filled = F.when(F.count(quoted(name)) > 0, n_gaps).otherwise(0)
-        return [n_filled.alias("n_filled"), F.avg(quoted(name)).alias("mean_before")]
-
-    def after(name: str) -> list[Column]:
-        capped = _capped(name, fences.get(name, _literals({})))
-        shift = capped - column(name)
-        return [
-            F.count("*").alias("n_rows"),
-            F.count_if(shift > tolerance).alias("n_raised"),
-            F.count_if(shift < -tolerance).alias("n_lowered"),
-            F.avg(capped).alias("mean_after"),
-        ]
-
-    def per_column(frame: DataFrame, figures: Callable[[str], list[Column]]) -> DataFrame:
-        structs = [F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in columns]
-        return frame.agg(F.array(*structs).alias("columns")).select(F.inline("columns"))
-
-    return (
-        per_column(cleaning.raw, before)
-        .join(per_column(cleaning.deduplicated, after), "column_name")
-        .join(cleaning.fills.table.selectExpr("column_name", "median AS fill_value"), "column_name", "left")
-        .join(cleaning.fences.table, "column_name", "left")
+    if rules.by:
+        raise ValueError("a cleaning by groups cannot be audited")
+    raw, measures = _prepare(frame, rules), rules.measures(frame)
+    shape = _measure(raw, rules)
+    # A complete column needs no fill value, but the audit still reports its median.
+    cleaning = clean(raw, rules, replace(shape, gaps={**dict.fromkeys(measures, 0), **shape.gaps}))
+
+    changes = {
+        name: F.struct(
+            cleaning.fills.of(name, "median").cast("double").alias("median"),
+            *(cleaning.fences.of(name, quartile).cast("double").alias(quartile) for quartile in ("q1", "q3")),
+            capped.alias("capped"),
+            (capped - column(name)).alias("shift"),
+        )
+        for name, capped in _capped(cleaning.fences).items()
+    }
+    before = {"n_filled": "if(count({0}) > 0, count(*) - count({0}), 0)", "mean_before": "avg({0})"}
+    after = {
+        "fill_value": "max({0}.median)",
+        "q1": "max({0}.q1)",
+        "q3": "max({0}.q3)",
+        "n_rows": "count(*)",
+        "n_raised": f"count_if({{0}}.shift > {tolerance}D)",
+        "n_lowered": f"count_if({{0}}.shift < -{tolerance}D)",
+        "mean_after": "avg({0}.capped)",
+    }
+    audit = aggregate_columns(raw, measures, before).join(
+        aggregate_columns(cleaning.deduplicated.withColumns(changes), measures, after), "column_name"
     )
+    return cleaning.rows, audit
 
 
 def with_fences(quartiles: DataFrame, reach: float = FENCE_REACH) -> DataFrame:
     """Add ``lower_fence`` and ``upper_fence`` to rows that have ``q1`` and ``q3``."""
-    q1, q3 = F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * reach
-    return quartiles.withColumns({"lower_fence": q1 - margin, "upper_fence": q3 + margin})
-
-
-def measure_shape(frame: DataFrame, rules: Rules) -> Shape:
-    """Count rows, groups and null cells in one scan."""
-    names = [*rules.measures(frame), *rules.categories(frame)]
-    gaps = [f"count(*) > count({quoted(name)}) AS _gaps_{index}" for index, name in enumerate(names)]
-    groups = frame.groupBy(*map(quoted, rules.by)).agg(F.expr("count(*) AS _rows"), *map(F.expr, gaps))
-    n_rows, n_groups, largest, *has_gaps = groups.selectExpr(
-        "sum(_rows)", "count(*)", "max(_rows)", *(f"bool_or(_gaps_{index})" for index in range(len(names)))
-    ).first()
-    return Shape(n_rows or 0, n_groups, largest or 0, {name for name, has in zip(names, has_gaps, strict=True) if has})
+    margin = f"(q3 - q1) * {reach}D"
+    return quartiles.selectExpr("*", f"q1 - {margin} AS lower_fence", f"q3 + {margin} AS upper_fence")
 
 
 def _prepare(frame: DataFrame, rules: Rules) -> DataFrame:
@@ -247,57 +201,65 @@ def _prepare(frame: DataFrame, rules: Rules) -> DataFrame:
     return nan_as_null(frame).withColumns(doubles)
 
 
-def _quantiles(
-    frame: DataFrame,
-    columns: Sequence[str],
-    probabilities: Sequence[float],
-    rules: Rules,
-    shape: Shape,
-    scratch: Scratch,
-) -> DataFrame:
-    values, series = present_values(frame, columns, "double", rules.by), [*rules.by, "column_name"]
-    if rules.rank_error is not None:
-        return approximate_quantiles(values, series, probabilities, rules.rank_error)
-    largest = shape.largest_group if columns else 0
-    return exact_quantiles(values, series, probabilities, largest, scratch, rules.max_values_in_task)
+def _measure(frame: DataFrame, rules: Rules) -> Shape:
+    return measure_shape(frame, rules.by, [*rules.measures(frame), *rules.categories(frame)])
 
 
 def _find_fills(frame: DataFrame, rules: Rules, shape: Shape, scratch: Scratch) -> Figures:
-    measures = [name for name in rules.measures(frame) if name in shape.columns_with_gaps]
-    categories = [name for name in rules.categories(frame) if name in shape.columns_with_gaps]
-    keys = [*map(quoted, rules.by), "column_name"]
-    medians = _quantiles(frame, measures, [0.5], rules, shape, scratch).selectExpr(*keys, "quantiles[0] AS median")
-    modes = commonest_values(frame, categories, rules.by).select(*keys, "mode_value")
-    table = nan_as_null(medians).unionByName(modes, allowMissingColumns=True)
-    return Figures(table, measures + categories, rules, shape, scratch)
-
-
-def _fill(frame: DataFrame, fills: Figures) -> DataFrame:
-    types = dict(frame.dtypes)
-
-    def filled(name: str, figure: Callable[[str], Column]) -> Column:
-        if types[name] == "double":
-            return F.coalesce(quoted(name), figure("median"))
-        if types[name] == "string":
-            return F.coalesce(quoted(name), figure("mode_value"), F.lit(UNKNOWN))
-        return F.coalesce(quoted(name), figure("mode_value").cast(types[name]))
-
-    return fills.apply(frame, filled)
+    measures = [name for name in rules.measures(frame) if name in shape.gaps]
+    categories = [name for name in rules.categories(frame) if name in shape.gaps]
+    keys, parts = [*map(quoted, rules.by), "column_name"], []
+    if measures:
+        medians = _quantiles(frame, measures, [0.5], rules, shape, scratch)
+        parts.append(medians.selectExpr(*keys, "quantiles[0] AS median", "string(NULL) AS mode_value"))
+    if categories:
+        modes = commonest_values(frame, categories, rules.by)
+        parts.append(modes.selectExpr(*keys, "double(NULL) AS median", "mode_value"))
+    return _figures(measures + categories, union_all(parts), rules, shape, scratch) if parts else Figures()
 
 
 def _find_fences(frame: DataFrame, rules: Rules, shape: Shape, scratch: Scratch) -> Figures:
-    measures = rules.measures(frame)
+    if not (measures := rules.measures(frame)):
+        return Figures()
     quartiles = _quantiles(frame, measures, [0.25, 0.75], rules, shape, scratch).selectExpr(
         *map(quoted, rules.by), "column_name", "quantiles[0] AS q1", "quantiles[1] AS q3"
     )
     if rules.skip_zero_iqr:
         quartiles = quartiles.where("q1 < q3")
-    return Figures(nan_as_null(with_fences(quartiles, rules.reach)), measures, rules, shape, scratch)
+    return _figures(measures, with_fences(quartiles, rules.reach), rules, shape, scratch)
+
+
+def _quantiles(
+    frame: DataFrame, columns: list[str], probabilities: list[float], rules: Rules, shape: Shape, scratch: Scratch
+) -> DataFrame:
+    if rules.rank_error is not None:
+        return approximate_quantiles(frame, columns, probabilities, rules.rank_error, rules.by)
+    return exact_quantiles(frame, columns, probabilities, rules.by, shape, scratch, rules.max_values_in_task)
+
+
+def _figures(columns: list[str], table: DataFrame, rules: Rules, shape: Shape, scratch: Scratch) -> Figures:
+    """Infinite values can make a figure NaN. As null, it fills and caps nothing."""
+    if not rules.by:
+        return Figures(columns, nan_as_null(table))
+    is_small = shape.n_groups * len(columns) <= rules.max_values_in_task
+    return GroupFigures(columns, nan_as_null(table), rules.by, is_small, scratch)
+
 
+def _fill(frame: DataFrame, fills: Figures) -> DataFrame:
+    types = dict(frame.dtypes)
+
+    def filled(name: str) -> Column:
+        if types[name] == "double":
+            return F.coalesce(quoted(name), fills.of(name, "median"))
+        if types[name] == "string":
+            return F.coalesce(quoted(name), fills.of(name, "mode_value"), F.lit(UNKNOWN))
+        return F.coalesce(quoted(name), fills.of(name, "mode_value").cast(types[name]))
 
-def _cap(frame: DataFrame, fences: Figures) -> DataFrame:
-    return fences.apply(frame, _capped)
+    return fills.with_columns(frame, {name: filled(name) for name in fills.columns})
 
 
-def _capped(name: str, figure: Callable[[str], Column]) -> Column:
-    return clamp(column(name), figure("lower_fence"), figure("upper_fence"))
+def _capped(fences: Figures) -> dict[str, Column]:
+    return {
+        name: clamp(column(name), fences.of(name, "lower_fence"), fences.of(name, "upper_fence"))
+        for name in fences.columns
+    }

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import present_values, quoted
+from wardlake.functions.columns import aggregate_columns, present_values, quoted, with_column_names
 
 _HASH_BUCKETS = 4096
 # 2**14 registers give a standard error of 0.8%.
@@ -20,16 +20,17 @@ def commonest_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
     Of the ``n_tied`` values with that count the smallest wins. Values are counted by a shuffle and
     not in one buffer, as Spark's ``mode`` does it, so free text with very many values is safe.
     """
-    keys = [*map(quoted, by), "column_name"]
+    keys = [*map(quoted, by), "column_no"]
     return (
         present_values(frame, columns, "string", by)
         .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
+        .agg(F.expr("count(*) AS n"))
         .groupBy(*keys, "n")
-        .agg(F.min("value").alias("mode_value"), F.count("*").alias("n_tied"))
+        .agg(F.expr("min(value) AS mode_value"), F.expr("count(*) AS n_tied"))
         .groupBy(*keys)
-        .agg(F.max_by(F.struct("mode_value", "n", "n_tied"), "n").alias("top"))
-        .select(*keys, "top.*")
+        .agg(F.expr("max_by(struct(mode_value, n, n_tied), n) AS top"))
+        .selectExpr(*keys, "top.*")
+        .transform(with_column_names, columns)
     )
 
 
@@ -40,27 +41,28 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float =
     column has at most 1 / ``min_share`` of those. The second scan counts just their values, so the
     long tail is never shuffled and the result is still exact.
     """
-    values = present_values(frame, columns, "string").withColumn("bucket", F.xxhash64("value") % _HASH_BUCKETS)
+    bucket = F.expr(f"column_no * {_HASH_BUCKETS} + pmod(xxhash64(value), {_HASH_BUCKETS})")
+    values = present_values(frame, columns, "string").withColumn("bucket", bucket)
     is_frequent = F.col("n") / F.col("n_values") >= min_share
     buckets = (
-        values.groupBy("column_name", "bucket")
+        values.groupBy("bucket")
         .agg(F.count("*").alias("n"))
-        .withColumn("n_values", F.sum("n").over(Window.partitionBy("column_name")))
+        .withColumn("n_values", F.sum("n").over(Window.partitionBy(F.expr(f"bucket DIV {_HASH_BUCKETS}"))))
         .where(is_frequent)
         .drop("n")
     )
     return (
-        values.join(F.broadcast(buckets), ["column_name", "bucket"])
-        .groupBy("column_name", "value", "n_values")
+        values.join(F.broadcast(buckets), "bucket")
+        .groupBy("column_no", "value", "n_values")
         .agg(F.count("*").alias("n"))
         .where(is_frequent)
+        .transform(with_column_names, columns)
     )
 
 
-def distinct_estimates(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the exact ``n_values`` and a HyperLogLog ``approx_distinct`` of the column ``value``."""
+def distinct_estimates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, the exact ``n_values`` and a HyperLogLog ``approx_distinct``."""
     # The sketch ignores empty text, which is a value here, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), _HLL_LOG2_REGISTERS)
-    return values.groupBy(*map(quoted, by)).agg(
-        F.count("*").alias("n_values"), F.hll_sketch_estimate(sketch).alias("approx_distinct")
-    )
+    sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_HLL_LOG2_REGISTERS})"
+    figures = {"n_values": "count({0})", "approx_distinct": f"hll_sketch_estimate({sketch})"}
+    return aggregate_columns(frame, columns, figures)

@@ -8,17 +8,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import column
+from wardlake.functions.columns import column, constant, quoted
 
 KEY_BUCKETS = 4096
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 50_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key. Each key is returned once."""
     renamed = {key: f"_right_key_{index}" for index, key in enumerate(keys)}
-    condition = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = [f"{quoted(key)} {'<=>' if left.schema[key].nullable else '='} {other}" for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how).drop(*renamed.values())
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_small: bool) -> DataFrame:
+    """A null-safe left join: by broadcast if ``lookup`` is known to be small, and salted otherwise."""
+    if is_small:
+        return null_safe_join(rows, F.broadcast(lookup), keys, "left")
+    return salted_join(rows, lookup, keys, null_safe=True)
 
 
 def salted_join(
@@ -28,6 +35,7 @@ def salted_join(
     how: str = "left",
     null_safe: bool = False,
     rows_per_slice: int = ROWS_PER_SLICE,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on ``keys``, which must have the same types on both sides, sharing hot keys among tasks.
 
@@ -36,6 +44,9 @@ def salted_join(
     The rows of an overfull bucket are dealt into slices, and the other side's rows of that bucket
     are repeated once per slice. An inner join does this for both sides, a left, semi or anti join
     for the left one. Without hot keys it is a plain join.
+
+    Rows are dealt by their input partition, which separates identical rows too and is the same in a
+    retried task. The left side's columns ``spread_by`` also separate the rows of one partition.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -45,10 +56,10 @@ def salted_join(
     salts = []
     if left_slices:
         salts.append("_left_slice")
-        left, right = _deal_and_repeat(left, right, bucket, left_slices, salts[-1])
+        left, right = _deal_and_repeat(left, right, bucket, left_slices, salts[-1], spread_by)
     if right_slices:
         salts.append("_right_slice")
-        right, left = _deal_and_repeat(right, left, bucket, right_slices, salts[-1])
+        right, left = _deal_and_repeat(right, left, bucket, right_slices, salts[-1], ())
     on = [*keys, *salts]
     return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(*salts)
 
@@ -61,11 +72,11 @@ def _slices_of_hot_buckets(frame: DataFrame, bucket: Column, rows_per_slice: int
 
 
 def _deal_and_repeat(
-    dealt: DataFrame, repeated: DataFrame, bucket: Column, slices: Mapping[int, int], salt: str
+    dealt: DataFrame, copied: DataFrame, bucket: Column, slices: Mapping[int, int], salt: str, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal by input partition: that separates identical rows too, and a retried task deals alike."""
-    n_slices = F.coalesce(F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))[bucket], F.lit(1))
+    n_slices = constant([slices.get(number, 1) for number in range(KEY_BUCKETS)], "array<int>")[bucket]
+    turn = F.spark_partition_id().cast("bigint") + (F.hash(*map(column, spread_by)) if spread_by else 0)
     return (
-        dealt.withColumn(salt, F.spark_partition_id() % n_slices),
-        repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), n_slices - 1))),
+        dealt.withColumn(salt, F.pmod(turn, n_slices).cast("int")),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_slices - 1))),
     )

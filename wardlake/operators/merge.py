@@ -21,12 +21,13 @@ from pyspark.sql.types import (
 )
 
 from wardlake.functions.columns import nan_as_null, quoted, union_all
-from wardlake.operators.joins import salted_join
 from wardlake.sources.store import StoredTable
 
 # A batch of up to this many rows is screened against a far larger table by broadcasting its hashes.
 MAX_BROADCAST_HASHES = 2_000_000
-_SCREENING_RATIO = 8
+_SCREENING_RATIO = 4
+
+_COPIES_PER_TASK = 100_000
 
 
 def common_schema(*schemas: StructType) -> StructType:
@@ -59,11 +60,35 @@ def union_aligned(*frames: DataFrame) -> DataFrame:
     return union_all(conform(frame, schema) for frame in frames)
 
 
-def rows_not_in(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows of ``batch`` that equal no row of ``history``, as often as the batch holds them."""
+def rows_not_in(batch: DataFrame, history: DataFrame, copies_per_task: int = _COPIES_PER_TASK) -> DataFrame:
+    """The rows of ``batch`` that equal no row of ``history``, as often as the batch holds them.
+
+    Copies of a row cross the shuffle as a count. They are made again afterwards, by several tasks if many.
+    """
     schema = common_schema(batch.schema, history.schema)
-    known = conform(history, schema).distinct()
-    return salted_join(conform(batch, schema), known, schema.names, "left_anti", null_safe=True)
+    return (
+        _count_unknown_rows(conform(batch, schema), conform(history, schema))
+        .selectExpr("*", f"explode(sequence(_copies, 1, -{copies_per_task})) AS _left")
+        .repartition(*map(quoted, schema.names), "_left")
+        .selectExpr("*", f"explode(sequence(1, least(_left, {copies_per_task}))) AS _copy")
+        .drop("_copies", "_left", "_copy")
+    )
+
+
+def screen(
+    stored: DataFrame, n_stored: int, batch: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``stored`` into the rows that may agree with a row of ``batch`` in its columns, and those that can't.
+
+    Only the first need be shuffled to meet the batch. They are found by their hashes, if the table
+    is large and the batch small; otherwise all rows may agree. Column types must be the same.
+    """
+    limit = min(max_broadcast_hashes, n_stored / _SCREENING_RATIO)
+    if n_stored * _SCREENING_RATIO < max_broadcast_hashes or batch.count() > limit:
+        return stored, stored.limit(0)
+    row_hash = F.xxhash64(*map(quoted, batch.columns))
+    hashes, is_shared = F.broadcast(batch.select(row_hash.alias("_row_hash"))), row_hash == F.col("_row_hash")
+    return stored.join(hashes, is_shared, "left_semi"), stored.join(hashes, is_shared, "left_anti")
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -81,28 +106,27 @@ def merge_distinct(
     batch: DataFrame,
     marks: Mapping[str, str | int] | None = None,
     stamp: Mapping[str, Column] | None = None,
+    is_distinct: bool = False,
     max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
 ) -> int:
     """Add the distinct rows of ``batch`` that ``table`` lacks, and return how many.
 
     No stored row is updated or removed, so merging a batch again changes nothing. Only the new rows
     are written, unless a column changes its type; then the table is rewritten. The ``stamp``
-    columns are added to new rows and are no part of a row's identity.
+    columns are added to new rows and are no part of a row's identity. A first batch that
+    ``is_distinct`` already is stored without a shuffle.
     """
     stamp = dict(stamp or {})
     version = table.version()
     if version.number == 0:
-        return table.append(nan_as_null(batch).distinct().withColumns(stamp), marks)
+        rows = nan_as_null(batch)
+        return table.append((rows if is_distinct else rows.distinct()).withColumns(stamp), marks)
 
     schema = common_schema(version.schema, batch.withColumns(stamp).schema)
     identity = StructType([field for field in schema if field.name not in stamp])
     stored, offered = conform(table.read_version(version), schema), conform(batch, identity)
-    known = stored.drop(*stamp)
-    if version.n_rows > max_broadcast_hashes:
-        n_offered = offered.count()
-        if n_offered <= min(max_broadcast_hashes, version.n_rows / _SCREENING_RATIO):
-            known = _rows_sharing_a_hash(known, offered)
-    added = conform(_distinct_difference(offered, known).withColumns(stamp), schema)
+    known, _ = screen(stored.drop(*stamp), version.n_rows, offered, max_broadcast_hashes)
+    added = conform(_count_unknown_rows(offered, known).withColumns(stamp), schema)
 
     if all(schema[field.name].dataType == field.dataType for field in version.schema):
         return table.append(added, marks)
@@ -115,13 +139,17 @@ def upsert_latest(
     keys: Sequence[str],
     order: Sequence[str],
     marks: Mapping[str, str | int] | None = None,
+    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
 ) -> int:
     """Keep per key the row that is greatest in ``order``, stored or new; returns the table's row count.
 
     A late row never replaces a newer one, so batches may be repeated or come in any order.
     """
-    rows = union_aligned(table.read(batch.schema), batch)
-    return table.replace(latest_rows(rows, keys, order), marks)
+    stored = table.read(batch.schema)
+    schema = common_schema(stored.schema, batch.schema)
+    stored, offered = conform(stored, schema), conform(batch, schema)
+    touched, others = screen(stored, table.version().n_rows, offered.select(*map(quoted, keys)), max_broadcast_hashes)
+    return table.replace(latest_rows(touched.union(offered), keys, order).union(others), marks)
 
 
 def _common_type(first: DataType, second: DataType) -> DataType:
@@ -133,20 +161,13 @@ def _common_type(first: DataType, second: DataType) -> DataType:
     return StringType()
 
 
-def _distinct_difference(offered: DataFrame, known: DataFrame) -> DataFrame:
-    """EXCEPT DISTINCT as one aggregation, in which copies of a row collapse before the shuffle."""
+def _count_unknown_rows(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """Each offered row that is not known, with its ``_copies``. Each task collapses its copies before the shuffle."""
     return (
-        offered.withColumn("_is_known", F.lit(False))
-        .unionByName(known.withColumn("_is_known", F.lit(True)))
+        offered.selectExpr("*", "false AS _is_known")
+        .unionByName(known.selectExpr("*", "true AS _is_known"))
         .groupBy(*map(quoted, offered.columns))
-        .agg(F.max("_is_known").alias("_is_known"))
+        .agg(F.expr("count(*) AS _copies"), F.expr("max(_is_known) AS _is_known"))
         .where("NOT _is_known")
         .drop("_is_known")
     )
-
-
-def _rows_sharing_a_hash(known: DataFrame, offered: DataFrame) -> DataFrame:
-    """The stored rows that may equal an offered one, found without shuffling the table."""
-    row_hash = F.xxhash64(*map(quoted, offered.columns))
-    hashes = offered.select(row_hash.alias("_row_hash")).distinct()
-    return known.join(F.broadcast(hashes), row_hash == F.col("_row_hash"), "left_semi")

@@ -2,38 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import (
-    column,
-    labelled_union,
-    nan_as_null,
-    numeric_columns,
-    present_values,
-    quoted,
-)
+from wardlake.functions.columns import aggregate_columns, column, constant, nan_as_null, numeric_columns, quoted
 from wardlake.operators.cleaning import with_fences
-from wardlake.operators.frequencies import commonest_values, distinct_estimates
+from wardlake.operators.frequencies import commonest_values
 from wardlake.operators.quantiles import approximate_quantiles, exact_quantiles
 from wardlake.session import local_frame
 
 INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
-_TABLE_AND_COLUMN = ["table_name", "column_name"]
-
 
 def count_missing(frame: DataFrame) -> DataFrame:
     """Per ``column_name``, the table's ``n_rows`` and the ``n_missing`` that are null or NaN."""
-    present = F.expr("array(" + ", ".join(f"count({quoted(name)})" for name in frame.columns) + ")")
-    return (
-        nan_as_null(frame)
-        .agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(frame.columns), present).alias("present"))
-        .select("n_rows", F.explode("present").alias("column_name", "n_present"))
-        .selectExpr("column_name", "n_rows", "n_rows - n_present AS n_missing")
-    )
+    figures = {"n_rows": "count(*)", "n_missing": "count(*) - count({0})"}
+    return aggregate_columns(nan_as_null(frame), frame.columns, figures)
 
 
 def count_duplicates(frame: DataFrame) -> DataFrame:
@@ -48,37 +32,26 @@ def count_duplicates(frame: DataFrame) -> DataFrame:
 
 def describe_modes(frame: DataFrame) -> DataFrame:
     """``commonest_values`` of every column; one without values gives null and zero counts."""
-    names = local_frame(frame.sparkSession, [(name,) for name in frame.columns], "column_name string")
-    return names.join(commonest_values(frame, frame.columns), "column_name", "left").fillna(0)
+    return _for_every_column(frame, commonest_values(frame, frame.columns)).fillna(0)
 
 
-def describe_spread(tables: Mapping[str, DataFrame], rank_error: float | None = None) -> DataFrame:
-    """Count, quartiles and outlier fences of each column of some all-numeric tables, in one job.
+def describe_spread(frame: DataFrame, rank_error: float | None = None) -> DataFrame:
+    """Count, quartiles and outlier fences of each column of an all-numeric table.
 
     The quartiles are exact unless a ``rank_error`` is allowed.
     """
-    values = _cells(tables, "double").where(~F.isnan("value"))
-    quartiles = (0.25, 0.5, 0.75)
+    values, quartiles = nan_as_null(frame), (0.25, 0.5, 0.75)
     if rank_error is None:
-        found = exact_quantiles(values, _TABLE_AND_COLUMN, quartiles)
+        found = exact_quantiles(values, frame.columns, quartiles)
     else:
-        found = approximate_quantiles(values, _TABLE_AND_COLUMN, quartiles, rank_error)
+        found = approximate_quantiles(values, frame.columns, quartiles, rank_error)
     return with_fences(
-        _for_every_column(tables, found).selectExpr(
-            *_TABLE_AND_COLUMN,
-            "coalesce(n, 0) AS n",
-            "quantiles[0] AS q1",
-            "quantiles[1] AS median",
-            "quantiles[2] AS q3",
+        _for_every_column(frame, found).selectExpr(
+            "column_name", "coalesce(n, 0) AS n", "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
         )
     )
 
 
-def describe_variety(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The count of values, and an estimate of the distinct ones, in each column of some tables."""
-    return _for_every_column(tables, distinct_estimates(_cells(tables, "string"), _TABLE_AND_COLUMN)).fillna(0)
-
-
 def narrow_integers(frame: DataFrame) -> DataFrame:
     """Cast each numeric column to the narrowest integer type that holds all its values exactly.
 
@@ -100,13 +73,17 @@ def narrow_integers(frame: DataFrame) -> DataFrame:
     return frame.withColumns(casts)
 
 
-def _cells(tables: Mapping[str, DataFrame], value_type: str) -> DataFrame:
-    values = {name: present_values(table, table.columns, value_type) for name, table in tables.items()}
-    return labelled_union(values, "table_name")
+def describe_conversion(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per numeric column: its ``old_type``, its ``new_type``, and the ``n_values`` that it has afterwards."""
+    types = [
+        constant(dict(frame.dtypes), "map<string, string>")[F.col("column_name")].alias(name)
+        for name, frame in (("old_type", before), ("new_type", after))
+    ]
+    counts = aggregate_columns(after, numeric_columns(before), {"n_values": "count({0})"})
+    return counts.select("column_name", *types, "n_values")
 
 
-def _for_every_column(tables: Mapping[str, DataFrame], figures: DataFrame) -> DataFrame:
+def _for_every_column(frame: DataFrame, figures: DataFrame) -> DataFrame:
     """Add a row of nulls for each column that had no values to compute ``figures`` from."""
-    names = [(name, column_name) for name, table in tables.items() for column_name in table.columns]
-    every = local_frame(figures.sparkSession, names, "table_name string, column_name string")
-    return every.join(figures, _TABLE_AND_COLUMN, "left")
+    names = local_frame(frame.sparkSession, [(name,) for name in frame.columns], "column_name string")
+    return names.join(F.broadcast(figures), "column_name", "left")

@@ -1,4 +1,8 @@
-"""Exact and approximate quantiles of groups of any size."""
+"""Exact and approximate quantiles of many columns at once, in groups of any size.
+
+Both kinds return one row per group and column that has values: the group's keys, ``column_name``,
+the number ``n`` of values, and the array ``quantiles``. Missing values must be null, not NaN.
+"""
 
 from __future__ import annotations
 
@@ -8,113 +12,116 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import quoted, union_all
-from wardlake.operators.joins import null_safe_join, salted_join
+from wardlake.functions.columns import aggregate_columns, present_values, quoted, union_all, with_column_names
+from wardlake.operators.joins import lookup_join
+from wardlake.operators.shape import Shape, measure_shape
 from wardlake.sources.scratch import Scratch
 
-# Spark's exact percentile holds all distinct values of a group in one task's memory.
-MAX_VALUES_IN_TASK = 250_000
+MAX_VALUES_IN_TASK = 1_000_000
+
+# Spark's exact percentile holds the values of up to this many groups in one task's memory.
+_GROUPS_IN_TASK = 128
 
-_CELLS_PER_DOUBLING = 256
-_CELLS_PER_SPLIT = 1 << 16
-_MAX_BROADCAST_CELLS = 100_000
+_LOGARITHMIC_CELL = ("signum(value)", "floor(ln(abs(value)) * 256)")
+_LINEAR_CELL = ("floor((value - low) / (high - low) * 65536)",)
 
 
 def exact_quantiles(
-    values: DataFrame,
-    by: Sequence[str],
+    frame: DataFrame,
+    columns: Sequence[str],
     probabilities: Sequence[float],
-    largest_group: int | None = None,
+    by: Sequence[str] = (),
+    shape: Shape | None = None,
     scratch: Scratch | None = None,
     max_values_in_task: int = MAX_VALUES_IN_TASK,
 ) -> DataFrame:
-    """Per group, ``n`` and the array ``quantiles`` of the non-null double column ``value``.
+    """Quantile p lies at position (n - 1) * p of the sorted values, interpolated linearly.
 
-    Quantile p lies at position (n - 1) * p of the sorted values, interpolated linearly. Small groups
-    use Spark's own aggregate. If any group is large, the values at the wanted positions are found
-    from histograms instead, in a few scans that neither sort nor shuffle the rows. Passing an upper
-    bound of ``largest_group`` saves the scan that finds it.
+    Small groups use Spark's own aggregate. Otherwise the values at the wanted positions are found
+    from histograms, in a few scans that neither sort nor shuffle the rows. A caller that knows the
+    ``shape`` saves the scan that tells which.
     """
-    groups = values.groupBy(*map(quoted, by))
-    if largest_group is None:
-        largest_group = groups.count().agg(F.max("count")).first()[0] or 0
-    if largest_group <= max_values_in_task:
-        return groups.agg(F.count("*").alias("n"), F.percentile("value", list(probabilities)).alias("quantiles"))
-    scratch = scratch or Scratch(values.sparkSession)
-    return _interpolate(_values_at_ranks(values, by, probabilities, scratch), by)
+    shape = shape or measure_shape(frame, by)
+    if min(shape.n_rows, shape.largest_group * _GROUPS_IN_TASK) * len(columns) <= max_values_in_task:
+        return _by_aggregate(frame, columns, f"percentile(double({{0}}), {_array(probabilities)})", by)
+    values, series = present_values(frame, columns, "double", by), [*by, "column_no"]
+    has_few_ranks = shape.n_groups * len(columns) * 2 * len(probabilities) <= max_values_in_task
+    ranks = _values_at_ranks(values, series, probabilities, has_few_ranks, scratch or Scratch(frame.sparkSession))
+    return with_column_names(_interpolate(ranks, series, probabilities), columns)
 
 
 def approximate_quantiles(
-    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], rank_error: float
+    frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``exact_quantiles``, in one scan. Each result's rank is off by ``rank_error`` * n at most."""
-    sketch = quantile_sketch("value", probabilities, rank_error)
-    return values.groupBy(*map(quoted, by)).agg(F.count("*").alias("n"), sketch.alias("quantiles"))
+    """Quantiles from one scan. Each one's rank is off by ``rank_error`` * n at most."""
+    return _by_aggregate(frame, columns, _sketch_sql("{0}", probabilities, rank_error), by)
+
+
+def quantile_sketch(name: str, probabilities: Sequence[float], rank_error: float) -> Column:
+    """Aggregate: the array of a column's approximate quantiles."""
+    return F.expr(_sketch_sql(quoted(name), probabilities, rank_error))
+
+
+def _sketch_sql(value: str, probabilities: Sequence[float], rank_error: float) -> str:
+    """Half the allowed error is left for merging the tasks' sketches."""
+    return f"percentile_approx(double({value}), {_array(probabilities)}, {math.ceil(2 / rank_error)})"
 
 
-def quantile_sketch(value: Column | str, probabilities: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: approximate quantiles. Half the allowed error is left for merging the tasks' sketches."""
-    return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
+def _array(probabilities: Sequence[float]) -> str:
+    return f"array({', '.join(f'{p}D' for p in probabilities)})"
+
+
+def _by_aggregate(frame: DataFrame, columns: Sequence[str], aggregate: str, by: Sequence[str]) -> DataFrame:
+    return aggregate_columns(frame, columns, {"n": "count({0})", "quantiles": aggregate}, by).where("n > 0")
 
 
 def _values_at_ranks(
-    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], scratch: Scratch
+    values: DataFrame, series: Sequence[str], probabilities: Sequence[float], has_few_ranks: bool, scratch: Scratch
 ) -> DataFrame:
-    """Narrow each wanted rank down to a cell ``[low, high]`` that holds a single value.
+    """Narrow each wanted ``rank`` down to a cell ``[low, high]`` that holds a single value.
 
     The first cells are logarithmic, so outliers don't widen them. Each further scan splits only
-    the cells that hold a wanted rank. Two scans are usual, and four exhaust a double's precision.
+    the cells that hold a wanted rank, whose ``place`` within the cell is carried along. Two scans
+    are usual, and four exhaust a double's precision.
     """
-    keys = [quoted(name) for name in by]
-    value = F.col("value")
-    logarithmic = [F.signum(value), F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)]
-    wanted = (
-        _histogram(values, keys, logarithmic)
+    keys = [quoted(name) for name in series]
+    ranks = ", ".join(f"{side}((n - 1) * {p}D)" for p in probabilities for side in ("floor", "ceil"))
+    cells = (
+        _histogram(values, keys, _LOGARITHMIC_CELL)
         .withColumn("n", F.sum("in_cell").over(Window.partitionBy(*keys)))
-        .select("*", F.posexplode(F.lit([float(p) for p in probabilities])).alias("slot", "probability"))
-        .withColumn("position", (F.col("n") - 1) * F.col("probability"))
-        .withColumn("rank", F.explode(F.sequence(F.floor("position"), F.ceil("position"))))
+        .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank")
+        .selectExpr("*", "rank AS place")
     )
     settled = []
     while True:
-        targets = scratch.keep(
-            wanted.withColumn("rank", F.col("rank") - F.col("before"))
-            .where("rank >= 0 AND rank < in_cell")
-            .selectExpr(*keys, "n", "slot", "position", "rank", "cell_low AS low", "cell_high AS high")
+        found = cells.where("place - before BETWEEN 0 AND in_cell - 1").selectExpr(
+            *keys, "n", "rank", "place - before AS place", "cell_low AS low", "cell_high AS high"
         )
-        settled.append(targets.where("low = high"))
-        pending = targets.where("low < high")
-        n_pending = pending.count()
-        if n_pending == 0:
+        found = scratch.hold(found, has_few_ranks)
+        settled.append(found.where("low = high"))
+        if (pending := found.where("low < high")).isEmpty():
             return union_all(settled)
-        cells = pending.select(*keys, "low", "high").distinct()
-        if n_pending <= _MAX_BROADCAST_CELLS:
-            candidates = null_safe_join(values, F.broadcast(cells), by)
-        else:
-            candidates = salted_join(values, cells, by, null_safe=True)
-        linear = F.expr(f"floor((value - low) / (high - low) * {_CELLS_PER_SPLIT})")
-        finer = _histogram(candidates.where("value BETWEEN low AND high"), [*keys, "low"], [linear])
-        wanted = null_safe_join(finer, pending, [*by, "low"])
+        inside = lookup_join(values, pending, series, has_few_ranks).where("value BETWEEN low AND high")
+        cells = _histogram(inside, [*keys, "n", "rank", "place"], _LINEAR_CELL)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], cell: Sequence[Column]) -> DataFrame:
+def _histogram(values: DataFrame, keys: Sequence[str], cell: Sequence[str]) -> DataFrame:
     """Per occupied cell: its range, its count, and the count of the cells ``before`` it."""
     ascending = Window.partitionBy(*keys).orderBy("cell_low").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        values.groupBy(*keys, *(part.alias(f"_cell_{index}") for index, part in enumerate(cell)))
-        .agg(F.count("*").alias("in_cell"), F.min("value").alias("cell_low"), F.max("value").alias("cell_high"))
+        values.groupBy(*keys, *map(F.expr, cell))
+        .agg(F.expr("count(*) AS in_cell"), F.expr("min(value) AS cell_low"), F.expr("max(value) AS cell_high"))
         .withColumn("before", F.sum("in_cell").over(ascending) - F.col("in_cell"))
     )
 
 
-def _interpolate(ranks: DataFrame, by: Sequence[str]) -> DataFrame:
+def _interpolate(ranks: DataFrame, series: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Weigh the one or two values around each position, to the last bit as the built-in aggregate does."""
-    keys = [quoted(name) for name in by]
-    position, below, above = F.col("position"), F.min("low"), F.max("low")
-    between = (F.ceil(position) - position) * below + (position - F.floor(position)) * above
-    return (
-        ranks.groupBy(*keys, "n", "slot", "position")
-        .agg(F.when(below == above, below).otherwise(between).alias("quantile"))
-        .groupBy(*keys, "n")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "quantile")))["quantile"].alias("quantiles"))
-    )
+
+    def quantile(probability: float) -> str:
+        at = f"((n - 1) * {probability}D)"
+        below, above = (f"max(if(rank = {side}({at}), low, NULL))" for side in ("floor", "ceil"))
+        return f"if({below} = {above}, {below}, (ceil({at}) - {at}) * {below} + ({at} - floor({at})) * {above})"
+
+    quantiles = F.expr(f"array({', '.join(map(quantile, probabilities))}) AS quantiles")
+    return ranks.groupBy(*map(quoted, series), "n").agg(quantiles)

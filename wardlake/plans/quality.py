@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
 
-from wardlake.functions.columns import columns_of_type, labelled_union, numeric_columns
+from wardlake.functions.columns import columns_of_type, labelled_union
 from wardlake.functions.numbers import TOLERANCE
 from wardlake.metrics.integrity import before_and_after
 from wardlake.operators import profiling
-from wardlake.operators.cleaning import (
-    Rules,
-    audit_cleaning,
-    cap_at_fences,
-    clean,
-    clean_to_fixed_point,
-    fill_gaps,
-)
-from wardlake.operators.frequencies import frequent_values
-from wardlake.session import local_frame, run_concurrently
+from wardlake.operators.cleaning import Rules, cap_at_fences, clean, clean_and_audit, clean_to_fixed_point, fill_gaps
+from wardlake.operators.frequencies import distinct_estimates, frequent_values
+from wardlake.session import run_concurrently
 from wardlake.sources.datasets import FACILITY_DATASETS, QUALITY_SCORES, read_dataset, without_arrival
 from wardlake.sources.scratch import run_folder
 from wardlake.sources.store import Store
@@ -33,14 +26,14 @@ _RULES = Rules(protect=("ccn", "chain_id"))
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every dataset, and the missing values of each of its columns."""
-    profiles = {name: profiling.count_missing(read_dataset(spark, data_dir, name)) for name in FACILITY_DATASETS}
-    return labelled_union(profiles, "table_name")
+    return _per_dataset(spark, data_dir, FACILITY_DATASETS, profiling.count_missing)
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every dataset, and how many repeat an earlier row in all but their arrival time."""
-    tables = {name: without_arrival(read_dataset(spark, data_dir, name)) for name in FACILITY_DATASETS}
-    return labelled_union({name: profiling.count_duplicates(table) for name, table in tables.items()}, "table_name")
+    return _per_dataset(
+        spark, data_dir, FACILITY_DATASETS, lambda table: profiling.count_duplicates(without_arrival(table))
+    )
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +43,13 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact commonest value of each text column of the citations, free text included."""
-    return profiling.describe_modes(_typed_columns(spark, data_dir, "health_citations", StringType))
+    return profiling.describe_modes(_of_type(read_dataset(spark, data_dir, "health_citations"), StringType))
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier fences of every measure of providers, results, scores and penalties."""
     names = ("provider_info", "facility_performance", "quality_measures", "penalties")
-    return profiling.describe_spread(_typed_tables(spark, data_dir, names, NumericType))
+    return _per_dataset(spark, data_dir, names, lambda table: profiling.describe_spread(_of_type(table, NumericType)))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,57 +94,57 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per score column, the values that cleaning fills, raises and lowers, and the mean before and after."""
-    cleaning = clean(read_dataset(spark, data_dir, "quality_measures"), _RULES)
-    return audit_cleaning(cleaning, QUALITY_SCORES, TOLERANCE).select(
-        "column_name", "fill_value", "n_filled", "n_raised", "n_lowered", "mean_before", "mean_after"
-    )
+    _, audit = clean_and_audit(read_dataset(spark, data_dir, "quality_measures"), _RULES, TOLERANCE)
+    return audit.select("column_name", "fill_value", "n_filled", "n_raised", "n_lowered", "mean_before", "mean_after")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's staffing and fines in the raw and in the stored provider table."""
     providers = read_dataset(spark, data_dir, "provider_info")
-    return before_and_after(providers, clean(providers, _RULES).rows.distinct())
+    return before_and_after(providers, clean(providers, _RULES).distinct_rows)
 
 
 def optimize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three datasets with the narrowest lossless integer types; returns each numeric column's change."""
     store = Store(spark, run_folder(spark, "narrowed"))
 
-    def rewrite(name: str) -> list[tuple]:
+    def rewrite(name: str) -> DataFrame:
         original, table = read_dataset(spark, data_dir, name), store.table(name)
         table.replace(profiling.narrow_integers(original))
-        stored = table.read().select(numeric_columns(original))
-        counts, old_types = stored.agg(*map(F.count, stored.columns)).first(), dict(original.dtypes)
-        return [(name, column, old_types[column], new, n) for (column, new), n in zip(stored.dtypes, counts, strict=True)]
+        return profiling.describe_conversion(original, table.read())
 
-    changes = run_concurrently(spark, rewrite, ("provider_info", "penalties", "health_citations"))
-    schema = "table_name string, column_name string, old_type string, new_type string, n_values bigint"
-    return local_frame(spark, [change for table in changes for change in table], schema)
+    names = ("provider_info", "penalties", "health_citations")
+    return labelled_union(dict(zip(names, run_concurrently(spark, rewrite, names), strict=True)), "table_name")
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and fences of the large tables' fractional columns in one scan, within ``RANK_ERROR``."""
     names = ("quality_measures", "provider_releases", "penalties")
-    return profiling.describe_spread(_typed_tables(spark, data_dir, names, DoubleType), RANK_ERROR)
+    return _per_dataset(
+        spark, data_dir, names, lambda table: profiling.describe_spread(_of_type(table, DoubleType), RANK_ERROR)
+    )
 
 
 def approx_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store the care scores by sketched quantiles; returns the estimates used and their exact effect."""
-    cleaning = clean(_scores(spark, data_dir), Rules(protect=["ccn", "measure_code"], rank_error=RANK_ERROR))
-    Store(spark, run_folder(spark, "cleaned")).table("quality_measures").replace(cleaning.rows)
-    return audit_cleaning(cleaning, QUALITY_SCORES).selectExpr(
+    rules = Rules(protect=["ccn", "measure_code"], rank_error=RANK_ERROR)
+    rows, audit = clean_and_audit(_scores(spark, data_dir), rules)
+    Store(spark, run_folder(spark, "cleaned")).table("quality_measures").replace(rows)
+    return audit.selectExpr(
         "column_name", "fill_value", "q1", "q3", "n_filled", "n_rows", "n_raised + n_lowered AS n_capped"
     )
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct values in every text column, which tells keys and free text from categories."""
-    return profiling.describe_variety(_typed_tables(spark, data_dir, FACILITY_DATASETS, StringType))
+    return _per_dataset(
+        spark, data_dir, FACILITY_DATASETS, lambda table: distinct_estimates(table, columns_of_type(table, StringType))
+    )
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that fill at least 1% of a text column of the citations: likely modes, and signs of skew."""
-    texts = _typed_columns(spark, data_dir, "health_citations", StringType)
+    texts = _of_type(read_dataset(spark, data_dir, "health_citations"), StringType)
     return frequent_values(texts, texts.columns, min_share=0.01).selectExpr(
         "column_name", "value AS frequent_value", "n AS approx_count", "n_values"
     )
@@ -161,12 +154,13 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "quality_measures").select("ccn", "measure_code", *QUALITY_SCORES)
 
 
-def _typed_columns(spark: SparkSession, data_dir: str, name: str, kind: type[DataType]) -> DataFrame:
-    table = read_dataset(spark, data_dir, name)
+def _of_type(table: DataFrame, kind: type[DataType]) -> DataFrame:
     return table.select(columns_of_type(table, kind, exclude=["chain_id"]))
 
 
-def _typed_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str], kind: type[DataType]
-) -> dict[str, DataFrame]:
-    return {name: _typed_columns(spark, data_dir, name, kind) for name in names}
+def _per_dataset(
+    spark: SparkSession, data_dir: str, names: Sequence[str], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows that ``describe`` gives for each dataset, under its ``table_name``."""
+    described = run_concurrently(spark, lambda name: describe(read_dataset(spark, data_dir, name)), names)
+    return labelled_union(dict(zip(names, described, strict=True)), "table_name")

@@ -21,6 +21,7 @@ from itertools import chain, count
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import constant
 from wardlake.sources.filesystem import Entry, FileSystem, join_path
 
 DESCRIPTOR = "delivery.json"
@@ -89,9 +90,8 @@ def marks_of(deliveries: Iterable[Delivery]) -> dict[str, str]:
 
 def per_file(values: Mapping[int, object], data_type: str) -> Column:
     """The value that belongs to each row's ``file_id``, from a constant of the plan."""
-    file_ids = F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
-    constants = F.from_json(F.lit(json.dumps(list(values.values()))), f"array<{data_type}>")
-    return F.map_from_arrays(file_ids, constants)[F.col("file_id")]
+    file_ids = constant(list(values), "array<bigint>")
+    return F.map_from_arrays(file_ids, constant(list(values.values()), f"array<{data_type}>"))[F.col("file_id")]
 
 
 def column_names(lines: Iterable[str]) -> tuple[str, ...]:

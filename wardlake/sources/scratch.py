@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.sources.filesystem import FileSystem, TemporaryFolder, escape_glob, join_path, unique_name
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
     return context.getCheckpointDir()
@@ -50,10 +50,23 @@ class Scratch:
         frame.write.parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
-    def __enter__(self) -> Scratch:
-        return self
+    def keep_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
+        """``keep``, and the number of rows, counted while they are written."""
+        written = Observation()
+        return self.keep(frame.observe(written, F.expr("count(*) AS n_rows"))), written.get["n_rows"]
 
-    def __exit__(self, *exception) -> None:
+    def hold(self, frame: DataFrame, is_small: bool) -> DataFrame:
+        """``keep``, except that a frame whose size is known to be small stays in memory."""
+        return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema) if is_small else self.keep(frame)
+
+    def close(self) -> None:
+        """Remove the kept files. No frame that reads them may be used after this."""
         if self._folder is not None:
             self._folder.close()
             self._folder = None
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.close()
