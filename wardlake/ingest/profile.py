@@ -49,11 +49,15 @@ def profile_files(
     ``key_columns`` stay text whatever they hold: ``015009`` and ``14E247`` are not numbers.
     """
     field = F.col("field")
+    # Plain comparisons spare most fields the patterns: only a text that sorts before ':' can be a number.
+    is_number = (field < ":") & field.rlike(NUMBER)
+    is_fractional = field.contains(".") | parse_whole_number(field).isNull()
+    is_boolean = F.octet_length(field).between(4, 5) & field.rlike(r"(?i)\A(true|false)\z")
     look = (
         F.when(F.col("status") != ROW, F.col("status"))
         .when(field.isNull(), _MISSING)
-        .when(field.rlike(NUMBER), F.when(parse_whole_number(field).isNull(), _FRACTIONAL).otherwise(_WHOLE))
-        .when(field.rlike(r"(?i)\A(true|false)\z"), _BOOLEAN)
+        .when(is_number, F.when(is_fractional, _FRACTIONAL).otherwise(_WHOLE))
+        .when(is_boolean, _BOOLEAN)
         .otherwise(_TEXT)
     )
     fields = records.select("file_id", "status", F.posexplode_outer("fields").alias("position", "field"))

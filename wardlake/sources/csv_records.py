@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import constant, union_all
 from wardlake.session import local_frame
 from wardlake.sources.filesystem import FileSystem, escape_glob
 from wardlake.sources.landing import DESCRIPTOR, Delivery, per_file
@@ -84,34 +85,37 @@ def read_records(
         return local_frame(spark, [], _RECORDS_SCHEMA)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
     has_header = per_file({delivery.file_id: delivery.header_in_parts for delivery in deliveries}, "boolean")
-    texts = _read_text(spark, deliveries, ~is_large, wholetext=True)
-    records = _cut_into_records(texts.select("file_id", "text", has_header.alias("has_header")))
+    records = _cut_into_records(_read_whole_files(spark, deliveries, ~is_large).withColumn("has_header", has_header))
 
     large = [delivery for delivery in deliveries if delivery.size_bytes > whole_file_bytes]
-    if large and not (lines := _read_text(spark, large, is_large, lineSep="\n")).isEmpty():
+    if large and not (lines := union_all(_read_lines(spark, each, is_large) for each in large)).isEmpty():
         records = records.unionByName(_records_of_lines(lines, has_header, lines_per_block, scratch or Scratch(spark)))
     width = per_file({delivery.file_id: len(delivery.columns) for delivery in deliveries}, "int")
     return _split_fields(records, width)
 
 
 def _read_text(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Column, **options) -> DataFrame:
-    """The text of the ``wanted`` files and parts, with the ``file_id`` of the delivery it belongs to."""
+    text = spark.read.text([escape_glob(each.path) for each in deliveries], recursiveFileLookup=True, **options)
+    return text.where(wanted & (F.col("_metadata.file_name") != DESCRIPTOR))
+
+
+def _read_whole_files(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Column) -> DataFrame:
+    """The ``text`` of each ``wanted`` file or part, with the ``file_id`` of the delivery it belongs to."""
     files = FileSystem(spark, deliveries[0].path)
-    file_ids = F.map_from_arrays(
-        F.lit([files.uri(delivery.path) for delivery in deliveries]),
-        F.lit([delivery.file_id for delivery in deliveries]).cast("array<bigint>"),
-    )
+    file_ids = constant({files.uri(delivery.path): delivery.file_id for delivery in deliveries}, "map<string, bigint>")
     path = F.col("_metadata.file_path")
     stray = F.raise_error(F.concat(F.lit("file belongs to no delivery: "), path))
-    return (
-        spark.read.text([escape_glob(delivery.path) for delivery in deliveries], recursiveFileLookup=True, **options)
-        .where(wanted & (F.col("_metadata.file_name") != DESCRIPTOR))
-        .select(
-            F.coalesce(file_ids[path], file_ids[F.regexp_replace(path, "/[^/]*$", "")], stray).alias("file_id"),
-            path.alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("text"),
-        )
+    file_id = F.coalesce(file_ids[path], file_ids[F.regexp_replace(path, "/[^/]*$", "")], stray)
+    return _read_text(spark, deliveries, wanted, wholetext=True).select(file_id, "value").toDF("file_id", "text")
+
+
+def _read_lines(spark: SparkSession, delivery: Delivery, wanted: Column) -> DataFrame:
+    """The ``text`` of each line of a delivery's ``wanted`` parts, and where its split begins."""
+    return _read_text(spark, [delivery], wanted, lineSep="\n").selectExpr(
+        f"{delivery.file_id}L AS file_id",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "value AS text",
     )
 
 
@@ -141,7 +145,7 @@ def _records_of_lines(lines: DataFrame, has_header: Column, lines_per_block: int
     single_lines = placed.where("is_plain").select("file_id", F.col("text").alias("record"))
     texts = (
         placed.where(~F.col("is_plain"))
-        .groupBy("file_id", "path", F.when(F.col("line_no") >= F.col("cut"), F.col("block")).otherwise(F.col("earlier")))
+        .groupBy("file_id", "path", F.expr("if(line_no >= cut, block, earlier)"))
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"), F.max("is_first").alias("top"))
         .select(
             "file_id",
@@ -191,15 +195,16 @@ def _split_fields(records: DataFrame, width: Column) -> DataFrame:
         .when(F.size("fields") > width, TOO_MANY_FIELDS)
         .otherwise(ROW)
     )
-    present = F.transform("fields", lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
+    texts = F.when(has_quote, quoted_fields).otherwise(F.split(record, ","))
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return (
-        records.withColumn("record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
-        .withColumn("fields", F.when(has_quote, quoted_fields).otherwise(F.split(record, ",")))
+        records.withColumn("record", without_return)
+        .withColumn("fields", F.transform(texts, lambda text: F.when(~text.isin(*MISSING_TOKENS), text)))
         .withColumn("status", status)
         .select(
             "file_id",
             "status",
-            F.when(F.col("status") == ROW, present).alias("fields"),
+            F.when(F.col("status") == ROW, F.col("fields")).alias("fields"),
             F.when(F.col("status").isin(*BAD), record).alias("record_text"),
         )
     )
