@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.ingest.inventory import describe_totals
 from wardlake.plans.workspace import Workspace
-from wardlake.sources.datasets import read_dataset, without_arrival
+from wardlake.sources.datasets import read_dataset, read_datasets, without_arrival
 from wardlake.sources.filesystem import join_path
 from wardlake.sources.scratch import run_folder
 from wardlake.sources.store import StoredTable
@@ -30,40 +30,45 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The penalties table, to which the stream appended only the rows that it had never seen."""
     feeds, checkpoint, table = _folders(spark, "penalties")
-    backfill(spark, data_dir, ["penalties"], feeds, lambda rows: merge_stream(without_arrival(rows), table, checkpoint))
-    return StoredTable(spark, table).read(without_arrival(read_dataset(spark, data_dir, "penalties")).schema)
+    history = {"penalties": read_dataset(spark, data_dir, "penalties")}
+    backfill(spark, history, feeds, lambda rows: merge_stream(without_arrival(rows), table, checkpoint))
+    return StoredTable(spark, table).read(without_arrival(history["penalties"]).schema)
 
 
 def stream_state_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's occupancy and staffing, by the newest update of each of its facilities."""
     feeds, checkpoint, table = _folders(spark, "states")
-    current = f"{table}_facilities"
-    backfill(spark, data_dir, ["provider_releases"], feeds, lambda rows: track_states(rows, current, table, checkpoint))
+    history = {"provider_releases": read_dataset(spark, data_dir, "provider_releases")}
+    backfill(spark, history, feeds, lambda updates: track_states(updates, f"{table}_facilities", table, checkpoint))
     return StoredTable(spark, table).read(STATES_SCHEMA)
 
 
 def stream_monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for understaffing, overcrowding and high turnover."""
     feeds, checkpoint, table = _folders(spark, "alerts")
-    backfill(spark, data_dir, ["provider_releases"], feeds, lambda rows: raise_alerts(rows, table, checkpoint))
+    history = {"provider_releases": read_dataset(spark, data_dir, "provider_releases")}
+    backfill(spark, history, feeds, lambda updates: raise_alerts(updates, table, checkpoint))
     return current_alerts(StoredTable(spark, table))
 
 
 def stream_weekly_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly citation counts per state and rule category, late rows included."""
     feeds, checkpoint, table = _folders(spark, "weekly_citations")
-    tags = read_dataset(spark, data_dir, "citation_tags")
-    backfill(
-        spark, data_dir, ["health_citations"], feeds, lambda rows: count_citations_weekly(rows, tags, table, checkpoint)
-    )
+    citations, tags = read_datasets(spark, data_dir, "health_citations", "citation_tags")
+    history = {"health_citations": citations.select("arrived_at", "survey_date", "state", "tag_code", "severity")}
+    backfill(spark, history, feeds, lambda rows: count_citations_weekly(rows, tags, table, checkpoint))
     return StoredTable(spark, table).read(WEEKLY_SCHEMA)
 
 
 def stream_fines_after_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an inspection found harm, each with the fines that followed within 90 days."""
     feeds, checkpoint, table = _folders(spark, "fines_after_harm")
-    datasets = ["health_citations", "penalties"]
-    backfill(spark, data_dir, datasets, feeds, lambda *streams: match_fines_to_harm(*streams, table, checkpoint))
+    citations, penalties = read_datasets(spark, data_dir, "health_citations", "penalties")
+    history = {
+        "health_citations": citations.select("arrived_at", "ccn", "survey_date", "severity"),
+        "penalties": penalties.select("arrived_at", "ccn", "penalty_date", "fine_amount"),
+    }
+    backfill(spark, history, feeds, lambda *streams: match_fines_to_harm(*streams, table, checkpoint))
     return StoredTable(spark, table).read(MATCHES_SCHEMA)
 
 

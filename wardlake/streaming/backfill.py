@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,49 +10,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.session import run_concurrently
-from wardlake.sources.datasets import dataset_path, read_dataset
 from wardlake.sources.filesystem import FileSystem, join_path
 from wardlake.streaming.runner import read_feed, stateful_session
 
-_BYTES_PER_STATE_PARTITION = 8 << 20
+_ROWS_PER_STATE_PARTITION = 200_000
 
 
 def backfill(
     spark: SparkSession,
-    data_dir: str,
-    datasets: Sequence[str],
+    history: Mapping[str, DataFrame],
     feeds: str,
     start: Callable[..., StreamingQuery],
     n_periods: int = 3,
 ) -> None:
-    """Deliver ``datasets`` to their folders below ``feeds``, one period of ``arrived_at`` after another.
+    """Deliver each dataset's ``history`` to its folder below ``feeds``, one period of ``arrived_at`` after another.
 
     After each period, ``start`` is called with one stream per dataset, and its query is awaited. It
     must resume from its checkpoint and stop when it has caught up. Rows arrive as they once did, so
-    late rows are late here too.
+    late rows are late here too. A history needs only the columns that the stream reads.
     """
-    files, source = FileSystem(spark, feeds), FileSystem(spark, data_dir)
-    n_bytes = sum(source.size(dataset_path(data_dir, name)) for name in datasets)
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    session = stateful_session(spark, min(most, 2 + n_bytes // _BYTES_PER_STATE_PARTITION))
-
+    files = FileSystem(spark, feeds)
     with closing(files.temporary_folder(feeds, "_periods")) as staged:
-
-        def stage(name: str) -> DataFrame:
-            periods = _with_period(read_dataset(spark, data_dir, name), n_periods)
-            periods.write.partitionBy("period").parquet(join_path(staged.path, name))
+        n_rows = run_concurrently(
+            spark, lambda name: _write_periods(history[name], join_path(staged.path, name), n_periods), history
+        )
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        session = stateful_session(spark, min(most, 2 + sum(n_rows) // _ROWS_PER_STATE_PARTITION))
+        for name in history:
             files.make_folder(join_path(feeds, name))
-            return read_feed(session, join_path(feeds, name), name)
+        streams = [read_feed(session, join_path(feeds, name), name) for name in history]
 
-        streams = run_concurrently(spark, stage, datasets)
         for period in range(1, n_periods + 1):
-            for name in datasets:
+            for name in history:
                 if files.exists(rows := join_path(staged.path, name, f"period={period}")):
                     files.rename(rows, join_path(feeds, name, f"period-{period}"))
             start(*streams).awaitTermination()
 
 
-def _with_period(rows: DataFrame, n_periods: int) -> DataFrame:
+def _write_periods(rows: DataFrame, path: str, n_periods: int) -> int:
+    """Write one folder per period, all periods being equally long. Returns the number of rows."""
     day = F.unix_date(F.to_date("arrived_at"))
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    return rows.withColumn("period", F.width_bucket(day, F.lit(first or 0), F.lit((last or 0) + 1), n_periods))
+    first, last, n_rows = rows.agg(F.min(day), F.max(day), F.count("*")).first()
+    period = F.width_bucket(day, F.lit(first or 0), F.lit((last or 0) + 1), n_periods)
+    rows.withColumn("period", period).write.partitionBy("period").parquet(path)
+    return n_rows

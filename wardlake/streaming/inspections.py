@@ -10,7 +10,7 @@ from wardlake.functions.facility import is_harm, state_code
 from wardlake.metrics.compliance import with_category
 from wardlake.operators.merge import upsert_latest
 from wardlake.sources.store import StoredTable
-from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, start_stream
+from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, distinct_stream, start_stream
 
 LATE_AFTER_DAYS = 30
 FINE_WITHIN_DAYS = 90
@@ -60,21 +60,12 @@ def match_fines_to_harm(
     row per harm day however many citations it has. The join key includes the fine's 30-day bucket,
     so a facility's history is spread over tasks and a row meets only those close to it in time.
     """
-    harm_days = (
-        citations.where(is_harm())
-        .select("ccn", "survey_date")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("bucket", F.explode(F.sequence(_bucket("survey_date"), _bucket("survey_date", within_days))))
-    )
-    fines = (
-        penalties.select("ccn", "penalty_date", "fine_amount")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("bucket", _bucket("penalty_date"))
-    )
+    harm_days = distinct_stream(citations.where(is_harm()).select("ccn", "survey_date").dropna())
+    fines = distinct_stream(penalties.select("ccn", "penalty_date", "fine_amount").dropna())
+    buckets_in_reach = F.sequence(_bucket("survey_date"), _bucket("survey_date", within_days))
     matches = (
-        harm_days.join(fines, ["ccn", "bucket"])
+        harm_days.withColumn("bucket", F.explode(buckets_in_reach))
+        .join(fines.withColumn("bucket", _bucket("penalty_date")), ["ccn", "bucket"])
         .withColumn("days_after", F.datediff("penalty_date", "survey_date"))
         .where(F.col("days_after").between(0, within_days))
         .drop("bucket")

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.ingest.load import LoadOptions, load_deliveries
-from wardlake.operators.merge import merge_distinct
 from wardlake.sources.filesystem import FileSystem, escape_glob, join_path
 from wardlake.sources.landing import describe_deliveries
-from wardlake.sources.store import DEFAULT_PREFIX, Store, StoredTable
-from wardlake.streaming.runner import AVAILABLE_NOW, NEVER_TOO_OLD, Trigger, start_stream
+from wardlake.sources.store import DEFAULT_PREFIX, Store
+from wardlake.streaming.runner import AVAILABLE_NOW, NEVER_TOO_OLD, Trigger, append_unseen, start_stream
 
 FILES_PER_BATCH = 10_000
 
@@ -59,8 +58,4 @@ def merge_stream(rows: DataFrame, table: str, checkpoint: str, trigger: Trigger
     Rows are compared with the table itself, so a repeat is dropped however late it comes, and also
     if a batch job stored the first copy.
     """
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_distinct(StoredTable(batch.sparkSession, table), batch)
-
-    return start_stream(rows, merge, checkpoint, trigger)
+    return start_stream(rows, append_unseen(table), checkpoint, trigger)

@@ -12,7 +12,7 @@ from wardlake.functions.facility import ADEQUATE_HOURS, HIGH_TURNOVER, keyed, me
 from wardlake.ingest.releases import upsert_current
 from wardlake.operators.merge import latest_rows
 from wardlake.sources.store import StoredTable
-from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, start_stream
+from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_unseen, start_stream
 
 # Each alert, and the condition on an update that raises it.
 ALERT_RULES = {
@@ -54,19 +54,23 @@ def raise_alerts(
     An alert stands per facility and rule, and counts the releases with a breach. A repeated update
     changes nothing and logs nothing, and a correction doesn't withdraw an alert.
     """
-    broken = F.array_compact(F.array(*(F.when(F.expr(condition), alert) for alert, condition in rules.items())))
+    broken = F.array(*(F.when(F.expr(condition), alert) for alert, condition in rules.items()))
     alerts = (
         keyed(updates, pad=False)
         .select("ccn", "release_date", F.explode(broken).alias("alert"))
-        .dropDuplicates()
+        .where("alert IS NOT NULL")
         .groupBy("ccn", "alert")
-        .agg(
-            F.min("release_date").alias("first_release"),
-            F.max("release_date").alias("last_release"),
-            F.count("*").alias("n_releases"),
+        # The calendar bounds the set, however many updates a facility has.
+        .agg(F.collect_set("release_date").alias("releases"))
+        .selectExpr(
+            "ccn",
+            "alert",
+            "array_min(releases) AS first_release",
+            "array_max(releases) AS last_release",
+            "bigint(size(releases)) AS n_releases",
         )
     )
-    return start_stream(alerts, append_once(log_table), checkpoint, trigger, "update")
+    return start_stream(alerts, append_unseen(log_table), checkpoint, trigger, "update")
 
 
 def current_alerts(log: StoredTable) -> DataFrame:

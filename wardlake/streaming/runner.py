@@ -1,13 +1,15 @@
-"""What all streams share: their source, their settings, and a sink that writes each batch once."""
+"""What all streams share: their source, their settings, and sinks that write each batch once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.columns import nan_as_null
+from wardlake.operators.merge import merge_distinct
 from wardlake.session import child_session
 from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.store import StoredTable
@@ -28,6 +30,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -44,6 +47,19 @@ def read_feed(spark: SparkSession, folder: str, dataset: str, max_bytes: int = M
     return nan_as_null(reader.option("maxFileAge", NEVER_TOO_OLD).parquet(folder))
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Each row of a stream once, however long after the first its copies come.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, so each task drops its own first.
+    """
+
+    def drop_copies(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates()
+
+
 def start_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
@@ -56,6 +72,19 @@ def start_stream(
     return writer.trigger(**trigger).foreachBatch(handle_batch).start()
 
 
+def append_unseen(path: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler that appends the rows which the table at ``path`` lacks, so a repeated batch adds none."""
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        # The merge may read the batch more than once, which must not run the stream's operators again.
+        try:
+            merge_distinct(StoredTable(batch.sparkSession, path), batch.persist())
+        finally:
+            batch.unpersist()
+
+    return append
+
+
 def append_once(path: str) -> Callable[[DataFrame, int], None]:
     """A batch handler that appends to the table at ``path``, and skips a batch that it holds already."""
 
