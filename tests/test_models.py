@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.numerics import least_huber_loss
-from wardlake.models.effects import avoided_penalties
+from tests.numerics import huber_loss, least_huber_loss
+from wardlake.models.effects import avoided_penalties, robust_slopes
 from wardlake.models.peers import PEER_FEATURES, peer_groups
 from wardlake.models.prediction import learned_hours, predicted_rates, readmission_risks
 from wardlake.operators.huber import huber_lines
+from wardlake.operators.pairs import weighted_pairs
 from wardlake.operators.regression import least_squares
 from wardlake.session import local_frame
 from wardlake.sources.datasets import read_datasets
@@ -34,6 +35,29 @@ def test_huber_lines_reach_the_least_loss_even_if_nearly_all_points_are_far(spar
         assert line.loss <= 2 * least_huber_loss(*groups[line.g], 0.02) * 1.0001 + 1e-12
 
 
+def test_crowded_keys_give_the_line_and_loss_of_their_formed_pairs(spark):
+    chance = np.random.default_rng(9)
+    keys = [None, 1, 1, 2, 3, 4, 5, *[0] * 40, *[6] * 9]
+    xs = [(key, round(chance.normal(4 + (key or 0) / 3), 1)) for key in keys]
+    ys = [(key, int(chance.integers(2)), round(chance.standard_cauchy() / 50 - (key or 0) / 20, 2)) for key in keys]
+    sides = local_frame(spark, [*xs, (0, None)], "k int, x double"), local_frame(spark, ys, "k int, g int, y double")
+    points, grids = weighted_pairs(*sides, "k", "g", max_points_per_y=3, max_grid_side=8)
+    lines = huber_lines(points, "g", 0.02, grids=grids).collect()
+    assert len(lines) == 2
+    for line in lines:
+        x, y = np.array([(x, y) for a, x in xs[1:] for b, g, y in ys if (a, line.g) == (b, g)]).T
+        assert (line.n, line.loss) == (len(x), pytest.approx(huber_loss(y - line.intercept - line.slope * x, 0.02)))
+        assert line.loss <= least_huber_loss(x, y, 0.02) * 1.0001
+
+
+def test_a_robust_line_through_ten_billion_different_pairs(spark):
+    rows = spark.range(100_000).selectExpr(
+        "'1' AS ccn", "'QA' AS state", "3 + id / 5e4 AS nurse_hours", "0.1 + id / 5e5 AS readmission_rate"
+    )
+    (line,) = robust_slopes(rows, rows).collect()
+    assert line[1:4] == (10**10, pytest.approx(0.2, abs=1e-5), pytest.approx(0, abs=1e-6))
+
+
 @pytest.mark.parametrize("second", ["0.1D", "3 * id + 1"], ids=["constant", "dependent"])
 def test_a_fit_that_is_not_unique_still_predicts_but_has_no_errors(spark, second):
     frame = spark.range(30).selectExpr("id AS a", f"{second} AS b", "2D * id + 5 AS y")
@@ -85,7 +109,9 @@ def test_avoided_penalties_recover_a_known_response(spark):
         "CAST(id AS string) AS ccn", "'qa ' AS state", "3D + id / 100 AS nurse_hours", "10D AS residents_per_day"
     )
     performance = facilities.selectExpr("ccn", "0.98 + 0.02 * ln(nurse_hours) AS incentive_multiplier")
-    penalties = facilities.selectExpr("ccn", "DATE'2024-05-01' AS penalty_date", "9e4 / pow(nurse_hours, 2) AS fine_amount")
+    penalties = facilities.selectExpr(
+        "ccn", "DATE'2024-05-01' AS penalty_date", "9e4 / pow(nurse_hours, 2) AS fine_amount"
+    )
     (row,) = avoided_penalties(facilities, performance, penalties.union(penalties)).collect()
     hours = 3 + np.arange(200) / 100
     assert (row.state, row.n_facilities, row.yearly_fines) == ("QA", 200, pytest.approx((9e4 / hours**2).sum()))

@@ -14,7 +14,7 @@ from wardlake.metrics.facilities import distinct_facts, facility_means
 from wardlake.metrics.readmission import staffing_moments
 from wardlake.models.features import fit_scaler
 from wardlake.operators.huber import huber_lines
-from wardlake.operators.joins import salted_join
+from wardlake.operators.pairs import weighted_pairs
 from wardlake.operators.regression import least_squares
 from wardlake.session import local_frame
 from wardlake.sources.scratch import Scratch
@@ -56,16 +56,11 @@ def projected_rates(providers: DataFrame, performance: DataFrame, increase: floa
 
 
 def robust_slopes(providers: DataFrame, performance: DataFrame, delta: float = 0.02, min_pairs: int = 5) -> DataFrame:
-    """Per state, the Huber line of rate on hours. Repeated rows enter as weights, not as more pairs."""
-    hours = keyed(providers).selectExpr("ccn", "nurse_hours AS x").dropna()
-    rates = keyed(_in_known_states(performance)).selectExpr("ccn", "state", "readmission_rate AS y").dropna()
-    points = salted_join(
-        rates.groupBy(*rates.columns).agg(F.count("*").alias("n_rates")),
-        hours.groupBy(*hours.columns).agg(F.count("*").alias("n_hours")),
-        ["ccn"],
-        "inner",
-    ).withColumn("weight", F.col("n_rates") * F.col("n_hours"))
-    return huber_lines(points, "state", delta, min_pairs).withColumnRenamed("n", "n_pairs")
+    """Per state, the Huber line of rate on hours, over all pairs of rows of one facility."""
+    hours = keyed(providers).selectExpr("ccn", "nurse_hours AS x")
+    rates = keyed(_in_known_states(performance)).selectExpr("ccn", "state", "readmission_rate AS y")
+    points, grids = weighted_pairs(hours, rates, "ccn", "state")
+    return huber_lines(points, "state", delta, min_pairs, grids=grids).withColumnRenamed("n", "n_pairs")
 
 
 def avoided_penalties(

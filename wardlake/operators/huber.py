@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlake.session import local_frame
 from wardlake.sources.scratch import Scratch
@@ -19,13 +21,20 @@ from wardlake.sources.scratch import Scratch
 MAX_GROUPS = 100_000
 
 # The weights that far points get in a step's curvature. At 1 the step is reweighted least squares,
-# which always descends; near 0 it is Newton's, which ends exactly. Each scan tries them all.
+# which descends safely; near 0 it is Newton's, which ends exactly. Each scan tries them all.
 _DAMPINGS = (1.0, 0.3, 0.1, 0.02, 1e-3, 1e-5, 1e-8)
 _ABSOLUTE_SLACK = 1e-13
 
 
-def huber_lines(points: DataFrame, group: str, delta: float, min_weight: int = 2, precision: float = 1e-5) -> DataFrame:
-    """Fit ``y`` on ``x`` over points that each count ``weight`` times.
+def huber_lines(
+    points: DataFrame,
+    group: str,
+    delta: float,
+    min_weight: int = 2,
+    precision: float = 1e-5,
+    grids: DataFrame | None = None,
+) -> DataFrame:
+    """Fit ``y`` on ``x`` over points that each count ``weight`` times, and over the ``grids`` of ``weighted_pairs``.
 
     A residual r costs r * r / 2 up to ``delta``, and grows linearly beyond. Returns ``n`` (the total
     weight), ``intercept``, ``slope`` and ``loss`` for each non-null group that has at least
@@ -35,12 +44,14 @@ def huber_lines(points: DataFrame, group: str, delta: float, min_weight: int = 2
     spark = points.sparkSession
     with Scratch(spark) as scratch:
         points = scratch.keep(points.selectExpr(f"{group} AS key", "x", "y", "weight").where("key IS NOT NULL"))
-        centres = _centres(points, min_weight)
+        if grids is not None:
+            grids = scratch.keep(grids.withColumnRenamed(group, "key"))
+        centres = _centres(points if grids is None else points.unionByName(_at_mean_y(grids)), min_weight)
         best: dict[object, Row] = {}
         trials = {key: [(centre.y, 0.0)] for key, centre in centres.items()}
         while trials:
             improved = {}
-            for trial in _evaluate(points, centres, trials, delta):
+            for trial in _evaluate(points, grids, centres, trials, delta):
                 if trial.key not in best or trial.loss < best[trial.key].loss:
                     best[trial.key] = improved[trial.key] = trial
             trials = {
@@ -73,15 +84,38 @@ def _centres(points: DataFrame, min_weight: int) -> dict[object, Row]:
     return {row.key: row for row in rows}
 
 
+def _at_mean_y(grids: DataFrame) -> DataFrame:
+    """Points with the same weight, means and range of x as the grids."""
+    return (
+        grids.withColumn("n_y", F.expr("aggregate(ys, 0L, (n, y) -> n + y.weight)"))
+        .withColumn("y", F.expr("aggregate(ys, 0D, (total, y) -> total + y.weight * y.value) / n_y"))
+        .selectExpr("key", "y", "n_y", "inline(xs)")
+        .selectExpr("key", "value AS x", "y", "weight * n_y AS weight")
+    )
+
+
 def _evaluate(
-    points: DataFrame, centres: Mapping[object, Row], trials: Mapping[object, Sequence[tuple]], delta: float
+    points: DataFrame,
+    grids: DataFrame | None,
+    centres: Mapping[object, Row],
+    trials: Mapping[object, Sequence[tuple]],
+    delta: float,
 ) -> list[Row]:
-    """Loss, gradient and curvature of each trial line, given by its ``level`` at the mean x and its ``slope``."""
-    lines = [(key, centres[key].x, level, slope) for key, own in trials.items() for level, slope in set(own)]
+    """Loss, gradient and curvature of each trial line, given by its ``level`` at the mean x and its ``slope``.
+
+    The sums run over bundles of pairs that share a ``y`` and are all near the line, or all far on one
+    side. A bundle's x lie ``d`` from the centre on average, with the ``variance`` 0 if it is one point.
+    """
+    rows = [(key, centres[key].x, level, slope) for key, own in trials.items() for level, slope in set(own)]
     schema = f"key {points.schema['key'].dataType.simpleString()}, centre double, level double, slope double"
+    lines = F.broadcast(local_frame(points.sparkSession, rows, schema))
+    bundles = points.join(lines, "key").selectExpr(
+        "key", "level", "slope", "y", "double(weight) AS weight", "x - centre AS d", "0D AS variance"
+    )
+    if grids is not None:
+        bundles = bundles.union(_bundles_of_grids(grids.join(lines, "key"), delta, bundles.schema))
     return (
-        points.join(F.broadcast(local_frame(points.sparkSession, lines, schema)), "key")
-        .selectExpr("*", "x - centre AS d", "y - level - slope * (x - centre) AS r")
+        bundles.selectExpr("*", "y - level - slope * d AS r", "d * d + variance AS dd", "slope * variance AS tilt")
         .selectExpr(
             "*",
             f"greatest(-{delta}D, least({delta}D, r)) AS pull",
@@ -90,18 +124,46 @@ def _evaluate(
         )
         .groupBy("key", "level", "slope")
         .agg(
-            F.expr("sum(weight * pull * (r - pull / 2)) AS loss"),
-            F.expr("sum(weight * pull * pull) AS pull_squared"),
-            F.expr("sum(weight * d * d) AS d_squared"),
-            F.expr("array(sum(weight * pull), sum(weight * pull * d)) AS descent"),
-            F.expr("array(sum(weight * r), sum(weight * r * d)) AS residual"),
-            F.expr("array(sum(near), sum(near * d), sum(near * d * d)) AS near_curvature"),
-            F.expr("array(sum(far), sum(far * d), sum(far * d * d)) AS far_curvature"),
+            F.expr("sum(weight * pull * (r - pull / 2) + near * slope * tilt / 2) AS loss"),
+            F.expr("sum(weight * pull * pull + near * slope * tilt) AS pull_squared"),
+            F.expr("sum(weight * dd) AS d_squared"),
+            F.expr("array(sum(weight * pull), sum(weight * pull * d - near * tilt)) AS descent"),
+            F.expr("array(sum(weight * r), sum(weight * (r * d - tilt))) AS residual"),
+            F.expr("array(sum(near), sum(near * d), sum(near * dd)) AS near_curvature"),
+            F.expr("array(sum(far), sum(far * d), sum(far * dd)) AS far_curvature"),
         )
         .collect()
     )
 
 
+def _bundles_of_grids(grids: DataFrame, delta: float, schema: StructType) -> DataFrame:
+    """Cut a grid's x into three bundles per y, by binary search in their running sums. No pair is formed."""
+    names = schema.names
+
+    def values_and_weights(side):
+        return [field.to_numpy() for field in side.values.flatten()]
+
+    def bundles(grid):
+        (x, x_weights), (y, y_weights) = values_and_weights(grid["xs"]), values_and_weights(grid["ys"])
+        d = x - grid["centre"].as_py()
+        fitted = grid["level"].as_py() + grid["slope"].as_py() * d
+        order = np.argsort(fitted)
+        running = np.pad((x_weights * [d**0, d, d * d])[:, order].cumsum(axis=1), [(0, 0), (1, 0)])
+        cuts = np.searchsorted(fitted[order], y[:, None] + [-np.inf, -delta, delta, np.inf])
+        sums = np.diff(running[:, cuts]).reshape(3, -1)
+        occupied = sums[0].nonzero()[0]
+        (n, total, squares), row = sums[:, occupied], occupied // 3
+        line = [pa.repeat(grid[name], len(row)) for name in ("key", "level", "slope")]
+        variance = np.maximum(squares / n - (total / n) ** 2, 0)
+        return pa.record_batch([*line, y[row], y_weights[row] * n, total / n, variance], names)
+
+    def cut(batches):
+        for batch in batches:
+            yield from map(bundles, batch.to_struct_array())
+
+    return grids.mapInArrow(cut, schema)
+
+
 def _steps(line: Row) -> list[tuple[float, float]]:
     trials = []
     for damping in _DAMPINGS:
