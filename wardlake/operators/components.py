@@ -5,6 +5,7 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import salted_join
 from wardlake.sources.scratch import Scratch
 
-MAX_EDGES_IN_TASK = 100_000
+MAX_EDGES_IN_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
@@ -23,12 +24,12 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     from a written table. Union-find finishes once at most ``max_edges_in_task`` edges are left.
     """
     scratch = Scratch(edges.sparkSession)
-    edges = scratch.keep(_simplified(edges))
+    edges, n_edges = scratch.keep_counted(_simplified(edges))
     merges = []
-    while edges.count() > max_edges_in_task:
+    while n_edges > max_edges_in_task:
         leaders = scratch.keep(_leaders(edges, seed=len(merges)))
         half_moved = scratch.keep(_relabelled(edges, "a", leaders).distinct())
-        edges = scratch.keep(_simplified(_relabelled(half_moved, "b", leaders)))
+        edges, n_edges = scratch.keep_counted(_simplified(_relabelled(half_moved, "b", leaders)))
         merges.append(leaders)
     labels = scratch.keep(_union_find(edges))
     for leaders in reversed(merges):
@@ -58,24 +59,18 @@ def _relabelled(frame: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
+    """Hook each tree to its least neighbouring tree and flatten the trees, until no edge joins two."""
     node_type = edges.schema["a"].dataType.simpleString()
 
     def label(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            arrow_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(b)] = root(a)
-        if parent:
-            nodes = list(parent)
-            roots = [root(node) for node in nodes]
-            yield pa.record_batch([pa.array(nodes, arrow_type), pa.array(roots, arrow_type)], ["node", "component"])
+        if batches := list(batches):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+            nodes, numbered_edges = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+            root = np.arange(len(nodes))
+            while np.diff(trees := root[numbered_edges], axis=0).any():
+                np.minimum.at(root, trees.max(axis=0), trees.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
 
     return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")
