@@ -14,9 +14,9 @@ from wardlake.sources.store import Store
 # The parts of a script in which a semicolon or a keyword means nothing.
 _OPAQUE = r"""--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|"(?:[^"]|"")*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_OPAQUE}|[^;])+", re.DOTALL)
-_DIALECT = re.compile(rf"{_OPAQUE}|\bAS\s+VARCHAR(?=\s*\))", re.DOTALL | re.IGNORECASE)
-_CALL_PARTS = re.compile(rf"{_OPAQUE}|(?P<opening>(?P<corr>\bCORR\s*)?\()|[,)]", re.DOTALL | re.IGNORECASE)
-_WINDOW_OR_FILTER = re.compile(r"\s*(OVER|FILTER)\b", re.IGNORECASE)
+_QUOTES_AND_VARCHAR = re.compile(rf"{_OPAQUE}|\bAS\s+VARCHAR(?=\s*\))", re.DOTALL | re.IGNORECASE)
+_ARGUMENT = rf"((?:{_OPAQUE}|\((?:{_OPAQUE}|[^()])*+\)|[^(),])++)"
+_CORR = re.compile(rf"{_OPAQUE}|\bCORR\s*\({_ARGUMENT},{_ARGUMENT}\)(?!\s*(OVER|FILTER)\b)", re.DOTALL | re.IGNORECASE)
 _ONLY_COMMENTS = re.compile(r"(?>--[^\n]*|/\*.*?\*/|\s)*", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
 
@@ -42,7 +42,8 @@ def to_spark_dialect(statement: str) -> str:
     """Respell four things that Spark reads differently from standard SQL.
 
     A name in double quotes is a column, not text. A backslash in a text is plain. A cast to
-    ``VARCHAR`` needs no length. The plain aggregate ``CORR`` of a constant is null, not an error.
+    ``VARCHAR`` needs no length. The aggregate ``CORR`` of a constant is null, not an error, provided
+    that its arguments nest no calls within calls.
     """
 
     def respell(match: re.Match) -> str:
@@ -53,7 +54,8 @@ def to_spark_dialect(statement: str) -> str:
             return "'" + text[1:-1].replace("\\", "\\\\").replace("''", "\\'") + "'"
         return "AS STRING" if text[0] in "Aa" else text
 
-    return _DIALECT.sub(respell, _with_safe_correlations(statement))
+    statement = _CORR.sub(lambda call: correlation_sql(call[1], call[2]) if call[1] else call[0], statement)
+    return _QUOTES_AND_VARCHAR.sub(respell, statement)
 
 
 def run_statement(spark: SparkSession, statement: str) -> DataFrame:
@@ -68,19 +70,3 @@ def run_script(spark: SparkSession, script: str, output: str) -> dict[str, DataF
     """
     store = Store(spark, output, prefix="")
     return store.replace_tables({name: run_statement(spark, text) for name, text in split_statements(script).items()})
-
-
-def _with_safe_correlations(statement: str) -> str:
-    open_calls: list[list[re.Match]] = []
-    for part in _CALL_PARTS.finditer(statement):
-        if part["opening"]:
-            open_calls.append([part])
-        elif part[0] == "," and open_calls:
-            open_calls[-1].append(part)
-        elif part[0] == ")" and open_calls:
-            opening, *commas = open_calls.pop()
-            before, after = statement[: opening.start()], statement[part.end() :]
-            if opening["corr"] and len(commas) == 1 and not _WINDOW_OR_FILTER.match(after):
-                x, y = statement[opening.end() : commas[0].start()], statement[commas[0].end() : part.start()]
-                return before + correlation_sql(x, y) + _with_safe_correlations(after)
-    return statement
