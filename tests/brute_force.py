@@ -132,7 +132,7 @@ def load(files: Sequence[File]) -> dict[str, Table]:
                 kind = file.type_of(column)
                 types[column] = kind if types.get(column, kind) == kind else "string"
         rows = [
-            {column: _as_text(row.get(column)) if kind == "string" else row.get(column) for column, kind in types.items()}
+            {key: _as_text(row.get(key)) if kind == "string" else row.get(key) for key, kind in types.items()}
             for file in own
             for row in file.cleaned()
         ]

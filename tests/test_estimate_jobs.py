@@ -114,7 +114,8 @@ def test_frequent_values_are_found_and_counted(spark, data_dir):
     rows, expected = brute_force.read_rows(data_dir, "health_citations"), []
     for name in ("ccn", "state", "survey_type", "tag_code", "severity", "finding"):
         counts = Counter(brute_force.present(rows, name))
-        expected += [(name, value, n, counts.total()) for value, n in counts.most_common(100) if n * 100 >= counts.total()]
+        total = counts.total()
+        expected += [(name, value, n, total) for value, n in counts.most_common(100) if n * 100 >= total]
     assert_same_rows(quality.approx_frequent_values(spark, data_dir), expected)
 
 

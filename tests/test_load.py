@@ -48,7 +48,10 @@ def test_a_file_is_filled_deduplicated_capped_and_stored_distinct(folders, rules
     report = folders.load(rules=rules)
     beds = {"a": 12, "b": 20, "c": 25, "d": 30, "e": 40, "f": 22, "g": 28, "h": 24, "i": 26}
     assert_same_rows(folders.stored(), zip(beds, map(float, beds.values()), "xyyxzwvut", strict=True))
-    assert list(report.lines()) == ["read beds.csv: 11 rows, 0 bad records set aside", "table t: 9 rows written, 9 stored"]
+    assert list(report.lines()) == [
+        "read beds.csv: 11 rows, 0 bad records set aside",
+        "table t: 9 rows written, 9 stored",
+    ]
 
 
 @pytest.mark.parametrize(("landing", "store"), [("", "somewhere"), ("somewhere", ""), (None, None)])

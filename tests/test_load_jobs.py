@@ -32,7 +32,8 @@ def short_rows(files, table):
 
 
 def total(table, columns):
-    values = [value for name in columns if table.types[name] == "double" for value in brute_force.present(table.rows, name)]
+    numeric = [name for name in columns if table.types[name] == "double"]
+    values = [value for name in numeric for value in brute_force.present(table.rows, name)]
     return sum(values) if values else None
 
 

@@ -22,8 +22,12 @@ def largest_share(frame):
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spread_spark, how, null_safe):
-    left = spread_spark.range(300, numPartitions=7).selectExpr("nullif(if(id < 150, id % 2, id % 50), 1) AS k", "id AS a")
-    right = spread_spark.range(90, numPartitions=5).selectExpr("nullif(if(id < 50, 2 * (id % 2), id % 40), 1) AS k", "id AS b")
+    left = spread_spark.range(300, numPartitions=7).selectExpr(
+        "nullif(if(id < 150, id % 2, id % 50), 1) AS k", "id AS a"
+    )
+    right = spread_spark.range(90, numPartitions=5).selectExpr(
+        "nullif(if(id < 50, 2 * (id % 2), id % 40), 1) AS k", "id AS b"
+    )
     plain = null_safe_join(left, right, ["k"], how) if null_safe else left.join(right, "k", how)
     assert_same_rows(salted_join(left, right, ["k"], how, null_safe, rows_per_slice=10), plain.collect())
 
@@ -45,8 +49,8 @@ def test_ranks_equal_those_of_a_single_sort(spread_spark, n_rows):
     frame = local_frame(spread_spark, rows, "id int, state string, hours double")
     ranked, n = with_ranks(frame, F.col("hours"), "id", {"in_state": ["state"], "overall": []})
     expected = [
-        (number, state, hours, 1 + sum(s == state and h < hours for _, s, h in rows), 1 + sum(r[2] < hours for r in rows))
-        for number, state, hours in rows
+        (key, state, hours, 1 + sum(s == state and h < hours for _, s, h in rows), 1 + sum(r[2] < hours for r in rows))
+        for key, state, hours in rows
     ]
     assert n == n_rows
     assert_same_rows(ranked, expected)
@@ -79,7 +83,9 @@ def test_ten_billion_pairs_are_correlated_without_being_formed(spark):
 
 
 def test_a_constant_column_has_no_correlation(spark):
-    frame = spark.range(70, numPartitions=7).selectExpr("id % 9 AS k", "if(id = 0, 5D, 0.1D) AS x", "nullif(id, 0) AS y")
+    frame = spark.range(70, numPartitions=7).selectExpr(
+        "id % 9 AS k", "if(id = 0, 5D, 0.1D) AS x", "nullif(id, 0) AS y"
+    )
     assert frame.agg(correlation("x", "y")).first()[0] is None
     assert pair_moments(frame.dropna(), "x", frame, "y", "k").first()[-2:] == (None, None)
 

@@ -86,8 +86,9 @@ def test_a_repeat_is_dropped_however_late(session, tmp_path, table, checkpoint,
 
 def test_an_update_moves_a_facility_and_a_late_one_does_not(session, tmp_path, table, checkpoint, run_with_a_crash):
     feed = Feed(session, tmp_path, "provider_releases")
-    for update_id, (release, state, hours) in enumerate([(FEBRUARY, "QA", 3.0), (MARCH, "qb ", 5.0), (JANUARY, "QC", 1.0)]):
-        feed.deliver({"update_id": update_id, "release_date": release, "ccn": "1", "state": state, "nurse_hours": hours})
+    updates = [(FEBRUARY, "QA", 3.0), (MARCH, "qb ", 5.0), (JANUARY, "QC", 1.0)]
+    for number, (release, state, hours) in enumerate(updates):
+        feed.deliver({"update_id": number, "release_date": release, "ccn": "1", "state": state, "nurse_hours": hours})
         run_with_a_crash(lambda: track_states(feed.stream, str(tmp_path / "facilities"), table.path, checkpoint))
     assert_same_rows(table.read(), [("QB", 1, 0, 5.0, None)])
 
@@ -120,4 +121,5 @@ def test_fines_match_harm_days_once_whichever_comes_first(session, tmp_path, tab
         citations.deliver(*({"ccn": ccn, "survey_date": JANUARY, "severity": level} for ccn in cited for level in "GL"))
         penalties.deliver(*({"ccn": ccn, "penalty_date": day, "fine_amount": 5.0} for ccn in fined for day in days))
         run_with_a_crash(lambda: match_fines_to_harm(citations.stream, penalties.stream, table.path, checkpoint))
-    assert_same_rows(table.read(), [(ccn, JANUARY, day, 5.0, (day - JANUARY).days) for ccn in "12" for day in days[1:3]])
+    expected = [(ccn, JANUARY, day, 5.0, (day - JANUARY).days) for ccn in "12" for day in days[1:3]]
+    assert_same_rows(table.read(), expected)

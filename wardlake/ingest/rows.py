@@ -25,10 +25,11 @@ def text_rows(records: DataFrame, deliveries: Sequence[Delivery], names: Sequenc
     positions = {
         file_id: [header.index(name) if name in header else -1 for name in names] for file_id, header in headers.items()
     }
+    fields = [F.expr(f"get(fields, positions[{index}])").alias(name) for index, name in enumerate(names)]
     return (
         records.where(F.col("status") == ROW)
         .withColumn("positions", per_file(positions, "array<int>"))
-        .select("file_id", *(F.expr(f"get(fields, positions[{index}])").alias(name) for index, name in enumerate(names)))
+        .select("file_id", *fields)
     )
 
 

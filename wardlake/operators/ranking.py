@@ -40,9 +40,8 @@ def with_ranks(
         .agg(F.grouping_id().alias("_scope"), F.count("*").alias("_n"))
         .withColumn("_before", F.coalesce(F.sum("_n").over(earlier_cells), F.lit(0)))
     )
-    rows = rows.repartition("_range").withColumns(
-        {name: F.rank().over(Window.partitionBy("_range", "_cell", *by).orderBy("_value")) for name, by in ranks.items()}
-    )
+    in_cell = {name: Window.partitionBy("_range", "_cell", *by).orderBy("_value") for name, by in ranks.items()}
+    rows = rows.repartition("_range").withColumns({name: F.rank().over(window) for name, window in in_cell.items()})
     for name, by in ranks.items():
         keys = ["_range", "_cell", *by]
         scope = sum(1 << bit for bit, group in enumerate(reversed(grouped)) if group not in by)

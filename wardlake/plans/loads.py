@@ -83,5 +83,5 @@ def archive_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an uncleaned copy of every parsed dataset as Snappy Parquet, and report the rows read back."""
     store = Store(spark, run_folder(spark, "archive"))
     copies = store.replace_tables({name: read_dataset(spark, data_dir, name) for name in FACILITY_DATASETS})
-    counts = labelled_union({name: copy.selectExpr("count(*) AS n_rows") for name, copy in copies.items()}, "table_name")
-    return counts.withColumn("report", count_label(F.col("n_rows"), "rows"))
+    counts = {name: copy.selectExpr("count(*) AS n_rows") for name, copy in copies.items()}
+    return labelled_union(counts, "table_name").withColumn("report", count_label(F.col("n_rows"), "rows"))

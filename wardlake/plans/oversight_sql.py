@@ -115,7 +115,8 @@ FULL JOIN {_per_facility("penalties", "sum(fine_amount) AS itemized")} USING (cc
 JOIN_KEY_COVERAGE = union_all([_coverage(dataset) for dataset in FACT_DATASETS])
 
 CONFLICTING_KEYS = f"""
-SELECT ccn, count(*) AS n_rows, count(DISTINCT provider) AS n_versions, concat_ws(',', {_DIFFERING}) AS differing_columns
+SELECT ccn, count(*) AS n_rows, count(DISTINCT provider) AS n_versions,
+       concat_ws(',', {_DIFFERING}) AS differing_columns
 FROM {PROVIDERS} provider WHERE ccn IS NOT NULL GROUP BY ccn HAVING n_versions > 1"""
 
 MISMATCHED_IDENTITIES = f"""

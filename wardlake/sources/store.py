@@ -134,7 +134,8 @@ class StoredTable:
         n_rows: int,
         marks: Mapping[str, str | int] | None,
     ) -> None:
-        version = Version(previous.number + 1, schema.toNullable(), folders, n_rows, {**previous.marks, **(marks or {})})
+        all_marks = {**previous.marks, **(marks or {})}
+        version = Version(previous.number + 1, schema.toNullable(), folders, n_rows, all_marks)
         draft = join_path(self.path, _VERSIONS, unique_name("draft"))
         self._files.write_text(draft, version.to_json())
         self._files.rename(draft, self._version_path(version.number))
