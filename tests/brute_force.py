@@ -14,7 +14,7 @@ from functools import cache
 import pyarrow.parquet as pq
 
 from wardlake.functions.names import KEY_COLUMN, short_name
-from wardlake.sources.csv_records import MISSING_TOKENS
+from wardlake.sources.csv_dialect import MISSING_TOKENS
 from wardlake.sources.datasets import dataset_path
 
 _NUMBER = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")

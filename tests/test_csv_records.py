@@ -8,10 +8,11 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wardlake.session import child_session
-from wardlake.sources.csv_records import MISSING_TOKENS, read_records
+from wardlake.sources.csv_dialect import MISSING_TOKENS
+from wardlake.sources.csv_records import read_records
 from wardlake.sources.landing import column_names, list_deliveries, table_for
 
-IN_BLOCKS = {"whole_file_bytes": 0, "lines_per_block": 3}
+IN_BLOCKS = {"whole_file_bytes": 0, "block_bytes": 8}
 
 
 @pytest.fixture(params=[{}, IN_BLOCKS], ids=["whole", "in_blocks"])
@@ -74,11 +75,25 @@ def test_random_fields_survive_a_round_trip(read):
 
 
 @pytest.mark.parametrize("alphabet", ['a,"\n', 'aaaaab,,"\n\n\n\r'])
-def test_blocks_and_whole_files_agree_on_any_text(spark, tmp_path, alphabet):
+@pytest.mark.parametrize("block_bytes", [1, 12, 90])
+def test_blocks_and_whole_files_agree_on_any_text(spark, tmp_path, alphabet, block_bytes):
     # Random characters, made up to hit every way in which quotes can be left open.
     (tmp_path / "noise.csv").write_bytes(("a,b\n" + "".join(random.Random(2).choices(alphabet, k=20_000))).encode())
     deliveries = list_deliveries(spark, str(tmp_path))
-    assert_same_rows(read_records(spark, deliveries, **IN_BLOCKS), read_records(spark, deliveries).collect())
+    in_blocks = read_records(spark, deliveries, whole_file_bytes=0, block_bytes=block_bytes)
+    assert_same_rows(in_blocks, read_records(spark, deliveries).collect())
+
+
+def test_large_and_small_parts_of_several_files_are_read_together(spark, tmp_path):
+    (tmp_path / "parts.csv").mkdir()
+    sizes = {"parts.csv/0": 40, "parts.csv/1": 1, "parts.csv/2": 30, "large.csv": 50, "small.csv": 2}
+    for name, n_rows in sizes.items():
+        (tmp_path / name).write_text("name,note\n" + f'{name},"two\nlines"\n' * n_rows)
+    deliveries = list_deliveries(spark, str(tmp_path))
+    file_ids = {delivery.file_name: delivery.file_id for delivery in deliveries}
+    records = read_records(spark, deliveries, whole_file_bytes=200, block_bytes=100)
+    expected = [(file_ids[name.partition("/")[0]], [name, "two\nlines"], n_rows) for name, n_rows in sizes.items()]
+    assert_same_rows(records.groupBy("file_id", "fields").count(), expected)
 
 
 def test_a_folder_of_parts_is_one_delivery(spark, tmp_path):

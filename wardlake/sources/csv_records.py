@@ -4,47 +4,23 @@ Spark's CSV source takes one schema per scan, drops blank lines, cannot tell a s
 long one, and gives a whole file to one task if fields may hold line feeds. Here the text source
 does the reading and regular expressions cut the text, so every record is accounted for and a large
 file is shared among tasks.
-
-The dialect: commas separate fields; a field in double quotes may hold commas, line feeds and
-doubled quotes; a backslash is plain text; nothing is trimmed; records end in LF or CRLF.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import constant, union_all
 from wardlake.session import local_frame
+from wardlake.sources.csv_blocks import whole_records
+from wardlake.sources.csv_dialect import CLOSED_RECORD, MISSING_TOKENS, NEXT_FIELD, NEXT_RECORD, QUOTED_PART
 from wardlake.sources.filesystem import FileSystem, escape_glob
 from wardlake.sources.landing import DESCRIPTOR, Delivery, per_file
 from wardlake.sources.scratch import Scratch
 
-# Field texts that stand for a missing value.
-MISSING_TOKENS = (
-    "",
-    "NA",
-    "N/A",
-    "n/a",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "<NA>",
-    "NULL",
-    "null",
-    "None",
-    "NaN",
-    "nan",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "-1.#IND",
-    "1.#QNAN",
-    "-1.#QNAN",
-)
-
 # What a record can be.
 ROW = "row"
 BLANK = "blank"
@@ -53,45 +29,40 @@ UNCLOSED_QUOTE = "unclosed_quote"
 BAD = (TOO_MANY_FIELDS, UNCLOSED_QUOTE)
 
 WHOLE_FILE_BYTES = 32 << 20
-LINES_PER_BLOCK = 1 << 15
+BLOCK_BYTES = 256 << 10
 
 _RECORDS_SCHEMA = "file_id bigint, status string, fields array<string>, record_text string"
 
-# Possessive quantifiers keep these patterns linear, and off the stack, on long fields.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_FIELD_IN_TEXT = rf'(?>(?:"(?:[^"\n]++|"")*+"|(?!"))[^,\n]*+|"{_INSIDE_QUOTES}")'
-# A record goes on past a line feed only in a quoted field that is properly closed. Otherwise it
-# ends with its line, so that an unclosed quote spoils one record and not the rest of the file.
-_RECORD = rf'\G(?!\z)(?:\A\uFEFF)?([^"\n]*+|{_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+\r?|[^\n]*+)(?:\n|\z)'
-_MAY_OPEN_FIELD = rf'(?:\A|,)"{_INSIDE_QUOTES}\z'
-_MAY_CLOSE_FIELD = rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)'
-
 
 def read_records(
     spark: SparkSession,
     deliveries: Sequence[Delivery],
     scratch: Scratch | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_block: int = LINES_PER_BLOCK,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per record after the header: ``file_id``, ``status``, ``fields`` and ``record_text``.
 
     A ``ROW`` has its unquoted ``fields``, null where missing, and fewer than the header if it is
     short. Only ``BAD`` records keep their ``record_text``. Files and parts above
-    ``whole_file_bytes`` are read in blocks of lines, the others by one task each.
+    ``whole_file_bytes`` are read in blocks, the others by one task each.
     """
     if not deliveries:
         return local_frame(spark, [], _RECORDS_SCHEMA)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
-    has_header = per_file({delivery.file_id: delivery.header_in_parts for delivery in deliveries}, "boolean")
-    records = _cut_into_records(_read_whole_files(spark, deliveries, ~is_large).withColumn("has_header", has_header))
-
+    texts = _read_whole_files(spark, deliveries, ~is_large)
     large = [delivery for delivery in deliveries if delivery.size_bytes > whole_file_bytes]
     if large and not (lines := union_all(_read_lines(spark, each, is_large) for each in large)).isEmpty():
-        records = records.unionByName(_records_of_lines(lines, has_header, lines_per_block, scratch or Scratch(spark)))
+        texts = texts.union(whole_records(lines, block_bytes, scratch or Scratch(spark)))
+
+    has_header = per_file({delivery.file_id: delivery.header_in_parts for delivery in deliveries}, "boolean")
     width = per_file({delivery.file_id: len(delivery.columns) for delivery in deliveries}, "int")
-    return _split_fields(records, width)
+    records = (
+        texts.withColumns({"has_header": has_header & F.col("is_top"), "width": width})
+        .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(NEXT_RECORD))).alias("position", "record"))
+        .where("NOT has_header OR position > 0")
+    )
+    return _split_fields(records)
 
 
 def _read_text(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Column, **options) -> DataFrame:
@@ -106,97 +77,32 @@ def _read_whole_files(spark: SparkSession, deliveries: Sequence[Delivery], wante
     path = F.col("_metadata.file_path")
     stray = F.raise_error(F.concat(F.lit("file belongs to no delivery: "), path))
     file_id = F.coalesce(file_ids[path], file_ids[F.regexp_replace(path, "/[^/]*$", "")], stray)
-    return _read_text(spark, deliveries, wanted, wholetext=True).select(file_id, "value").toDF("file_id", "text")
+    texts = _read_text(spark, deliveries, wanted, wholetext=True)
+    return texts.select(file_id, "value", F.lit(True)).toDF("file_id", "text", "is_top")
 
 
 def _read_lines(spark: SparkSession, delivery: Delivery, wanted: Column) -> DataFrame:
-    """The ``text`` of each line of a delivery's ``wanted`` parts, and where its split begins."""
+    """The lines of a delivery's ``wanted`` parts, as ``whole_records`` takes them."""
     return _read_text(spark, [delivery], wanted, lineSep="\n").selectExpr(
         f"{delivery.file_id}L AS file_id",
-        "_metadata.file_path AS path",
+        "xxhash64(_metadata.file_path) AS part",
         "_metadata.file_block_start AS split_start",
-        "value AS text",
-    )
-
-
-def _cut_into_records(texts: DataFrame) -> DataFrame:
-    """Cut texts that begin and end between records."""
-    records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD))).alias("position", "record")
-    return (
-        texts.select("file_id", "has_header", records)
-        .where(~F.col("has_header") | (F.col("position") > 0))
-        .select("file_id", "record")
-    )
-
-
-def _records_of_lines(lines: DataFrame, has_header: Column, lines_per_block: int, scratch: Scratch) -> DataFrame:
-    """The records of files that are read line by line, in many splits.
-
-    In a block where no field can span lines, each line is a record and nothing moves. Other blocks
-    are joined into texts again; the lines at the top of one that may finish an earlier block's
-    record go to that block's text.
-    """
-    numbered = scratch.keep(
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .withColumn("block", F.struct("split_start", F.expr(f"line_no DIV {lines_per_block}").alias("number")))
-        .drop("split_start")
-    )
-    placed = numbered.join(scratch.keep(_describe_blocks(numbered)), ["path", "block"])
-    single_lines = placed.where("is_plain").select("file_id", F.col("text").alias("record"))
-    texts = (
-        placed.where(~F.col("is_plain"))
-        .groupBy("file_id", "path", F.expr("if(line_no >= cut, block, earlier)"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("lines"), F.max("is_first").alias("top"))
-        .select(
-            "file_id",
-            F.concat(F.array_join("lines.text", "\n"), F.lit("\n")).alias("text"),
-            (has_header & F.col("top")).alias("has_header"),
-        )
-    )
-    return single_lines.unionByName(_cut_into_records(texts))
-
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: ``cut``, the first line that surely starts a record, and the ``earlier`` block with a cut.
-
-    A line surely starts a record unless the nearest line above with an undoubled quote may leave
-    a field open, and the nearest such line from there on may close one.
-    """
-    text, line_no = F.col("text"), F.col("line_no")
-    quote_line_no = F.when(F.replace(text, F.lit('""')).contains('"'), line_no)
-    may_open = quote_line_no.isNotNull() & text.rlike(_MAY_OPEN_FIELD)
-    blocks = lines.groupBy("path", "block").agg(
-        F.min(line_no).alias("first_line"),
-        F.max(may_open).alias("any_opens"),
-        F.max_by(may_open, quote_line_no).alias("last_opens"),
-        F.min_by(text.rlike(_MAY_CLOSE_FIELD), quote_line_no).alias("first_closes"),
-        F.min(F.when(~may_open, quote_line_no)).alias("first_closed_line"),
-    )
-    in_file = Window.partitionBy("path")
-    above = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
-    starts_inside = F.last("last_opens", True).over(above) & F.last("first_closes", True).over(from_here)
-    return (
-        blocks.withColumn("cut", F.when(starts_inside, F.col("first_closed_line") + 1).otherwise(F.col("first_line")))
-        .withColumn("earlier", F.last(F.when(F.col("cut").isNotNull(), F.col("block")), True).over(above))
-        .withColumn("is_first", F.col("earlier").isNull())
-        .withColumn("is_plain", F.expr("cut <=> first_line AND NOT any_opens AND NOT is_first"))
-        .select("path", "block", "cut", "earlier", "is_first", "is_plain")
+        "concat(value, char(10)) AS text",
     )
 
 
-def _split_fields(records: DataFrame, width: Column) -> DataFrame:
+def _split_fields(records: DataFrame) -> DataFrame:
     record = F.col("record")
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     terminated, has_quote = F.concat(record, F.lit(",")), record.contains('"')
-    quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),")), _unquote)
+    quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(NEXT_FIELD)), _unquote)
+    texts = F.when(has_quote, quoted_fields).otherwise(F.split(record, ","))
     status = (
         F.when(record == "", BLANK)
-        .when(has_quote & ~terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), UNCLOSED_QUOTE)
-        .when(F.size("fields") > width, TOO_MANY_FIELDS)
+        .when(has_quote & ~terminated.rlike(CLOSED_RECORD), UNCLOSED_QUOTE)
+        .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
         .otherwise(ROW)
     )
-    texts = F.when(has_quote, quoted_fields).otherwise(F.split(record, ","))
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return (
         records.withColumn("record", without_return)
         .withColumn("fields", F.transform(texts, lambda text: F.when(~text.isin(*MISSING_TOKENS), text)))
@@ -211,5 +117,5 @@ def _split_fields(records: DataFrame, width: Column) -> DataFrame:
 
 
 def _unquote(text: Column) -> Column:
-    inner = F.regexp_replace(text, rf'\A"({_INSIDE_QUOTES})"', "$1")
+    inner = F.regexp_replace(text, QUOTED_PART, "$1")
     return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,14 @@ class Scratch:
         self._folder: TemporaryFolder | None = None
         self._lock = threading.Lock()
 
-    def keep(self, frame: DataFrame) -> DataFrame:
+    def keep(self, frame: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
         """Compute ``frame`` now and return it without its lineage, and with a known size."""
         with self._lock:
             if self._folder is None:
                 parent = join_path(shared_folder(self._spark), "wardlake")
                 self._folder = FileSystem(self._spark, parent).temporary_folder(parent, "scratch")
         path = join_path(self._folder.path, unique_name("frame"))
-        frame.write.parquet(path)
+        frame.write.options(**(write_options or {})).parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
     def keep_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
