@@ -20,6 +20,9 @@ TARGET_UTILIZATION = (0.85, 0.90)
 # The rise in nurse hours that the what-if estimates assume.
 STAFFING_INCREASE = 0.15
 
+# A row is late if it arrives more than this many days after what it reports.
+LATE_AFTER_DAYS = 30
+
 UTILIZATION_BANDS = ("below_target", "target", "above_target", "over_capacity", "unknown")
 
 # Citation severities that mean a resident was harmed.
@@ -64,6 +67,11 @@ def utilization_band(ratio: Column, target: tuple[float, float] = TARGET_UTILIZA
     )
 
 
+def days_to_arrive(event_date: str) -> Column:
+    """The days from ``event_date`` to the date of ``arrived_at``."""
+    return F.datediff(F.to_date("arrived_at"), event_date)
+
+
 def is_harm() -> Column:
     """Whether a citation's ``severity``, in either case, means harm."""
     return F.col("severity").isin(*HARM_SEVERITIES, *HARM_SEVERITIES.lower())

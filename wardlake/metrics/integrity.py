@@ -1,4 +1,4 @@
-"""Whether the tables can be trusted: keys that don't meet, rows that disagree, and what cleaning moves."""
+"""Whether the tables can be trusted: keys that don't meet, rows that disagree or come late, and what cleaning moves."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import labelled_union, quoted
-from wardlake.functions.facility import keyed, padded_ccn
+from wardlake.functions.facility import LATE_AFTER_DAYS, days_to_arrive, keyed, padded_ccn
 from wardlake.operators.joins import null_safe_join, salted_join
+from wardlake.operators.quantiles import exact_quantiles
 from wardlake.session import local_frame
 
 
@@ -80,6 +81,22 @@ def renamed_or_moved(providers: DataFrame, performance: DataFrame) -> DataFrame:
     return salted_join(differing, known, ["ccn"], "inner")
 
 
+def delays_by_quarter(feed: DataFrame, event_date: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per quarter of ``event_date``: how many days its rows took to arrive, and how many of them were late.
+
+    The exact median and 99th percentile tell how long a period's figures go on changing.
+    """
+    delays = feed.where(F.col(event_date).isNotNull()).select(
+        F.trunc(event_date, "quarter").alias("quarter_start"), days_to_arrive(event_date).alias("days")
+    )
+    lateness = delays.groupBy("quarter_start").agg(
+        F.count_if(F.col("days") > late_after_days).alias("n_late"), F.max("days").alias("max_days")
+    )
+    return lateness.join(exact_quantiles(delays, ["days"], [0.5, 0.99], ["quarter_start"]), "quarter_start").selectExpr(
+        "quarter_start", "n AS n_rows", "n_late", "quantiles[0] AS median_days", "quantiles[1] AS p99_days", "max_days"
+    )
+
+
 def before_and_after(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Rows, mean nurse hours and total fines per raw state, in the raw and in the cleaned provider table."""
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.metrics import care, compliance, facilities, integrity, ownership, risk
-from wardlake.sources.datasets import FACT_DATASETS, read_dataset, read_datasets
+from wardlake.functions.columns import labelled_union
+from wardlake.metrics import care, compliance, facilities, integrity, ownership, risk, workforce
+from wardlake.sources.datasets import EVENT_DATES, FACT_DATASETS, read_dataset, read_datasets
 
 
 def facility_drilldown(spark: SparkSession, data_dir: str, state: str = "QA") -> DataFrame:
@@ -64,6 +65,16 @@ def inspection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.inspection_order(risk.high_risk(providers, performance), citations)
 
 
+def staffing_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily hours and full-time nurses that each understaffed facility must add to reach 4.1 hours."""
+    return workforce.staffing_shortfalls(read_dataset(spark, data_dir, "provider_info"))
+
+
+def workforce_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A workforce budget of $25 million, shared among the nine riskiest states by the nurses that they lack."""
+    return workforce.allocate_funding(*read_datasets(spark, data_dir, "provider_info", "facility_performance"))
+
+
 def fines_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's reported total of fines beside the sum of its itemized penalties."""
     return compliance.reconcile_fines(*read_datasets(spark, data_dir, "provider_info", "penalties"))
@@ -75,6 +86,15 @@ def join_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.key_coverage(read_dataset(spark, data_dir, "provider_info"), facts)
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the rows of each feed and quarter took to arrive, which tells when a report can be called final."""
+    delays = {
+        name: integrity.delays_by_quarter(read_dataset(spark, data_dir, name), event_date)
+        for name, event_date in EVENT_DATES.items()
+    }
+    return labelled_union(delays, "table_name")
+
+
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities that the provider table holds in differing versions, and the columns that differ."""
     return integrity.conflicting_versions(read_dataset(spark, data_dir, "provider_info"))

@@ -18,8 +18,8 @@ from wardlake.plans.common_sql import (
     types_of,
     union_all,
 )
-from wardlake.plans.indicators_sql import HIGH_RISK_FACILITIES
-from wardlake.sources.datasets import FACT_DATASETS
+from wardlake.plans.indicators_sql import HIGH_RISK_FACILITIES, STATE_RISK_RANKING
+from wardlake.sources.datasets import EVENT_DATES, FACT_DATASETS
 
 
 def _per_facility(dataset: str, figure: str) -> str:
@@ -105,6 +105,19 @@ FROM ({HIGH_RISK_FACILITIES})
 LEFT JOIN {_per_facility("health_citations", count_where(HARM) + " AS harm, max(survey_date) AS last_cited")}
     USING (ccn)"""
 
+STAFFING_SHORTFALL = f"""
+SELECT *, (4.1 - nurse_hours) * residents_per_day AS hours_short, hours_short * 7 / 40 AS nurses_short
+FROM (
+    SELECT ccn, min({STATE}) AS state, avg(nurse_hours) AS nurse_hours, avg(residents_per_day) AS residents_per_day
+    FROM {padded(PROVIDERS)} WHERE ccn IS NOT NULL GROUP BY ccn)
+WHERE nurse_hours < 4.1 - 1e-9 AND residents_per_day > 0"""
+
+WORKFORCE_FUNDING = f"""
+SELECT *, 25e6 * nurses_short / nullif(sum(nurses_short) OVER (), 0) AS funding_usd
+FROM (
+    SELECT state, risk_rank, count(ccn) AS n_understaffed, coalesce(sum(nurses_short), 0) AS nurses_short
+    FROM ({STATE_RISK_RANKING}) LEFT JOIN ({STAFFING_SHORTFALL}) USING (state) GROUP BY state, risk_rank)"""
+
 FINES_RECONCILIATION = f"""
 SELECT ccn, reported_usd, coalesce(itemized, 0) AS itemized_usd,
        CASE WHEN n_provider_rows IS NULL THEN 'no_provider' WHEN reported_usd IS NULL THEN 'not_reported'
@@ -114,6 +127,13 @@ FULL JOIN {_per_facility("penalties", "sum(fine_amount) AS itemized")} USING (cc
 
 JOIN_KEY_COVERAGE = union_all([_coverage(dataset) for dataset in FACT_DATASETS])
 
+_DELAYS = """
+SELECT '{0}' AS table_name, date_trunc('quarter', {1})::DATE AS quarter_start, count(*) AS n_rows,
+       count(*) FILTER (delay > 30) AS n_late, quantile_cont(delay, 0.5) AS median_days,
+       quantile_cont(delay, 0.99) AS p99_days, max(delay)::INTEGER AS max_days
+FROM (SELECT *, arrived_at::DATE - {1} AS delay FROM {0}) WHERE delay IS NOT NULL GROUP BY 2"""
+ARRIVAL_DELAYS = union_all([_DELAYS.format(*feed) for feed in EVENT_DATES.items()])
+
 CONFLICTING_KEYS = f"""
 SELECT ccn, count(*) AS n_rows, count(DISTINCT provider) AS n_versions,
        concat_ws(',', {_DIFFERING}) AS differing_columns

@@ -51,6 +51,9 @@ FACT_DATASETS = (
 )
 FACILITY_DATASETS = ("provider_info", *FACT_DATASETS)
 
+# The datasets that come as feeds, each with the date of what its rows report.
+EVENT_DATES = {"provider_releases": "release_date", "penalties": "penalty_date", "health_citations": "survey_date"}
+
 # What a monthly release says about a facility, as opposed to when and how it came.
 RELEASE_CONTENT = (
     "ccn",

@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.facility import is_harm, state_code
+from wardlake.functions.facility import LATE_AFTER_DAYS, days_to_arrive, is_harm, state_code
 from wardlake.metrics.compliance import with_category
 from wardlake.operators.merge import upsert_latest
 from wardlake.sources.store import StoredTable
 from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, distinct_stream, start_stream
 
-LATE_AFTER_DAYS = 30
 FINE_WITHIN_DAYS = 90
 
 WEEKLY_SCHEMA = "week_start date, state string, category string, n_citations bigint, n_harm bigint, n_late bigint"
@@ -27,7 +26,7 @@ def count_citations_weekly(
     """Keep a table of citation counts per week, state and rule category; a late row updates its own week."""
     keys = ["week_start", "state", "category"]
     monday = F.date_sub("survey_date", F.weekday("survey_date"))
-    is_late = F.datediff(F.to_date("arrived_at"), "survey_date") > LATE_AFTER_DAYS
+    is_late = days_to_arrive("survey_date") > LATE_AFTER_DAYS
     counts = (
         with_category(citations.where(F.col("survey_date").isNotNull()), tags)
         .withColumns({"week_start": monday, "state": state_code()})
