@@ -64,6 +64,17 @@ def test_the_last_of_many_versions_is_found(spark, table):
         assert (version.number, version.n_rows, version.marks) == (number, number, {"step": number})
 
 
+def test_compacting_merges_only_the_small_folders_and_keeps_rows_and_marks(spark, table):
+    table.append(spark.range(5000), {"first": 1})
+    for number in range(5000, 5003):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    large = table.version().folders[0]
+    assert [table.compact(small_bytes=10_000) for _ in range(2)] == [3, 0]
+    version = table.version()
+    assert (version.folders[:-1], version.n_rows, version.marks) == ((large,), 5003, {"first": 1})
+    assert ids(table.read()) == list(range(5003))
+
+
 def test_appended_rows_may_add_columns_but_not_change_them(spark, table):
     table.append(spark.range(1))
     table.append(spark.range(1, 2).withColumn("note", F.lit("new")))

@@ -88,6 +88,15 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
     columns.show(columns.count(), truncate=False)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small folders of every stored table, and list the folders that are no longer in use."""
+    store = Store(spark, args.store, args.prefix)
+    for name in store.table_names():
+        print(f"{name}: merged {store.table(name).compact()} folders")
+        for folder in store.table(name).unused_folders():
+            print(f"unused: {folder}")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL script, by default the standard metrics, and save each result."""
     _crawl_if_asked(spark, args)
@@ -147,17 +156,18 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    load, watch, validate, crawl, sql, dashboard = map(command, (_load, _watch, _validate, _crawl, _sql, _dashboard))
+    load, watch, validate = map(command, (_load, _watch, _validate))
+    crawl, compact, sql, dashboard = map(command, (_crawl, _compact, _sql, _dashboard))
     for each in (load, watch, validate):
         each.add_argument("--landing", required=True, help="folder of CSV files")
         each.add_argument("--registry", type=_registry, help="JSON file that maps file names to table names")
         each.add_argument("--key-columns", nargs="*", type=str.lower, default=[KEY_COLUMN], help="identifier headers")
-    for each in (load, watch, validate, crawl):
+    for each in (load, watch, validate, crawl, compact):
         each.add_argument("--store", required=True, help="root of the stored tables")
     for each in (sql, dashboard):
         each.add_argument("--store", help="register this store's tables first; needed without a metastore")
         each.add_argument("--output", required=True, help="folder for the result tables")
-    for each in (load, watch, validate, crawl, sql, dashboard):
+    for each in (load, watch, validate, crawl, compact, sql, dashboard):
         each.add_argument("--prefix", default=DEFAULT_PREFIX, help="what precedes a table's name in the store")
     for each in (load, watch):
         each.add_argument("--skip-zero-iqr", action="store_true", help="don't cap a column whose quartiles are equal")

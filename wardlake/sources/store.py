@@ -21,6 +21,7 @@ from wardlake.session import local_frame, run_concurrently
 from wardlake.sources.filesystem import FileSystem, escape_glob, join_path, unique_name
 
 DEFAULT_PREFIX = "datasets/"
+SMALL_FOLDER_BYTES = 1 << 30
 
 _VERSIONS = "_versions"
 _DATA = "data"
@@ -105,6 +106,18 @@ class StoredTable:
         self._publish(version, frame.schema, (folder,), n_rows, marks)
         return n_rows
 
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Rewrite the small folders that many appends leave as one, and return how many they were."""
+        version = self.version()
+        sizes = map(self._files.size, self._folder_paths(version))
+        small = tuple(folder for folder, size in zip(version.folders, sizes, strict=True) if size < small_bytes)
+        if len(small) < 2:
+            return 0
+        merged, _ = self._write(self.read_version(Version(schema=version.schema, folders=small)).hint("rebalance"))
+        folders = (*(folder for folder in version.folders if folder not in small), merged)
+        self._publish(version, version.schema, folders, version.n_rows, None)
+        return len(small)
+
     def size_bytes(self) -> int:
         """The size of the current data files."""
         return sum(map(self._files.size, self._folder_paths(self.version())))
