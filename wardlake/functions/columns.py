@@ -35,12 +35,10 @@ def numeric_columns(frame: DataFrame, exclude: Collection[str] = ()) -> list[str
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null, so that aggregates skip it and comparisons treat it as missing."""
-    return frame.withColumns(
-        {
-            name: F.expr(f"nanvl({quoted(name)}, CAST(NULL AS {frame.schema[name].dataType.simpleString()}))")
-            for name in columns_of_type(frame, (DoubleType, FloatType))
-        }
-    )
+    floats = columns_of_type(frame, (DoubleType, FloatType))
+    # Unlike nanvl, a product lets the optimizer push "is not null" through to the Parquet scan.
+    cleaned = {name: F.expr(f"{quoted(name)} * if(isnan({quoted(name)}), NULL, 1F)") for name in floats}
+    return frame.withColumns(cleaned) if cleaned else frame
 
 
 def constant(value: object, data_type: str) -> Column:
