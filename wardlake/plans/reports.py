@@ -10,18 +10,19 @@ from wardlake.functions.names import with_published_names
 from wardlake.operators.merge import union_aligned
 from wardlake.plans.workspace import Workspace
 from wardlake.reporting.dashboard import as_measures, read_sources, refresh_dashboard, state_figures
-from wardlake.reporting.sql_script import metrics_script, run_script, run_statement
+from wardlake.reporting.sql_script import metrics_script, run_script
 from wardlake.session import child_session, local_frame
 from wardlake.sources.catalog import crawl_store, private_database, register_table
 from wardlake.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from wardlake.sources.filesystem import FileSystem, escape_glob, join_path
 from wardlake.sources.loaded import PERFORMANCE_TABLE, PROVIDER_TABLE, loaded_schema
 from wardlake.sources.scratch import run_folder
-from wardlake.sources.store import StoredTable
+from wardlake.sources.store import Store, StoredTable
 
 _DATASETS = {PROVIDER_TABLE: "provider_info", PERFORMANCE_TABLE: "facility_performance"}
 
 _OVERCROWDING = """
+    -- name: overcrowding
     SELECT "state" AS state, count(*) AS n_overcrowded,
            sum("average number of residents per day" - "number of certified beds") AS beds_short
     FROM provider_parquet
@@ -32,14 +33,14 @@ _OVERCROWDING = """
 
 def metrics_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the script of standard metrics, save each result, and return them all as one long table."""
-    results = run_script(_with_named_tables(spark, data_dir), metrics_script(), run_folder(spark, "metrics"))
+    results = _run_on_named_tables(spark, data_dir, metrics_script())
     labelled = [result.withColumn("metric", F.lit(name)) for name, result in results.items()]
     return union_aligned(*labelled).select("metric", "provider_name", "state", "provider_type", "metric_value")
 
 
 def overcrowding_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state, the facilities with more residents than beds and the beds they lack, asked in SQL."""
-    return run_statement(_with_named_tables(spark, data_dir), _OVERCROWDING)
+    return _run_on_named_tables(spark, data_dir, _OVERCROWDING)["overcrowding"]
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +66,9 @@ def landing_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read()
 
 
-def _with_named_tables(spark: SparkSession, data_dir: str) -> SparkSession:
-    """A private session in which the two datasets go by their table names and published column names."""
-    session = child_session(spark)
+def _run_on_named_tables(spark: SparkSession, data_dir: str, script: str) -> dict[str, DataFrame]:
+    """Run a script in a private session, where the two datasets go by their table and published column names."""
+    session, output = child_session(spark), Store(spark, run_folder(spark, "sql"), prefix="")
     for table, dataset in _DATASETS.items():
         with_published_names(read_dataset(session, data_dir, dataset)).createTempView(table)
-    return session
+    return {name: output.table(name).read() for name in run_script(session, script, output.root)}
