@@ -34,7 +34,8 @@ def fully_reporting_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def providers_by_fines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All provider rows, the most heavily fined first and those that report no total last."""
     fined = _providers(spark, data_dir).select("ccn", "provider_name", "state", "fines_usd")
-    return fined.orderBy(F.desc_nulls_last("fines_usd"), F.asc_nulls_last("ccn"))
+    # The last key lets the copies of one row be sorted by several tasks.
+    return fined.orderBy(F.desc_nulls_last("fines_usd"), F.asc_nulls_last("ccn"), F.spark_partition_id())
 
 
 def fines_for_size(spark: SparkSession, data_dir: str) -> DataFrame:
