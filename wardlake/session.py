@@ -55,7 +55,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark job per item side by side, so that small ones don't leave the cluster idle.
+    """Run ``job`` for several items at a time, so that small jobs and slow listings don't leave the cluster idle.
 
     Results keep the order of ``items``. The first failure is raised once all jobs have ended.
     """

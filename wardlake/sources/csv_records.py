@@ -97,6 +97,7 @@ def _split_fields(records: DataFrame) -> DataFrame:
     terminated, has_quote = F.concat(record, F.lit(",")), record.contains('"')
     quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(NEXT_FIELD)), _unquote)
     texts = F.when(has_quote, quoted_fields).otherwise(F.split(record, ","))
+    fields = F.transform(texts, lambda text: F.when(~text.isin(*MISSING_TOKENS), text))
     status = (
         F.when(record == "", BLANK)
         .when(has_quote & ~terminated.rlike(CLOSED_RECORD), UNCLOSED_QUOTE)
@@ -105,7 +106,8 @@ def _split_fields(records: DataFrame) -> DataFrame:
     )
     return (
         records.withColumn("record", without_return)
-        .withColumn("fields", F.transform(texts, lambda text: F.when(~text.isin(*MISSING_TOKENS), text)))
+        # Later filters cannot move below a generator, where they would split each record a second time.
+        .withColumn("fields", F.explode(F.array(fields)))
         .withColumn("status", status)
         .select(
             "file_id",

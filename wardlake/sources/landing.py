@@ -22,6 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import constant
+from wardlake.session import run_concurrently
 from wardlake.sources.filesystem import Entry, FileSystem, join_path
 
 DESCRIPTOR = "delivery.json"
@@ -70,16 +71,18 @@ def list_deliveries(spark: SparkSession, landing: str, registry: Mapping[str, st
     """The deliveries directly in ``landing``, oldest first. Only their headers are read."""
     if not landing:
         raise ValueError("the landing folder is not set")
-    files = FileSystem(spark, landing)
-    return describe_deliveries(files, files.entries(landing), registry)
+    return describe_deliveries(spark, FileSystem(spark, landing).entries(landing), registry)
 
 
 def describe_deliveries(
-    files: FileSystem, entries: Iterable[Entry], registry: Mapping[str, str] | None = None
+    spark: SparkSession, entries: Iterable[Entry], registry: Mapping[str, str] | None = None
 ) -> list[Delivery]:
     """The deliveries among some entries of a landing folder, oldest first."""
     listed = [entry for entry in entries if entry.name.lower().endswith(CSV_SUFFIX) and not entry.is_hidden]
-    deliveries = [_describe(files, entry, registry or {}) for entry in listed]
+    if not listed:
+        return []
+    files = FileSystem(spark, listed[0].path)
+    deliveries = run_concurrently(spark, lambda entry: _describe(files, entry, registry or {}), listed)
     return sorted(deliveries, key=lambda delivery: (delivery.arrival, delivery.path))
 
 

@@ -47,7 +47,7 @@ def watch_folder(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         entries = [files.entry(join_path(landing, unquote(row.name))) for row in batch.distinct().collect()]
-        load_deliveries(describe_deliveries(files, entries, registry), target, options)
+        load_deliveries(describe_deliveries(spark, entries, registry), target, options)
 
     return start_stream(arrivals, load, checkpoint, trigger)
 
