@@ -38,6 +38,12 @@ def test_standard_quoting_and_casts(spark):
     assert_same_rows(run_statement(spark, statement), [("7", 'it\'s "c" \\ as varchar)')])
 
 
+@pytest.mark.parametrize(("order", "expected"), [("asc", [1, None]), ("ASC NULLS FIRST", [None, 1])])
+def test_ascending_order_puts_nulls_last_unless_told_otherwise(spark, order, expected):
+    statement = f'SELECT * FROM VALUES (NULL), (1) t("asc") ORDER BY "asc" {order}'
+    assert [row[0] for row in run_statement(spark, statement).collect()] == expected
+
+
 def test_correlation_in_a_statement_is_null_for_a_constant_column(spark):
     rows = "VALUES (1, 0.1, 1), (1, 0.1, 2), (1, 0.1, 4), (2, 1, 4), (2, 2, 2), (2, 9, NULL), (3, 1, 1) t(g, x, y)"
     statement = f'SELECT g, ROUND(CORR("x", coalesce(y, NULL)), 4) FROM {rows} GROUP BY 1'

@@ -14,7 +14,8 @@ from wardlake.sources.store import Store
 # The parts of a script in which a semicolon or a keyword means nothing.
 _OPAQUE = r"""--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|"(?:[^"]|"")*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_OPAQUE}|[^;])+", re.DOTALL)
-_QUOTES_AND_VARCHAR = re.compile(rf"{_OPAQUE}|\bAS\s+VARCHAR(?=\s*\))", re.DOTALL | re.IGNORECASE)
+_RESPELLED = re.compile(rf"{_OPAQUE}|\bVARCHAR(?=\s*\))|\bASC\b(?!\s+NULLS\b)", re.DOTALL | re.IGNORECASE)
+_SPARK_SPELLINGS = {"VARCHAR": "STRING", "ASC": "ASC NULLS LAST"}
 _ARGUMENT = rf"((?:{_OPAQUE}|\((?:{_OPAQUE}|[^()])*+\)|[^(),])++)"
 _CORR = re.compile(rf"{_OPAQUE}|\bCORR\s*\({_ARGUMENT},{_ARGUMENT}\)(?!\s*(OVER|FILTER)\b)", re.DOTALL | re.IGNORECASE)
 _ONLY_COMMENTS = re.compile(r"(?>--[^\n]*|/\*.*?\*/|\s)*", re.DOTALL)
@@ -39,11 +40,11 @@ def split_statements(script: str) -> dict[str, str]:
 
 
 def to_spark_dialect(statement: str) -> str:
-    """Respell four things that Spark reads differently from standard SQL.
+    """Respell what Spark reads differently from other SQL engines, so that their scripts run unchanged.
 
     A name in double quotes is a column, not text. A backslash in a text is plain. A cast to
-    ``VARCHAR`` needs no length. The aggregate ``CORR`` of a constant is null, not an error, provided
-    that its arguments nest no calls within calls.
+    ``VARCHAR`` needs no length. A written ``ASC`` puts nulls last. The aggregate ``CORR`` of a constant
+    is null, not an error, provided that its arguments nest no calls within calls.
     """
 
     def respell(match: re.Match) -> str:
@@ -52,10 +53,10 @@ def to_spark_dialect(statement: str) -> str:
             return quoted(text[1:-1].replace('""', '"'))
         if text.startswith("'"):
             return "'" + text[1:-1].replace("\\", "\\\\").replace("''", "\\'") + "'"
-        return "AS STRING" if text[0] in "Aa" else text
+        return _SPARK_SPELLINGS.get(text.upper(), text)
 
     statement = _CORR.sub(lambda call: correlation_sql(call[1], call[2]) if call[1] else call[0], statement)
-    return _QUOTES_AND_VARCHAR.sub(respell, statement)
+    return _RESPELLED.sub(respell, statement)
 
 
 def run_statement(spark: SparkSession, statement: str) -> DataFrame:
