@@ -1,4 +1,4 @@
-"""Read every CSV file of a landing folder, clean it, route it to its table and merge it in.
+"""The load job, which turns a landing folder of CSV files into cleaned Parquet tables.
 
 Each table remembers the files it holds, and publishes that together with their rows. So running
 the load again, or after it was stopped at any point, reads only the files that are still lacking.

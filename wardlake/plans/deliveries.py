@@ -18,7 +18,10 @@ from wardlake.sources.store import DEFAULT_PREFIX
 
 
 def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files directly in the file store's landing folder, with their sizes and their tables' keys."""
+    """What the next load would take in: each listed file, its size, and the key of its table.
+
+    A file is listed if it has the CSV type, lies in the landing folder itself and is not in the trash.
+    """
     files, records, registry = read_datasets(spark, data_dir, "landing_files", "landing_records", "dataset_registry")
     table_key = F.concat(F.lit(DEFAULT_PREFIX), "table_name").alias("table_key")
     listing = with_sizes(route_files(listed_files(files), registry), records)
@@ -39,25 +42,40 @@ def volume_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the provider files as unaltered text, under short column names."""
+    """The provider files' rows exactly as delivered, to trace a stored value back to its source.
+
+    All fields stay text, under short column names. Only enclosing quotes go, and missing-value tokens
+    become null.
+    """
     deliveries = Workspace(spark, data_dir, PROVIDER_TABLE).fetch().deliveries()
     return text_rows(read_records(spark, deliveries), deliveries, loaded_schema(PROVIDER_TABLE).names)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type and the number of missing fields of each column of each listed file."""
+    """The type that each column of each listed file turns out to have, and its missing fields.
+
+    It shows where one stray mark, such as '<11', has made a column of numbers text.
+    """
     deliveries = Workspace(spark, data_dir).fetch().deliveries()
     return describe_columns(spark, profile_files(read_records(spark, deliveries), deliveries))
 
 
 def read_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the performance files, typed, with its key repaired and its unparsable rates counted."""
+    """The performance files' rows in fixed types, for readers that cannot follow inferred ones.
+
+    Keys get their leading zeros back. A rate that is no number becomes null and counts in ``n_unparsed``. A
+    file that lacks an expected column is an error.
+    """
     deliveries = Workspace(spark, data_dir, PERFORMANCE_TABLE).fetch().deliveries()
     rows = declared_rows(read_records(spark, deliveries), deliveries, loaded_schema(PERFORMANCE_TABLE))
     return rows.withColumn("ccn", padded_ccn())
 
 
 def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed file's malformed records, missing keys and header changes. Bad records are quarantined."""
+    """A health report on each listed file, to be read before loading it.
+
+    It counts blank, bad and short records and rows without a key, and the columns gained and lost since the
+    table's previous file. Bad records are quarantined.
+    """
     workspace = Workspace(spark, data_dir).fetch()
     return validate_deliveries(workspace.deliveries(), workspace.store.quarantine())

@@ -11,17 +11,26 @@ _BOTH = ("provider_info", "facility_performance")
 
 
 def readmission_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How staffing, turnover, rating and size each bear on the readmission rate, the others held equal."""
+    """What matters for readmissions: a least-squares fit on nurse hours, turnover, rating and beds.
+
+    Returns each term's coefficient and standard error, over the facilities that report all five figures.
+    """
     return effects.readmission_coefficients(*read_datasets(spark, data_dir, *_BOTH))
 
 
 def staffing_increase_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's readmission rate now, and as its own trend line puts it with 15% more nurse hours."""
+    """Each state's readmission rate now, and as its own trend line puts it with 15% more nurse hours.
+
+    The line shows an association. It doesn't prove that adding hours would have this effect.
+    """
     return effects.projected_rates(*read_datasets(spark, data_dir, *_BOTH))
 
 
 def robust_staffing_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's line of readmission on staffing, fitted so that outlying rates can't drag it far."""
+    """Each state's trend line of readmission on nurse hours, by Huber's loss, which discounts extreme rates.
+
+    A state needs five pairs and two different hours to get a line.
+    """
     return effects.robust_slopes(*read_datasets(spark, data_dir, *_BOTH))
 
 
@@ -31,12 +40,19 @@ def avoided_penalty_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted readmission rate for every facility, those whose rate is withheld too."""
+    """A predicted readmission rate for every facility, which stands in where the real one is withheld.
+
+    Facilities whose ``ccn`` ends in 0 or 1 are held out of training, so that the model can be judged on
+    them.
+    """
     return prediction.predicted_rates(*read_datasets(spark, data_dir, *_BOTH))
 
 
 def classify_high_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every facility, the chance that its readmission rate reaches 22%."""
+    """An early warning: each facility's modelled probability of a readmission rate of 22% or more.
+
+    The same facilities are held out as in ``predict_readmission``.
+    """
     return prediction.readmission_risks(*read_datasets(spark, data_dir, *_BOTH))
 
 
@@ -46,5 +62,8 @@ def impute_hours_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six groups of facilities that are alike in size, staffing, turnover and rating."""
+    """Six groups of facilities that are alike in size, staffing, turnover and rating, for fair comparisons.
+
+    A large ``distance`` marks a facility that is untypical even of its own group.
+    """
     return peers.peer_groups(read_dataset(spark, data_dir, "provider_info"))

@@ -9,27 +9,37 @@ from wardlake.sources.datasets import read_dataset, read_datasets
 
 
 def bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bed utilization per provider name, state and provider type, fullest first."""
+    """Who is fullest: summed residents over summed beds, from the highest rate down.
+
+    Rows with the same name, state and provider type are pooled, so a chain may appear as one.
+    """
     return occupancy.utilization_by_provider(_providers(spark, data_dir))
 
 
 def state_bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean residents, mean beds and their ratio in each state."""
+    """How full each state's facilities are: its mean residents over its mean beds, with both means."""
     return occupancy.utilization_by_state(_providers(spark, data_dir))
 
 
 def national_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures: national bed utilization, and the number of states covered."""
+    """The headline figures: national bed utilization, and the number of states covered.
+
+    The utilization is the plain mean of the states' rounded ratios, so a small state weighs as much as a
+    large one.
+    """
     return occupancy.national_utilization(state_bed_utilization(spark, data_dir))
 
 
 def utilization_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's utilization, and whether that is below, within or above the target, or over capacity."""
+    """Each provider row's residents per bed, and its band relative to the target of 85 to 90%.
+
+    Above 100% a facility is over capacity. Without beds or residents its band is unknown.
+    """
     return occupancy.with_bands(_providers(spark, data_dir)).select("ccn", "utilization", "band")
 
 
 def risk_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facility counts by state and occupancy band, as a matrix."""
+    """Where facilities run too empty or too full: a row per state, and a count of provider rows per band."""
     return occupancy.band_counts_by_state(_providers(spark, data_dir))
 
 
@@ -39,17 +49,20 @@ def quality_by_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staffing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean nurse hours per resident and day for each provider name."""
+    """How much nursing a resident gets each day, averaged over all facilities that bear one name."""
     return staffing.hours_by_provider(_providers(spark, data_dir))
 
 
 def staffing_adequacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of facilities below 4.1 nurse hours per resident and day."""
+    """How widely the staffing benchmark is missed: of the rows that report hours, those under 4.1."""
     return staffing.share_understaffed(_providers(spark, data_dir))
 
 
 def low_staffing_fines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states whose mean staffing is below 3.5 hours, with their total fines."""
+    """The thinly staffed states, which average under 3.5 nurse hours, ordered by the fines they drew.
+
+    Rows without hours are left out, with their fines. A state that reports no fines at all doesn't appear.
+    """
     return staffing.understaffed_with_fines(_providers(spark, data_dir))
 
 
@@ -59,27 +72,33 @@ def low_staffing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_staffing_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every facility's staffing rank within its state and in the nation, thinnest first."""
+    """Where each facility stands by its lowest reported hours, in its state and nationwide; 1 is the fewest.
+
+    Equal hours share a rank. The percentile runs from 0 for the first facility to 1 for the last.
+    """
     return staffing.staffing_ranks(_providers(spark, data_dir))
 
 
 def nurse_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean nurse turnover, the share above 75%, and how turnover correlates with readmission."""
+    """How stable the workforce is: mean turnover, the share of rows over 75%, and its link to readmissions."""
     return staffing.turnover_summary(*_both(spark, data_dir))
 
 
 def avg_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean readmission rate per provider name and state, lowest first."""
+    """Who sends the fewest residents back to hospital: the mean rate per name and state, in rising order."""
     return readmission.rate_by_provider(read_dataset(spark, data_dir, "facility_performance"))
 
 
 def national_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national mean readmission rate, and the number of results at 22% or more."""
+    """The yardstick for readmissions: the mean of all published rates, and how many reach 22%."""
     return readmission.national_rate(read_dataset(spark, data_dir, "facility_performance"))
 
 
 def staffing_readmission_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete pairs of readmission rate and nurse hours whose certification numbers are the same text."""
+    """The points behind the correlation: each published rate with each nurse hours figure of its facility.
+
+    Keys must be spelled alike, so a result whose key lost its leading zeros finds no partner.
+    """
     return readmission.staffing_pairs(*_both(spark, data_dir)).drop("ccn")
 
 
@@ -89,27 +108,33 @@ def repaired_staffing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staffing_readmission_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of nurse hours and readmission rate in each state, most negative first."""
+    """Whether more nursing goes with fewer readmissions: Pearson's correlation per state, most negative first.
+
+    It is null for a state in which the hours or the rates don't vary.
+    """
     return readmission.correlation_by_state(*_both(spark, data_dir))
 
 
 def correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states with the lowest and the highest correlation of staffing and readmission."""
+    """The two ends of the states' correlations: where staffing seems to help most, and where least."""
     return readmission.extreme_states(staffing_readmission_corr(spark, data_dir))
 
 
 def national_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of nurse hours and readmission rate over the whole nation."""
+    """One correlation of nurse hours and readmission rate over all pairs, whatever their state."""
     return readmission.correlation_overall(*_both(spark, data_dir))
 
 
 def high_risk_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities that have both under 3.5 nurse hours and a readmission rate of 22% or more."""
+    """The watch list: facilities with both under 3.5 nurse hours and a readmission rate of 22% or more.
+
+    Where a facility's rows disagree, its worst figures count.
+    """
     return risk.high_risk(*_both(spark, data_dir))
 
 
 def state_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine states with the highest share of high-risk facilities."""
+    """Where to intervene first: the nine states in which high-risk pairs of hours and rate are commonest."""
     return risk.riskiest_states(*_both(spark, data_dir))
 
 

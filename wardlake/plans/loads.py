@@ -20,14 +20,20 @@ from wardlake.sources.store import Store
 
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all listed files; returns the rows, nulls and numeric total of each stored column."""
+    """Load all listed files into a new store, and return control totals to reconcile it by.
+
+    There is a row per stored column, with its table's rows, its nulls and, if it is numeric, its sum.
+    """
     workspace = Workspace(spark, data_dir)
     workspace.fetch().load()
     return describe_contents(workspace.store)
 
 
 def ingest_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load each time new files land; returns the rows each run added to, and left in, each table."""
+    """Load the files in the runs in which they came, and show how each run grew each table.
+
+    Every run sees the whole landing folder. Files and rows that are stored already add nothing.
+    """
     workspace, history = Workspace(spark, data_dir), []
     for run_no in workspace.run_numbers():
         report = workspace.fetch(run_no).load()
@@ -36,21 +42,27 @@ def ingest_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_provider_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the overlapping provider files, and return the cleaned table that the metrics read."""
+    """The provider table as the metrics will find it, once all provider files are loaded.
+
+    Each file is cleaned by its own statistics, so one raw row in two files may be stored in two versions.
+    """
     workspace = Workspace(spark, data_dir, PROVIDER_TABLE)
     workspace.fetch().load()
     return read_loaded(workspace.store, PROVIDER_TABLE)
 
 
 def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the vaccination files, whose columns change, one after another, and return the widened table."""
+    """The vaccination table after its files, whose columns keep changing, were stored one by one.
+
+    The table has every column that any file had. It is null in the rows of the files that lacked it.
+    """
     workspace = Workspace(spark, data_dir, VACCINATION_TABLE)
     workspace.fetch().load(LoadOptions(commit_each_file=True))
     return read_loaded(workspace.store, VACCINATION_TABLE)
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all listed files, register every stored table, and list the columns that the catalog has."""
+    """Load all listed files and make their tables known to SQL; returns the columns that the catalog lists."""
     workspace = Workspace(spark, data_dir)
     workspace.fetch().load()
     with private_database(spark) as database:
@@ -58,7 +70,7 @@ def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all listed files; returns how much smaller each Parquet table is than its CSV files."""
+    """Load all listed files, and set each table's bytes on disk against those of its CSV files."""
     workspace = Workspace(spark, data_dir)
     report = workspace.fetch().load()
     return compression_report(workspace.store, [file.delivery for file in report.files])
@@ -74,7 +86,10 @@ def expected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_and_store_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and store every parsed dataset; returns the rows read, de-duplicated and stored, and the cells filled."""
+    """Put every parsed dataset through the standard cleaning, and store it; returns row and cell counts.
+
+    Columns are told apart by type alone. Only ``ccn`` and names ending in ``_id`` are left as they are.
+    """
     deliveries = {name: without_arrival(read_dataset(spark, data_dir, name)) for name in FACILITY_DATASETS}
     return clean_and_store(deliveries, Store(spark, run_folder(spark, "cleaned")))
 

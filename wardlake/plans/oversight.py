@@ -10,38 +10,57 @@ from wardlake.sources.datasets import EVENT_DATES, FACT_DATASETS, read_dataset,
 
 
 def facility_drilldown(spark: SparkSession, data_dir: str, state: str = "QA") -> DataFrame:
-    """Occupancy, staffing, turnover, fines and readmission rate of each facility of one state."""
+    """What lies behind one state's figures: its provider rows, each with its key measures.
+
+    A facility without a published readmission rate stays, with null.
+    """
     return facilities.drill_down(*read_datasets(spark, data_dir, "provider_info", "facility_performance"), state)
 
 
 def facility_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per facility: its staffing, readmissions, long-stay score, fines, citations and owners."""
+    """Everything known of a facility on one row: staffing, readmissions, care, fines, citations and owners.
+
+    A row that was delivered more than once counts once.
+    """
     facts = ("facility_performance", "quality_measures", "penalties", "health_citations", "facility_owners")
     return facilities.scorecards(*read_datasets(spark, data_dir, "provider_info", *facts))
 
 
 def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of facilities linked through shared owners at any distance, and their understaffed members."""
+    """Who belongs together: facilities that a chain of shared owners or managers connects, however long.
+
+    Each facility gets its group's smallest ``ccn``, its size, and the number of its members under 4.1 nurse
+    hours.
+    """
     return ownership.linked_facilities(*read_datasets(spark, data_dir, "facility_owners", "provider_info"))
 
 
 def state_national_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and exact median of each care measure, by state and for the nation."""
+    """Benchmarks for the care measures: the mean and exact median yearly score, per state and nationwide."""
     return care.scores_by_area(read_dataset(spark, data_dir, "quality_measures"))
 
 
 def turnover_quality_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether nurse turnover goes with poor care, measure by measure."""
+    """How each care measure varies with nurse turnover.
+
+    Returns their correlation, and the mean score of facilities over 75% turnover beside that of the others.
+    """
     return care.scores_by_turnover(*read_datasets(spark, data_dir, "provider_info", "quality_measures"))
 
 
 def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean vaccination percentages of residents and staff in each state, parsed from text."""
+    """How well each state's residents and staff are vaccinated.
+
+    The percentages come as text; one that is no number from 0 to 100 is left out of count and mean.
+    """
     return care.vaccination_by_state(read_dataset(spark, data_dir, "vaccinations"))
 
 
 def citations_by_staffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Citations by rule category, for facilities below and at the staffing benchmark."""
+    """Which kinds of rule understaffed facilities break, beside those that meet 4.1 nurse hours.
+
+    Counts distinct citations, those that mean harm, and the facilities cited.
+    """
     tables = read_datasets(spark, data_dir, "health_citations", "provider_info", "citation_tags")
     return compliance.citations_by_staffing_level(*tables)
 
@@ -52,13 +71,19 @@ def days_to_correct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staffing_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each citation with the staffing that its facility had last published at the time of the inspection."""
+    """Each citation with the nurse hours that were on record for its facility on the day of the inspection.
+
+    They come from the facility's last release up to that day, however old, and are null if there was none.
+    """
     citations, releases = read_datasets(spark, data_dir, "health_citations", "provider_releases")
     return compliance.with_published_staffing(citations.select("ccn", "survey_id", "survey_date", "tag_code"), releases)
 
 
 def inspection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-risk facilities in the order in which to inspect them, most harm citations first."""
+    """A work list for inspectors: the high-risk facilities, numbered by their citations for harm.
+
+    Among equals, the one that was cited longest ago, or never, comes first.
+    """
     providers, performance, citations = read_datasets(
         spark, data_dir, "provider_info", "facility_performance", "health_citations"
     )
@@ -76,12 +101,16 @@ def workforce_funding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fines_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's reported total of fines beside the sum of its itemized penalties."""
+    """Whether the total of fines that a facility reports agrees, to the cent, with its single penalties."""
     return compliance.reconcile_fines(*read_datasets(spark, data_dir, "provider_info", "penalties"))
 
 
 def join_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each fact table's keys meet the provider table: exactly, after padding, or not at all."""
+    """What a join of each fact table to the providers would lose or multiply.
+
+    Every row has no key, a key that matches as it is, one that matches once its zeros are restored, or an
+    orphan.
+    """
     facts = {name: read_dataset(spark, data_dir, name) for name in FACT_DATASETS}
     return integrity.key_coverage(read_dataset(spark, data_dir, "provider_info"), facts)
 
@@ -96,7 +125,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities that the provider table holds in differing versions, and the columns that differ."""
+    """The facilities whose provider rows contradict each other, and the columns in which they do.
+
+    Such rows arise when a correction is merged in beside the row it corrects; both then count in every
+    metric.
+    """
     return integrity.conflicting_versions(read_dataset(spark, data_dir, "provider_info"))
 
 

@@ -25,12 +25,15 @@ _RULES = Rules(protect=("ccn", "chain_id"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every dataset, and the missing values of each of its columns."""
+    """How complete the data is: per column of every dataset, its rows and how many are null or NaN."""
     return _per_dataset(spark, data_dir, FACILITY_DATASETS, profiling.count_missing)
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every dataset, and how many repeat an earlier row in all but their arrival time."""
+    """How much of each dataset is redundant: its rows, and how many de-duplication would drop.
+
+    A row delivered again at a later time counts as a repeat.
+    """
     return _per_dataset(
         spark, data_dir, FACILITY_DATASETS, lambda table: profiling.count_duplicates(without_arrival(table))
     )
@@ -42,12 +45,15 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact commonest value of each text column of the citations, free text included."""
+    """What would fill each text column of the citations: its commonest value, with its count and ties."""
     return profiling.describe_modes(_of_type(read_dataset(spark, data_dir, "health_citations"), StringType))
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and outlier fences of every measure of providers, results, scores and penalties."""
+    """Where capping would cut each measure of the providers, results, scores and penalties.
+
+    Returns the exact quartiles and median, and the fences 1.5 interquartile ranges beyond the quartiles.
+    """
     names = ("provider_info", "facility_performance", "quality_measures", "penalties")
     return _per_dataset(spark, data_dir, names, lambda table: profiling.describe_spread(_of_type(table, NumericType)))
 
@@ -71,7 +77,10 @@ def impute_mode_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The providers' measures, each clamped to its outlier fences."""
+    """The providers' measures with extreme values pulled in to the fences, so that none dominates a mean.
+
+    All rows and gaps stay. A column whose quartiles are equal becomes a constant.
+    """
     providers = read_dataset(spark, data_dir, "provider_info")
     return cap_at_fences(providers.select("ccn", *_RULES.measures(providers)), _RULES)
 
@@ -87,25 +96,37 @@ def clean_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalties, de-duplicated and capped until no rows repeat, with the number of times that took."""
+    """The penalties, de-duplicated and capped until no rows repeat, with the number of passes that took.
+
+    One pass is not enough: capping makes some rows equal, and without those the quartiles shift.
+    """
     rows, n_passes = clean_to_fixed_point(without_arrival(read_dataset(spark, data_dir, "penalties")), _RULES)
     return rows.withColumn("n_rounds", F.lit(n_passes))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per score column, the values that cleaning fills, raises and lowers, and the mean before and after."""
+    """How much cleaning alters each care score, for judging whether the cleaned scores can be trusted.
+
+    Returns the median used, the values filled, raised and lowered, and the mean before and after.
+    """
     _, audit = clean_and_audit(read_dataset(spark, data_dir, "quality_measures"), _RULES, TOLERANCE)
     return audit.select("column_name", "fill_value", "n_filled", "n_raised", "n_lowered", "mean_before", "mean_after")
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's staffing and fines in the raw and in the stored provider table."""
+    """Each state's rows, staffing and fines in the raw provider table, beside those in the stored one.
+
+    Fines suffer most from capping. Rows without a state move to the commonest one.
+    """
     providers = read_dataset(spark, data_dir, "provider_info")
     return before_and_after(providers, clean(providers, _RULES).distinct_rows)
 
 
 def optimize_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store three datasets with the narrowest lossless integer types; returns each numeric column's change."""
+    """Shrink three datasets by storing whole numbers in the smallest integer type that holds them.
+
+    Returns each numeric column's old and new type, and its values as counted in the written table.
+    """
     store = Store(spark, run_folder(spark, "narrowed"))
 
     def rewrite(name: str) -> DataFrame:
@@ -136,7 +157,7 @@ def approx_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct values in every text column, which tells keys and free text from categories."""
+    """Roughly how many different values each text column has: few for a category, very many for a key."""
     return _per_dataset(
         spark, data_dir, FACILITY_DATASETS, lambda table: distinct_estimates(table, columns_of_type(table, StringType))
     )

@@ -22,7 +22,10 @@ from wardlake.sources.store import StoredTable
 
 
 def replace_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the earliest release, then replace it by all others; returns what the table held at each stage."""
+    """Store the earliest release, then replace it by all others; returns what the table held at each stage.
+
+    Before its first write the table reads as empty. A replacement shows only once it is complete.
+    """
     releases, table = _releases(spark, data_dir), StoredTable(spark, run_folder(spark, "releases"))
     is_earliest = F.col("release_date") == releases.agg(F.min("release_date")).first()[0]
 
@@ -42,7 +45,7 @@ def replace_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anti_join_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the newest release that the earlier releases don't hold."""
+    """What is new in the latest release: its rows whose content no earlier release had, repeats included."""
     return new_in_latest_release(_releases(spark, data_dir))
 
 
@@ -59,7 +62,11 @@ def incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the updates, one quarter of arrivals at a time, to a table with one current row per facility."""
+    """The current row of each facility, built by applying the updates one quarter of arrivals at a time.
+
+    The newest release wins, and within it the last correction, whenever they arrived. A facility that stops
+    reporting keeps its last row.
+    """
     releases, table = _releases(spark, data_dir), StoredTable(spark, run_folder(spark, "current"))
     quarter = F.trunc(F.to_date("arrived_at"), "quarter")
     for start in history.distinct_dates(releases, quarter):
@@ -73,27 +80,43 @@ def all_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each facility's beds, staffing and rating, with the period for which they held."""
+    """Each facility's beds, staffing and rating over time, to look up what held on a given day.
+
+    A version lasts from ``valid_from`` until just before ``valid_to``, which is null for the current one. A
+    release that skips the facility doesn't end it.
+    """
     return history.versions(_releases(spark, data_dir))
 
 
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facilities added, removed, changed and unchanged in each release."""
+    """How much each release differs from the one before, which exposes a partial or stale delivery.
+
+    Every facility of either release counts as added, removed, changed or unchanged.
+    """
     return history.changes_per_release(_releases(spark, data_dir))
 
 
 def quarterly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staffing, turnover and occupancy of each state, quarter by quarter."""
+    """Where each state is heading: its staffing, turnover and occupancy per calendar quarter.
+
+    Corrections replace the rows they correct. The previous quarter's staffing stands beside each row.
+    """
     return history.trends_by_quarter(_releases(spark, data_dir))
 
 
 def approx_staffing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of nurse hours in each state, per release and over all releases, within 1% of rank."""
+    """Low, typical and high nurse hours in each state: the 10th, 50th and 90th percentile, within 1% of rank.
+
+    There is a row per state and release, and one with a null date for all releases together.
+    """
     return history.staffing_spread(_releases(spark, data_dir))
 
 
 def chronic_understaffing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells in which a facility stayed below the staffing benchmark for three or more releases running."""
+    """Lasting understaffing, as opposed to a bad month: runs of three or more releases below 4.1 hours.
+
+    A release in which the facility or its hours are missing ends a run.
+    """
     return history.understaffed_spells(_releases(spark, data_dir))
 
 

@@ -28,7 +28,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_merge_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalties table, to which the stream appended only the rows that it had never seen."""
+    """The penalties table that the stream builds: each penalty once, however often and late it is delivered."""
     feeds, checkpoint, table = _folders(spark, "penalties")
     history = {"penalties": read_dataset(spark, data_dir, "penalties")}
     backfill(spark, history, feeds, lambda rows: merge_stream(without_arrival(rows), table, checkpoint))
@@ -44,7 +44,10 @@ def stream_state_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing alerts for understaffing, overcrowding and high turnover."""
+    """The standing alerts: per facility, under 4.1 nurse hours, more residents than beds, or over 75% turnover.
+
+    Each has the first and last release with a breach, and their number. A correction doesn't withdraw it.
+    """
     feeds, checkpoint, table = _folders(spark, "alerts")
     history = {"provider_releases": read_dataset(spark, data_dir, "provider_releases")}
     backfill(spark, history, feeds, lambda updates: raise_alerts(updates, table, checkpoint))
@@ -52,7 +55,10 @@ def stream_monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_citations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly citation counts per state and rule category, late rows included."""
+    """The weekly report: citations per week of inspection, state and kind of rule.
+
+    A row counts in its own week however late it comes; ``n_late`` tells how many took over 30 days.
+    """
     feeds, checkpoint, table = _folders(spark, "weekly_citations")
     citations, tags = read_datasets(spark, data_dir, "health_citations", "citation_tags")
     history = {"health_citations": citations.select("arrived_at", "survey_date", "state", "tag_code", "severity")}
