@@ -58,6 +58,12 @@ def test_every_malformed_record_is_accounted_for(read):
     assert_same_rows(read(text), expected + rows(("1",), ("4", "x"), ("5", "y"), ("6", "y"), ("7", "z")))
 
 
+def test_a_record_with_a_line_feed_before_its_unclosed_quote_is_one_bad_record(read):
+    # The corrupt record is made up for the test.
+    bad = '"two\nlines","open'
+    assert_same_rows(read(f"a,b\n{bad}\n1,x\n"), [("unclosed_quote", None, bad), *rows(("1", "x"))])
+
+
 def test_a_header_alone_has_no_records(read):
     assert read("a,b\n").collect() == []
 

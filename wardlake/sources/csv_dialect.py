@@ -33,9 +33,9 @@ _CONTENT = r'(?:[^"]++|"")*+'
 _LINE_CONTENT = r'(?:[^"\n]++|"")*+'
 
 # In a text: the next record. It goes on past a line feed only in a quoted field that is properly
-# closed, so that an unclosed quote spoils one line and not the rest of the file.
+# closed, so that an unclosed quote spoils one record and not the rest of the file.
 _FIELD_IN_TEXT = rf'(?>(?:"{_LINE_CONTENT}"|(?!"))[^,\n]*+|"{_CONTENT}")'
-NEXT_RECORD = rf'\G(?!\z)(?:\A\uFEFF)?([^"\n]*+|{_FIELD_IN_TEXT}(?:,{_FIELD_IN_TEXT})*+\r?|[^\n]*+)(?:\n|\z)'
+NEXT_RECORD = rf'\G(?!\z)(?:\A\uFEFF)?([^"\n]*+|(?:{_FIELD_IN_TEXT},)*+(?:{_FIELD_IN_TEXT}\r?|[^\n]*+))(?:\n|\z)'
 
 # In a record with a comma appended: the next field, and the record if it leaves no quote open.
 _FIELD = rf'(?:"{_CONTENT}"|(?!"))[^,]*+'
