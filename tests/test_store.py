@@ -108,6 +108,15 @@ def test_any_table_name_stays_inside_the_store_and_can_be_queried(spark, tmp_pat
         assert [ids(spark.table(name)) for name in crawl_store(store, database).values()] == [[0, 1], [0, 1]]
 
 
+def test_tables_whose_names_look_alike_to_the_catalog_are_all_registered(spark, tmp_path):
+    store, names = Store(spark, str(tmp_path)), ["a b", "a-b", "a_b"]
+    for number, name in enumerate(names):
+        store.table(name).append(spark.range(number, number + 1))
+    with private_database(spark) as database:
+        assert [ids(spark.table(name)) for name in crawl_store(store, database).values()] == [[0], [1], [2]]
+        assert ids(spark.table(f"{database}.a_b")) == [2]
+
+
 def test_crawling_again_refreshes_rows_and_columns(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.table("beds").append(spark.range(1))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -38,16 +40,21 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
 
 
 def crawl_store(store: Store, database: str) -> dict[str, str]:
-    """Register the current version of every stored table; returns the catalog name of each."""
+    """Register the current version of every stored table; returns the catalog name of each.
+
+    Where ``catalog_name`` gives several tables one name, those that it changed get a checksum appended.
+    """
     tables = store.table_names()
-    if len(set(map(catalog_name, tables))) < len(tables):
-        raise ValueError(f"two of these tables would get the same catalog name: {tables}")
+    n_claims = Counter(map(catalog_name, tables))
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
     registered = {}
     for name in tables:
+        alias = catalog_name(name)
+        if alias != name and n_claims[alias] > 1:
+            alias += f"_{zlib.crc32(name.encode()):08x}"
         table = store.table(name)
         version = table.version()
-        registered[name] = register_table(store.spark, database, name, table.location(version), version.schema)
+        registered[name] = register_table(store.spark, database, alias, table.location(version), version.schema)
     return registered
 
 
