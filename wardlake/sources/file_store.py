@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 from contextlib import closing
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardlake.session import run_concurrently
 from wardlake.sources.filesystem import FileSystem, join_path
 from wardlake.sources.landing import CSV_SUFFIX, DESCRIPTOR, TABLE_SUFFIX
 
@@ -66,7 +67,10 @@ def fetch_files(files: DataFrame, records: DataFrame, landing: str) -> None:
             .option("maxRecordsPerFile", RECORDS_PER_PART)
             .text(incoming.path, compression="none")
         )
-        for file in wanted:
+
+        def land(file: Row) -> None:
             parts = join_path(incoming.path, f"file_id={file.file_id}")
             system.write_text(join_path(parts, DESCRIPTOR), json.dumps(file.asDict()))
             system.rename(parts, join_path(landing, f"{file.file_id}{CSV_SUFFIX}"))
+
+        run_concurrently(files.sparkSession, land, wanted)
