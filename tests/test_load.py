@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
+from wardlake.ingest.batch import group_by_width
 from wardlake.ingest.load import LoadOptions, load_folder
 from wardlake.ingest.profile import profile_files
 from wardlake.ingest.rows import MissingColumnError, declared_rows
@@ -77,6 +78,18 @@ def test_drifting_columns_are_matched_by_name_however_files_are_batched(folders,
     assert_same_rows(folders.stored(), [("1", "7.0", True, "x", None), ("2", "<11", True, None, 0.0)])
 
 
+def test_a_long_narrow_file_is_cleaned_apart_from_a_wide_one_and_merged_with_it(folders):
+    names = [f"c{number}" for number in range(49)]
+    folders.land(
+        wide=f"id,{','.join(names)}\nw,{','.join(names)}\n",
+        long="id\n" + "".join(f"{number}\n" for number in range(30_000)),
+        short="c0,id\nx,s\n,t\n",
+    )
+    groups = [[file.delivery.file_name for file in group] for group in group_by_width(folders.load().files)]
+    assert groups == [["wide.csv", "short.csv"], ["long.csv"]]
+    assert_same_rows(folders.stored().groupBy("c0").count(), [("c0", 1), ("x", 2), (None, 30_000)])
+
+
 def test_bad_records_are_set_aside_once(folders):
     # The corrupt records are made up for the test.
     deliveries = folders.land(a='id,v\n1,a,extra\n2,"open\n3,c\n', empty="")

@@ -1,8 +1,8 @@
 """Clean files of different schemas together, each by its own statistics.
 
 A file's columns are laid into numbered slots of their kind: its second numeric column becomes
-``number_1``, whatever it is called. All files then fit one frame, which is cleaned grouped by file.
-So a batch of a hundred files takes as many Spark jobs as a single file does.
+``number_1``, whatever it is called. Files of similar width then fit one frame, which is cleaned
+grouped by file. So a hundred such files take as many Spark jobs as a single one does.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from wardlake.ingest.profile import ColumnProfile, FileProfile
 from wardlake.operators.cleaning import Rules, clean
 from wardlake.operators.merge import union_aligned
 from wardlake.operators.shape import Shape
+from wardlake.session import run_concurrently
 from wardlake.sources.csv_records import ROW
 from wardlake.sources.landing import per_file
 from wardlake.sources.scratch import Scratch
@@ -32,52 +33,83 @@ _SLOT_VALUES = {
 }
 _KINDS = {"bigint": "number", "double": "number", "boolean": "flag", "string": "text"}
 
+# A file shares the frame of wider ones if that is at most so many times as wide, or adds it few empty cells.
+_MAX_WIDENING = 3
+_FEW_CELLS = 1_000_000
+
 
 class CleanedBatch:
     """The cleaned rows of some profiled files, valid while ``scratch`` is."""
 
     def __init__(self, records: DataFrame, profiles: Sequence[FileProfile], rules: Rules, scratch: Scratch):
-        self._slots = {profile.delivery.file_id: _slots_of(profile.columns) for profile in profiles}
-        slots = sorted({slot for own in self._slots.values() for slot in own})
-        positions = {
-            file_id: [own.index(slot) if slot in own else -1 for slot in slots] for file_id, own in self._slots.items()
-        }
-        values = [
-            _SLOT_VALUES[slot.partition("_")[0]].format(text=f"get(fields, positions[{index}])") + f" AS {slot}"
-            for index, slot in enumerate(slots)
-        ]
-        slotted = (
-            records.where(F.col("status") == ROW)
-            .withColumn("positions", per_file(positions, "array<int>"))
-            .selectExpr("file_id", *values)
+        groups = group_by_width(profiles)
+        self._group_of = {profile.delivery.file_id: index for index, group in enumerate(groups) for profile in group}
+        self._frames = run_concurrently(
+            records.sparkSession, lambda group: _clean_in_slots(records, group, rules, scratch), groups
         )
-        per_file_rules = replace(rules, by=["file_id"], protect=[slot for slot in slots if slot.startswith("key_")])
-        self._rows = clean(slotted, per_file_rules, self._shape(profiles), scratch).rows
 
     def rows_of(self, profiles: Sequence[FileProfile]) -> DataFrame:
         """The cleaned rows of some of the files, under the files' own column names."""
-        layouts: dict[tuple[str, ...], list[int]] = {}
+        alike: dict[tuple[int, tuple[str, ...]], list[int]] = {}
         for profile in profiles:
-            delivery = profile.delivery
-            pairs = zip(self._slots[delivery.file_id], delivery.columns, strict=True)
-            layout = tuple(f"{slot} AS {quoted(name)}" for slot, name in pairs)
-            layouts.setdefault(layout, []).append(delivery.file_id)
+            file_id = profile.delivery.file_id
+            layout = tuple(f"{slot} AS {quoted(column.name)}" for slot, column in _slots_of(profile).items())
+            alike.setdefault((self._group_of[file_id], layout), []).append(file_id)
         return union_aligned(
-            *(self._rows.where(F.col("file_id").isin(ids)).selectExpr(*layout) for layout, ids in layouts.items())
+            *(
+                self._frames[group].where(F.col("file_id").isin(file_ids)).selectExpr(*layout)
+                for (group, layout), file_ids in alike.items()
+            )
         )
 
-    def _shape(self, profiles: Sequence[FileProfile]) -> Shape:
-        sizes, gaps = [profile.n_rows for profile in profiles], Counter()
-        for profile in profiles:
-            missing = (column.n_missing for column in profile.columns)
-            gaps += Counter(dict(zip(self._slots[profile.delivery.file_id], missing, strict=True)))
-        return Shape(sum(sizes), len(sizes), max(sizes), gaps)
+
+def group_by_width(profiles: Sequence[FileProfile]) -> list[list[FileProfile]]:
+    """Groups of files, the widest first, such that no long and narrow file is padded to a wide one's slots."""
+    groups: list[list[FileProfile]] = []
+    for profile in sorted(profiles, key=lambda profile: len(profile.columns), reverse=True):
+        if groups and _fits(profile, len(groups[-1][0].columns)):
+            groups[-1].append(profile)
+        else:
+            groups.append([profile])
+    return groups
+
+
+def _fits(profile: FileProfile, width: int) -> bool:
+    own = len(profile.columns)
+    return width <= own * _MAX_WIDENING or profile.n_rows * (width - own) <= _FEW_CELLS
+
+
+def _clean_in_slots(records: DataFrame, profiles: Sequence[FileProfile], rules: Rules, scratch: Scratch) -> DataFrame:
+    own_slots = {profile.delivery.file_id: list(_slots_of(profile)) for profile in profiles}
+    slots = sorted({slot for own in own_slots.values() for slot in own})
+    positions = {
+        file_id: [own.index(slot) if slot in own else -1 for slot in slots] for file_id, own in own_slots.items()
+    }
+    values = [
+        _SLOT_VALUES[slot.partition("_")[0]].format(text=f"get(fields, positions[{index}])") + f" AS {slot}"
+        for index, slot in enumerate(slots)
+    ]
+    slotted = (
+        records.where((F.col("status") == ROW) & F.col("file_id").isin(*positions))
+        .withColumn("positions", per_file(positions, "array<int>"))
+        .selectExpr("file_id", *values)
+    )
+    per_file_rules = replace(rules, by=["file_id"], protect=[slot for slot in slots if slot.startswith("key_")])
+    return clean(slotted, per_file_rules, _shape_of(profiles), scratch).rows
+
+
+def _shape_of(profiles: Sequence[FileProfile]) -> Shape:
+    sizes, gaps = [profile.n_rows for profile in profiles], Counter()
+    for profile in profiles:
+        gaps += Counter({slot: column.n_missing for slot, column in _slots_of(profile).items()})
+    return Shape(sum(sizes), len(sizes), max(sizes), gaps)
 
 
-def _slots_of(columns: Sequence[ColumnProfile]) -> list[str]:
-    slots, used = [], Counter()
-    for column in columns:
+def _slots_of(profile: FileProfile) -> dict[str, ColumnProfile]:
+    """A file's columns by their slots, in header order."""
+    slots, used = {}, Counter()
+    for column in profile.columns:
         kind = "key" if column.is_key else _KINDS[column.data_type]
-        slots.append(f"{kind}_{used[kind]}")
+        slots[f"{kind}_{used[kind]}"] = column
         used[kind] += 1
     return slots

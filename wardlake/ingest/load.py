@@ -109,7 +109,7 @@ def _load_batch(deliveries: Sequence[Delivery], store: Store, options: LoadOptio
                 logger.warning("%s has no header and is not loaded", profile.delivery.file_name)
         if not per_table:
             return profiles
-        cleaned = CleanedBatch(records, profiles, options.rules, scratch)
+        cleaned = CleanedBatch(records, [profile for profile in profiles if profile.columns], options.rules, scratch)
 
         def merge_table(name: str) -> None:
             files = per_table[name]
