@@ -20,7 +20,7 @@ _PART = ["file_id", "part"]
 _MAX_BROADCAST_SEAMS = 2_000_000
 
 # Spark decodes thousands of rows at a time, but never more than a row group.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "4"}
 
 
 def whole_records(lines: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:

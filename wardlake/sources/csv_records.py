@@ -28,7 +28,7 @@ TOO_MANY_FIELDS = "too_many_fields"
 UNCLOSED_QUOTE = "unclosed_quote"
 BAD = (TOO_MANY_FIELDS, UNCLOSED_QUOTE)
 
-WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 8 << 20
 BLOCK_BYTES = 256 << 10
 
 _RECORDS_SCHEMA = "file_id bigint, status string, fields array<string>, record_text string"

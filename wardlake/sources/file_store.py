@@ -18,7 +18,7 @@ from wardlake.sources.landing import CSV_SUFFIX, DESCRIPTOR, TABLE_SUFFIX
 
 LANDING_FOLDER = "landing"
 CSV_MIME_TYPE = "text/csv"
-RECORDS_PER_PART = 100_000
+RECORDS_PER_PART = 50_000
 
 
 def listed_files(files: DataFrame, folder: str = LANDING_FOLDER) -> DataFrame:
