@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from tests.awkward_files import write_awkward_store
 from tests.messy_data import write_empty_copy, write_messy_copy
 from wardlake.session import build_session, child_session
 
@@ -50,6 +51,11 @@ def empty_dir(tmp_path_factory, sample_dir) -> str:
     return write_empty_copy(sample_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, sample_dir) -> str:
+    return write_awkward_store(sample_dir, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session", params=["sample", "messy"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

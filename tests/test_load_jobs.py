@@ -13,6 +13,8 @@ from wardlake.plans import deliveries, loads, reports, streams
 from wardlake.plans.common_sql import MEAN_UTILIZATION, pearson, rounded
 from wardlake.plans.workspace import Workspace
 
+on_awkward_files_too = pytest.mark.parametrize("data_dir", ["sample", "messy", "awkward"], indirect=True)
+
 
 @pytest.fixture(scope="module")
 def files(data_dir):
@@ -42,6 +44,7 @@ def test_scan_leaves_text_unaltered(spark, data_dir, files):
     assert_same_rows(result, [[row[name] for name in result.columns] for row in short_rows(files, "provider_parquet")])
 
 
+@on_awkward_files_too
 def test_column_types_are_inferred_per_file(spark, data_dir, files):
     expected = []
     for file in files:
@@ -65,6 +68,7 @@ def test_declared_schema_counts_what_does_not_parse(spark, data_dir, files):
     assert_same_rows(deliveries.read_declared_schema(spark, data_dir), expected)
 
 
+@on_awkward_files_too
 def test_validation_accounts_for_every_record(spark, data_dir, files):
     expected, headers = [], {}
     for file in files:
@@ -76,6 +80,7 @@ def test_validation_accounts_for_every_record(spark, data_dir, files):
     assert_same_rows(deliveries.validate_landing_files(spark, data_dir), expected)
 
 
+@on_awkward_files_too
 def test_folder_load_stores_every_table(spark, data_dir, tables):
     expected = [
         (name, column, len(table.rows), sum(row[column] is None for row in table.rows), total(table, [column]))
@@ -85,6 +90,7 @@ def test_folder_load_stores_every_table(spark, data_dir, tables):
     assert_same_rows(loads.ingest_folder(spark, data_dir), expected)
 
 
+@on_awkward_files_too
 def test_each_run_adds_only_new_rows(spark, data_dir, files):
     expected, stored = [], {}
     for run_no in sorted({file.run_no for file in files}):
@@ -103,6 +109,7 @@ def test_stored_rows(spark, data_dir, tables, job, table):
     assert_same_rows(result, tables[table].select(result.columns))
 
 
+@on_awkward_files_too
 def test_catalog_lists_columns_in_order_of_first_appearance(spark, data_dir, tables):
     expected = [
         (name, column, position, kind)
