@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from wardlake.functions.facility import padded_ccn, utilization_band
 from wardlake.functions.numbers import parse_percentage, round_half_away
-from wardlake.metrics import occupancy, readmission, staffing
+from wardlake.metrics import occupancy, readmission, staffing, workforce
 from wardlake.session import local_frame
 
 
@@ -72,6 +72,18 @@ def test_lost_leading_zeros_match_only_when_padded(providers, performance):
     assert in_order(readmission.extreme_states(repaired)) == [("lowest", "AA", -1.0), ("highest", "AA", -1.0)]
 
 
+def test_the_smallest_state_wins_a_tie_for_an_extreme_and_the_null_state_loses_it(spark):
+    rows = [(None, -0.5), ("BB", -0.5), ("DD", 0.0), ("CC", -0.0), ("AA", None)]
+    by_state = local_frame(spark, rows, "state string, correlation_staffing_readmission double")
+    assert in_order(readmission.extreme_states(by_state)) == [("lowest", "BB", -0.5), ("highest", "CC", 0.0)]
+
+
+def test_funding_follows_the_nurses_that_the_ranked_states_lack(providers, performance):
+    # AA lacks 1.1 * 90 + 0.6 * 30 = 117 hours a day, and BB 0.6 * 148 = 88.8. CC has no rate, and so no rank.
+    funding = workforce.allocate_funding(providers, performance, budget=2058.0)
+    assert_same_rows(funding, [("AA", 1, 2, 20.475, 1170.0), ("BB", 2, 2, 15.54, 888.0)])
+
+
 def test_risk_needs_low_hours_and_known_fines_of_rows_with_hours(providers):
     assert in_order(staffing.understaffed_with_fines(providers)) == [("AA", 3.25, 1500.0)]
 

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import labelled_union
 from wardlake.functions.facility import HIGH_READMISSION, keyed
 from wardlake.functions.numbers import round_half_away
 from wardlake.operators.joins import salted_join
@@ -71,6 +70,8 @@ def correlation_overall(providers: DataFrame, performance: DataFrame, pad: bool
 def extreme_states(by_state: DataFrame) -> DataFrame:
     """The ``lowest`` and the ``highest`` row of ``correlation_by_state``; the smallest state wins a tie."""
     defined = by_state.select("state", F.col(_CORRELATION).alias("correlation")).where("correlation IS NOT NULL")
-    orders = {"lowest": F.asc("correlation"), "highest": F.desc("correlation")}
-    ends = {name: defined.orderBy(order, F.asc_nulls_last("state")).limit(1) for name, order in orders.items()}
-    return labelled_union(ends, "extreme")
+    ends = defined.selectExpr(
+        "min_by(struct(state, correlation), struct(correlation, state IS NULL, state)) AS lowest",
+        "min_by(struct(state, correlation), struct(-correlation, state IS NULL, state)) AS highest",
+    )
+    return ends.unpivot([], None, "extreme", "found").where("found IS NOT NULL").select("extreme", "found.*")
