@@ -37,6 +37,19 @@ def connected_components(edges: DataFrame, max_edges_in_task: int = MAX_EDGES_IN
     return labels
 
 
+def least_reachable(n_nodes: int, edges: np.ndarray) -> np.ndarray:
+    """Within one task: the least node that each of the nodes ``0..n_nodes-1`` reaches by the 2 × n ``edges``.
+
+    Each tree is hooked to its least neighbouring tree and the trees are flattened, until no edge joins two.
+    """
+    root = np.arange(n_nodes)
+    while np.diff(trees := root[edges], axis=0).any():
+        np.minimum.at(root, trees.max(axis=0), trees.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, and no loops."""
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -59,18 +72,13 @@ def _relabelled(frame: DataFrame, name: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    """Hook each tree to its least neighbouring tree and flatten the trees, until no edge joins two."""
     node_type = edges.schema["a"].dataType.simpleString()
 
     def label(batches):
         if batches := list(batches):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-            nodes, numbered_edges = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while np.diff(trees := root[numbered_edges], axis=0).any():
-                np.minimum.at(root, trees.max(axis=0), trees.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
+            nodes = ends.dictionary
+            root = least_reachable(len(nodes), ends.indices.to_numpy().reshape(2, -1))
             yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
 
     return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

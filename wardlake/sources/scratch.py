@@ -6,7 +6,7 @@ import tempfile
 import threading
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.sources.filesystem import FileSystem, TemporaryFolder, escape_glob, join_path, unique_name
@@ -53,8 +53,15 @@ class Scratch:
 
     def keep_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:
         """``keep``, and the number of rows, counted while they are written."""
+        return self.keep_summed(frame, F.lit(1))
+
+    def keep_summed(
+        self, frame: DataFrame, amount: Column, write_options: Mapping[str, str] | None = None
+    ) -> tuple[DataFrame, int]:
+        """``keep``, and the sum of a whole-number ``amount``, added up while the rows are written."""
         written = Observation()
-        return self.keep(frame.observe(written, F.expr("count(*) AS n_rows"))), written.get["n_rows"]
+        kept = self.keep(frame.observe(written, F.sum(amount.cast("bigint")).alias("total")), write_options)
+        return kept, written.get["total"] or 0
 
     def hold(self, frame: DataFrame, is_small: bool) -> DataFrame:
         """``keep``, except that a frame whose size is known to be small stays in memory."""
