@@ -16,14 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import constant
+
 WIDTH = 16
 GROWTH = 4
 _SUBTABLES = 3
 _PEELING_ROUNDS = 20
-# After so many attempts a table has far more cells than any text that Spark can hold has paragraphs.
-_ATTEMPTS = 18
-_COMPARISON = """
-    struct<removed: array<bigint>, added: array<bigint>, is_complete: boolean, width: bigint, likeness: double>"""
+# After so many retries a table has far more cells than any text that Spark can hold has paragraphs.
+_RETRIES = 16
+_COMPARISON = "struct<removed: array<bigint>, added: array<bigint>, likeness: double, width: bigint>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -34,37 +35,42 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def fingerprint(text: Column, width: int = WIDTH) -> Column:
-    """A text's table as a string: its width, then ``place:count:digests:checks`` for each cell in use."""
-    cells = _table(paragraph_digests(text), F.lit(width))
-    spelled = F.transform(cells, lambda cell: F.concat_ws(":", cell.place, cell.n, F.hex(cell.digests), F.hex(cell.checks)))
-    return F.concat_ws(" ", F.lit(width), spelled)
+    """A text's table as a string: ``width:paragraphs``, then ``place:n:digests:checks`` for each cell in use."""
+
+    def spelled(digests: Column) -> Column:
+        cells = _summed(_entries(digests, 1, F.lit(width).cast("bigint")))
+        words = F.transform(cells, lambda cell: F.concat_ws(":", cell.place, cell.n, cell.digests, cell.checks))
+        return F.concat_ws(" ", F.concat_ws(":", F.lit(width), F.size(digests)), words)
+
+    return _let(paragraph_digests(text), spelled)
 
 
 def compare_fingerprints(old: Column, new: Column) -> Column:
-    """What ``compare_texts`` gives, from two stored fingerprints alone.
+    """Subtract two fingerprints, and peel off the digests of the paragraphs that differ.
 
-    If the versions differ too much for the width, ``is_complete`` is false, ``likeness`` is null and the
-    lists hold the digests found so far. The result is null if the widths differ or a fingerprint is null.
+    Gives a struct of the sorted digests ``removed`` and ``added``, the tables' ``width``, and ``likeness``: the
+    share of all their paragraphs that both versions have, or 1 if there are none. It is null if the versions
+    differ too much for the width, if the widths differ, or if a fingerprint is null.
     """
-    old_width, new_width = (F.substring_index(value, " ", 1).cast("bigint") for value in (old, new))
-    return F.when(old_width == new_width, _compare_tables(_parsed(old), _parsed(new), old_width))
+    difference = F.concat(_parsed(old, 1), _parsed(new, -1))
+    n_old = F.substring_index(F.substring_index(old, " ", 1), ":", -1).cast("int")
+    return F.when(_width(old) == _width(new), _peel(difference, n_old, _width(old)))
 
 
-def compare_texts(old: Column, new: Column, width: int = WIDTH) -> Column:
-    """Subtract and peel the tables of two versions, retrying with wider tables until nothing is left.
+def compare_versions(old: Column, new: Column, old_text: Column, new_text: Column) -> Column:
+    """``compare_fingerprints``, but never null: where that fails, the texts are sketched again, ever wider."""
 
-    Gives a struct of the sorted digests ``removed`` and ``added``, ``is_complete``, the ``width`` that sufficed,
-    and ``likeness``: the share of all their paragraphs that both versions have, or 1 if there are none.
-    """
+    def retry(digests: Column) -> Column:
+        def attempt(result: Column, factor: Column) -> Column:
+            width = F.coalesce(_width(old), F.lit(WIDTH).cast("bigint")) * factor
+            difference = F.concat(_entries(digests.old, 1, width), _entries(digests.new, -1, width))
+            return F.coalesce(result, _peel(difference, F.size(digests.old), width))
 
-    def retry_until_complete(digests: Column) -> Column:
-        def attempt(last: Column) -> Column:
-            wider = F.greatest(last.width * GROWTH, F.lit(width))
-            return _compare_tables(_table(digests.old, wider), _table(digests.new, wider), wider)
+        factors = constant([GROWTH**turn for turn in range(1, _RETRIES + 1)], "array<bigint>")
+        return F.aggregate(factors, F.lit(None).cast(_COMPARISON), attempt)
 
-        return _repeat(F.lit(None).cast(_COMPARISON), attempt, lambda last: last.is_complete, _ATTEMPTS)
-
-    return _let(_struct(old=paragraph_digests(old), new=paragraph_digests(new)), retry_until_complete)
+    digests = _struct(old=paragraph_digests(old_text), new=paragraph_digests(new_text))
+    return F.coalesce(compare_fingerprints(old, new), _let(digests, retry))
 
 
 def _struct(**fields: Column) -> Column:
@@ -76,13 +82,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _repeat(state: Column, step: Callable[[Column], Column], is_done: Callable[[Column], Column], times: int) -> Column:
-    """Apply ``step`` to ``state`` until it is done, or so many times."""
-    turns = F.array_repeat(F.lit(0), times)
-    return F.aggregate(turns, state, lambda last, _: F.when(is_done(last), last).otherwise(step(last)))
+def _cell(place: Column, n: Column, digests: Column, checks: Column) -> Column:
+    """A cell holds how many digests it has, their exclusive or, and that of their checksums."""
+    return _struct(place=place, n=n, digests=digests, checks=checks)
 
 
-def _check(digest: Column) -> Column:
+def _checksum(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(_SUBTABLES))
 
 
@@ -91,84 +96,74 @@ def _entries(digests: Column, sign: int, width: Column) -> Column:
 
     def cells(digest: Column) -> Column:
         places = (F.pmod(F.xxhash64(digest, F.lit(table)), width) + width * table for table in range(_SUBTABLES))
-        return F.array(*(_struct(place=place, n=F.lit(sign), digests=digest, checks=_check(digest)) for place in places))
+        return F.array(*(_cell(place, F.lit(sign), digest, _checksum(digest)) for place in places))
 
     return F.flatten(F.transform(digests, cells))
 
 
-def _table(digests: Column, width: Column) -> Column:
-    return _summed(_entries(digests, 1, width))
-
-
 def _summed(entries: Column) -> Column:
     """Add up the entries of each place, and leave out the cells that come to nothing."""
 
-    def add(total: Column, entry: Column) -> Column:
-        digests, checks = total.digests.bitwiseXOR(entry.digests), total.checks.bitwiseXOR(entry.checks)
-        return _struct(place=total.place, n=total.n + entry.n, digests=digests, checks=checks)
+    def add(one: Column, other: Column) -> Column:
+        digests, checks = one.digests.bitwiseXOR(other.digests), one.checks.bitwiseXOR(other.checks)
+        return _cell(one.place, one.n + other.n, digests, checks)
 
     def sum_runs(ordered: Column) -> Column:
-        def total(start: Column, stop: Column) -> Column:
-            return F.aggregate(F.slice(ordered, start + 2, stop - start - 1), ordered[start], add)
+        def run_ends(side: int) -> Column:
+            def is_end(at: Column) -> Column:
+                return (at < F.size(ordered)) & ~ordered[at].place.eqNullSafe(F.get(ordered, at + side).place)
 
-        def totals(starts: Column) -> Column:
-            return F.transform(starts, lambda start, run: total(start, F.nvl(F.get(starts, run + 1), F.size(ordered))))
+            return F.filter(F.sequence(F.lit(0), F.size(ordered)), is_end)
 
-        marked = F.transform(ordered, lambda entry, at: F.when(~entry.place.eqNullSafe(F.get(ordered, at - 1).place), at))
-        return _let(F.array_compact(marked), totals)
+        def total(first: Column, last: Column) -> Column:
+            return F.aggregate(F.slice(ordered, first + 2, last - first), ordered[first], add)
 
-    return F.filter(_let(F.sort_array(entries), sum_runs), lambda cell: (cell.n != 0) | (cell.checks != 0))
+        return F.zip_with(run_ends(-1), run_ends(1), total)
 
+    return F.filter(_let(F.sort_array(entries), sum_runs), lambda cell: (cell.n != 0) | cell.checks.cast("boolean"))
 
-def _peel_once(state: Column, width: Column) -> Column:
-    """Take out every digest that is alone in a cell, which may leave others alone in theirs."""
 
-    def alone(sign: int) -> Column:
-        pure = F.filter(state.cells, lambda cell: (cell.n == sign) & (cell.checks == _check(cell.digests)))
-        return F.array_distinct(pure.digests)
+def _peel(difference: Column, n_old: Column, width: Column) -> Column:
+    """Round after round, take out every digest that is alone in a cell, which may leave others alone in theirs."""
 
-    def without(found: Column) -> Column:
-        return _struct(
-            cells=_summed(F.concat(state.cells, _entries(found.removed, -1, width), _entries(found.added, 1, width))),
-            removed=F.concat(state.removed, found.removed),
-            added=F.concat(state.added, found.added),
-            is_stuck=F.size(found.removed) + F.size(found.added) == 0,
-        )
+    def take_out_lone_digests(state: Column, cells: Column) -> Column:
+        def alone(sign: int) -> Column:
+            pure = F.filter(cells, lambda cell: (cell.n == sign) & (cell.checks == _checksum(cell.digests)))
+            return F.array_distinct(pure.digests)
 
-    return _let(_struct(removed=alone(1), added=alone(-1)), without)
-
-
-def _compare_tables(old: Column, new: Column, width: Column) -> Column:
-    def peel(old: Column) -> Column:
-        def report(state: Column) -> Column:
-            n_old = F.aggregate(old, F.lit(0), lambda total, cell: total + cell.n) / _SUBTABLES
-            shared = F.nvl(F.try_divide(n_old - F.size(state.removed), n_old + F.size(state.added)), F.lit(1.0))
-            is_complete = F.size(state.cells) == 0
+        def without(found: Column) -> Column:
             return _struct(
-                removed=F.sort_array(state.removed),
-                added=F.sort_array(state.added),
-                is_complete=is_complete,
-                width=width,
-                likeness=F.when(is_complete, shared),
+                entries=F.concat(cells, _entries(found.removed, -1, width), _entries(found.added, 1, width)),
+                removed=F.concat(state.removed, found.removed),
+                added=F.concat(state.added, found.added),
+                has_ended=F.size(found.removed) + F.size(found.added) == 0,
             )
 
-        difference = _summed(F.concat(old, F.transform(new, lambda cell: cell.withField("n", -cell.n))))
-        nothing = F.array().cast("array<bigint>")
-        peeled = _repeat(
-            _struct(cells=difference, removed=nothing, added=nothing, is_stuck=F.lit(False)),
-            lambda state: _peel_once(state, width),
-            lambda state: state.is_stuck | (F.size(state.cells) == 0),
-            _PEELING_ROUNDS,
-        )
-        return _let(peeled, report)
+        return _let(_struct(removed=alone(1), added=alone(-1)), without)
+
+    def next_round(state: Column, _: Column) -> Column:
+        peeled = _let(_summed(state.entries), lambda cells: take_out_lone_digests(state, cells))
+        return F.when(state.has_ended, state).otherwise(peeled)
+
+    def report(state: Column) -> Column:
+        likeness = F.coalesce(F.try_divide(n_old - F.size(state.removed), n_old + F.size(state.added)), F.lit(1.0))
+        digests = {"removed": F.sort_array(state.removed), "added": F.sort_array(state.added)}
+        return F.when(F.size(state.entries) == 0, _struct(**digests, likeness=likeness, width=width))
+
+    nothing = F.array().cast("array<bigint>")
+    start = _struct(entries=difference, removed=nothing, added=nothing, has_ended=F.lit(False))
+    return F.aggregate(F.array_repeat(F.lit(0), _PEELING_ROUNDS), start, next_round, report)
+
+
+def _width(spelled: Column) -> Column:
+    return F.substring_index(spelled, ":", 1).cast("bigint")
 
-    return _let(old, peel)
 
+def _parsed(spelled: Column, sign: int) -> Column:
+    """The cells of a fingerprint, or with sign -1 those that cancel them."""
 
-def _parsed(spelled: Column) -> Column:
     def cell(fields: Column) -> Column:
-        digests, checks = (F.conv(fields[index], 16, -10).cast("bigint") for index in (2, 3))
-        return _struct(place=fields[0].cast("bigint"), n=fields[1].cast("int"), digests=digests, checks=checks)
+        return _cell(fields[0], fields[1].cast("int") * sign, fields[2], fields[3])
 
     spelled_cells = F.filter(F.split(spelled, " "), lambda _, index: index > 0)
-    return F.transform(spelled_cells, lambda text: _let(F.split(text, ":"), cell))
+    return F.transform(F.transform(spelled_cells, lambda text: F.split(text, ":").cast("array<bigint>")), cell)
