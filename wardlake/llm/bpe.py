@@ -26,6 +26,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): byte for n, byte in enumerate(_UNPRINTABLE)}
 _FIRST_FREE_LETTER = 256 + len(_UNPRINTABLE)
+# Options of a special token that make it match other than exactly as it is written.
+_MATCHING_RULES = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, text_column: str = "text") -> DataFrame:
@@ -60,7 +62,7 @@ def _shared_codec(docs: DataFrame, tokenizer_path: str | None):
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges")))
         and steps.get("pretokenizers", [steps])[-1].get("type") == "ByteLevel"
         and (spec["decoder"] or {"type": "ByteLevel"})["type"] == "ByteLevel"
-        and not any(token[rule] for token in spec["added_tokens"] for rule in ("single_word", "lstrip", "rstrip", "normalized"))
+        and not any(token[rule] for token in spec["added_tokens"] for rule in _MATCHING_RULES)
     )
     if not is_supported:
         raise ValueError("only plain byte-level BPE tokenizers are supported")

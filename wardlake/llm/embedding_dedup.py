@@ -56,7 +56,8 @@ def near_duplicate_vectors(
 
     with Scratch(vectors.sparkSession) as work:
         nodes = work.keep(
-            vectors.select(node.alias("node"), row_id.alias("id"), vector.alias("vector"), F.xxhash64(scope).alias("salt"))
+            vectors.select(node, row_id, vector, F.xxhash64(scope))
+            .toDF("node", "id", "vector", "salt")
             .dropna(subset="node")
             .groupBy("node", "vector", "salt")
             .agg(F.count("*").alias("n_rows"), F.min("id").alias("first"))
@@ -103,7 +104,7 @@ def _seats(nodes: DataFrame, hashing: LatticeHash, slice_vectors: int, work: Scr
     )
     seats = (
         salted_join(visits, shared, ["cell"], spread_by=["node"])
-        .selectExpr("node", "cell", "pmod(xxhash64(node), n_slices) AS slice", "explode(sequence(0, n_slices - 1)) other")
+        .selectExpr("*", "pmod(xxhash64(node), n_slices) AS slice", "explode(sequence(0, n_slices - 1)) AS other")
         .selectExpr("node", "cell", "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
     )
     return work.keep(seats), n_seats
@@ -145,8 +146,8 @@ class _Comparison:
             pairs = pairs[:, first_meeting(cells, *pairs, cell[tile.start])]
             np.add.at(n_links, pairs.ravel(), n_rows[pairs[::-1].ravel()])
             root[tile] = tile.start + least_reachable(tile.stop - tile.start, pairs - tile.start)
-        linked = np.flatnonzero(n_links)
-        return {"node": seats["node"].take(linked), "root": seats["node"].take(root[linked]), "n_links": n_links[linked]}
+        nodes, linked = seats["node"], np.flatnonzero(n_links)
+        return {"node": nodes.take(linked), "root": nodes.take(root[linked]), "n_links": n_links[linked]}
 
 
 def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -39,6 +39,7 @@ _KEYS_PER_TALLY = 6_000_000
 # The lowest bit of a key is 1 for a word and 0 for a longer n-gram.
 _END = np.uint64(1)
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+_TALLIES = "block bigint, keys binary, counts binary"
 _SHARDS = "block bigint, n_tokens bigint, words binary, counts binary, cells binary"
 
 CountsOf = Callable[[np.ndarray], np.ndarray]
@@ -101,7 +102,7 @@ def train(
         raise ValueError("order and prior must be positive")
     texts = docs.select(text_of(text_column).alias("text"))
     n_shards = max(1, math.ceil(total_bytes(texts, F.col("text")) * max(1, order - 1) / shard_text_bytes))
-    tallies = texts.mapInArrow(partial(_tallies, order=order, n_shards=n_shards), "block long, keys binary, counts binary")
+    tallies = texts.mapInArrow(partial(_tallies, order=order, n_shards=n_shards), _TALLIES)
     shards = Scratch(docs.sparkSession).keep(map_blocks(tallies, partial(_build_shard, filters=filters), _SHARDS))
     sums = "n_tokens", "length(words) DIV 8", "length(words) + length(counts) + length(cells)"
     n_tokens, n_words, n_bytes = shards.selectExpr(*(f"zeroifnull(sum({value}))" for value in sums)).first()
@@ -238,7 +239,8 @@ def _score_by_mail(docs: DataFrame, model: LanguageModel, key: dict[str, Column]
         keys = np.sort(_ngram_keys(block["text"], scorer.order)[0], axis=None)
         keys = keys[arrays.run_starts(keys)]
         shards, offsets = _by_shard(keys, scorer.n_shards)
-        return {"block": shards, "sender": pa.repeat(block["block"][0], len(shards)), "keys": arrays.binaries(keys, offsets)}
+        senders = pa.repeat(block["block"][0], len(shards))
+        return {"block": shards, "sender": senders, "keys": arrays.binaries(keys, offsets)}
 
     def score_block(block: pa.Table, answers: pa.Table) -> Columns:
         block = arrays.distinct_rows(block, "id", "tie")

@@ -24,6 +24,7 @@ from wardlake.sources.scratch import Scratch
 
 MAX_BROADCAST_BYTES = 8 << 20
 TOLERANCE = 1e-5
+_NEGLIGIBLE_TOKENS = 0.1
 _FIGURE_BYTES = 64
 _TILT_OF_NOTHING = -1000.0
 
@@ -167,9 +168,10 @@ def _newton_step(moments: DataFrame, limit: Column) -> DataFrame:
     expected, target, tilt = F.col("expected"), F.col("target"), F.col("tilt")
     gap = F.log(expected) - F.log(limit - expected) - F.log(target) + F.log(limit - target)
     stepped = tilt - F.try_divide(gap * expected * (limit - expected), F.col("curvature") * limit)
+    slack = F.greatest(TOLERANCE * F.least(target, limit - target), F.lit(_NEGLIGIBLE_TOKENS))
     narrowed = moments.withColumns(
         {
-            "is_solved": F.abs(expected - target) <= F.greatest(TOLERANCE * F.least(target, limit - target), F.lit(0.1)),
+            "is_solved": F.abs(expected - target) <= slack,
             "low": F.when(expected < target, tilt).otherwise(F.col("low")),
             "high": F.when(expected > target, tilt).otherwise(F.col("high")),
         }

@@ -34,7 +34,11 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _CLOSING_MARKS = ",.!?;:"
 
 
