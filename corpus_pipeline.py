@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of ``sf_dir``. Each reads what the one before wrote to the shared folder."""
+    """Apply the stages to the ``documents`` of ``sf_dir``. They hand over through the shared folder."""
     docs, written = read_table(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         with written:
