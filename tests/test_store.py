@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from wardlake.sources import store as store_module
 from wardlake.sources.catalog import crawl_store, describe_tables, private_database
+from wardlake.sources.filesystem import FileSystem
 from wardlake.sources.scratch import Scratch, shared_folder
 from wardlake.sources.store import Store, StoredTable, UnreadableTableError
 
@@ -21,6 +24,13 @@ def ids(frame):
     return sorted(row.id for row in frame.collect())
 
 
+def assert_any_reader_finds(spark, folder, expected):
+    assert ids(spark.read.parquet(str(folder))) == expected
+    assert ids(spark.read.parquet(str(folder), recursiveFileLookup=True)) == expected
+    assert sorted(pq.read_table(folder)["id"].to_pylist()) == expected
+    assert sorted(number for number, *_ in duckdb.read_parquet(f"{folder}/**/*.parquet").fetchall()) == expected
+
+
 def failing_rows(spark):
     return spark.range(8, numPartitions=4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")))
 
@@ -34,17 +44,17 @@ def test_a_missing_table_is_empty_only_if_the_caller_says_so(table):
 def test_writes_are_snappy_parquet_and_report_their_rows(spark, table, tmp_path):
     assert (table.append(spark.range(3)), table.append(spark.range(0)), table.append(spark.range(3, 5))) == (3, 0, 2)
     assert ids(table.read()) == [0, 1, 2, 3, 4]
-    files = [file for folder in table.version().folders for file in (tmp_path / "table" / folder).glob("*.parquet")]
+    files = list((tmp_path / "table").glob("*.parquet"))
     assert table.size_bytes() == sum(file.stat().st_size for file in files)
     footers = [pq.read_metadata(file) for file in files]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"SNAPPY"}
 
 
-def test_a_table_can_be_replaced_from_itself_under_a_running_reader(spark, table):
+def test_a_table_can_be_replaced_from_itself_and_its_earlier_version_still_read(spark, table):
     table.replace(spark.range(4))
-    earlier = table.read()
+    earlier = table.version()
     assert table.replace(table.read().where("id > 1")) == 2
-    assert (ids(table.read()), ids(earlier)) == ([2, 3], [0, 1, 2, 3])
+    assert (ids(table.read()), ids(table.read_version(earlier))) == ([2, 3], [0, 1, 2, 3])
     assert len(table.unused_folders()) == 1
 
 
@@ -57,6 +67,42 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
         table.replace(spark.range(2))
 
 
+def test_any_parquet_reader_finds_exactly_the_current_rows(spark, table, tmp_path):
+    table.replace(spark.range(5))
+    table.replace(spark.range(10, 13))
+    with pytest.raises(Exception, match="lost"):
+        table.append(failing_rows(spark).toDF("id"))
+    assert_any_reader_finds(spark, tmp_path / "table", [10, 11, 12])
+    table.append(spark.range(13, 14))
+    assert (len(table.unused_folders()), table.expire()) == (2, [])
+    assert_any_reader_finds(spark, tmp_path / "table", [10, 11, 12, 13])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 4
+    table.replace(spark.range(0))
+    assert_any_reader_finds(spark, tmp_path / "table", [])
+
+
+@pytest.mark.parametrize("n_renames", [1, 2, 4])
+def test_a_writer_that_dies_while_moving_files_loses_nothing(spark, table, tmp_path, monkeypatch, n_renames):
+    table.replace(spark.range(4, numPartitions=2))
+    renames = iter([FileSystem.rename] * n_renames)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(FileSystem, "rename", lambda *arguments: next(renames)(*arguments))
+        table.replace(spark.range(7, 9, numPartitions=2))
+    assert ids(table.read()) == [7, 8]
+    table.recover()
+    assert_any_reader_finds(spark, tmp_path / "table", [7, 8])
+
+
+def test_expiry_only_lists_what_another_process_wrote(spark, table, monkeypatch):
+    table.replace(spark.range(2))
+    first = table.version()
+    monkeypatch.setattr(store_module, "_own_writes", {})
+    for size in 3, 4:
+        table.replace(spark.range(size))
+    assert [folder.rpartition("/")[2] for folder in table.expire()] == first.writes
+    assert ids(table.read_version(first)) == [0, 1]
+
+
 def test_the_last_of_many_versions_is_found(spark, table):
     for number in range(1, 8):
         table.append(spark.range(1, numPartitions=1), {"step": number})
@@ -64,14 +110,14 @@ def test_the_last_of_many_versions_is_found(spark, table):
         assert (version.number, version.n_rows, version.marks) == (number, number, {"step": number})
 
 
-def test_compacting_merges_only_the_small_folders_and_keeps_rows_and_marks(spark, table):
+def test_compacting_merges_only_the_small_writes_and_keeps_rows_and_marks(spark, table):
     table.append(spark.range(5000), {"first": 1})
     for number in range(5000, 5003):
         table.append(spark.range(number, number + 1, numPartitions=1))
-    large = table.version().folders[0]
+    large = table.version().writes[0]
     assert [table.compact(small_bytes=10_000) for _ in range(2)] == [3, 0]
     version = table.version()
-    assert (version.folders[:-1], version.n_rows, version.marks) == ((large,), 5003, {"first": 1})
+    assert (version.writes[:-1], version.n_rows, version.marks) == ([large], 5003, {"first": 1})
     assert ids(table.read()) == list(range(5003))
 
 
@@ -79,6 +125,8 @@ def test_appended_rows_may_add_columns_but_not_change_them(spark, table):
     table.append(spark.range(1))
     table.append(spark.range(1, 2).withColumn("note", F.lit("new")))
     assert_same_rows(table.read(), [(0, None), (1, "new")])
+    assert spark.read.parquet(table.path).columns == pq.read_table(table.path.removeprefix("file:")).column_names
+    assert_same_rows(spark.read.parquet(table.path), [(0, None), (1, "new")])
     with pytest.raises(ValueError, match="note"):
         table.append(spark.range(1))
 

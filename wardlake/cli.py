@@ -89,10 +89,10 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small folders of every stored table, and list the folders that are no longer in use."""
+    """Merge the small writes of every stored table, and list the folders that are no longer in use."""
     store = Store(spark, args.store, args.prefix)
     for name in store.table_names():
-        print(f"{name}: merged {store.table(name).compact()} folders")
+        print(f"{name}: merged {store.table(name).compact()} writes")
         for folder in store.table(name).unused_folders():
             print(f"unused: {folder}")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.columns import quoted
 from wardlake.session import local_frame
-from wardlake.sources.filesystem import unique_name
+from wardlake.sources.filesystem import escape_glob, unique_name
 from wardlake.sources.scratch import run_folder
 from wardlake.sources.store import Store
 
@@ -40,7 +40,7 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
 
 
 def crawl_store(store: Store, database: str) -> dict[str, str]:
-    """Register the current version of every stored table; returns the catalog name of each.
+    """Register every stored table with its current columns; returns the catalog name of each.
 
     Where ``catalog_name`` gives several tables one name, those that it changed get a checksum appended.
     """
@@ -53,8 +53,7 @@ def crawl_store(store: Store, database: str) -> dict[str, str]:
         if alias != name and n_claims[alias] > 1:
             alias += f"_{zlib.crc32(name.encode()):08x}"
         table = store.table(name)
-        version = table.version()
-        registered[name] = register_table(store.spark, database, alias, table.location(version), version.schema)
+        registered[name] = register_table(store.spark, database, alias, escape_glob(table.path), table.version().schema)
     return registered
 
 

@@ -28,12 +28,13 @@ def escape_glob(path: str) -> str:
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder; ``modified`` is in milliseconds since the epoch."""
+    """A file or folder; ``modified`` is in milliseconds since the epoch, and only a file has a ``size``."""
 
     path: str
     name: str
     is_folder: bool
     modified: int
+    size: int
 
     @property
     def is_hidden(self) -> bool:
@@ -69,6 +70,10 @@ class FileSystem:
             raise FileNotFoundError(folder)
         return sorted(map(self._entry, self._fs.listStatus(self._path(folder))), key=lambda entry: entry.name)
 
+    def matches(self, folder: str, pattern: str) -> list[Entry]:
+        """What lies directly in ``folder`` and has a name that matches a glob ``pattern``."""
+        return list(map(self._entry, self._fs.globStatus(self._path(join_path(escape_glob(folder), pattern))) or []))
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -98,24 +103,30 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def temporary_folder(self, parent: str, stem: str) -> TemporaryFolder:
+    def temporary_folder(self, parent: str, stem: str) -> OwnFolder:
         """Create a new folder in ``parent`` that lasts until it is closed or the application ends."""
+        folder = self.new_folder(parent, stem)
+        self._fs.deleteOnExit(self._path(folder.path))
+        return folder
+
+    def new_folder(self, parent: str, stem: str) -> OwnFolder:
+        """Create a new folder in ``parent`` that lasts until it is closed."""
         path = join_path(parent, unique_name(stem))
-        return TemporaryFolder(self._fs, self._path(path), path)
+        return OwnFolder(self._fs, self._path(path), path)
 
     @staticmethod
     def _entry(status) -> Entry:
         path = status.getPath().toString()
-        return Entry(path, path.rpartition("/")[2], status.isDirectory(), status.getModificationTime())
+        return Entry(path, path.rpartition("/")[2], status.isDirectory(), status.getModificationTime(), status.getLen())
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder made by this process. It is the only kind of path that the library ever deletes."""
 
     def __init__(self, fs, hadoop_path, path: str):
         self._fs, self._hadoop_path, self.path = fs, hadoop_path, path
+        self.name = path.rpartition("/")[2]
         fs.mkdirs(hadoop_path)
-        fs.deleteOnExit(hadoop_path)
 
     def close(self) -> None:
         self._fs.delete(self._hadoop_path, True)

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.sources.filesystem import FileSystem, TemporaryFolder, escape_glob, join_path, unique_name
+from wardlake.sources.filesystem import FileSystem, OwnFolder, escape_glob, join_path, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +38,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder: TemporaryFolder | None = None
+        self._folder: OwnFolder | None = None
         self._lock = threading.Lock()
 
     def keep(self, frame: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,15 +1,16 @@
-"""Snappy Parquet tables whose writes show all at once or not at all.
+"""Tables that are plain folders of Snappy Parquet files, and whose writes count all at once or not at all.
 
-Each write goes to a new folder inside the table. Only when it is complete does a small version
-file list it, so a job that dies midway leaves the table as it was. No data file is ever renamed,
-overwritten or deleted, which also makes this safe on object stores and for readers that are still
-running. A table takes one writer at a time.
+A table's folder holds its current files and no others, so any Parquet reader can open it. A write is made
+beside it, in ``_<table>.writes``, and counts once a small version file lists it; a job that dies before
+leaves the table as it was. Its files are then moved in, and those that it supersedes are moved back out.
+If a job dies while moving them, this module still reads the right rows, and the next writer finishes the
+moves. A table takes one writer at a time, and a query that is running while it is replaced must start again.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
@@ -18,13 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.session import local_frame, run_concurrently
-from wardlake.sources.filesystem import FileSystem, escape_glob, join_path, unique_name
+from wardlake.sources.filesystem import Entry, FileSystem, OwnFolder, escape_glob, join_path, unique_name
 
 DEFAULT_PREFIX = "datasets/"
-SMALL_FOLDER_BYTES = 1 << 30
+SMALL_WRITE_BYTES = 1 << 30
 
 _VERSIONS = "_versions"
 _DATA = "data"
+_LAST_VERSION = 10**10 - 1
+
+# The folders of the writes that this process made, by path. No others are ever removed.
+_own_writes: dict[str, OwnFolder] = {}
 
 
 class UnreadableTableError(RuntimeError):
@@ -35,13 +40,15 @@ class UnreadableTableError(RuntimeError):
 class Version:
     """A table at one moment. Version 0 is the table before its first write.
 
+    It consists of the files of its ``writes``; ``superseded`` are those that the version before had in addition.
     ``marks`` record which inputs the rows came from: files by name and fingerprint, streams by
     batch number. They are published together with the rows, so a restarted job can trust them.
     """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
-    folders: tuple[str, ...] = ()
+    writes: Sequence[str] = ()
+    superseded: Sequence[str] = ()
     n_rows: int = 0
     marks: Mapping[str, str | int] = field(default_factory=dict)
 
@@ -51,8 +58,7 @@ class Version:
     @classmethod
     def from_json(cls, text: str) -> Version:
         saved = json.loads(text)
-        schema = StructType.fromJson(saved["schema"])
-        return cls(saved["number"], schema, tuple(saved["folders"]), saved["n_rows"], saved["marks"])
+        return cls(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
 
 class StoredTable:
@@ -62,6 +68,8 @@ class StoredTable:
         self.spark = spark
         self._files = FileSystem(spark, path)
         self.path = self._files.qualify(path)
+        parent, _, name = self.path.rpartition("/")
+        self._beside = join_path(parent, f"_{name}.writes")
 
     def version(self) -> Version:
         """The current version. Only a table that was never written counts as empty."""
@@ -84,74 +92,108 @@ class StoredTable:
         return local_frame(self.spark, [], schema_if_absent)
 
     def read_version(self, version: Version) -> DataFrame:
-        """The rows of one version. Columns added after a row was written read as null."""
-        return self.spark.read.schema(version.schema).parquet(*map(escape_glob, self._folder_paths(version)))
+        """The rows of a version that has not expired. Columns added after a row was written read as null."""
+        outside = [folder.path for folder in self._write_folders() if folder.name in version.writes]
+        reader = self.spark.read.schema(version.schema).option("pathGlobFilter", _file_pattern(version.writes))
+        return reader.parquet(*map(escape_glob, [self.path, *outside]))
 
     def append(self, frame: DataFrame, marks: Mapping[str, str | int] | None = None) -> int:
         """Add rows and return how many. They may bring new columns, but must have all stored ones."""
-        version = self.version()
+        version = self.recover()
         offered = dict(frame.dtypes)
         for stored in version.schema:
             if offered.get(stored.name) != stored.dataType.simpleString():
                 raise ValueError(f"rows for {self.path} need column {stored.simpleString()}")
-        folder, n_rows = self._write(frame)
-        folders = (*version.folders, folder) if n_rows or not version.folders else version.folders
-        self._publish(version, frame.schema, folders, version.n_rows + n_rows, marks)
+        write, n_rows = self._write(frame, version)
+        writes = [*version.writes, write.name]
+        if version.writes and not n_rows and len(offered) == len(version.schema):
+            _own_writes.pop(write.path).close()
+            writes = version.writes
+        self._publish(version, frame.schema, writes, version.n_rows + n_rows, marks)
         return n_rows
 
     def replace(self, frame: DataFrame, marks: Mapping[str, str | int] | None = None) -> int:
         """Make ``frame``, which may be computed from this table, its only rows and return how many."""
-        version = self.version()
-        folder, n_rows = self._write(frame)
-        self._publish(version, frame.schema, (folder,), n_rows, marks)
+        version = self.recover()
+        write, n_rows = self._write(frame, version)
+        self._publish(version, frame.schema, [write.name], n_rows, marks)
         return n_rows
 
-    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
-        """Rewrite the small folders that many appends leave as one, and return how many they were."""
-        version = self.version()
-        sizes = map(self._files.size, self._folder_paths(version))
-        small = tuple(folder for folder, size in zip(version.folders, sizes, strict=True) if size < small_bytes)
-        if len(small) < 2:
+    def compact(self, small_bytes: int = SMALL_WRITE_BYTES, at_least: int = 2) -> int:
+        """Rewrite the small writes that many appends leave as one, in no more files; returns how many they were."""
+        version = self.recover()
+        files = {write: self._files.matches(self.path, _file_pattern([write])) for write in version.writes}
+        small = [write for write in version.writes if sum(file.size for file in files[write]) < small_bytes]
+        if len(small) < at_least:
             return 0
-        merged, _ = self._write(self.read_version(Version(schema=version.schema, folders=small)).hint("rebalance"))
-        folders = (*(folder for folder in version.folders if folder not in small), merged)
-        self._publish(version, version.schema, folders, version.n_rows, None)
+        rows = self.read_version(Version(schema=version.schema, writes=small)).hint("rebalance")
+        merged, _ = self._write(rows.coalesce(sum(len(files[write]) for write in small)), version)
+        writes = [*(write for write in version.writes if write not in small), merged.name]
+        self._publish(version, version.schema, writes, version.n_rows, None)
         return len(small)
 
+    def recover(self) -> Version:
+        """The current version, once any moves that a dead writer left undone are made. For writers only."""
+        version = self.version()
+        self._move_files(version)
+        return version
+
     def size_bytes(self) -> int:
         """The size of the current data files."""
-        return sum(map(self._files.size, self._folder_paths(self.version())))
-
-    def location(self, version: Version) -> str:
-        """One path pattern under which any Spark Parquet reader finds exactly that version."""
-        folders = version.folders[0] if len(version.folders) == 1 else "{" + ",".join(version.folders) + "}"
-        return join_path(escape_glob(self.path), folders)
+        return sum(file.size for file in self._files.matches(self.path, f"{_DATA}-*"))
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes, which may be removed while no job runs."""
-        current = self.version().folders
-        entries = self._files.entries(self.path)
-        return [entry.path for entry in entries if entry.name.startswith(f"{_DATA}-") and entry.name not in current]
-
-    def _write(self, frame: DataFrame) -> tuple[str, int]:
-        folder, written = unique_name(_DATA), Observation()
-        counted = frame.observe(written, F.count("*").alias("n_rows"))
-        counted.write.parquet(join_path(self.path, folder), compression="snappy")
+        """Folders of superseded and failed writes, which may be removed while no job runs."""
+        current = self.version().writes
+        return [folder.path for folder in self._write_folders() if folder.name not in current]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded and failed writes that this process made. Returns the folders of all others."""
+        self.recover()
+        for folder in _own_writes.keys() & self.unused_folders():
+            _own_writes.pop(folder).close()
+        return self.unused_folders()
+
+    def _write(self, frame: DataFrame, previous: Version) -> tuple[OwnFolder, int]:
+        # Names count down, so that readers which take the schema from the first file get the newest one.
+        folder = self._files.new_folder(self._beside, f"{_DATA}-{_LAST_VERSION - previous.number}")
+        _own_writes[folder.path] = folder
+        written = Observation()
+        writer = frame.observe(written, F.count("*").alias("n_rows")).write.mode("append")
+        writer.option("mapreduce.output.basename", folder.name).parquet(folder.path, compression="snappy")
         return folder, written.get["n_rows"]
 
     def _publish(
         self,
         previous: Version,
         schema: StructType,
-        folders: tuple[str, ...],
+        writes: Sequence[str],
         n_rows: int,
         marks: Mapping[str, str | int] | None,
     ) -> None:
+        superseded = [write for write in previous.writes if write not in writes]
         all_marks = {**previous.marks, **(marks or {})}
-        version = Version(previous.number + 1, schema.toNullable(), folders, n_rows, all_marks)
+        version = Version(previous.number + 1, schema.toNullable(), writes, superseded, n_rows, all_marks)
         draft = join_path(self.path, _VERSIONS, unique_name("draft"))
         self._files.write_text(draft, version.to_json())
         self._files.rename(draft, self._version_path(version.number))
+        self._move_files(version)
+
+    def _move_files(self, version: Version) -> None:
+        """Make the table's folder hold the files of ``version``. Doing so again changes nothing."""
+        for write in version.superseded:
+            for file in self._files.matches(self.path, _file_pattern([write])):
+                self._files.make_folder(join_path(self._beside, write))
+                self._files.rename(file.path, join_path(self._beside, write, file.name))
+        for folder in self._write_folders():
+            if folder.name in version.writes:
+                for file in self._files.matches(folder.path, _file_pattern([folder.name])):
+                    self._files.rename(file.path, join_path(self.path, file.name))
+                if folder.path in _own_writes:
+                    _own_writes[folder.path].close()
+
+    def _write_folders(self) -> list[Entry]:
+        return self._files.matches(self._beside, f"{_DATA}-*")
 
     def _last_version_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last among very many."""
@@ -167,14 +209,16 @@ class StoredTable:
         """Tell the remains of a failed first write from files that belong to something else."""
         entries = self._files.entries(self.path) if self._files.exists(self.path) else []
         for entry in entries:
-            if not (entry.is_hidden or entry.is_folder and entry.name.startswith(f"{_DATA}-")):
+            if not entry.is_hidden:
                 raise UnreadableTableError(f"{self.path} holds {entry.name}, but no table version")
 
     def _version_path(self, number: int) -> str:
         return join_path(self.path, _VERSIONS, f"{number:010d}.json")
 
-    def _folder_paths(self, version: Version) -> list[str]:
-        return [join_path(self.path, folder) for folder in version.folders]
+
+def _file_pattern(writes: Sequence[str]) -> str:
+    """A glob for the files of these writes: each file's name begins with that of its write."""
+    return "{" + ",".join(writes) + "}-*"
 
 
 class Store:
