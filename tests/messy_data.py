@@ -14,8 +14,8 @@ HOT_CCN = "000777"
 
 _NEVER_NULL = {"arrived_at", "release_date", "update_id"}
 
-# Made-up records: an unclosed quote, a stray quote, a lone space, only commas, and a quoted token.
-_ODD_RECORDS = ('111111,"never closed', '222222,5" pipe', " ", ",,", '"","NA"')
+# Made-up records: unclosed quotes, stray quotes, a lone space, only commas, and a quoted token.
+_ODD_RECORDS = ('111111,"never closed', '222222,5" pipe', '333333,"two\nlines', '444444,pipe 5"', " ", ",,", '"","NA"')
 
 
 def write_messy_copy(source: str, target: Path) -> str:

@@ -3,14 +3,20 @@
 import csv
 import io
 import random
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from wardlake.session import child_session
-from wardlake.sources.csv_dialect import MISSING_TOKENS
+from wardlake.session import child_session, local_frame
+from wardlake.sources import file_store
+from wardlake.sources.csv_blocks import whole_records
+from wardlake.sources.csv_dialect import MAX_MULTILINE_CHARS, MISSING_TOKENS
 from wardlake.sources.csv_records import read_records
+from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.landing import column_names, list_deliveries, table_for
+from wardlake.sources.scratch import Scratch
 
 IN_BLOCKS = {"whole_file_bytes": 0, "block_bytes": 8}
 
@@ -90,6 +96,53 @@ def test_blocks_and_whole_files_agree_on_any_text(spark, tmp_path, alphabet, blo
     assert_same_rows(in_blocks, read_records(spark, deliveries).collect())
 
 
+def test_only_the_byte_order_mark_before_the_header_is_dropped(read):
+    assert_same_rows(read("\ufeffa,b\n" + "\ufeffx,y\n" * 20), rows(*[("\ufeffx", "y")] * 20))
+
+
+@pytest.mark.parametrize(("records_per_part", "limits"), [(1000, {}), (7, {}), (50, IN_BLOCKS)])
+def test_a_fetched_record_does_not_depend_on_its_neighbours(spark, tmp_path, monkeypatch, records_per_part, limits):
+    # The corrupt records are made up for the test; None stands for an unclosed quote.
+    fields_of = {
+        '1,"open,AA': None,
+        '1,"two\nlines,AA': None,
+        "2,B,AA": ["2", "B", "AA"],
+        '4,pipe 5",AA': ["4", 'pipe 5"', "AA"],
+        '5,"two\nlines"!,é': ["5", "two\nlines!", "é"],
+        '6,"two\nlines",AA\r': ["6", "two\nlines", "AA\r"],
+        "\ufeff7,bare\nline": ["\ufeff7", "bare\nline"],
+        "\ufeff8": ["\ufeff8"],
+    }
+    texts = [text for pair in permutations(fields_of, 2) for text in pair]
+    files = local_frame(spark, [(1, 1, "landing", "a.csv", "text/csv", False, "a,b,c")], SCHEMAS["landing_files"])
+    records = local_frame(spark, [(n, 1, text) for n, text in enumerate(texts)], SCHEMAS["landing_records"])
+    monkeypatch.setattr(file_store, "RECORDS_PER_PART", records_per_part)
+    file_store.fetch_files(files, records.coalesce(2), str(tmp_path))
+
+    (delivery,) = list_deliveries(spark, str(tmp_path))
+    assert delivery.size_bytes == len("".join(f"{text}\n" for text in ["a,b,c", *texts]).encode())
+    expected = [("row", fields_of[text], None) if fields_of[text] else ("unclosed_quote", None, text) for text in texts]
+    assert_same_rows(read_records(spark, [delivery], **limits).drop("file_id"), expected)
+
+
+def test_blocks_stay_small_between_stray_quotes_that_are_far_apart(spark, tmp_path):
+    # The stray quotes are made up for the test.
+    n_lines = 3 * MAX_MULTILINE_CHARS // 100
+    (tmp_path / "a.csv").write_text('a,b\n1,"open\n' + f"2,{'x' * 97}\n" * n_lines + '3,pipe 5"\n')
+    lines = spark.read.text(str(tmp_path)).selectExpr("0L file_id", "0L part", "0L split_start", "value || '\n' text")
+    assert whole_records(lines, 50_000, Scratch(spark)).agg(F.max(F.length("text"))).first()[0] < 51_000
+    for limits in {}, {"whole_file_bytes": 0}:
+        statuses = read_records(spark, list_deliveries(spark, str(tmp_path)), **limits).groupBy("status").count()
+        assert_same_rows(statuses, [("unclosed_quote", 1), ("row", n_lines + 1)])
+
+
+def test_the_header_of_a_loaded_file_is_not_read(spark, tmp_path):
+    for name in "new.csv", "old.csv":
+        (tmp_path / name).write_text("a\n")
+    deliveries = list_deliveries(spark, str(tmp_path), is_loaded=lambda file: file.file_name == "old.csv")
+    assert {file.file_name: file.columns for file in deliveries} == {"new.csv": ("a",), "old.csv": ()}
+
+
 def test_large_and_small_parts_of_several_files_are_read_together(spark, tmp_path):
     (tmp_path / "parts.csv").mkdir()
     sizes = {"parts.csv/0": 40, "parts.csv/1": 1, "parts.csv/2": 30, "large.csv": 50, "small.csv": 2}

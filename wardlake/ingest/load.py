@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -73,13 +74,15 @@ def load_folder(
     one. Fails before any work if the folder or the store is not set.
     """
     target = Store(spark, store, prefix)
-    return load_deliveries(list_deliveries(spark, landing, registry), target, options)
+    marks = cache(lambda name: target.table(name).version().marks)
+    deliveries = list_deliveries(spark, landing, registry, lambda file: file.is_among(marks(file.table_name)))
+    return load_deliveries(deliveries, target, options)
 
 
 def load_deliveries(deliveries: Sequence[Delivery], store: Store, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Load those of ``deliveries`` that their tables don't hold yet, in the order given."""
     tables = {name: store.table(name) for name in dict.fromkeys(delivery.table_name for delivery in deliveries)}
-    before = {name: table.version() for name, table in tables.items()}
+    before = {name: table.recover() for name, table in tables.items()}
     pending = [delivery for delivery in deliveries if not delivery.is_among(before[delivery.table_name].marks)]
 
     report = LoadReport()
@@ -95,11 +98,15 @@ def load_deliveries(deliveries: Sequence[Delivery], store: Store, options: LoadO
 
 
 def _load_batch(deliveries: Sequence[Delivery], store: Store, options: LoadOptions) -> list[FileProfile]:
-    spark = store.spark
-    with Scratch(spark) as scratch:
-        records = scratch.keep(read_records(spark, deliveries, scratch))
+    with Scratch(store.spark) as scratch:
+        records = scratch.keep(read_records(store.spark, deliveries, scratch))
         profiles = profile_files(records, deliveries, options.key_columns)
-        set_aside_bad_records(records, [profile.delivery for profile in profiles if profile.n_bad], store.quarantine())
+        faulty = [profile.delivery for profile in profiles if profile.n_bad]
+        steps = [
+            lambda: set_aside_bad_records(records, faulty, store.quarantine()),
+            lambda: CleanedBatch(records, [profile for profile in profiles if profile.columns], options.rules, scratch),
+        ]
+        _, cleaned = run_concurrently(store.spark, lambda step: step(), steps)
 
         per_table: dict[str, list[FileProfile]] = {}
         for profile in profiles:
@@ -107,14 +114,11 @@ def _load_batch(deliveries: Sequence[Delivery], store: Store, options: LoadOptio
                 per_table.setdefault(profile.delivery.table_name, []).append(profile)
             else:
                 logger.warning("%s has no header and is not loaded", profile.delivery.file_name)
-        if not per_table:
-            return profiles
-        cleaned = CleanedBatch(records, [profile for profile in profiles if profile.columns], options.rules, scratch)
 
         def merge_table(name: str) -> None:
             files = per_table[name]
             for commit in [[file] for file in files] if options.commit_each_file else [files]:
                 merge_distinct(store.table(name), cleaned.rows_of(commit), marks_of(file.delivery for file in commit))
 
-        run_concurrently(spark, merge_table, per_table)
+        run_concurrently(store.spark, merge_table, per_table)
     return profiles

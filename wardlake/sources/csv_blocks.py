@@ -2,7 +2,7 @@
 
 Each task joins the lines of its split into blocks. Nearly every block begins and ends between
 records, and stays where it is. Where one may begin inside a quoted field, its first lines are moved
-to the block before; only those blocks are shuffled.
+to the block before; only those blocks are shuffled. Quotes too far apart to enclose a field move nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.sources.csv_dialect import HAS_QUOTE, MAY_CLOSE_FIELD, MAY_OPEN_FIELD, UNTIL_RECORD_ENDS
+from wardlake.sources.csv_dialect import (
+    HAS_QUOTE,
+    MAX_MULTILINE_CHARS,
+    MAY_CLOSE_FIELD,
+    MAY_OPEN_FIELD,
+    UNTIL_RECORD_ENDS,
+)
 from wardlake.sources.scratch import Scratch
 
 _PART = ["file_id", "part"]
@@ -53,13 +59,19 @@ def _join_lines(lines: DataFrame, block_bytes: int) -> DataFrame:
 def _find_seams(blocks: DataFrame) -> DataFrame:
     """The blocks that are first, or give or take lines, each with the ``earlier`` block that would take its lines.
 
-    A block ``starts_inside`` a field if the last quote before it may open one and the next may close one.
+    A block ``starts_inside`` a field if the last quote before it may open one, the next may close one, and
+    the blocks between them would fit in a field even if all their characters were doubled quotes.
     """
     text = F.col("text")
     in_part = Window.partitionBy(*_PART)
     above = in_part.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     from_here = in_part.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
-    starts_inside = F.last("may_open", True).over(above) & F.last("may_close", True).over(from_here)
+    between_quotes = Window.partitionBy(*_PART, "n_quoted_above")
+    starts_inside = (
+        F.last("may_open", True).over(above)
+        & F.last("may_close", True).over(from_here)
+        & (F.sum(F.expr("if(may_open IS NULL, n_chars, 0)")).over(between_quotes) <= 2 * MAX_MULTILINE_CHARS)
+    )
     return (
         blocks.select(
             *_PART,
@@ -67,7 +79,9 @@ def _find_seams(blocks: DataFrame) -> DataFrame:
             F.when(text.rlike(HAS_QUOTE), text.rlike(MAY_OPEN_FIELD)).alias("may_open"),
             F.when(text.rlike(HAS_QUOTE), text.rlike(MAY_CLOSE_FIELD)).alias("may_close"),
             text.rlike(rf"(?>{UNTIL_RECORD_ENDS})(?!\z)").alias("starts_a_record"),
+            F.length(text).alias("n_chars"),
         )
+        .withColumn("n_quoted_above", F.count("may_open").over(above))
         .withColumn("starts_inside", F.coalesce(starts_inside, F.lit(False)))
         .withColumn("ends_inside", F.lead("starts_inside").over(in_part.orderBy("block")))
         .withColumn("taker", F.expr("if(starts_a_record OR NOT starts_inside, block, NULL)"))

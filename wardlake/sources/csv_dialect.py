@@ -32,10 +32,17 @@ MISSING_TOKENS = (
 _CONTENT = r'(?:[^"]++|"")*+'
 _LINE_CONTENT = r'(?:[^"\n]++|"")*+'
 
+# A quote that is not closed within so many characters does not carry its field past a line feed.
+MAX_MULTILINE_CHARS = 1 << 20
+
 # In a text: the next record. It goes on past a line feed only in a quoted field that is properly
 # closed, so that an unclosed quote spoils one record and not the rest of the file.
-_FIELD_IN_TEXT = rf'(?>(?:"{_LINE_CONTENT}"|(?!"))[^,\n]*+|"{_CONTENT}")'
-NEXT_RECORD = rf'\G(?!\z)(?:\A\uFEFF)?([^"\n]*+|(?:{_FIELD_IN_TEXT},)*+(?:{_FIELD_IN_TEXT}\r?|[^\n]*+))(?:\n|\z)'
+_FIELD_IN_TEXT = rf'(?>(?:"{_LINE_CONTENT}"|(?!"))[^,\n]*+|"(?:[^"]|""){{0,{MAX_MULTILINE_CHARS}}}+")'
+NEXT_RECORD = rf'\G(?!\z)([^"\n]*+|(?:{_FIELD_IN_TEXT},)*+(?:{_FIELD_IN_TEXT}\r?|[^\n]*+))(?:\n|\z)'
+
+# A record that is found again in a text, whatever stands before and after it.
+BYTE_ORDER_MARK = "\ufeff"
+REGULAR_RECORD = rf"\A(?!{BYTE_ORDER_MARK})(?:{_FIELD_IN_TEXT},)*+{_FIELD_IN_TEXT}\z"
 
 # In a record with a comma appended: the next field, and the record if it leaves no quote open.
 _FIELD = rf'(?:"{_CONTENT}"|(?!"))[^,]*+'

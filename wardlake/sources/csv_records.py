@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import constant, union_all
 from wardlake.session import local_frame
 from wardlake.sources.csv_blocks import whole_records
-from wardlake.sources.csv_dialect import CLOSED_RECORD, MISSING_TOKENS, NEXT_FIELD, NEXT_RECORD, QUOTED_PART
-from wardlake.sources.filesystem import FileSystem, escape_glob
-from wardlake.sources.landing import DESCRIPTOR, Delivery, per_file
+from wardlake.sources.csv_dialect import (
+    BYTE_ORDER_MARK,
+    CLOSED_RECORD,
+    MISSING_TOKENS,
+    NEXT_FIELD,
+    NEXT_RECORD,
+    QUOTED_PART,
+)
+from wardlake.sources.filesystem import FileSystem, escape_glob, join_path
+from wardlake.sources.landing import DESCRIPTOR, IRREGULAR, Delivery, per_file
 from wardlake.sources.scratch import Scratch
 
 # What a record can be.
@@ -55,13 +62,18 @@ def read_records(
     if large and not (lines := union_all(_read_lines(spark, each, is_large) for each in large)).isEmpty():
         texts = texts.union(whole_records(lines, block_bytes, scratch or Scratch(spark)))
 
-    has_header = per_file({delivery.file_id: delivery.header_in_parts for delivery in deliveries}, "boolean")
+    is_plain = per_file({delivery.file_id: not delivery.is_fetched for delivery in deliveries}, "boolean")
     width = per_file({delivery.file_id: len(delivery.columns) for delivery in deliveries}, "int")
+    # A fetched record ends in a line feed alone, so a carriage return before it is part of its text.
+    without_return = "if(is_plain AND endswith(record, char(13)), left(record, length(record) - 1), record) AS record"
     records = (
-        texts.withColumns({"has_header": has_header & F.col("is_top"), "width": width})
+        texts.withColumns({"is_plain": is_plain, "width": width})
         .select("*", F.posexplode(F.regexp_extract_all("text", F.lit(NEXT_RECORD))).alias("position", "record"))
-        .where("NOT has_header OR position > 0")
+        .where("NOT (is_plain AND is_top) OR position > 0")
+        .selectExpr("file_id", without_return, "width")
     )
+    if irregular := [delivery for delivery in deliveries if delivery.has_irregular_records]:
+        records = records.union(_read_irregular(spark, irregular).withColumn("width", width))
     return _split_fields(records)
 
 
@@ -70,15 +82,26 @@ def _read_text(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Colu
     return text.where(wanted & (F.col("_metadata.file_name") != DESCRIPTOR))
 
 
-def _read_whole_files(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Column) -> DataFrame:
-    """The ``text`` of each ``wanted`` file or part, with the ``file_id`` of the delivery it belongs to."""
+def _file_id(spark: SparkSession, deliveries: Sequence[Delivery]) -> Column:
+    """The delivery that a scanned file or part belongs to."""
     files = FileSystem(spark, deliveries[0].path)
     file_ids = constant({files.uri(delivery.path): delivery.file_id for delivery in deliveries}, "map<string, bigint>")
     path = F.col("_metadata.file_path")
     stray = F.raise_error(F.concat(F.lit("file belongs to no delivery: "), path))
-    file_id = F.coalesce(file_ids[path], file_ids[F.regexp_replace(path, "/[^/]*$", "")], stray)
+    return F.coalesce(file_ids[path], file_ids[F.regexp_replace(path, f"(/{IRREGULAR})?/[^/]*$", "")], stray)
+
+
+def _read_whole_files(spark: SparkSession, deliveries: Sequence[Delivery], wanted: Column) -> DataFrame:
+    """The ``text`` of each ``wanted`` file or part. A byte order mark before it is dropped, as in reading by lines."""
+    text = F.expr(f"if(startswith(value, '{BYTE_ORDER_MARK}'), substr(value, 2), value)")
     texts = _read_text(spark, deliveries, wanted, wholetext=True)
-    return texts.select(file_id, "value", F.lit(True)).toDF("file_id", "text", "is_top")
+    return texts.select(_file_id(spark, deliveries), text, F.lit(True)).toDF("file_id", "text", "is_top")
+
+
+def _read_irregular(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Each ``record`` that was landed apart, in hexadecimal."""
+    lines = spark.read.text([join_path(escape_glob(delivery.path), IRREGULAR, "*") for delivery in deliveries])
+    return lines.select(_file_id(spark, deliveries), F.unhex("value").cast("string")).toDF("file_id", "record")
 
 
 def _read_lines(spark: SparkSession, delivery: Delivery, wanted: Column) -> DataFrame:
@@ -93,7 +116,6 @@ def _read_lines(spark: SparkSession, delivery: Delivery, wanted: Column) -> Data
 
 def _split_fields(records: DataFrame) -> DataFrame:
     record = F.col("record")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     terminated, has_quote = F.concat(record, F.lit(",")), record.contains('"')
     quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(NEXT_FIELD)), _unquote)
     texts = F.when(has_quote, quoted_fields).otherwise(F.split(record, ","))
@@ -105,9 +127,8 @@ def _split_fields(records: DataFrame) -> DataFrame:
         .otherwise(ROW)
     )
     return (
-        records.withColumn("record", without_return)
         # Later filters cannot move below a generator, where they would split each record a second time.
-        .withColumn("fields", F.explode(F.array(fields)))
+        records.withColumn("fields", F.explode(F.array(fields)))
         .withColumn("status", status)
         .select(
             "file_id",

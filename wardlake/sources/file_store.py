@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlake.session import run_concurrently
+from wardlake.sources.csv_dialect import BYTE_ORDER_MARK, REGULAR_RECORD
 from wardlake.sources.filesystem import FileSystem, join_path
-from wardlake.sources.landing import CSV_SUFFIX, DESCRIPTOR, TABLE_SUFFIX
+from wardlake.sources.landing import CSV_SUFFIX, DESCRIPTOR, IRREGULAR, TABLE_SUFFIX
 
 LANDING_FOLDER = "landing"
 CSV_MIME_TYPE = "text/csv"
@@ -50,6 +51,9 @@ def fetch_files(files: DataFrame, records: DataFrame, landing: str) -> None:
 
     Every task writes its own parts, so a large file needs neither a shuffle nor a single writer.
     A file is assembled out of sight, and appears in the folder whole.
+
+    Text alone cannot tell where a record with an unclosed quote ends, but here that is still known. So a
+    record that might not be found again is landed apart, and no record depends on its neighbours.
     """
     system = FileSystem(files.sparkSession, landing)
     with closing(system.temporary_folder(landing, "_incoming")) as incoming:
@@ -58,19 +62,24 @@ def fetch_files(files: DataFrame, records: DataFrame, landing: str) -> None:
         wanted = [file for file in listing if f"{file.file_id}{CSV_SUFFIX}" not in landed]
         if not wanted:
             return
+        text = F.col("record_text")
+        is_suspect = text.contains('"') | text.contains("\n") | text.startswith(BYTE_ORDER_MARK)
         (
             records.where(F.col("file_id").isin([file.file_id for file in wanted]))
-            .sortWithinPartitions("file_id", "record_id")
-            .select("file_id", "record_text")
+            .withColumn("form", F.when(is_suspect & ~text.rlike(REGULAR_RECORD), "hex").otherwise("text"))
+            .sortWithinPartitions("form", "file_id", "record_id")
+            .selectExpr("form", "file_id", "if(form = 'hex', concat(hex(record_text), char(13)), record_text)")
             .write.mode("append")
-            .partitionBy("file_id")
+            .partitionBy("form", "file_id")
             .option("maxRecordsPerFile", RECORDS_PER_PART)
             .text(incoming.path, compression="none")
         )
 
         def land(file: Row) -> None:
-            parts = join_path(incoming.path, f"file_id={file.file_id}")
+            parts, apart = (join_path(incoming.path, f"form={form}/file_id={file.file_id}") for form in ("text", "hex"))
             system.write_text(join_path(parts, DESCRIPTOR), json.dumps(file.asDict()))
+            if system.exists(apart):
+                system.rename(apart, join_path(parts, IRREGULAR))
             system.rename(parts, join_path(landing, f"{file.file_id}{CSV_SUFFIX}"))
 
         run_concurrently(files.sparkSession, land, wanted)

@@ -5,7 +5,9 @@ A delivery is an entry whose name ends in ``.csv``, in any case. It is one of:
 * a CSV file;
 * a folder of parts that each begin with the header, as Spark writes them;
 * a folder of parts without headers, and a ``delivery.json`` that gives the file's id, run, name and
-  header. ``file_store.fetch_files`` lands files this way, because their names may repeat.
+  header. ``file_store.fetch_files`` lands files this way, because their names may repeat. Records
+  whose end CSV text cannot mark lie in its subfolder ``_irregular``, each as a line of hexadecimal
+  digits that ends in CRLF, and so takes exactly twice its bytes.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from __future__ import annotations
 import csv
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count
 
 from pyspark.sql import Column, SparkSession
@@ -26,6 +28,7 @@ from wardlake.session import run_concurrently
 from wardlake.sources.filesystem import Entry, FileSystem, join_path
 
 DESCRIPTOR = "delivery.json"
+IRREGULAR = "_irregular"
 FILE_MARK = "file:"
 
 # An unregistered file's table is its lower-cased name with the first of these replaced by the second.
@@ -38,7 +41,7 @@ class Delivery:
     """One delivered CSV file.
 
     ``arrival`` orders deliveries. ``fingerprint`` changes when the content at ``path`` does.
-    ``columns`` is empty for a file without a header.
+    ``columns`` is empty for a file without a header. A delivery ``is_fetched`` if it has a ``delivery.json``.
     """
 
     file_id: int
@@ -48,8 +51,9 @@ class Delivery:
     size_bytes: int
     arrival: tuple[int, int]
     fingerprint: str
-    columns: tuple[str, ...]
-    header_in_parts: bool
+    columns: tuple[str, ...] = ()
+    is_fetched: bool = False
+    has_irregular_records: bool = False
 
     @property
     def mark(self) -> str:
@@ -67,23 +71,37 @@ def table_for(file_name: str, registry: Mapping[str, str]) -> str:
     return registry.get(name, name.replace(CSV_SUFFIX, TABLE_SUFFIX))
 
 
-def list_deliveries(spark: SparkSession, landing: str, registry: Mapping[str, str] | None = None) -> list[Delivery]:
-    """The deliveries directly in ``landing``, oldest first. Only their headers are read."""
+def list_deliveries(
+    spark: SparkSession,
+    landing: str,
+    registry: Mapping[str, str] | None = None,
+    is_loaded: Callable[[Delivery], bool] | None = None,
+) -> list[Delivery]:
+    """The deliveries directly in ``landing``, oldest first. Only headers are read, and none that ``is_loaded``."""
     if not landing:
         raise ValueError("the landing folder is not set")
-    return describe_deliveries(spark, FileSystem(spark, landing).entries(landing), registry)
+    return describe_deliveries(spark, FileSystem(spark, landing).entries(landing), registry, is_loaded)
 
 
 def describe_deliveries(
-    spark: SparkSession, entries: Iterable[Entry], registry: Mapping[str, str] | None = None
+    spark: SparkSession,
+    entries: Iterable[Entry],
+    registry: Mapping[str, str] | None = None,
+    is_loaded: Callable[[Delivery], bool] | None = None,
 ) -> list[Delivery]:
     """The deliveries among some entries of a landing folder, oldest first."""
     listed = [entry for entry in entries if entry.name.lower().endswith(CSV_SUFFIX) and not entry.is_hidden]
     if not listed:
         return []
     files = FileSystem(spark, listed[0].path)
-    deliveries = run_concurrently(spark, lambda entry: _describe(files, entry, registry or {}), listed)
-    return sorted(deliveries, key=lambda delivery: (delivery.arrival, delivery.path))
+
+    def describe(entry: Entry) -> Delivery:
+        delivery = _describe(files, entry, registry or {})
+        if delivery.is_fetched or is_loaded and is_loaded(delivery):
+            return delivery
+        return replace(delivery, columns=_read_header(files, entry))
+
+    return sorted(run_concurrently(spark, describe, listed), key=lambda delivery: (delivery.arrival, delivery.path))
 
 
 def marks_of(deliveries: Iterable[Delivery]) -> dict[str, str]:
@@ -115,20 +133,22 @@ def column_names(lines: Iterable[str]) -> tuple[str, ...]:
 
 def _describe(files: FileSystem, entry: Entry, registry: Mapping[str, str]) -> Delivery:
     descriptor = join_path(entry.path, DESCRIPTOR)
-    size = files.size(entry.path)
+    size = files.size(entry.path) if entry.is_folder else entry.size
     if entry.is_folder and files.exists(descriptor):
-        described = json.loads(files.read_text(descriptor))
-        header = described["header_text"] + "\n"
+        described, saved = json.loads(files.read_text(descriptor)), files.entry(descriptor)
+        header, irregular = described["header_text"] + "\n", join_path(entry.path, IRREGULAR)
+        irregular_size = files.size(irregular) if files.exists(irregular) else 0
         return Delivery(
             file_id=described["file_id"],
             file_name=described["file_name"],
             table_name=table_for(described["file_name"], registry),
             path=entry.path,
-            size_bytes=size - files.size(descriptor) + len(header.encode()),
+            size_bytes=size - saved.size - irregular_size // 2 + len(header.encode()),
             arrival=(described["run_no"], described["file_id"]),
-            fingerprint=f"{size}@{files.entry(descriptor).modified}",
+            fingerprint=f"{size}@{saved.modified}",
             columns=column_names([header]),
-            header_in_parts=False,
+            is_fetched=True,
+            has_irregular_records=irregular_size > 0,
         )
     return Delivery(
         file_id=int.from_bytes(hashlib.blake2b(entry.name.encode(), digest_size=7).digest(), "big"),
@@ -138,8 +158,6 @@ def _describe(files: FileSystem, entry: Entry, registry: Mapping[str, str]) -> D
         size_bytes=size,
         arrival=(entry.modified, 0),
         fingerprint=f"{size}@{entry.modified}",
-        columns=_read_header(files, entry),
-        header_in_parts=True,
     )
 
 
