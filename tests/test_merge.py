@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from wardlake.operators.merge import merge_distinct, rows_not_in, union_aligned, upsert_latest
+from wardlake.operators.merge import latest_rows, merge_distinct, rows_not_in, screen, union_aligned, upsert_latest
 from wardlake.session import local_frame
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import StoredTable
 
 OLD = [(1, "a"), (2, None)]
@@ -42,13 +43,24 @@ def test_merging_appends_unseen_rows_once_and_leaves_stored_files_alone(spark, t
     assert first_files < set(table.read().inputFiles())
 
 
-def test_a_small_batch_is_screened_against_a_large_table_exactly(spark, table):
+@pytest.mark.parametrize("n_cells", [2, 10])
+def test_a_batch_is_screened_against_a_large_table_exactly(spark, table, n_cells):
     merge_distinct(table, spark.range(200).selectExpr("nullif(id, 7) AS k", "CAST(nullif(id, 9) AS double) AS x"))
     batch = [(0, -0.0), (None, 7.0), (9, float("nan")), (7, None), (5, 6.0), (5, 6.0)]
-    assert merge_distinct(table, local_frame(spark, batch, "k bigint, x double"), max_broadcast_hashes=10) == 2
+    assert merge_distinct(table, local_frame(spark, batch, "k bigint, x double"), max_filter_cells=n_cells) == 2
     assert table.read().count() == table.read().distinct().count() == 202
 
 
+def test_a_batch_beyond_the_filter_lets_few_stored_rows_into_the_shuffle(spread_spark):
+    def rows(first, stop):
+        return spread_spark.range(first, stop).selectExpr("id", "repeat(string(id), 20) AS wide")
+
+    similar = screen(rows(0, 100_000), 100_000, rows(99_000, 160_000), Scratch(spread_spark), max_filter_cells=500)
+    assert similar.where("id >= 99000").count() == 1000 and similar.count() < 1100
+    plan = similar._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan[: plan.index("BroadcastExchange")]
+
+
 def test_a_column_that_changes_type_is_widened_without_losing_history(spark, table):
     batches = [([(1,), (2,)], "n int"), ([(2.0,), (2.5,)], "n double"), ([("<11",), ("2.5",)], "n string")]
     assert [merge_distinct(table, local_frame(spark, *batch)) for batch in batches] == [2, 1, 1]
@@ -70,8 +82,18 @@ def test_union_aligns_names_and_types(spark):
 def test_a_small_upsert_into_a_large_table_keeps_the_other_rows(spark, table):
     table.replace(spark.range(200).selectExpr("nullif(id, 7) AS k", "1 AS version"))
     batch = local_frame(spark, [(None, 2), (3, 2), (4, 0), (500, 0)], "k int, version int")
-    assert upsert_latest(table, batch, ["k"], ["version"], max_broadcast_hashes=10) == 201
-    assert_same_rows(table.read().where("version != 1"), [(None, 2), (3, 2), (500, 0)])
+    first_files = set(table.read().inputFiles())
+    upsert_latest(table, batch, ["k"], ["version"])
+    current = latest_rows(table.read(), ["k"], ["version"])
+    assert current.count() == 201
+    assert_same_rows(current.where("version != 1"), [(None, 2), (3, 2), (500, 0)])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - first_files).count() == 4
+
+
+def test_outdated_rows_never_outnumber_the_current_ones(spark, table):
+    for version in range(6):
+        upsert_latest(table, spark.range(10).withColumn("version", F.lit(version)), ["id"], ["version"])
+        assert table.version().n_rows <= 20 and table.unused_folders() == []
 
 
 def test_upserts_give_the_latest_whole_row_in_any_order(spark, tmp_path):
@@ -80,4 +102,4 @@ def test_upserts_give_the_latest_whole_row_in_any_order(spark, tmp_path):
         table = StoredTable(spark, str(tmp_path / str(number)))
         for rows in order:
             upsert_latest(table, local_frame(spark, rows, "k string, version int, v string"), ["k"], ["version"])
-        assert_same_rows(table.read(), [("a", 3, None), ("b", 1, "stays")])
+        assert_same_rows(latest_rows(table.read(), ["k"], ["version"]), [("a", 3, None), ("b", 1, "stays")])

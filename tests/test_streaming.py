@@ -13,7 +13,7 @@ from wardlake.sources.datasets import SCHEMAS
 from wardlake.sources.store import Store, StoredTable
 from wardlake.streaming.inspections import count_citations_weekly, match_fines_to_harm
 from wardlake.streaming.loading import merge_stream, watch_folder
-from wardlake.streaming.monitoring import current_alerts, raise_alerts, track_states
+from wardlake.streaming.monitoring import current_alerts, current_states, raise_alerts, track_states
 from wardlake.streaming.runner import read_feed, stateful_session
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -90,7 +90,7 @@ def test_an_update_moves_a_facility_and_a_late_one_does_not(session, tmp_path, t
     for number, (release, state, hours) in enumerate(updates):
         feed.deliver({"update_id": number, "release_date": release, "ccn": "1", "state": state, "nurse_hours": hours})
         run_with_a_crash(lambda: track_states(feed.stream, str(tmp_path / "facilities"), table.path, checkpoint))
-    assert_same_rows(table.read(), [("QB", 1, 0, 5.0, None)])
+    assert_same_rows(current_states(table), [("QB", 1, 0, 5.0, None)])
 
 
 def test_only_new_and_changed_alerts_are_logged(session, tmp_path, table, checkpoint, run_with_a_crash):
@@ -105,6 +105,15 @@ def test_only_new_and_changed_alerts_are_logged(session, tmp_path, table, checkp
     assert_same_rows(table.read(), [*standing, ("1", "understaffed", MARCH, MARCH, 1)])
 
 
+def test_alerts_are_raised_without_reading_their_log(session, tmp_path, table, checkpoint, monkeypatch):
+    feed = Feed(session, tmp_path, "provider_releases")
+    monkeypatch.delattr(StoredTable, "read_version")
+    for _ in range(2):
+        feed.deliver({"ccn": "1", "release_date": MARCH, "nurse_hours": 2.0})
+        raise_alerts(feed.stream, table.path, checkpoint).awaitTermination()
+    assert table.version().n_rows == 1
+
+
 def test_a_late_citation_updates_its_own_week(session, tmp_path, table, checkpoint, run_with_a_crash):
     feed = Feed(session, tmp_path, "health_citations")
     tags = local_frame(session, [("T1", "Safety")], "tag_code string, category string")

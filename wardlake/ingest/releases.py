@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.facility import keyed
-from wardlake.operators.merge import merge_distinct, rows_not_in, screen, upsert_latest
+from wardlake.operators.merge import latest_rows, merge_distinct, rows_not_in, screen, upsert_latest
 from wardlake.sources.datasets import RELEASE_CONTENT
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import StoredTable
 
 HISTORY_SCHEMA = """
@@ -19,14 +20,15 @@ CURRENT_SCHEMA = """
     ccn string, update_id bigint, release_date date, state string, certified_beds bigint,
     residents_per_day double, nurse_hours double, turnover_pct double, overall_rating double"""
 
+_RECENCY = ["release_date", "update_id"]
+
 
 def new_in_latest_release(releases: DataFrame) -> DataFrame:
     """The content rows of the newest release that no earlier release has, repeats included."""
     newest, n_rows = releases.selectExpr("max(release_date)", "count(*)").first()
     is_newest = F.col("release_date") == newest
     batch, history = (releases.where(wanted).select(*RELEASE_CONTENT) for wanted in (is_newest, ~is_newest))
-    similar, _ = screen(history, n_rows, batch)
-    return rows_not_in(batch, similar)
+    return rows_not_in(batch, screen(history, n_rows, batch, Scratch(releases.sparkSession)))
 
 
 def merge_release(history: StoredTable, releases: DataFrame, release_date: date) -> int:
@@ -35,7 +37,21 @@ def merge_release(history: StoredTable, releases: DataFrame, release_date: date)
     return merge_distinct(history, batch, stamp={"added_by": F.lit(release_date)})
 
 
-def upsert_current(facilities: StoredTable, updates: DataFrame) -> int:
-    """Keep each facility's row of its newest release, and within that the last correction."""
-    rows = keyed(updates, pad=False).select("ccn", "update_id", "release_date", *RELEASE_CONTENT[1:])
-    return upsert_latest(facilities, rows, ["ccn"], ["release_date", "update_id"])
+def facility_rows(updates: DataFrame) -> DataFrame:
+    """The updates that name a facility, in the columns of ``CURRENT_SCHEMA``."""
+    return keyed(updates, pad=False).select("ccn", "update_id", "release_date", *RELEASE_CONTENT[1:])
+
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Each facility's row of its newest release, and within that the last correction."""
+    return latest_rows(rows, ["ccn"], _RECENCY)
+
+
+def upsert_current(facilities: StoredTable, updates: DataFrame) -> None:
+    """Store the updates, so that ``read_current`` gives each facility's newest row."""
+    upsert_latest(facilities, facility_rows(updates), ["ccn"], _RECENCY)
+
+
+def read_current(facilities: StoredTable) -> DataFrame:
+    """One row per facility of a table that ``upsert_current`` writes."""
+    return newest_rows(facilities.read(CURRENT_SCHEMA))

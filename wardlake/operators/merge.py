@@ -6,6 +6,7 @@ Columns are always matched by name. Null equals null, and NaN counts as null.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,16 @@ from pyspark.sql.types import (
 )
 
 from wardlake.functions.columns import nan_as_null, quoted, union_all
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import StoredTable
 
-# A batch of up to this many rows is screened against a far larger table by broadcasting its hashes.
-MAX_BROADCAST_HASHES = 2_000_000
-_SCREENING_RATIO = 4
+# The most 64-bit cells of a broadcast Bloom filter. They screen out 98% of a table against 25 million rows.
+MAX_FILTER_CELLS = 4_000_000
+# A table this much smaller than that is shuffled sooner than it is screened.
+_SMALL_TABLE_SHARE = 1 / 8
+_BITS_PER_HASH = 4
 
+_ROWS_AT_REWRITE = "upsert:rows_at_rewrite"
 _COPIES_PER_TASK = 100_000
 
 
@@ -76,19 +81,33 @@ def rows_not_in(batch: DataFrame, history: DataFrame, copies_per_task: int = _CO
 
 
 def screen(
-    stored: DataFrame, n_stored: int, batch: DataFrame, max_broadcast_hashes: int = MAX_BROADCAST_HASHES
-) -> tuple[DataFrame, DataFrame]:
-    """Split ``stored`` into the rows that may agree with a row of ``batch`` in its columns, and those that can't.
+    stored: DataFrame, n_stored: int, batch: DataFrame, scratch: Scratch, max_filter_cells: int = MAX_FILTER_CELLS
+) -> DataFrame:
+    """The rows of ``stored`` that may agree with a row of ``batch`` in its columns, whose types must be the same.
 
-    Only the first need be shuffled to meet the batch. They are found by their hashes, if the table
-    is large and the batch small; otherwise all rows may agree. Column types must be the same.
+    Only those need be shuffled to meet the batch. They are picked where they are read, by a Bloom filter of the
+    batch's row hashes. A batch too large for the filter is first cut down to the hashes that the table has too,
+    which shuffles 8 bytes of each row. A table that is small, or no larger than the batch, is returned whole.
     """
-    limit = min(max_broadcast_hashes, n_stored / _SCREENING_RATIO)
-    if n_stored * _SCREENING_RATIO < max_broadcast_hashes or batch.count() > limit:
-        return stored, stored.limit(0)
+    if n_stored < max_filter_cells * _SMALL_TABLE_SHARE or (n_hashes := batch.count()) >= n_stored:
+        return stored
     row_hash = F.xxhash64(*map(quoted, batch.columns))
-    hashes, is_shared = F.broadcast(batch.select(row_hash.alias("_row_hash"))), row_hash == F.col("_row_hash")
-    return stored.join(hashes, is_shared, "left_semi"), stored.join(hashes, is_shared, "left_anti")
+    hashes = batch.select(row_hash.alias("hash"))
+    if n_hashes > max_filter_cells:
+        shared = hashes.distinct().join(stored.select(row_hash.alias("hash")).distinct(), "hash", "left_semi")
+        hashes, n_hashes = scratch.keep_counted(shared)
+
+    def cell(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 6 * _BITS_PER_HASH) % max(1, min(n_hashes, max_filter_cells))
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_HASH))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return reduce(lambda some, more: some.bitwiseOR(more), ones)
+
+    bloom = hashes.groupBy(cell(F.col("hash")).alias("_cell")).agg(F.bit_or(bits(F.col("hash"))).alias("_bits"))
+    passes = (cell(row_hash) == F.col("_cell")) & (bits(row_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def latest_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -107,7 +126,7 @@ def merge_distinct(
     marks: Mapping[str, str | int] | None = None,
     stamp: Mapping[str, Column] | None = None,
     is_distinct: bool = False,
-    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
+    max_filter_cells: int = MAX_FILTER_CELLS,
 ) -> int:
     """Add the distinct rows of ``batch`` that ``table`` lacks, and return how many.
 
@@ -117,7 +136,7 @@ def merge_distinct(
     ``is_distinct`` already is stored without a shuffle.
     """
     stamp = dict(stamp or {})
-    version = table.version()
+    version = table.recover()
     if version.number == 0:
         rows = nan_as_null(batch)
         return table.append((rows if is_distinct else rows.distinct()).withColumns(stamp), marks)
@@ -125,12 +144,12 @@ def merge_distinct(
     schema = common_schema(version.schema, batch.withColumns(stamp).schema)
     identity = StructType([field for field in schema if field.name not in stamp])
     stored, offered = conform(table.read_version(version), schema), conform(batch, identity)
-    known, _ = screen(stored.drop(*stamp), version.n_rows, offered, max_broadcast_hashes)
-    added = conform(_count_unknown_rows(offered, known).withColumns(stamp), schema)
-
-    if all(schema[field.name].dataType == field.dataType for field in version.schema):
-        return table.append(added, marks)
-    return table.replace(stored.unionByName(added), marks) - version.n_rows
+    with Scratch(table.spark) as scratch:
+        known = screen(stored.drop(*stamp), version.n_rows, offered, scratch, max_filter_cells)
+        added = conform(_count_unknown_rows(offered, known).withColumns(stamp), schema)
+        if _keeps_types(version.schema, schema):
+            return table.append(added, marks)
+        return table.replace(stored.unionByName(added), marks) - version.n_rows
 
 
 def upsert_latest(
@@ -139,17 +158,27 @@ def upsert_latest(
     keys: Sequence[str],
     order: Sequence[str],
     marks: Mapping[str, str | int] | None = None,
-    max_broadcast_hashes: int = MAX_BROADCAST_HASHES,
-) -> int:
-    """Keep per key the row that is greatest in ``order``, stored or new; returns the table's row count.
+) -> None:
+    """Make each key's row the one that is greatest in ``order``, stored or new. Read them with ``latest_rows``.
 
-    A late row never replaces a newer one, so batches may be repeated or come in any order.
+    A late row never replaces a newer one, so batches may be repeated or come in any order. A batch only appends
+    its own latest rows. Outdated rows are dropped by rewriting the table each time that it has doubled, so it
+    never holds more than twice its keys, and all writes together stay in proportion to the batches.
     """
-    stored = table.read(batch.schema)
-    schema = common_schema(stored.schema, batch.schema)
-    stored, offered = conform(stored, schema), conform(batch, schema)
-    touched, others = screen(stored, table.version().n_rows, offered.select(*map(quoted, keys)), max_broadcast_hashes)
-    return table.replace(latest_rows(touched.union(offered), keys, order).union(others), marks)
+    version = table.recover()
+    schema = common_schema(version.schema, batch.schema)
+    offered = latest_rows(conform(batch, schema), keys, order)
+    if not _keeps_types(version.schema, schema):
+        table.replace(conform(table.read(), schema))
+    at_rewrite = version.marks.get(_ROWS_AT_REWRITE) or version.n_rows
+    n_rows = version.n_rows + table.append(offered, {**(marks or {}), _ROWS_AT_REWRITE: at_rewrite})
+    if n_rows > 2 * at_rewrite > 0:
+        table.replace(latest_rows(table.read(), keys, order), {_ROWS_AT_REWRITE: 0})
+        table.expire()
+
+
+def _keeps_types(stored: StructType, widened: StructType) -> bool:
+    return all(widened[field.name].dataType == field.dataType for field in stored)
 
 
 def _common_type(first: DataType, second: DataType) -> DataType:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import labelled_union
 from wardlake.functions.numbers import count_label
 from wardlake.ingest.releases import (
-    CURRENT_SCHEMA,
     HISTORY_SCHEMA,
     merge_release,
     new_in_latest_release,
+    read_current,
     upsert_current,
 )
 from wardlake.metrics import history
 from wardlake.operators.merge import union_aligned
 from wardlake.sources.datasets import read_dataset, without_arrival
-from wardlake.sources.scratch import run_folder
+from wardlake.sources.scratch import Scratch, run_folder
 from wardlake.sources.store import StoredTable
 
 
@@ -30,12 +30,13 @@ def replace_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     is_earliest = F.col("release_date") == releases.agg(F.min("release_date")).first()[0]
 
     def summary() -> DataFrame:
-        return table.read(releases.schema).agg(
+        figures = table.read(releases.schema).agg(
             F.count("*").alias("n_rows"),
             F.min("update_id").alias("min_update_id"),
             F.max("update_id").alias("max_update_id"),
             count_label(F.count("*"), "rows").alias("report"),
         )
+        return Scratch(spark).hold(figures, is_small=True)
 
     stages = {"absent": summary()}
     for stage, wanted in (("first", is_earliest), ("replaced", ~is_earliest)):
@@ -71,7 +72,7 @@ def upsert_latest_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter = F.trunc(F.to_date("arrived_at"), "quarter")
     for start in history.distinct_dates(releases, quarter):
         upsert_current(table, releases.where(quarter == start))
-    return table.read(CURRENT_SCHEMA)
+    return read_current(table)
 
 
 def all_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:

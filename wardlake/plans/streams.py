@@ -13,7 +13,7 @@ from wardlake.sources.store import StoredTable
 from wardlake.streaming.backfill import backfill
 from wardlake.streaming.inspections import MATCHES_SCHEMA, WEEKLY_SCHEMA, count_citations_weekly, match_fines_to_harm
 from wardlake.streaming.loading import merge_stream, watch_folder
-from wardlake.streaming.monitoring import STATES_SCHEMA, current_alerts, raise_alerts, track_states
+from wardlake.streaming.monitoring import current_alerts, current_states, raise_alerts, track_states
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def stream_state_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds, checkpoint, table = _folders(spark, "states")
     history = {"provider_releases": read_dataset(spark, data_dir, "provider_releases")}
     backfill(spark, history, feeds, lambda updates: track_states(updates, f"{table}_facilities", table, checkpoint))
-    return StoredTable(spark, table).read(STATES_SCHEMA)
+    return current_states(StoredTable(spark, table))
 
 
 def stream_monitoring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

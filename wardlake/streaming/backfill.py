@@ -22,12 +22,16 @@ def backfill(
     feeds: str,
     start: Callable[..., StreamingQuery],
     n_periods: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Deliver each dataset's ``history`` to its folder below ``feeds``, one period of ``arrived_at`` after another.
 
     After each period, ``start`` is called with one stream per dataset, and its query is awaited. It
     must resume from its checkpoint and stop when it has caught up. Rows arrive as they once did, so
     late rows are late here too. A history needs only the columns that the stream reads.
+
+    A stream keeps its ``state_partitions`` for good. The default suits the history alone, so give the number
+    for the rows that are still to come if the stream is to go live.
     """
     files = FileSystem(spark, feeds)
     with closing(files.temporary_folder(feeds, "_periods")) as staged:
@@ -35,7 +39,7 @@ def backfill(
             spark, lambda name: _write_periods(history[name], join_path(staged.path, name), n_periods), history
         )
         most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        session = stateful_session(spark, min(most, 2 + sum(n_rows) // _ROWS_PER_STATE_PARTITION))
+        session = stateful_session(spark, state_partitions or min(most, 2 + sum(n_rows) // _ROWS_PER_STATE_PARTITION))
         for name in history:
             files.make_folder(join_path(feeds, name))
         streams = [read_feed(session, join_path(feeds, name), name) for name in history]

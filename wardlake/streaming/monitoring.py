@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.facility import ADEQUATE_HOURS, HIGH_TURNOVER, keyed, mean_utilization, state_code
-from wardlake.ingest.releases import upsert_current
-from wardlake.operators.merge import latest_rows
+from wardlake.functions.facility import ADEQUATE_HOURS, HIGH_TURNOVER, keyed, state_code
+from wardlake.ingest.releases import CURRENT_SCHEMA, facility_rows, newest_rows, upsert_current
+from wardlake.operators.merge import latest_rows, screen
+from wardlake.session import local_frame
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import StoredTable
-from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_unseen, start_stream
+from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, distinct_stream, start_stream, stream_mark
 
 # Each alert, and the condition on an update that raises it.
 ALERT_RULES = {
@@ -21,7 +23,13 @@ ALERT_RULES = {
     "high_turnover": f"turnover_pct > {HIGH_TURNOVER}",
 }
 
-STATES_SCHEMA = "state string, n_facilities bigint, n_below bigint, avg_nurse_hours double, bed_utilization double"
+# Each state has a running count and sum of these. Sums are decimals, so what is added can be taken back exactly.
+_MEASURES = ("nurse_hours", "residents_per_day", "certified_beds")
+_SUM_TYPE = "decimal(38, 15)"
+_TOTALS_SCHEMA = "state string, n_facilities bigint, n_below bigint" + "".join(
+    f", n_{name} bigint, sum_{name} {_SUM_TYPE}" for name in _MEASURES
+)
+
 ALERTS_SCHEMA = "ccn string, alert string, first_release date, last_release date, n_releases bigint"
 
 
@@ -30,18 +38,33 @@ def track_states(
 ) -> StreamingQuery:
     """Keep each facility's newest row in one table, and after each batch refresh the state figures from it.
 
-    An update replaces a facility's earlier figures and may move it to another state. A streaming
-    aggregate cannot take a row back, which is why the figures are recomputed from the current rows.
+    An update replaces a facility's earlier figures and may move it to another state. A streaming aggregate
+    cannot take a row back. So each batch looks up the earlier rows of its own facilities, takes them out of
+    the states' totals and puts the new ones in. The totals are published first, with the batch's number, and
+    the upsert after them can be repeated; so a batch counts once wherever it is stopped.
     """
 
-    def refresh(batch: DataFrame, _batch_id: int) -> None:
-        facilities = StoredTable(batch.sparkSession, facilities_table)
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        facilities, states = (StoredTable(batch.sparkSession, path) for path in (facilities_table, states_table))
+        if batch_id > states.recover().marks.get(stream_mark(batch), -1):
+            n_stored, rows = facilities.version().n_rows, facility_rows(batch)
+            with Scratch(batch.sparkSession) as scratch:
+                earlier = screen(facilities.read(CURRENT_SCHEMA), n_stored, rows.select("ccn"), scratch)
+                changes = _shares(newest_rows(earlier.union(rows)), "+").union(_shares(newest_rows(earlier), "-"))
+                totals = states.read(_TOTALS_SCHEMA).select(*changes.columns).union(changes)
+                states.replace(_state_figures(totals), {stream_mark(batch): batch_id})
+            states.expire()
         upsert_current(facilities, batch)
-        StoredTable(batch.sparkSession, states_table).replace(_state_figures(facilities.read()))
 
     return start_stream(updates, refresh, checkpoint, trigger)
 
 
+def current_states(states: StoredTable) -> DataFrame:
+    """The figures in the table that ``track_states`` refreshes, without the running totals behind them."""
+    figures = states.read(_state_figures(local_frame(states.spark, [], _TOTALS_SCHEMA)).schema)
+    return figures.select("state", "n_facilities", "n_below", "avg_nurse_hours", "bed_utilization")
+
+
 def raise_alerts(
     updates: DataFrame,
     log_table: str,
@@ -55,10 +78,13 @@ def raise_alerts(
     changes nothing and logs nothing, and a correction doesn't withdraw an alert.
     """
     broken = F.array(*(F.when(F.expr(condition), alert) for alert, condition in rules.items()))
-    alerts = (
+    breaches = (
         keyed(updates, pad=False)
         .select("ccn", "release_date", F.explode(broken).alias("alert"))
         .where("alert IS NOT NULL")
+    )
+    alerts = (
+        distinct_stream(breaches)
         .groupBy("ccn", "alert")
         # The calendar bounds the set, however many updates a facility has.
         .agg(F.collect_set("release_date").alias("releases"))
@@ -70,7 +96,7 @@ def raise_alerts(
             "bigint(size(releases)) AS n_releases",
         )
     )
-    return start_stream(alerts, append_unseen(log_table), checkpoint, trigger, "update")
+    return start_stream(alerts, append_once(log_table), checkpoint, trigger, "update")
 
 
 def current_alerts(log: StoredTable) -> DataFrame:
@@ -78,10 +104,20 @@ def current_alerts(log: StoredTable) -> DataFrame:
     return latest_rows(log.read(ALERTS_SCHEMA), ["ccn", "alert"], ["n_releases"])
 
 
-def _state_figures(facilities: DataFrame) -> DataFrame:
-    return facilities.groupBy(state_code()).agg(
-        F.count("*").alias("n_facilities"),
-        F.count_if(F.col("nurse_hours") < ADEQUATE_HOURS).alias("n_below"),
-        F.avg("nurse_hours").alias("avg_nurse_hours"),
-        mean_utilization().alias("bed_utilization"),
+def _shares(facilities: DataFrame, sign: str) -> DataFrame:
+    """What each facility adds to its state's totals, or with the sign "-" what takes that back."""
+    shares = {"n_facilities": "1L", "n_below": f"if(nurse_hours < {ADEQUATE_HOURS}D, 1L, 0L)"}
+    for name in _MEASURES:
+        value = f"try_cast({name} AS {_SUM_TYPE})"
+        shares |= {f"n_{name}": f"bigint({value} IS NOT NULL)", f"sum_{name}": value}
+    return facilities.select(state_code(), *(F.expr(f"{sign}{share} AS {name}") for name, share in shares.items()))
+
+
+def _state_figures(shares: DataFrame) -> DataFrame:
+    hours, residents, beds = (F.expr(f"try_divide(double(sum_{name}), n_{name})") for name in _MEASURES)
+    return (
+        shares.groupBy("state")
+        .agg(*(F.sum(name).alias(name) for name in shares.columns[1:]))
+        .where("n_facilities > 0")
+        .withColumns({"avg_nurse_hours": hours, "bed_utilization": F.try_divide(residents, beds)})
     )

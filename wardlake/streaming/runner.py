@@ -85,14 +85,17 @@ def append_unseen(path: str) -> Callable[[DataFrame, int], None]:
     return append
 
 
+def stream_mark(batch: DataFrame) -> str:
+    """In a batch handler: the key under which a table remembers the last batch of this stream that it holds."""
+    return "stream:" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def append_once(path: str) -> Callable[[DataFrame, int], None]:
     """A batch handler that appends to the table at ``path``, and skips a batch that it holds already."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        table = StoredTable(spark, path)
-        mark = "stream:" + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if batch_id > table.version().marks.get(mark, -1):
+        table, mark = StoredTable(batch.sparkSession, path), stream_mark(batch)
+        if batch_id > table.recover().marks.get(mark, -1):
             table.append(batch, {mark: batch_id})
         else:
             # The stream's state only moves on if the batch is computed.
