@@ -11,7 +11,7 @@ from wardlake.operators.components import connected_components
 from wardlake.operators.joins import null_safe_join, salted_join
 from wardlake.operators.moments import correlation, pair_moments
 from wardlake.operators.ranking import with_ranks
-from wardlake.session import local_frame
+from wardlake.session import child_session, local_frame
 
 
 def largest_share(frame):
@@ -39,6 +39,15 @@ def test_a_salted_join_spreads_even_identical_rows(spread_spark):
     assert largest_share(salted_join(left, right, ["k"], "inner", rows_per_slice=100)) < 0.35
 
 
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different", "identical"])
+def test_the_pairs_of_a_key_with_few_rows_are_shared_among_tasks(spark, value):
+    session = child_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = session.range(6000, numPartitions=1)
+    left, right = (rows.selectExpr("if(id < 4000, 0, id) AS k", f"{value} AS {name}") for name in "ab")
+    pairs = salted_join(left, right, ["k"], "inner")
+    assert pairs.count() == 4000**2 + 2000 and largest_share(pairs) < 0.3
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 900])
 def test_ranks_equal_those_of_a_single_sort(spread_spark, n_rows):
     chance = random.Random(5)

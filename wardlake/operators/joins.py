@@ -12,6 +12,8 @@ from wardlake.functions.columns import column, constant, quoted
 
 KEY_BUCKETS = 4096
 ROWS_PER_SLICE = 50_000
+PAIRS_PER_TILE = 250_000
+_TILES_PER_PARTITION = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,41 +44,75 @@ def salted_join(
     Adaptive execution does not split a skewed join against a side that was just aggregated on the
     join key, which is what most lookups are. So rows are first counted by hash bucket of the key.
     The rows of an overfull bucket are dealt into slices, and the other side's rows of that bucket
-    are repeated once per slice. An inner join does this for both sides, a left, semi or anti join
-    for the left one. Without hot keys it is a plain join.
+    are repeated once per slice. A left, semi or anti join does this for the left side. An inner join
+    does it for both, and also for a key that has few rows but many pairs. Without hot keys it is a plain join.
 
-    Rows are dealt by their input partition, which separates identical rows too and is the same in a
-    retried task. The left side's columns ``spread_by`` also separate the rows of one partition.
+    A lookup's rows are dealt by their input partition, which separates identical rows too and is the same
+    in a retried task; the columns ``spread_by`` also separate the rows of one partition. An inner join deals
+    rows one by one, after sorting each partition by content so that a retried task deals them alike.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     bucket = F.pmod(F.xxhash64(*map(column, keys)), F.lit(KEY_BUCKETS)).cast("int")
-    left_slices = _slices_of_hot_buckets(left, bucket, rows_per_slice)
-    right_slices = _slices_of_hot_buckets(right, bucket, rows_per_slice) if how == "inner" else {}
     salts = []
-    if left_slices:
-        salts.append("_left_slice")
-        left, right = _deal_and_repeat(left, right, bucket, left_slices, salts[-1], spread_by)
-    if right_slices:
-        salts.append("_right_slice")
-        right, left = _deal_and_repeat(right, left, bucket, right_slices, salts[-1], ())
+    if how == "inner":
+        n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left_slices, right_slices = _slices_of_both_sides(left, right, keys, bucket, rows_per_slice, n_partitions)
+        if left_slices or right_slices:
+            salts = ["_left_slice", "_right_slice"]
+            n_left, n_right = (_n_slices(slices, bucket) for slices in (left_slices, right_slices))
+            left = _repeat(_deal_singly(left, n_left, salts[0]), n_right, salts[1])
+            right = _repeat(_deal_singly(right, n_right, salts[1]), n_left, salts[0])
+            # With a stated number, adaptive execution does not merge partitions that are small but make many pairs.
+            left, right = (side.repartition(n_partitions, *map(quoted, keys), *salts) for side in (left, right))
+    elif slices := _slices_by_rows(dict(left.groupBy(bucket).count().collect()), rows_per_slice):
+        salts, n_slices = ["_left_slice"], _n_slices(slices, bucket)
+        turn = F.spark_partition_id().cast("bigint") + (F.hash(*map(column, spread_by)) if spread_by else 0)
+        left, right = left.withColumn(salts[0], F.pmod(turn, n_slices).cast("int")), _repeat(right, n_slices, salts[0])
     on = [*keys, *salts]
     return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(*salts)
 
 
-def _slices_of_hot_buckets(frame: DataFrame, bucket: Column, rows_per_slice: int) -> dict[int, int]:
+def _slices_by_rows(counts: Mapping[int, int], rows_per_slice: int) -> dict[int, int]:
     """A slice holds at least twice the mean bucket, so an even other side grows by half at most."""
-    counts = dict(frame.groupBy(bucket).count().collect())
     limit = max(rows_per_slice, 2 * sum(counts.values()) / KEY_BUCKETS)
     return {number: math.ceil(n_rows / limit) for number, n_rows in counts.items() if n_rows > limit}
 
 
-def _deal_and_repeat(
-    dealt: DataFrame, copied: DataFrame, bucket: Column, slices: Mapping[int, int], salt: str, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    n_slices = constant([slices.get(number, 1) for number in range(KEY_BUCKETS)], "array<int>")[bucket]
-    turn = F.spark_partition_id().cast("bigint") + (F.hash(*map(column, spread_by)) if spread_by else 0)
-    return (
-        dealt.withColumn(salt, F.pmod(turn, n_slices).cast("int")),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_slices - 1))),
+def _slices_of_both_sides(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], bucket: Column, rows_per_slice: int, n_partitions: int
+) -> tuple[dict[int, int], dict[int, int]]:
+    """Slices by rows, and enough of them to cut the pairs of each bucket's largest key into nearly square tiles."""
+    names = list(map(quoted, keys))
+    sides = left.selectExpr(*names, "1D AS _a", "0D AS _b").union(right.selectExpr(*names, "0D", "1D"))
+    buckets = (
+        sides.groupBy(*names)
+        .agg(F.expr("sum(_a) AS _a"), F.expr("sum(_b) AS _b"))
+        .groupBy(bucket.alias("number"))
+        .agg(*map(F.expr, ["sum(_a) AS a", "sum(_b) AS b", "sum(_a * _b) AS pairs", "max((_a * _b, _a, _b)) AS top"]))
+        .collect()
     )
+    left_slices, right_slices = (
+        _slices_by_rows({row.number: row[side] for row in buckets}, rows_per_slice) for side in "ab"
+    )
+    limit = max(PAIRS_PER_TILE, sum(row.pairs for row in buckets) / (_TILES_PER_PARTITION * n_partitions))
+    for row in buckets:
+        n_pairs, a, b = row.top
+        if (n_tiles := math.ceil(n_pairs / limit)) > 1:
+            across = min(n_tiles, math.ceil(math.sqrt(n_tiles * a / b)))
+            left_slices[row.number] = max(across, left_slices.get(row.number, 1))
+            right_slices[row.number] = max(math.ceil(n_tiles / across), right_slices.get(row.number, 1))
+    return left_slices, right_slices
+
+
+def _n_slices(slices: Mapping[int, int], bucket: Column) -> Column:
+    return constant([slices.get(number, 1) for number in range(KEY_BUCKETS)], "array<int>")[bucket]
+
+
+def _deal_singly(frame: DataFrame, n_slices: Column, salt: str) -> DataFrame:
+    ordered = frame.sortWithinPartitions(F.xxhash64(*map(column, frame.columns)))
+    return ordered.withColumn(salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_slices).cast("int"))
+
+
+def _repeat(frame: DataFrame, n_slices: Column, salt: str) -> DataFrame:
+    return frame.withColumn(salt, F.explode(F.sequence(F.lit(0), n_slices - 1)))
