@@ -35,14 +35,15 @@ def test_huber_lines_reach_the_least_loss_even_if_nearly_all_points_are_far(spar
         assert line.loss <= 2 * least_huber_loss(*groups[line.g], 0.02) * 1.0001 + 1e-12
 
 
-def test_crowded_keys_give_the_line_and_loss_of_their_formed_pairs(spark):
+@pytest.mark.parametrize("max_broadcast_groups", [0, 10])
+def test_crowded_keys_give_the_line_and_loss_of_their_formed_pairs(spark, max_broadcast_groups):
     chance = np.random.default_rng(9)
     keys = [None, 1, 1, 2, 3, 4, 5, *[0] * 40, *[6] * 9]
     xs = [(key, round(chance.normal(4 + (key or 0) / 3), 1)) for key in keys]
     ys = [(key, int(chance.integers(2)), round(chance.standard_cauchy() / 50 - (key or 0) / 20, 2)) for key in keys]
     sides = local_frame(spark, [*xs, (0, None)], "k int, x double"), local_frame(spark, ys, "k int, g int, y double")
     points, grids = weighted_pairs(*sides, "k", "g", max_points_per_y=3, max_grid_side=8)
-    lines = huber_lines(points, "g", 0.02, grids=grids).collect()
+    lines = huber_lines(points, "g", 0.02, grids=grids, max_broadcast_groups=max_broadcast_groups).collect()
     assert len(lines) == 2
     for line in lines:
         x, y = np.array([(x, y) for a, x in xs[1:] for b, g, y in ys if (a, line.g) == (b, g)]).T
@@ -50,6 +51,11 @@ def test_crowded_keys_give_the_line_and_loss_of_their_formed_pairs(spark):
         assert line.loss <= least_huber_loss(x, y, 0.02) * 1.0001
 
 
+def test_more_lines_than_can_be_broadcast(spark):
+    points = spark.range(330_000).selectExpr("id DIV 3 g", "double(id % 3) x", "x * (g % 5) / 1e3 y", "1L weight")
+    assert huber_lines(points, "g", 0.02).where("abs(slope - (g % 5) / 1e3) < 1e-9").count() == 110_000
+
+
 def test_a_robust_line_through_ten_billion_different_pairs(spark):
     rows = spark.range(100_000).selectExpr(
         "'1' AS ccn", "'QA' AS state", "3 + id / 5e4 AS nurse_hours", "0.1 + id / 5e5 AS readmission_rate"
@@ -104,6 +110,16 @@ def test_few_distinct_points_each_form_a_group(spark, sizes):
     assert_same_rows(peer_groups(providers), expected)
 
 
+def test_one_more_round_of_k_means_moves_no_facility(spark):
+    points = np.random.default_rng(3).normal(size=(1500, 4))
+    rows = [(f"{number:06d}", *point) for number, point in enumerate(points.tolist())]
+    providers = local_frame(spark, rows, "ccn string, " + ", ".join(f"{name} double" for name in PEER_FEATURES))
+    groups = np.array([row.peer_group for row in peer_groups(providers).orderBy("ccn").collect()])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    means = np.array([points[groups == number].mean(axis=0) for number in range(6)])
+    assert (np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == groups).all()
+
+
 def test_avoided_penalties_recover_a_known_response(spark):
     facilities = spark.range(200).selectExpr(
         "CAST(id AS string) AS ccn", "'qa ' AS state", "3D + id / 100 AS nurse_hours", "10D AS residents_per_day"

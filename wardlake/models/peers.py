@@ -15,6 +15,10 @@ from wardlake.sources.scratch import Scratch
 
 PEER_FEATURES = ("certified_beds", "nurse_hours", "turnover_pct", "overall_rating")
 
+# K-means runs until no centre moves by more than the rounding of its sum.
+_NO_LIMIT = 2**31 - 1
+_ROUNDING_NOISE = 1e-12
+
 Point = Sequence[float]
 
 
@@ -23,8 +27,8 @@ def peer_groups(
 ) -> DataFrame:
     """Each facility's ``peer_group`` and its ``distance`` from the group's mean; null if it lacks a feature.
 
-    Features are standardized. The groups are those of the best of ``n_starts`` k-means runs, are
-    never empty, and are numbered from 0 in order of their smallest ``ccn``. There are fewer than
+    Features are standardized. The groups are those of the best of ``n_starts`` converged k-means runs,
+    are never empty, and are numbered from 0 in order of their smallest ``ccn``. There are fewer than
     ``n_groups`` only if there are fewer distinct points.
     """
     facilities = Scratch(providers.sparkSession).keep(facility_means(providers, features, pad=False))
@@ -54,7 +58,7 @@ def _standard_point(facilities: DataFrame, features: Sequence[str]) -> Column:
 
 def _best_centres(points: DataFrame, n_groups: int, n_starts: int) -> list[Point]:
     vectors = points.select(array_to_vector("point").alias("features"))
-    estimators = [KMeans(k=n_groups, seed=seed, maxIter=20, tol=0.02) for seed in range(n_starts)]
+    estimators = [KMeans(k=n_groups, seed=seed, maxIter=_NO_LIMIT, tol=_ROUNDING_NOISE) for seed in range(n_starts)]
     models = run_concurrently(points.sparkSession, lambda estimator: estimator.fit(vectors), estimators)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

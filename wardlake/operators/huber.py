@@ -1,24 +1,23 @@
 """A robust line per group: the one with the least summed Huber loss.
 
 All groups are fitted together. Each step is one aggregation over the points, which returns a few
-sums per group, so a group may be of any size. The groups' lines are held outside Spark, so their
-number is checked against ``MAX_GROUPS``.
+sums per group, so a group may be of any size. The lines are rows of a table and their steps are
+column expressions, so there may be any number of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.session import local_frame
+from wardlake.functions.columns import union_all
+from wardlake.operators.joins import lookup_join
 from wardlake.sources.scratch import Scratch
 
-MAX_GROUPS = 100_000
+MAX_BROADCAST_GROUPS = 100_000
 
 # The weights that far points get in a step's curvature. At 1 the step is reweighted least squares,
 # which descends safely; near 0 it is Newton's, which ends exactly. Each scan tries them all.
@@ -33,6 +32,7 @@ def huber_lines(
     min_weight: int = 2,
     precision: float = 1e-5,
     grids: DataFrame | None = None,
+    max_broadcast_groups: int = MAX_BROADCAST_GROUPS,
 ) -> DataFrame:
     """Fit ``y`` on ``x`` over points that each count ``weight`` times, and over the ``grids`` of ``weighted_pairs``.
 
@@ -46,42 +46,39 @@ def huber_lines(
         points = scratch.keep(points.selectExpr(f"{group} AS key", "x", "y", "weight").where("key IS NOT NULL"))
         if grids is not None:
             grids = scratch.keep(grids.withColumnRenamed(group, "key"))
-        centres = _centres(points if grids is None else points.unionByName(_at_mean_y(grids)), min_weight)
-        best: dict[object, Row] = {}
-        trials = {key: [(centre.y, 0.0)] for key, centre in centres.items()}
-        while trials:
-            improved = {}
-            for trial in _evaluate(points, grids, centres, trials, delta):
-                if trial.key not in best or trial.loss < best[trial.key].loss:
-                    best[trial.key] = improved[trial.key] = trial
-            trials = {
-                key: _steps(line)
-                for key, line in improved.items()
-                if line.loss - _lower_bound(line, centres[key], delta) > precision * line.loss + _ABSOLUTE_SLACK
-            }
-    lines = [
-        (key, centres[key].n, line.level - line.slope * centres[key].x, line.slope, line.loss)
-        for key, line in best.items()
-    ]
-    key_type = points.schema["key"].dataType.simpleString()
-    return local_frame(spark, lines, f"{group} {key_type}, n bigint, intercept double, slope double, loss double")
-
-
-def _centres(points: DataFrame, min_weight: int) -> dict[object, Row]:
-    rows = (
+        everything = points if grids is None else points.unionByName(_at_mean_y(grids))
+        groups, n_open = scratch.keep_counted(_flat_lines(everything, min_weight))
+        has_gap = F.col("loss") - _lower_bound(delta) > precision * F.col("loss") + _ABSOLUTE_SLACK
+        fitted = []
+        while n_open or not fitted:
+            is_small = n_open <= max_broadcast_groups
+            best = (
+                lookup_join(_evaluate(points, grids, groups, is_small, delta), groups, ["key"], is_small)
+                .groupBy("key")
+                .agg(F.min_by(F.struct("*"), F.struct("loss", "trial")).alias("line"))
+                .select("line.*")
+            )
+            # Trial 0 is the line of the step before, where there was one.
+            is_open = F.expr("trial > 0 OR size(trials) = 1") & has_gap
+            lines, n_open = scratch.keep_summed(best.withColumn("is_open", is_open), F.col("is_open"))
+            fitted.append(lines.where("NOT is_open"))
+            groups = lines.where("is_open").select("key", "n", "centre", "width", _steps().alias("trials"))
+        columns = f"key AS {group}", "n", "level - slope * centre AS intercept", "slope", "loss"
+        return Scratch(spark).keep(union_all(fitted).selectExpr(*columns))
+
+
+def _flat_lines(points: DataFrame, min_weight: int) -> DataFrame:
+    """Each group's weight, the ``centre`` and ``width`` of its x, and as its first trial the level of its mean y."""
+    return (
         points.groupBy("key")
         .agg(
             F.expr("sum(weight) AS n"),
-            F.expr("sum(weight * x) / sum(weight) AS x"),
-            F.expr("sum(weight * y) / sum(weight) AS y"),
+            F.expr("sum(weight * x) / sum(weight) AS centre"),
             F.expr("max(x) - min(x) AS width"),
+            F.expr("array(struct(sum(weight * y) / sum(weight) AS level, 0D AS slope)) AS trials"),
         )
         .where((F.col("n") >= min_weight) & (F.col("width") > 0))
-        .take(MAX_GROUPS + 1)
     )
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"cannot fit more than {MAX_GROUPS:,} lines at once")
-    return {row.key: row for row in rows}
 
 
 def _at_mean_y(grids: DataFrame) -> DataFrame:
@@ -94,26 +91,22 @@ def _at_mean_y(grids: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(
-    points: DataFrame,
-    grids: DataFrame | None,
-    centres: Mapping[object, Row],
-    trials: Mapping[object, Sequence[tuple]],
-    delta: float,
-) -> list[Row]:
+def _evaluate(points: DataFrame, grids: DataFrame | None, groups: DataFrame, is_small: bool, delta: float) -> DataFrame:
     """Loss, gradient and curvature of each trial line, given by its ``level`` at the mean x and its ``slope``.
 
     The sums run over bundles of pairs that share a ``y`` and are all near the line, or all far on one
     side. A bundle's x lie ``d`` from the centre on average, with the ``variance`` 0 if it is one point.
     """
-    rows = [(key, centres[key].x, level, slope) for key, own in trials.items() for level, slope in set(own)]
-    schema = f"key {points.schema['key'].dataType.simpleString()}, centre double, level double, slope double"
-    lines = F.broadcast(local_frame(points.sparkSession, rows, schema))
-    bundles = points.join(lines, "key").selectExpr(
-        "key", "level", "slope", "y", "double(weight) AS weight", "x - centre AS d", "0D AS variance"
+
+    def with_trials(rows: DataFrame) -> DataFrame:
+        lines = lookup_join(rows, groups.select("key", "centre", "trials"), ["key"], is_small)
+        return lines.selectExpr(*rows.columns, "centre", "posexplode(trials) AS (trial, line)").select("*", "line.*")
+
+    bundles = with_trials(points).selectExpr(
+        "key", "trial", "level", "slope", "y", "double(weight) AS weight", "x - centre AS d", "0D AS variance"
     )
     if grids is not None:
-        bundles = bundles.union(_bundles_of_grids(grids.join(lines, "key"), delta, bundles.schema))
+        bundles = bundles.union(_bundles_of_grids(with_trials(grids), delta, bundles.schema.toNullable()))
     return (
         bundles.selectExpr("*", "y - level - slope * d AS r", "d * d + variance AS dd", "slope * variance AS tilt")
         .selectExpr(
@@ -122,7 +115,7 @@ def _evaluate(
             f"if(abs(r) <= {delta}D, weight, 0D) AS near",
             f"if(abs(r) <= {delta}D, 0D, weight * {delta}D / abs(r)) AS far",
         )
-        .groupBy("key", "level", "slope")
+        .groupBy("key", "trial", "level", "slope")
         .agg(
             F.expr("sum(weight * pull * (r - pull / 2) + near * slope * tilt / 2) AS loss"),
             F.expr("sum(weight * pull * pull + near * slope * tilt) AS pull_squared"),
@@ -153,7 +146,7 @@ def _bundles_of_grids(grids: DataFrame, delta: float, schema: StructType) -> Dat
         sums = np.diff(running[:, cuts]).reshape(3, -1)
         occupied = sums[0].nonzero()[0]
         (n, total, squares), row = sums[:, occupied], occupied // 3
-        line = [pa.repeat(grid[name], len(row)) for name in ("key", "level", "slope")]
+        line = [pa.repeat(grid[name], len(row)) for name in ("key", "trial", "level", "slope")]
         variance = np.maximum(squares / n - (total / n) ** 2, 0)
         return pa.record_batch([*line, y[row], y_weights[row] * n, total / n, variance], names)
 
@@ -164,23 +157,29 @@ def _bundles_of_grids(grids: DataFrame, delta: float, schema: StructType) -> Dat
     return grids.mapInArrow(cut, schema)
 
 
-def _steps(line: Row) -> list[tuple[float, float]]:
-    trials = []
-    for damping in _DAMPINGS:
-        a, b, c = np.array(line.near_curvature) + damping * np.array(line.far_curvature)
-        step = np.linalg.lstsq([[a, b], [b, c]], line.descent, rcond=None)[0]
-        trials.append((float(line.level + step[0]), float(line.slope + step[1])))
-    return trials
+def _steps() -> Column:
+    """The line itself, and where each damping's step leads from it: a 2 × 2 system, solved by Cramer's rule."""
+    level, slope, descent = map(F.col, ("level", "slope", "descent"))
+
+    def stepped(damping: Column) -> Column:
+        a, b, c = (F.col("near_curvature")[i] + damping * F.col("far_curvature")[i] for i in range(3))
+        rise, turn = c * descent[0] - b * descent[1], a * descent[1] - b * descent[0]
+        determinant = a * c - b * b
+        line = F.struct((level + rise / determinant).alias("level"), (slope + turn / determinant).alias("slope"))
+        return F.when(determinant > 0, line)
+
+    steps = F.array_compact(F.transform(F.lit(list(_DAMPINGS)), stepped))
+    return F.array_distinct(F.array_prepend(steps, F.struct(level, slope)))
 
 
-def _lower_bound(line: Row, centre: Row, delta: float) -> float:
+def _lower_bound(delta: float) -> Column:
     """No line's loss is below sum(u * r - u * u / 2), for any u within ``delta`` that sums to 0 against 1 and x.
 
     Such a u is made from the clipped residuals, by taking out their own linear trend and shrinking them.
     """
-    descent = np.array(line.descent)
-    trend = descent / [centre.n, line.d_squared]
-    shrink = delta / (delta + abs(trend[0]) + abs(trend[1]) * centre.width)
-    u_times_r = line.loss + line.pull_squared / 2 - trend @ line.residual
-    u_squared = line.pull_squared - trend @ descent
-    return shrink * u_times_r - shrink**2 * u_squared / 2
+    descent, residual, pull_squared = map(F.col, ("descent", "residual", "pull_squared"))
+    level, slope = descent[0] / F.col("n"), descent[1] / F.col("d_squared")
+    shrink = delta / (delta + F.abs(level) + F.abs(slope) * F.col("width"))
+    u_times_r = F.col("loss") + pull_squared / 2 - level * residual[0] - slope * residual[1]
+    u_squared = pull_squared - level * descent[0] - slope * descent[1]
+    return shrink * u_times_r - shrink * shrink * u_squared / 2
