@@ -38,12 +38,30 @@ def test_standard_quoting_and_casts(spark):
     assert_same_rows(run_statement(spark, statement), [("7", 'it\'s "c" \\ as varchar)')])
 
 
-@pytest.mark.parametrize(("order", "expected"), [("asc", [1, None]), ("ASC NULLS FIRST", [None, 1])])
+@pytest.mark.parametrize(("order", "expected"), [("", [1, None]), ("asc", [1, None]), ("ASC NULLS FIRST", [None, 1])])
 def test_ascending_order_puts_nulls_last_unless_told_otherwise(spark, order, expected):
     statement = f'SELECT * FROM VALUES (NULL), (1) t("asc") ORDER BY "asc" {order}'
     assert [row[0] for row in run_statement(spark, statement).collect()] == expected
 
 
+@pytest.mark.parametrize(
+    ("statement", "expected"),
+    [
+        ("SELECT * FROM (SELECT x FROM t ORDER BY coalesce(x, abs(x)), 'a, b' /* , */ LIMIT 1)", [1]),
+        ("SELECT x AS offset FROM t ORDER BY offset -- ORDER BY\nLIMIT 2 OFFSET 1", [2, None]),
+        ("SELECT rank() OVER (PARTITION BY 1 ORDER BY x) FROM t ORDER BY x NULLS FIRST", [3, 1, 2]),
+        ("SELECT sum(x) OVER w FROM t WINDOW w AS (ORDER BY x ROWS UNBOUNDED PRECEDING) ORDER BY 1 DESC", [3, 3, 1]),
+        ("SELECT CORR(x, round(abs(coalesce(x * 0, (1))), 1)) FROM t", [None]),
+        ("SELECT round(CORR(x, -x) FILTER (WHERE x > 0)) FROM t", [-1]),
+        ("SELECT round(corr (x, x) OVER (ORDER BY x)) FROM t ORDER BY x", [None, 1, 1]),
+        ("SELECT 'ORDER BY (x' FROM t LIMIT 1", ["ORDER BY (x"]),
+    ],
+)
+def test_null_order_and_correlations_hold_at_any_depth(spark, statement, expected):
+    result = run_statement(spark, f"WITH t AS (SELECT * FROM VALUES (NULL), (2), (1) v(x)) {statement}")
+    assert [row[0] for row in result.collect()] == expected
+
+
 def test_correlation_in_a_statement_is_null_for_a_constant_column(spark):
     rows = "VALUES (1, 0.1, 1), (1, 0.1, 2), (1, 0.1, 4), (2, 1, 4), (2, 2, 2), (2, 9, NULL), (3, 1, 1) t(g, x, y)"
     statement = f'SELECT g, ROUND(CORR("x", coalesce(y, NULL)), 4) FROM {rows} GROUP BY 1'

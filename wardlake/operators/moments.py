@@ -81,11 +81,12 @@ def correlation(x: str, y: str) -> Column:
     return F.expr(correlation_sql(quoted(x), quoted(y)))
 
 
-def correlation_sql(x: str, y: str) -> str:
-    """``correlation`` of two SQL expressions, as SQL."""
+def correlation_sql(x: str, y: str, clauses: str = "") -> str:
+    """``correlation`` of two SQL expressions, as SQL. ``clauses`` are the aggregate's FILTER and OVER."""
     xs, ys = f"if(({y}) IS NULL, NULL, {x})", f"if(({x}) IS NULL, NULL, {y})"
-    both_vary = f"min({xs}) < max({xs}) AND min({ys}) < max({ys})"
-    return f"if({both_vary}, try_divide(covar_pop({x}, {y}), stddev_pop({xs}) * stddev_pop({ys})), NULL)"
+    both_vary = " AND ".join(f"min({values}){clauses} < max({values}){clauses}" for values in (xs, ys))
+    spread = f"stddev_pop({xs}){clauses} * stddev_pop({ys}){clauses}"
+    return f"if({both_vary}, try_divide(covar_pop({x}, {y}){clauses}, {spread}), NULL)"
 
 
 def _products_around_mean(a: str, b: str) -> Column:

@@ -9,18 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.columns import quoted
 from wardlake.operators.moments import correlation_sql
-from wardlake.sources.store import Store
+from wardlake.session import child_session
+from wardlake.sources.store import Store, StoredTable
 
 # The parts of a script in which a semicolon or a keyword means nothing.
 _OPAQUE = r"""--[^\n]*|/\*.*?\*/|'(?:[^']|'')*'|"(?:[^"]|"")*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_OPAQUE}|[^;])+", re.DOTALL)
-_RESPELLED = re.compile(rf"{_OPAQUE}|\bVARCHAR(?=\s*\))|\bASC\b(?!\s+NULLS\b)", re.DOTALL | re.IGNORECASE)
-_SPARK_SPELLINGS = {"VARCHAR": "STRING", "ASC": "ASC NULLS LAST"}
-_ARGUMENT = rf"((?:{_OPAQUE}|\((?:{_OPAQUE}|[^()])*+\)|[^(),])++)"
-_CORR = re.compile(rf"{_OPAQUE}|\bCORR\s*\({_ARGUMENT},{_ARGUMENT}\)(?!\s*(OVER|FILTER)\b)", re.DOTALL | re.IGNORECASE)
 _ONLY_COMMENTS = re.compile(r"(?>--[^\n]*|/\*.*?\*/|\s)*", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
 
+# The patterns below see one level of a statement, in which each opaque or parenthesised part is a numbered mark.
+_MARK = r"\0\d+\0"
+_INNERMOST = re.compile(r"\(([^()]*)\)")
+_CORR = re.compile(rf"\bCORR\s*({_MARK})((?:\s*FILTER\s*{_MARK})?(?:\s*OVER\b\s*(?:{_MARK}|\w+))?)", re.IGNORECASE)
+_AFTER_SORT_KEYS = (
+    rf"\b(?:LIMIT|OFFSET|ROWS|RANGE)\b\s*(?:\d|{_MARK}|(?:ALL|BETWEEN|UNBOUNDED|CURRENT|INTERVAL)\b)"
+    r"|\bWINDOW\s+\w+\s+AS\b|\Z"
+)
+_SORT_KEYS = re.compile(rf"(\bORDER\s+BY\b)(.+?)(?={_AFTER_SORT_KEYS}|;)", re.DOTALL | re.IGNORECASE)
+_NULL_ORDER = re.compile(r"\bNULLS\s+(FIRST|LAST)\s*\Z", re.IGNORECASE)
+_BARE_VARCHAR = re.compile(r"\bAS\s+VARCHAR\s*\Z", re.IGNORECASE)
+
 
 def metrics_script() -> str:
     """The statements for the four standard metrics, over the loaded provider and performance tables."""
@@ -43,20 +52,46 @@ def to_spark_dialect(statement: str) -> str:
     """Respell what Spark reads differently from other SQL engines, so that their scripts run unchanged.
 
     A name in double quotes is a column, not text. A backslash in a text is plain. A cast to
-    ``VARCHAR`` needs no length. A written ``ASC`` puts nulls last. The aggregate ``CORR`` of a constant
-    is null, not an error, provided that its arguments nest no calls within calls.
+    ``VARCHAR`` needs no length. Nulls sort last, in results and in windows, unless a key says otherwise.
+    ``CORR`` is null if a side is constant, and not an error. Parentheses are respelled from the inside
+    out, so all this holds at any depth.
     """
+    parts: dict[str, str] = {}
+
+    def mark(text: str) -> str:
+        parts[name := f"\0{len(parts)}\0"] = text
+        return name
+
+    def respell_level(text: str) -> str:
+        text = _CORR.sub(correlation, _BARE_VARCHAR.sub("AS STRING", text))
+        return _SORT_KEYS.sub(lambda keys: keys[1] + ",".join(map(_with_null_order, keys[2].split(","))), text)
+
+    def correlation(call: re.Match) -> str:
+        arguments = parts[call[1]][1:-1].split(",")
+        is_call = parts[call[1]].startswith("(") and len(arguments) == 2
+        return mark(correlation_sql(*arguments, call[2])) if is_call else call[0]
+
+    def spelled_out(text: str) -> str:
+        return re.sub(_MARK, lambda name: spelled_out(parts[name[0]]), text)
 
-    def respell(match: re.Match) -> str:
-        text = match[0]
-        if text.startswith('"'):
-            return quoted(text[1:-1].replace('""', '"'))
-        if text.startswith("'"):
-            return "'" + text[1:-1].replace("\\", "\\\\").replace("''", "\\'") + "'"
-        return _SPARK_SPELLINGS.get(text.upper(), text)
+    if "\0" in statement:
+        raise ValueError("a statement cannot hold the character NUL")
+    text = re.sub(_OPAQUE, lambda part: " " if part[0][0] in "-/" else mark(_requoted(part[0])), statement, flags=re.S)
+    while _INNERMOST.search(text):
+        text = _INNERMOST.sub(lambda inner: mark(f"({respell_level(inner[1])})"), text)
+    return spelled_out(respell_level(text))
 
-    statement = _CORR.sub(lambda call: correlation_sql(call[1], call[2]) if call[1] else call[0], statement)
-    return _RESPELLED.sub(respell, statement)
+
+def _requoted(text: str) -> str:
+    if text.startswith('"'):
+        return quoted(text[1:-1].replace('""', '"'))
+    if text.startswith("'"):
+        return "'" + text[1:-1].replace("\\", "\\\\").replace("''", "\\'") + "'"
+    return text
+
+
+def _with_null_order(sort_key: str) -> str:
+    return sort_key if _NULL_ORDER.search(sort_key) else f"{sort_key} NULLS LAST "
 
 
 def run_statement(spark: SparkSession, statement: str) -> DataFrame:
@@ -64,6 +99,14 @@ def run_statement(spark: SparkSession, statement: str) -> DataFrame:
     return spark.sql(to_spark_dialect(statement))
 
 
+def run_query(spark: SparkSession, statement: str, database: str, output: str) -> DataFrame:
+    """Run one statement against ``database``, save its whole result at ``output``, and read that back in its order."""
+    session = child_session(spark)
+    session.catalog.setCurrentDatabase(database)
+    StoredTable(session, output).replace(run_statement(session, statement))
+    return StoredTable(spark, output).read().orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def run_script(spark: SparkSession, script: str, output: str) -> dict[str, DataFrame]:
     """Save each statement's result under its name in ``output``, and return the results as read back.
 

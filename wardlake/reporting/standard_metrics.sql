@@ -57,22 +57,27 @@ rates AS (
     WHERE y IS NOT NULL
     GROUP BY ccn, state
 ),
-facilities AS (
-    SELECT *, n_x * n_y AS pairs FROM rates JOIN hours USING (ccn)
+-- Keys of equal weight are pooled, and a state's few pools are combined around their common centre.
+pools AS (
+    SELECT state, sum(n_x * n_y) AS pairs, avg(x) AS mean_x, avg(y) AS mean_y, covar_pop(x, y) AS xy,
+           var_pop(x) + avg(var_x) AS xx, var_pop(y) + avg(var_y) AS yy,
+           min(min_x) AS low_x, max(max_x) AS high_x, min(min_y) AS low_y, max(max_y) AS high_y
+    FROM rates JOIN hours USING (ccn)
+    GROUP BY state, n_x * n_y
 ),
-centres AS (
-    SELECT state, sum(pairs * x) / sum(pairs) AS centre_x, sum(pairs * y) / sum(pairs) AS centre_y
-    FROM facilities
-    GROUP BY state
+centred AS (
+    SELECT *, mean_x - sum(pairs * mean_x) OVER own / sum(pairs) OVER own AS dx,
+              mean_y - sum(pairs * mean_y) OVER own / sum(pairs) OVER own AS dy
+    FROM pools
+    WINDOW own AS (PARTITION BY state)
 ),
 states AS (
-    SELECT facilities.state,
-           CASE WHEN min(min_x) < max(max_x) AND min(min_y) < max(max_y) THEN try_divide(
-               sum(pairs * (x - centre_x) * (y - centre_y)),
-               sqrt(sum(pairs * (var_x + pow(x - centre_x, 2))) * sum(pairs * (var_y + pow(y - centre_y, 2))))
+    SELECT state,
+           CASE WHEN min(low_x) < max(high_x) AND min(low_y) < max(high_y) THEN try_divide(
+               sum(pairs * (xy + dx * dy)), sqrt(sum(pairs * (xx + dx * dx)) * sum(pairs * (yy + dy * dy)))
            ) END AS r
-    FROM facilities JOIN centres ON facilities.state IS NOT DISTINCT FROM centres.state
-    GROUP BY facilities.state
+    FROM centred
+    GROUP BY state
 )
 SELECT state, round(r + sign(r) * 1e-9, 4) AS metric_value
 FROM states;
