@@ -11,6 +11,12 @@ from tests.messy_data import write_empty_copy, write_messy_copy
 from wardlake.session import build_session, child_session
 
 
+def _sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -33,17 +39,17 @@ def spread_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
-    return write_messy_copy(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("messy"))
+    return write_messy_copy(_sample_folder("sf0.001"), tmp_path_factory.mktemp("messy"))
 
 
 @pytest.fixture(scope="session")

@@ -53,6 +53,7 @@ def test_scans_read_only_the_columns_needed(plan_of, job, columns):
     [
         (indicators.avg_readmission, "IsNotNull(readmission_rate)"),
         (indicators.low_staffing_fines, "IsNotNull(nurse_hours)"),
+        (indicators.high_risk_facilities, "GreaterThanOrEqual(readmission_rate,0.22)"),
         (oversight.facility_scorecard, "EqualTo(resident_type,Long stay)"),
         (oversight.staffing_at_inspection, "GreaterThanOrEqual(survey_date,"),
     ],
@@ -70,6 +71,7 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
         (indicators.risk_heatmap, 1),
         (quality.drop_duplicates, 1),
         (quality.clean_table, 1),
+        (indicators.correlation_extremes, 5),
     ],
 )
 def test_rows_are_shuffled_no_more_than_needed(plan_of, job, n_shuffles):

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.facility import ADEQUATE_HOURS, keyed
-from wardlake.operators.components import connected_components
+from wardlake.operators.components import MAX_EDGES_IN_TASK, connected_components
 from wardlake.operators.joins import salted_join
 from wardlake.sources.scratch import Scratch
 
 
-def linked_facilities(owners: DataFrame, providers: DataFrame, adequate_hours: float = ADEQUATE_HOURS) -> DataFrame:
+def linked_facilities(
+    owners: DataFrame,
+    providers: DataFrame,
+    adequate_hours: float = ADEQUATE_HOURS,
+    max_edges_in_task: int = MAX_EDGES_IN_TASK,
+) -> DataFrame:
     """Per owned facility: its group's smallest ``ccn``, size, and number of understaffed facilities.
 
     An owner's facilities are each tied to the first of them, which links them with one edge per
@@ -20,7 +25,8 @@ def linked_facilities(owners: DataFrame, providers: DataFrame, adequate_hours: f
     holdings = keyed(owners, pad=False).select("ccn", "owner_id")
     known = holdings.where(F.col("owner_id").isNotNull())
     first_held = known.groupBy("owner_id").agg(F.min("ccn").alias("b"))
-    components = connected_components(salted_join(known, first_held, ["owner_id"]).selectExpr("ccn AS a", "b"))
+    edges = salted_join(known, first_held, ["owner_id"], spread_by=["ccn"]).selectExpr("ccn AS a", "b")
+    components = connected_components(edges, max_edges_in_task)
 
     understaffed = providers.where(F.col("nurse_hours") < adequate_hours).select("ccn", F.lit(1).alias("understaffed"))
     members = Scratch(owners.sparkSession).keep(

@@ -51,13 +51,15 @@ def staffing_moments(
     return pair_moments(keyed(providers, pad), "nurse_hours", keyed(performance, pad), "readmission_rate", "ccn", by)
 
 
+def state_correlations(providers: DataFrame, performance: DataFrame, pad: bool = False) -> DataFrame:
+    """Correlation of hours and rate per state of the performance table, in no order."""
+    moments = staffing_moments(providers, performance, ["state"], pad)
+    return moments.select("state", round_half_away(F.col("correlation"), 4).alias(_CORRELATION))
+
+
 def correlation_by_state(providers: DataFrame, performance: DataFrame, pad: bool = False) -> DataFrame:
-    """Correlation of hours and rate per state of the performance table, most negative first."""
-    return (
-        staffing_moments(providers, performance, ["state"], pad)
-        .select("state", round_half_away(F.col("correlation"), 4).alias(_CORRELATION))
-        .orderBy(F.asc_nulls_last(_CORRELATION), "state")
-    )
+    """``state_correlations``, most negative first."""
+    return state_correlations(providers, performance, pad).orderBy(F.asc_nulls_last(_CORRELATION), "state")
 
 
 def correlation_overall(providers: DataFrame, performance: DataFrame, pad: bool = False) -> DataFrame:

@@ -102,8 +102,8 @@ def holdings_with_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_search_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's names in lower case and without spaces, commas or points, to look an owner up by."""
-    search_key = F.translate(F.lower("owner_name"), " ,.", "").alias("search_key")
+    """Each owner's names in lower case and without any white space or punctuation, to look an owner up by."""
+    search_key = F.regexp_replace(F.lower("owner_name"), r"[\p{IsWhite_Space}\p{P}]", "").alias("search_key")
     return read_dataset(spark, data_dir, "facility_owners").select("owner_id", search_key).dropna().distinct()
 
 

@@ -72,6 +72,6 @@ SELECT ccn, {percentage("resident_pct")} AS resident_pct, {percentage("staff_pct
 HOLDINGS_WITH_TEXT_KEYS = f"""
 SELECT {PADDED} AS ccn, owner_id::VARCHAR AS owner_id, owner_role, share_pct FROM {rows_of("facility_owners")}"""
 
-OWNER_SEARCH_KEYS = """
-SELECT DISTINCT owner_id, regexp_replace(lower(owner_name), '[ ,.]', '', 'g') AS search_key
+OWNER_SEARCH_KEYS = r"""
+SELECT DISTINCT owner_id, regexp_replace(lower(owner_name), '[\pZ\pP\t-\r\x{85}]', '', 'g') AS search_key
 FROM facility_owners WHERE owner_id IS NOT NULL AND owner_name IS NOT NULL"""

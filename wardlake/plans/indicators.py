@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlake.functions.columns import nan_as_null
+from wardlake.functions.facility import HIGH_READMISSION
 from wardlake.metrics import occupancy, readmission, risk, staffing
-from wardlake.sources.datasets import read_dataset, read_datasets
+from wardlake.sources.datasets import read_dataset, read_datasets, read_unaltered
 
 
 def bed_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,7 @@ def staffing_readmission_corr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two ends of the states' correlations: where staffing seems to help most, and where least."""
-    return readmission.extreme_states(staffing_readmission_corr(spark, data_dir))
+    return readmission.extreme_states(readmission.state_correlations(*_both(spark, data_dir)))
 
 
 def national_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +132,9 @@ def high_risk_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where a facility's rows disagree, its worst figures count.
     """
-    return risk.high_risk(*_both(spark, data_dir))
+    performance = read_unaltered(spark, data_dir, "facility_performance")
+    high_rates = performance.where(f"readmission_rate >= {HIGH_READMISSION}D")
+    return risk.high_risk(_providers(spark, data_dir), nan_as_null(high_rates))
 
 
 def state_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,15 @@ _DATASETS = {PROVIDER_TABLE: "provider_info", PERFORMANCE_TABLE: "facility_perfo
 
 _OVERCROWDING = """
     -- name: overcrowding
-    SELECT "state" AS state, count(*) AS n_overcrowded,
-           sum("average number of residents per day" - "number of certified beds") AS beds_short
-    FROM provider_parquet
-    WHERE "number of certified beds" > 0 AND "average number of residents per day" > "number of certified beds"
-    GROUP BY "state"
+    SELECT state, count(*) AS n_overcrowded, sum(lacking) AS beds_short
+    FROM (
+        SELECT min("state") AS state, max("average number of residents per day" - "number of certified beds") AS lacking
+        FROM provider_parquet
+        WHERE "number of certified beds" > 0 AND "average number of residents per day" > "number of certified beds"
+          AND "cms certification number (ccn)" IS NOT NULL
+        GROUP BY "cms certification number (ccn)"
+    )
+    GROUP BY state
 """
 
 
@@ -39,7 +43,10 @@ def metrics_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overcrowding_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, the facilities with more residents than beds and the beds they lack, asked in SQL."""
+    """Per state, the facilities with more residents than beds and the beds they lack, asked in SQL.
+
+    A facility counts once, with the greatest lack and the smallest state of its overcrowded rows.
+    """
     return _run_on_named_tables(spark, data_dir, _OVERCROWDING)["overcrowding"]
 
 

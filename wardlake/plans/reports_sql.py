@@ -20,8 +20,11 @@ UNION ALL
 SELECT 'correlation', NULL, state, NULL, correlation_staffing_readmission FROM ({STAFFING_READMISSION_CORR})"""
 
 OVERCROWDING_BY_STATE = f"""
-SELECT state, count(*) AS n_overcrowded, sum(residents_per_day) - sum(certified_beds) AS beds_short
-FROM {PROVIDERS} WHERE residents_per_day > certified_beds AND certified_beds > 0 GROUP BY state"""
+WITH crowded AS (SELECT * FROM {PROVIDERS} WHERE residents_per_day > certified_beds AND certified_beds > 0),
+worst AS (
+    SELECT DISTINCT ON (ccn) ccn, residents_per_day - certified_beds AS lack FROM crowded ORDER BY ccn, lack DESC),
+homes AS (SELECT DISTINCT ON (ccn) ccn, state FROM crowded ORDER BY ccn, state NULLS LAST)
+SELECT state, count(*) AS n_overcrowded, sum(lack) AS beds_short FROM worst JOIN homes USING (ccn) GROUP BY state"""
 
 DASHBOARD_REFRESH = f"""
 WITH overview AS ({STATE_BED_UTILIZATION}), risk AS ({LOW_STAFFING_FINES}), tiles AS ({NATIONAL_SUMMARY})

@@ -72,9 +72,14 @@ def dataset_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
 
 
+def read_unaltered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dataset under its declared schema. NaN stays, and any filter on a number reaches the Parquet scan."""
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(dataset_path(data_dir, name)))
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset under its declared schema, with null in place of NaN."""
-    return nan_as_null(spark.read.schema(SCHEMAS[name]).parquet(escape_glob(dataset_path(data_dir, name))))
+    return nan_as_null(read_unaltered(spark, data_dir, name))
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
