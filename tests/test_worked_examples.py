@@ -9,9 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_rows
+from wardlake.ingest.rules import Reference, RowRules, set_aside_invalid_rows
 from wardlake.metrics.ownership import linked_facilities
 from wardlake.plans import extracts, indicators, oversight, releases, reports
+from wardlake.reporting import weekly
+from wardlake.session import local_frame
 from wardlake.sources.datasets import FACT_DATASETS, SCHEMAS, dataset_path, read_datasets
+from wardlake.sources.store import Store
 
 JAN, FEB, MAR, APR, MAY = (date(2024, month, 1) for month in range(1, 6))
 NAN = float("nan")
@@ -103,3 +107,65 @@ def test_search_keys_have_no_white_space_or_punctuation(spark, folder_of):
 def test_owner_groups_are_the_same_when_the_graph_is_contracted_first(spark, sample_dir):
     tables = read_datasets(spark, sample_dir, "facility_owners", "provider_info")
     assert_same_rows(linked_facilities(*tables, max_edges_in_task=20), linked_facilities(*tables).collect())
+
+
+def test_inspection_history(spark, folder_of):
+    rows = [("1", 9, JAN, "A", "d"), ("1", 9, JAN, "A", "d"), ("1", 9, MAR, "B", "C"), ("1", 4, FEB, "A", "Z")]
+    rows += [("1", 4, FEB, None, None), ("1", 5, FEB, None, "L"), ("1", 6, None, "A", "B"), ("1", 7, None, "A", "B")]
+    rows += [(None, 1, JAN, "A", "B")]
+    folder = folder_of(health_citations=("ccn survey_id survey_date tag_code severity", *rows))
+    expected = [(9, JAN, 2, "D", None, None, None), (4, FEB, 2, None, 9, 31, 1), (5, FEB, 1, "L", 4, 0, 0)]
+    expected += [(number, None, 1, "B", None, None, None) for number in (6, 7)]
+    assert_same_rows(oversight.inspection_history(spark, folder).drop("ccn"), expected)
+
+
+def test_match_lost_keys(spark, folder_of):
+    known = [("1", "Élan Care", "AA"), ("1", "Elan Cars", "AA"), ("2", "Oak Hill", "aa "), ("3", "Oak Mill", "AA")]
+    known += [(None, "Nameless", "AA"), ("4", "?", "AA"), ("5", "Ab", "AA")]
+    expected = [
+        (None, "elan-care!", "AA", 0, 1, "000001"),
+        ("000009", "Elan Car", "AA", 1, 1, "000001"),
+        ("000009", "Oak Pill", " aa", 1, 2, None),
+        (None, "Oak Hillside", "AA", None, 0, None),
+        (None, "Oak Hill", "BB", None, 0, None),
+        (None, "Nameless", "AA", None, 0, None),
+        (None, "--", "AA", None, 0, None),
+        (None, None, None, None, 0, None),
+    ]
+    results = [("000002", "Oak Hill", "AA"), ("9", "Elan Car", "AA"), *(row[:3] for row in expected)]
+    columns = "ccn provider_name state"
+    folder = folder_of(provider_info=(columns, *known), facility_performance=(columns, *results))
+    assert_same_rows(oversight.match_lost_keys(spark, folder), expected)
+
+
+def test_a_week_shows_what_had_arrived_and_is_replaced_alone(spark, folder_of, tmp_path):
+    sunday, monday, second_week = datetime(2024, 1, 7, 23, 59), datetime(2024, 1, 8), date(2024, 1, 8)
+    updates = [("1", FEB, 1, "aa", 3.0, sunday), ("1", JAN, 2, "BB", 9.0, monday), ("2", JAN, 3, "AA", 5.0, monday)]
+    folder = folder_of(
+        provider_releases=("ccn release_date update_id state nurse_hours arrived_at", *updates),
+        penalties=("state fine_amount arrived_at", ("AA", 7.0, sunday), ("AA", 7.0, monday)),
+        health_citations=("state arrived_at", (None, monday)),
+    )
+    feeds, output = read_datasets(spark, folder, "provider_releases", "penalties", "health_citations"), tmp_path / "out"
+    first = (JAN, "AA", 1, 3.0, 1, 0, 7.0)
+    for weeks, adequate_hours, n_below in (None, 4.1, 1), ([second_week], 1.0, 0):
+        weekly.publish_weeks(weekly.weekly_figures(*feeds, weeks, adequate_hours), str(output))
+        second = [(second_week, "AA", 2, 4.0, n_below, 0, 0.0), (second_week, None, 0, None, 0, 1, 0.0)]
+        assert_same_rows(weekly.read_weeks(spark, str(output)), [first, *second])
+    assert_same_rows(spark.read.parquet(str(output / f"week_start={JAN}")), [first[1:]])
+
+
+def test_invalid_rows_are_set_aside_unaltered_by_the_callers_rules(spark, tmp_path):
+    rows = [("1", "AA", NAN, -1), ("1", None, 5.0, 1), (None, "AA\n", -0.1, 1), ("2", "AA", 5.1, 1)]
+    frame = local_frame(spark, rows, "ccn string, state string, stars double, a_id int")
+    store = Store(spark, str(tmp_path))
+    rules = RowRules(references={"closed": Reference("ccn", frame.limit(1))}, upper_limits={"stars": 5})
+    counts = set_aside_invalid_rows({"ratings": frame}, rules, store).drop("table_name")
+    assert_same_rows(counts, [("accepted", 2), ("bad_state,missing_key,negative", 1), ("closed,too_large", 1)])
+    written = store.table("ratings").read().union(store.quarantine("ratings").read().drop("outcome"))
+    assert written.count() == 4 and frame.exceptAll(written).isEmpty()
+
+
+def test_an_analysts_result_is_read_back_in_its_order(spread_spark, sample_dir):
+    values = [row.correlation for row in reports.run_user_sql(spread_spark, sample_dir).collect()]
+    assert None in values and values == sorted(values, key=lambda value: (value is None, value))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.facility import ADEQUATE_HOURS, is_harm, keyed, padded_ccn
@@ -11,6 +11,7 @@ from wardlake.metrics.history import final_rows
 from wardlake.operators.joins import salted_join
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.sources.datasets import without_arrival
+from wardlake.sources.scratch import Scratch
 
 _HALF_A_CENT = 0.005
 
@@ -73,6 +74,46 @@ def with_published_staffing(citations: DataFrame, releases: DataFrame) -> DataFr
     )
 
 
+def inspections_in_sequence(citations: DataFrame) -> DataFrame:
+    """One row per inspection of a facility, set against the dated one before it: by date, then by ``survey_id``.
+
+    An inspection finds its forerunner among those of its own day, or else takes the last one of an earlier day.
+    So no window holds more of a facility than one day's inspections, or one inspection per day.
+    """
+    severity = F.when(F.col("severity").rlike(r"\A[B-Lb-l]\z"), F.upper("severity"))
+    inspections = Scratch(citations.sparkSession).keep(
+        without_arrival(citations)
+        .dropna(subset=["ccn", "survey_id"])
+        .distinct()
+        .groupBy("ccn", "survey_id")
+        .agg(
+            F.min("survey_date").alias("survey_date"),
+            F.count("*").alias("n_citations"),
+            F.max(severity).alias("worst_severity"),
+            # The list of rules bounds the set, however many citations an inspection has.
+            F.collect_set("tag_code").alias("tags"),
+        )
+    )
+    day, summary = ["ccn", "survey_date"], F.struct("survey_id", "survey_date", "tags")
+    days = (
+        inspections.dropna(subset="survey_date")
+        .groupBy(*day)
+        .agg(F.max_by(summary, "survey_id").alias("last"))
+        .select(*day, F.lag("last").over(Window.partitionBy("ccn").orderBy("survey_date")).alias("day_before"))
+    )
+    same_day = F.lag(F.when(F.isnotnull("survey_date"), summary)).over(Window.partitionBy(*day).orderBy("survey_id"))
+    return (
+        inspections.join(days, day, "left")
+        .withColumn("previous", F.coalesce(same_day, "day_before"))
+        .selectExpr(
+            *inspections.drop("tags").columns,
+            "previous.survey_id AS prev_survey_id",
+            "datediff(survey_date, previous.survey_date) AS days_since_prev",
+            "bigint(array_size(array_intersect(tags, previous.tags))) AS n_repeat_tags",
+        )
+    )
+
+
 def reconcile_fines(providers: DataFrame, penalties: DataFrame) -> DataFrame:
     """Per facility of either table: its greatest reported total, its itemized sum, and how they compare."""
     reported = keyed(providers).groupBy("ccn").agg(F.max("fines_usd").alias("reported_usd"), F.lit(True).alias("known"))

@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.columns import labelled_union
+from wardlake.functions.facility import padded_ccn
 from wardlake.functions.numbers import count_label
 from wardlake.ingest.inventory import compression_report, describe_contents
 from wardlake.ingest.load import LoadOptions
 from wardlake.ingest.parsed import clean_and_store
+from wardlake.ingest.rules import Reference, RowRules, set_aside_invalid_rows
 from wardlake.plans.workspace import Workspace
 from wardlake.session import local_frame
 from wardlake.sources.catalog import crawl_store, describe_tables, private_database
-from wardlake.sources.datasets import FACILITY_DATASETS, read_dataset, without_arrival
+from wardlake.sources.datasets import FACILITY_DATASETS, read_dataset, read_unaltered, without_arrival
 from wardlake.sources.loaded import PROVIDER_TABLE, VACCINATION_TABLE, read_loaded
 from wardlake.sources.scratch import run_folder
 from wardlake.sources.store import Store
 
+CHECKED_DATASETS = ("provider_info", "facility_performance", "quality_measures", "penalties", "health_citations")
+
 
 def ingest_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all listed files into a new store, and return control totals to reconcile it by.
@@ -94,6 +98,19 @@ def clean_and_store_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_and_store(deliveries, Store(spark, run_folder(spark, "cleaned")))
 
 
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split five datasets into valid rows and quarantined ones; returns the rows written for each outcome.
+
+    A row needs the key of a known facility, and any state, rule, percentage or other number in it must be possible.
+    """
+    datasets = {name: read_unaltered(spark, data_dir, name) for name in CHECKED_DATASETS}
+    references = {
+        "unknown_facility": Reference("ccn", datasets["provider_info"], padded_ccn),
+        "unknown_tag": Reference("tag_code", read_dataset(spark, data_dir, "citation_tags")),
+    }
+    return set_aside_invalid_rows(datasets, RowRules(references=references), Store(spark, run_folder(spark, "checked")))
+
+
 def archive_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an uncleaned copy of every parsed dataset as Snappy Parquet, and report the rows read back."""
     store = Store(spark, run_folder(spark, "archive"))

@@ -1,6 +1,7 @@
 """The reports of the ``loads`` that start from parsed datasets, stated in DuckDB SQL."""
 
-from wardlake.plans.common_sql import rows_of, types_of, union_all
+from wardlake.plans.common_sql import PADDED, rows_of, types_of, union_all
+from wardlake.plans.loads import CHECKED_DATASETS
 from wardlake.plans.quality_sql import capped, filled
 from wardlake.sources.datasets import FACILITY_DATASETS
 
@@ -25,3 +26,25 @@ ARCHIVE_DATASETS = union_all(
         for table in FACILITY_DATASETS
     ]
 )
+
+
+def _outcome_counts(table: str) -> str:
+    types = types_of(table, ["chain_id", "survey_id"])
+    numbers = [name for name, kind in types.items() if kind in ("bigint", "double")]
+    percentages = numbers if table == "quality_measures" else [name for name in numbers if name == "turnover_pct"]
+    too_large = [f"{name} > 100" for name in percentages] + [f"{name} > 1" for name in numbers if "_rate" in name]
+    unknown = "{0} IS NOT NULL AND {0} NOT IN (SELECT {0} FROM {1} WHERE {0} IS NOT NULL)"
+    rules = {
+        "bad_state": "NOT regexp_full_match(state, '[A-Z][A-Z]')",
+        "missing_key": "ccn IS NULL",
+        "negative": f"least({', '.join(numbers)}) < 0",
+        "too_large": " OR ".join(too_large) or "false",
+        "unknown_facility": unknown.format(PADDED, "provider_info"),
+        "unknown_tag": unknown.format("tag_code", "citation_tags") if "tag_code" in types else "false",
+    }
+    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in rules.items())
+    outcomes = f"SELECT coalesce(nullif(concat_ws(',', {broken}), ''), 'accepted') AS outcome FROM {rows_of(table)}"
+    return f"SELECT '{table}' AS table_name, outcome, count(*) AS n_rows FROM ({outcomes}) GROUP BY outcome"
+
+
+QUARANTINE_INVALID_ROWS = union_all([_outcome_counts(table) for table in CHECKED_DATASETS])

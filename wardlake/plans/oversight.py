@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.functions.columns import labelled_union
-from wardlake.metrics import care, compliance, facilities, integrity, ownership, risk, workforce
+from wardlake.metrics import care, compliance, facilities, integrity, matching, ownership, risk, workforce
 from wardlake.sources.datasets import EVENT_DATES, FACT_DATASETS, read_dataset, read_datasets
 
 
@@ -79,6 +79,14 @@ def staffing_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return compliance.with_published_staffing(citations.select("ccn", "survey_id", "survey_date", "tag_code"), releases)
 
 
+def inspection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's inspections: their citations, worst severity, and the rules broken again since the one before.
+
+    A citation that was delivered twice counts once. A first or undated inspection has nothing to be set against.
+    """
+    return compliance.inspections_in_sequence(read_dataset(spark, data_dir, "health_citations"))
+
+
 def inspection_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work list for inspectors: the high-risk facilities, numbered by their citations for harm.
 
@@ -115,6 +123,15 @@ def join_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.key_coverage(read_dataset(spark, data_dir, "provider_info"), facts)
 
 
+def match_lost_keys(spark: SparkSession, data_dir: str, max_edits: int = matching.MAX_EDITS) -> DataFrame:
+    """The likely facility behind each readmission result whose certification number is missing or unknown.
+
+    It is the one of the same state whose name is closest, ignoring case, accents and punctuation. A tie matches none.
+    """
+    tables = read_datasets(spark, data_dir, "facility_performance", "provider_info")
+    return matching.closest_facilities(*tables, max_edits)
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the rows of each feed and quarter took to arrive, which tells when a report can be called final."""
     delays = {

@@ -15,6 +15,7 @@ from wardlake.plans.common_sql import (
     padded,
     pearson,
     percentage,
+    rows_of,
     types_of,
     union_all,
 )
@@ -145,3 +146,23 @@ FROM (
     SELECT ccn, provider_name, state FROM {padded(PERFORMANCE)}
     EXCEPT SELECT ccn, provider_name, state FROM {padded(PROVIDERS)})
 JOIN {_per_facility("provider_info", "min(provider_name) AS listed_name, min(state) AS listed_state")} USING (ccn)"""
+
+INSPECTION_HISTORY = f"""
+WITH cited AS (
+    SELECT DISTINCT * FROM {rows_of("health_citations", ["arrived_at"])}
+    WHERE ccn IS NOT NULL AND survey_id IS NOT NULL),
+inspections AS (
+    SELECT ccn, survey_id, min(survey_date) AS survey_date, count(*) AS n_citations,
+           max(upper(severity)) FILTER (regexp_full_match(severity, '[B-Lb-l]')) AS worst_severity
+    FROM cited GROUP BY ALL),
+steps AS (
+    SELECT ccn, survey_id, lag(survey_id) OVER own AS prev_survey_id,
+           (survey_date - lag(survey_date) OVER own)::INTEGER AS days_since_prev
+    FROM inspections WHERE survey_date IS NOT NULL WINDOW own AS (PARTITION BY ccn ORDER BY survey_date, survey_id)),
+repeats AS (
+    SELECT steps.*, count(DISTINCT earlier.tag_code) AS n_repeat_tags
+    FROM steps JOIN cited later USING (ccn, survey_id)
+    LEFT JOIN cited earlier
+      ON earlier.ccn = steps.ccn AND earlier.survey_id = prev_survey_id AND earlier.tag_code = later.tag_code
+    WHERE prev_survey_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM inspections LEFT JOIN repeats USING (ccn, survey_id)"""

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 from wardlake.functions.names import with_published_names
 from wardlake.operators.merge import union_aligned
 from wardlake.plans.workspace import Workspace
+from wardlake.reporting import weekly
 from wardlake.reporting.dashboard import as_measures, read_sources, refresh_dashboard, state_figures
-from wardlake.reporting.sql_script import metrics_script, run_script
+from wardlake.reporting.sql_script import metrics_script, run_query, run_script
 from wardlake.session import child_session, local_frame
 from wardlake.sources.catalog import crawl_store, private_database, register_table
-from wardlake.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from wardlake.sources.datasets import SCHEMAS, dataset_path, read_dataset, read_datasets
 from wardlake.sources.filesystem import FileSystem, escape_glob, join_path
 from wardlake.sources.loaded import PERFORMANCE_TABLE, PROVIDER_TABLE, loaded_schema
 from wardlake.sources.scratch import run_folder
@@ -34,6 +35,22 @@ _OVERCROWDING = """
     GROUP BY state
 """
 
+_FINES_RANKING = """
+    SELECT state, provider_type, max_fines,
+           CAST(rank() OVER (ORDER BY max_fines) AS BIGINT) AS rank_unstated,
+           CAST(rank() OVER (ORDER BY max_fines ASC) AS BIGINT) AS rank_ascending,
+           CAST(rank() OVER (ORDER BY max_fines DESC) AS BIGINT) AS rank_descending,
+           round(r + sign(r) * 1e-9, 4) AS correlation
+    FROM (
+        SELECT "state" AS state, "provider type" AS provider_type, max("total amount of fines in dollars") AS max_fines,
+               CORR("reported total nurse staffing hours per resident per day",
+                    round(abs("number of certified beds" - "average number of residents per day"))) AS r
+        FROM provider_parquet
+        GROUP BY 1, 2
+    )
+    ORDER BY correlation
+"""
+
 
 def metrics_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the script of standard metrics, save each result, and return them all as one long table."""
@@ -50,6 +67,29 @@ def overcrowding_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_on_named_tables(spark, data_dir, _OVERCROWDING)["overcrowding"]
 
 
+def run_user_sql(spark: SparkSession, data_dir: str, statement: str = _FINES_RANKING) -> DataFrame:
+    """Run an analyst's statement on the provider table under its published column names, and save the result.
+
+    The default one ranks each state's provider types by their greatest fine, and correlates staffing with empty beds.
+    """
+    store = Store(spark, run_folder(spark, "sql"))
+    store.table(PROVIDER_TABLE).replace(with_published_names(read_dataset(spark, data_dir, "provider_info")))
+    with private_database(spark) as database:
+        crawl_store(store, database)
+        return run_query(spark, statement, database, join_path(store.root, "result"))
+
+
+def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every week's report on each state's staffing, new citations and new fines, from what had arrived by then.
+
+    A row that comes late counts from the week in which it arrives, so a published week never changes.
+    """
+    output = join_path(run_folder(spark, "weekly"), "reports")
+    feeds = read_datasets(spark, data_dir, "provider_releases", "penalties", "health_citations")
+    weekly.publish_weeks(weekly.weekly_figures(*feeds), output)
+    return weekly.read_weeks(spark, output)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all the dashboard's panels from the parsed datasets, and return every number they show."""
     root = FileSystem(spark, data_dir).qualify(data_dir)

@@ -230,18 +230,17 @@ class Store:
         self.spark, self.root, self.prefix = spark, root, prefix
 
     def table(self, name: str) -> StoredTable:
-        """The table of that name. Names come from files, so they are escaped to stay one folder."""
-        folder = quote(name, safe=" ()").replace(".", "%2E")
-        return StoredTable(self.spark, join_path(self.root, self.prefix + folder))
+        """The table of that name."""
+        return StoredTable(self.spark, join_path(self.root, self.prefix + _folder_name(name)))
 
     def replace_tables(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace one table per frame, side by side, and return the tables as read back."""
         run_concurrently(self.spark, lambda name: self.table(name).replace(frames[name]), frames)
         return {name: self.table(name).read() for name in frames}
 
-    def quarantine(self) -> StoredTable:
-        """Where records that cannot be parsed are set aside."""
-        return StoredTable(self.spark, join_path(self.root, "quarantine", "bad_records"))
+    def quarantine(self, name: str = "bad_records") -> StoredTable:
+        """Where records that cannot be parsed are set aside, or else the invalid rows of the table ``name``."""
+        return StoredTable(self.spark, join_path(self.root, "quarantine", _folder_name(name)))
 
     def table_names(self) -> list[str]:
         """The tables that exist, found from the stored folders."""
@@ -254,3 +253,8 @@ class Store:
             if entry.is_folder and entry.name.startswith(stem) and files.exists(join_path(entry.path, _VERSIONS))
         ]
         return [name for name in names if self.table(name).version().number]
+
+
+def _folder_name(table: str) -> str:
+    """Names come from files, so they are escaped to stay one folder."""
+    return quote(table, safe=" ()").replace(".", "%2E")
