@@ -53,6 +53,7 @@ def test_odd_rows_and_near_copies(spark):
     least = brute_force.least_reachable_ids([row.doc_id for row in rows], brute_force.hamming_links(fingerprints, 2))
     assert [row.component_id for row in rows] == least
     assert all(row.is_first == (row.doc_id == row.component_id) for row in rows)
+    assert [row.n_alike for row in rows if row.doc_id in (3, 4)].count(3) == 3
     assert len({row.fingerprint for row in rows if row.component_id == 100}) > 1
 
 

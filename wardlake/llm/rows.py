@@ -71,19 +71,21 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Mapping[str, Column],
-    columns: Callable[[Column], Mapping[str, Column]],
+    columns: Callable[[Column], Mapping[str, Column]] | None = None,
     join: Join = _left_join,
 ) -> DataFrame:
     """Add ``columns(found)`` to ``rows``; ``found`` is the matching row of ``table`` as a struct, or null.
 
     ``keys`` gives, for each key column of ``table``, the expression over ``rows`` that must equal it.
+    By default the columns added are all others of ``table``.
     """
     names = {key: unused_name(rows, f"key_{key}") for key in keys}
     found = unused_name(rows, "found")
-    values = F.struct(*(name for name in table.columns if name not in keys)).alias(found)
+    others = [name for name in table.columns if name not in keys]
     joined = join(
         rows.withColumns({names[key]: value for key, value in keys.items()}),
-        table.select(*(F.col(key).alias(name) for key, name in names.items()), values),
+        table.select(*(F.col(key).alias(name) for key, name in names.items()), F.struct(*others).alias(found)),
         list(names.values()),
     )
-    return joined.withColumns(dict(columns(F.col(found)))).drop(found, *names.values())
+    added = columns(F.col(found)) if columns else {name: F.col(found)[name] for name in others}
+    return joined.withColumns(dict(added)).drop(found, *names.values())

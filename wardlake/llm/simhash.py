@@ -57,26 +57,27 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``radius`` bits, and a component's id is the least one that links
     lead to; it is null if all are null. Texts without words share the fingerprint 0, and so a component. Rows
-    that repeat the id and text of the first one are first too.
+    with the same id and text get the same results, so all may be first; ``n_alike`` says how many they are.
     """
     key = identity(id_column, text_column)
-    named_key = [value.alias(name) for name, value in key.items()]
-    hashed = fingerprint(text_of(text_column), shingle_words).alias("node")
+    hashed = docs.select(*key.values(), column(id_column), fingerprint(text_of(text_column), shingle_words))
+    hashed = hashed.toDF(*key, "doc_id", "node")
     with Scratch(docs.sparkSession) as work:
-        members = work.keep(docs.select(*named_key, column(id_column).alias("doc_id"), hashed).distinct())
+        members = work.keep(hashed.groupBy(*hashed.columns).count())
         nodes, n_nodes = work.keep_counted(members.groupBy("node").agg(F.expr("min(struct(id, tie, doc_id)) AS first")))
         groups = first_of_groups(nodes, hamming_links(nodes.select("node"), n_nodes, radius, work))
         firsts = work.keep(nodes.join(groups, "node", "left").selectExpr("node", "nvl(group_first, first) AS first"))
         results = Scratch(docs.sparkSession).keep(
             salted_join(members, firsts, ["node"], spread_by=["tie"]).selectExpr(
-                "id", "tie", "node", "first.doc_id AS least_id", "first.id = id AND first.tie = tie AS is_first"
+                "id",
+                "tie",
+                "node AS fingerprint",
+                "first.doc_id AS component_id",
+                "first.id = id AND first.tie = tie AS is_first",
+                "count AS n_alike",
             )
         )
-
-    def columns(result: Column) -> dict[str, Column]:
-        return {"fingerprint": result.node, "component_id": result.least_id, "is_first": result.is_first}
-
-    return look_up(docs, results, key, columns)
+    return look_up(docs, results, key)
 
 
 def hamming_links(

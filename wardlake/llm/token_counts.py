@@ -65,7 +65,7 @@ def count_tokens(
     counts, n_counts = _spliced_counts(long_texts, counter, chunk_chars, overlap_chars)
     in_one_chunk = arrays.over_texts(lambda texts: counter().count(texts), "bigint", text)
     join = partial(lookup_join, is_small=n_counts <= _MAX_BROADCAST_COUNTS)
-    spliced = look_up(docs.where(is_long), counts, {"digest": digest}, lambda found: {"n_tokens": found.n_tokens}, join)
+    spliced = look_up(docs.where(is_long), counts, {"digest": digest}, join=join)
     return docs.where(~is_long).withColumn("n_tokens", in_one_chunk).union(spliced)
 
 
