@@ -26,7 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row of each SimHash group: that with the least id, and of its repeats the least row."""
     firsts = simhash.near_duplicate_groups(docs.select(*DOCUMENT_COLUMNS)).where("is_first")
     rest = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
-    return firsts.groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*")
+    repeated = firsts.where("n_alike > 1").groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*")
+    return firsts.where("n_alike = 1").select(*DOCUMENT_COLUMNS).union(repeated)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
