@@ -125,7 +125,6 @@ def _evaluate(points: DataFrame, grids: DataFrame | None, groups: DataFrame, is_
             F.expr("array(sum(near), sum(near * d), sum(near * dd)) AS near_curvature"),
             F.expr("array(sum(far), sum(far * d), sum(far * dd)) AS far_curvature"),
         )
-        .collect()
     )
 
 
