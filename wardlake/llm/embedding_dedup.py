@@ -93,18 +93,27 @@ def _digest(*values: Column) -> Column:
 
 
 def _seats(nodes: DataFrame, hashing: LatticeHash, slice_vectors: int, work: Scratch) -> tuple[DataFrame, int]:
-    """A row for each node and each tile ``(cell, low, high)`` that its ``slice`` is part of; and their number."""
+    """A row for each node and each tile ``(cell, low, high)`` that its ``slice`` is part of; and their number.
+
+    In a crowded cell the guests, which only probe it, get the last slices, and those are not paired with each other.
+    """
     visits = nodes.select("node", F.posexplode("cells").alias("turn", "cell"))
+    visits = visits.withColumn("is_guest", F.col("turn") % (1 + hashing.n_probes) > 0)
     shared, n_seats = work.keep_summed(
         visits.groupBy("cell")
-        .agg(F.count("*").alias("n"), F.bool_or(F.col("turn") % (1 + hashing.n_probes) == 0).alias("is_home"))
-        .where("n > 1 AND is_home")
-        .select("cell", "n", F.ceil(F.col("n") / slice_vectors).alias("n_slices")),
-        F.expr("n * n_slices"),
+        .agg(F.count("*").alias("n"), F.count_if("is_guest").alias("n_guests"))
+        .where("n > greatest(n_guests, 1)")
+        .selectExpr("cell", "n", f"if(n > {slice_vectors}, n_guests, 0) AS n_apart")
+        .withColumn("home_slices", F.expr(f"ceil((n - n_apart) / {slice_vectors})"))
+        .withColumn("guest_slices", F.expr(f"ceil(n_apart / {slice_vectors})")),
+        F.expr("n * home_slices + (n - n_apart) * guest_slices"),
     )
+    own = "if(is_apart, home_slices + pmod(xxhash64(node), guest_slices), pmod(xxhash64(node), home_slices))"
+    others = "sequence(0, home_slices + if(is_apart, 0, guest_slices) - 1)"
     seats = (
         salted_join(visits, shared, ["cell"], spread_by=["node"])
-        .selectExpr("*", "pmod(xxhash64(node), n_slices) AS slice", "explode(sequence(0, n_slices - 1)) AS other")
+        .withColumn("is_apart", F.expr("is_guest AND guest_slices > 0"))
+        .selectExpr("node", "cell", f"{own} AS slice", f"explode({others}) AS other")
         .selectExpr("node", "cell", "slice", "least(slice, other) AS low", "greatest(slice, other) AS high")
     )
     return work.keep(seats), n_seats
