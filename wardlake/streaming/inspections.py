@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.functions.facility import LATE_AFTER_DAYS, days_to_arrive, is_harm, state_code
 from wardlake.metrics.compliance import with_category
-from wardlake.operators.merge import upsert_latest
+from wardlake.operators.merge import latest_rows
 from wardlake.sources.store import StoredTable
 from wardlake.streaming.runner import AVAILABLE_NOW, Trigger, append_once, distinct_stream, start_stream
 
@@ -23,7 +23,10 @@ _DAYS_PER_BUCKET = 30
 def count_citations_weekly(
     citations: DataFrame, tags: DataFrame, report_table: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep a table of citation counts per week, state and rule category; a late row updates its own week."""
+    """Keep a table of citation counts per week, state and rule category; a late row updates its own week.
+
+    The calendar and the lists of states and rules bound the table, so each batch rewrites it for its readers.
+    """
     keys = ["week_start", "state", "category"]
     monday = F.date_sub("survey_date", F.weekday("survey_date"))
     is_late = days_to_arrive("survey_date") > LATE_AFTER_DAYS
@@ -40,7 +43,9 @@ def count_citations_weekly(
 
     def update_report(changed: DataFrame, _batch_id: int) -> None:
         # Counts only grow, so the greater is the newer, and repeating a batch does no harm.
-        upsert_latest(StoredTable(changed.sparkSession, report_table), changed, keys, ["n_citations"])
+        report = StoredTable(changed.sparkSession, report_table)
+        report.replace(latest_rows(report.read(WEEKLY_SCHEMA).unionByName(changed), keys, ["n_citations"]))
+        report.expire()
 
     return start_stream(counts, update_report, checkpoint, trigger, "update")
 
