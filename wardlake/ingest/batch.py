@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.columns import quoted
 from wardlake.ingest.profile import ColumnProfile, FileProfile
-from wardlake.operators.cleaning import Rules, clean
+from wardlake.operators.cleaning import Cleaning, Rules, clean
 from wardlake.operators.merge import union_aligned
 from wardlake.operators.shape import Shape
 from wardlake.session import run_concurrently
@@ -44,12 +44,15 @@ class CleanedBatch:
     def __init__(self, records: DataFrame, profiles: Sequence[FileProfile], rules: Rules, scratch: Scratch):
         groups = group_by_width(profiles)
         self._group_of = {profile.delivery.file_id: index for index, group in enumerate(groups) for profile in group}
-        self._frames = run_concurrently(
+        cleanings = run_concurrently(
             records.sparkSession, lambda group: _clean_in_slots(records, group, rules, scratch), groups
         )
+        self._rows = [cleaning.rows for cleaning in cleanings]
+        self._distinct_rows = [cleaning.distinct_rows for cleaning in cleanings]
 
     def rows_of(self, profiles: Sequence[FileProfile]) -> DataFrame:
-        """The cleaned rows of some of the files, under the files' own column names."""
+        """The cleaned rows of some of the files, under their own column names. Those of one file are distinct."""
+        frames = self._distinct_rows if len(profiles) == 1 else self._rows
         alike: dict[tuple[int, tuple[str, ...]], list[int]] = {}
         for profile in profiles:
             file_id = profile.delivery.file_id
@@ -57,7 +60,7 @@ class CleanedBatch:
             alike.setdefault((self._group_of[file_id], layout), []).append(file_id)
         return union_aligned(
             *(
-                self._frames[group].where(F.col("file_id").isin(file_ids)).selectExpr(*layout)
+                frames[group].where(F.col("file_id").isin(file_ids)).selectExpr(*layout)
                 for (group, layout), file_ids in alike.items()
             )
         )
@@ -79,7 +82,7 @@ def _fits(profile: FileProfile, width: int) -> bool:
     return width <= own * _MAX_WIDENING or profile.n_rows * (width - own) <= _FEW_CELLS
 
 
-def _clean_in_slots(records: DataFrame, profiles: Sequence[FileProfile], rules: Rules, scratch: Scratch) -> DataFrame:
+def _clean_in_slots(records: DataFrame, profiles: Sequence[FileProfile], rules: Rules, scratch: Scratch) -> Cleaning:
     own_slots = {profile.delivery.file_id: list(_slots_of(profile)) for profile in profiles}
     slots = sorted({slot for own in own_slots.values() for slot in own})
     positions = {
@@ -95,7 +98,7 @@ def _clean_in_slots(records: DataFrame, profiles: Sequence[FileProfile], rules:
         .selectExpr("file_id", *values)
     )
     per_file_rules = replace(rules, by=["file_id"], protect=[slot for slot in slots if slot.startswith("key_")])
-    return clean(slotted, per_file_rules, _shape_of(profiles), scratch).rows
+    return clean(slotted, per_file_rules, _shape_of(profiles), scratch)
 
 
 def _shape_of(profiles: Sequence[FileProfile]) -> Shape:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.columns import numeric_columns, quoted, union_all
+from wardlake.functions.columns import constant, numeric_columns, quoted, union_all
 from wardlake.functions.names import KEY_COLUMN
-from wardlake.session import local_frame
+from wardlake.session import local_frame, run_concurrently
 from wardlake.sources.landing import FILE_MARK, Delivery
 from wardlake.sources.store import Store
 
@@ -20,21 +20,23 @@ _COMPRESSION_SCHEMA = "table_name string, n_files bigint, csv_bytes bigint, parq
 
 def describe_contents(store: Store) -> DataFrame:
     """Per table and column: the table's ``n_rows``, the column's ``n_null`` and, if numeric, its ``total``."""
-    parts = [local_frame(store.spark, [], _CONTENTS_SCHEMA)]
-    for name in store.table_names():
+
+    def describe(name: str) -> DataFrame:
         table = store.table(name).read()
         totals = {column: f"sum({quoted(column)})" for column in numeric_columns(table)}
         figures = ", ".join(
             f"struct(count({quoted(column)}) AS n_present, CAST({totals.get(column, 'NULL')} AS double) AS total)"
             for column in table.columns
         )
-        parts.append(
+        by_column = F.map_from_arrays(constant(table.columns, "array<string>"), "figures")
+        return (
             table.selectExpr("count(*) AS n_rows", f"array({figures}) AS figures")
-            .select("n_rows", F.explode(F.map_from_arrays(F.lit(table.columns), "figures")).alias("column_name", "of"))
-            .selectExpr("column_name", "n_rows", "n_rows - of.n_present AS n_null", "of.total")
-            .withColumn("table_name", F.lit(name))
+            .select(F.lit(name).alias("table_name"), "n_rows", F.explode(by_column).alias("column_name", "of"))
+            .selectExpr("table_name", "column_name", "n_rows", "n_rows - of.n_present AS n_null", "of.total")
         )
-    return union_all(parts)
+
+    parts = run_concurrently(store.spark, describe, store.table_names())
+    return union_all([local_frame(store.spark, [], _CONTENTS_SCHEMA), *parts])
 
 
 def describe_totals(store: Store, key_column: str = KEY_COLUMN) -> DataFrame:

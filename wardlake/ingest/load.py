@@ -118,7 +118,8 @@ def _load_batch(deliveries: Sequence[Delivery], store: Store, options: LoadOptio
         def merge_table(name: str) -> None:
             files = per_table[name]
             for commit in [[file] for file in files] if options.commit_each_file else [files]:
-                merge_distinct(store.table(name), cleaned.rows_of(commit), marks_of(file.delivery for file in commit))
+                marks = marks_of(file.delivery for file in commit)
+                merge_distinct(store.table(name), cleaned.rows_of(commit), marks, is_distinct=len(commit) == 1)
 
         run_concurrently(store.spark, merge_table, per_table)
     return profiles

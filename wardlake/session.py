@@ -24,6 +24,10 @@ SETTINGS = {
     # Recording a Python call site for each column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan for its UI, even a disabled one, each time that adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
+    # A class loader per session would have every session compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 CONCURRENT_JOBS = 8
@@ -59,6 +63,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
     Results keep the order of ``items``. The first failure is raised once all jobs have ended.
     """
+    if len(items := list(items)) < 2:
+        return [job(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

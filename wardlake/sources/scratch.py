@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.filesystem import FileSystem, OwnFolder, escape_glob, join_path, unique_name
 
+# For writes that nothing looks at before they have returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -48,7 +51,7 @@ class Scratch:
                 parent = join_path(shared_folder(self._spark), "wardlake")
                 self._folder = FileSystem(self._spark, parent).temporary_folder(parent, "scratch")
         path = join_path(self._folder.path, unique_name("frame"))
-        frame.write.options(**(write_options or {})).parquet(path)
+        frame.write.options(**NO_SUCCESS_FILE, **(write_options or {})).parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path))
 
     def keep_counted(self, frame: DataFrame) -> tuple[DataFrame, int]:

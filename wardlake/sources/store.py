@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.session import local_frame, run_concurrently
 from wardlake.sources.filesystem import Entry, FileSystem, OwnFolder, escape_glob, join_path, unique_name
+from wardlake.sources.scratch import NO_SUCCESS_FILE
 
 DEFAULT_PREFIX = "datasets/"
 SMALL_WRITE_BYTES = 1 << 30
@@ -27,6 +28,7 @@ SMALL_WRITE_BYTES = 1 << 30
 _VERSIONS = "_versions"
 _DATA = "data"
 _LAST_VERSION = 10**10 - 1
+_MOVES_PER_THREAD = 32
 
 # The folders of the writes that this process made, by path. No others are ever removed.
 _own_writes: dict[str, OwnFolder] = {}
@@ -159,7 +161,7 @@ class StoredTable:
         folder = self._files.new_folder(self._beside, f"{_DATA}-{_LAST_VERSION - previous.number}")
         _own_writes[folder.path] = folder
         written = Observation()
-        writer = frame.observe(written, F.count("*").alias("n_rows")).write.mode("append")
+        writer = frame.observe(written, F.count("*").alias("n_rows")).write.mode("append").options(**NO_SUCCESS_FILE)
         writer.option("mapreduce.output.basename", folder.name).parquet(folder.path, compression="snappy")
         return folder, written.get["n_rows"]
 
@@ -182,16 +184,23 @@ class StoredTable:
     def _move_files(self, version: Version) -> None:
         """Make the table's folder hold the files of ``version``. Doing so again changes nothing."""
         for write in version.superseded:
-            for file in self._files.matches(self.path, _file_pattern([write])):
-                self._files.make_folder(join_path(self._beside, write))
-                self._files.rename(file.path, join_path(self._beside, write, file.name))
+            self._move(write, self.path, join_path(self._beside, write))
         for folder in self._write_folders():
             if folder.name in version.writes:
-                for file in self._files.matches(folder.path, _file_pattern([folder.name])):
-                    self._files.rename(file.path, join_path(self.path, file.name))
+                self._move(folder.name, folder.path, self.path)
                 if folder.path in _own_writes:
                     _own_writes[folder.path].close()
 
+    def _move(self, write: str, source: str, target: str) -> None:
+        def move(some: Sequence[Entry]) -> None:
+            self._files.make_folder(target)
+            for file in some:
+                self._files.rename(file.path, join_path(target, file.name))
+
+        files = self._files.matches(source, _file_pattern([write]))
+        shares = [files[start : start + _MOVES_PER_THREAD] for start in range(0, len(files), _MOVES_PER_THREAD)]
+        run_concurrently(self.spark, move, shares)
+
     def _write_folders(self) -> list[Entry]:
         return self._files.matches(self._beside, f"{_DATA}-*")
 
