@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.facility import (
@@ -31,13 +31,18 @@ def utilization_by_provider(providers: DataFrame) -> DataFrame:
     )
 
 
-def utilization_by_state(providers: DataFrame) -> DataFrame:
-    """Mean residents, mean beds and the ratio of the unrounded means, per state as it is spelled."""
-    return providers.groupBy("state").agg(
+def utilization_figures() -> list[Column]:
+    """Aggregates of provider rows: mean residents, mean beds and the ratio of the unrounded means."""
+    return [
         round_half_away(F.avg("residents_per_day"), 2).alias("avg_residents"),
         round_half_away(F.avg("certified_beds"), 2).alias("avg_beds"),
         round_half_away(mean_utilization(), 3).alias("avg_bed_utilization_ratio"),
-    )
+    ]
+
+
+def utilization_by_state(providers: DataFrame) -> DataFrame:
+    """``utilization_figures`` per state as it is spelled."""
+    return providers.groupBy("state").agg(*utilization_figures())
 
 
 def national_utilization(by_state: DataFrame) -> DataFrame:

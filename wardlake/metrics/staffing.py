@@ -33,14 +33,13 @@ def risk_figures(low_hours: float = LOW_HOURS) -> list[Column]:
 
 def understaffed_with_fines(providers: DataFrame, by: str = "state", low_hours: float = LOW_HOURS) -> DataFrame:
     """The groups at risk, the most heavily fined first. Rows without hours don't count, nor do their fines."""
-    return (
-        providers.where(F.col("nurse_hours").isNotNull())
-        .groupBy(by)
-        .agg(*risk_figures(low_hours))
-        .where("at_risk")
-        .drop("at_risk")
-        .orderBy(F.desc("total_fines"), by)
-    )
+    reporting = providers.where(F.col("nurse_hours").isNotNull())
+    return groups_at_risk(reporting.groupBy(by).agg(*risk_figures(low_hours)), by)
+
+
+def groups_at_risk(figures: DataFrame, by: str = "state") -> DataFrame:
+    """Of groups with their ``risk_figures``, those at risk, the most heavily fined first."""
+    return figures.where("at_risk").drop("at_risk").orderBy(F.desc("total_fines"), by)
 
 
 def share_understaffed(providers: DataFrame, adequate_hours: float = ADEQUATE_HOURS) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from wardlake.functions.columns import union_all
 from wardlake.functions.facility import LOW_HOURS, mean_utilization
 from wardlake.functions.numbers import round_half_away
-from wardlake.metrics.occupancy import national_utilization, utilization_by_state
-from wardlake.metrics.readmission import correlation_by_state, extreme_states
-from wardlake.metrics.staffing import risk_figures, understaffed_with_fines
+from wardlake.metrics.occupancy import national_utilization, utilization_figures
+from wardlake.metrics.readmission import correlation_by_state, extreme_states, state_correlations
+from wardlake.metrics.staffing import groups_at_risk, risk_figures
 from wardlake.operators.joins import null_safe_join
+from wardlake.session import run_concurrently
 from wardlake.sources.catalog import qualified_name
 from wardlake.sources.loaded import PERFORMANCE_TABLE, PROVIDER_TABLE, as_expected
+from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import Store
 
 # Per panel, the measures that it shows and the columns that hold them.
@@ -57,15 +59,22 @@ def refresh_dashboard(
     """
     store = Store(spark, output, prefix="")
     providers, performance = read_sources(spark, database, provider_table, performance_table)
-    tabs = store.replace_tables(
-        {
-            "overview": utilization_by_state(providers),
-            "correlation": correlation_by_state(providers, performance),
-            "risk": understaffed_with_fines(providers),
-        }
-    )
-    summaries = {"tiles": national_utilization(tabs["overview"]), "extremes": extreme_states(tabs["correlation"])}
-    return tabs | store.replace_tables(summaries)
+
+    def provider_panels() -> dict[str, DataFrame]:
+        # One aggregation serves three panels. The risk panel leaves out the fines of rows without hours.
+        counted = providers.withColumn("fines_usd", F.when(F.col("nurse_hours").isNotNull(), F.col("fines_usd")))
+        figures = F.struct(*utilization_figures()).alias("overview"), F.struct(*risk_figures()).alias("risk")
+        with Scratch(spark) as scratch:
+            states = scratch.keep(counted.groupBy("state").agg(*figures))
+            overview, risk = states.select("state", "overview.*"), groups_at_risk(states.select("state", "risk.*"))
+            return store.replace_tables({"overview": overview, "tiles": national_utilization(overview), "risk": risk})
+
+    def correlation_panels() -> dict[str, DataFrame]:
+        tab = store.replace_tables({"correlation": correlation_by_state(providers, performance)})
+        return tab | store.replace_tables({"extremes": extreme_states(tab["correlation"])})
+
+    first, second = run_concurrently(spark, lambda panels: panels(), [provider_panels, correlation_panels])
+    return first | second
 
 
 def as_measures(panels: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,7 +92,7 @@ def state_figures(providers: DataFrame, performance: DataFrame, low_hours: float
     states = providers.groupBy("state").agg(
         round_half_away(mean_utilization(), 3).alias("bed_utilization"), *risk_figures(low_hours)
     )
-    correlations = correlation_by_state(providers, performance).select(
+    correlations = state_correlations(providers, performance).select(
         "state", F.col("correlation_staffing_readmission").alias("correlation")
     )
     return null_safe_join(states, correlations, ["state"], "left")
