@@ -95,12 +95,14 @@ def test_from_csv_files_to_reports_on_the_command_line(spark, tmp_path, capsys):
     assert "number of certified beds" in capsys.readouterr().out
     main(["sql", "--database", "care", "--output", output])
     main(["dashboard", "--database", "care", "--output", output])
+    main(["query", 'SELECT max("state") FROM provider_parquet', "--database", "care", "--output", f"{output}/own"])
 
     results = Store(spark, output, prefix="")
     assert_same_rows(results.table("staffing_hours").read(), [("ALPHA, INC.", 3.0), ("BETA", 3.5)])
     assert_same_rows(results.table("correlation").read(), [("AA", -1.0)])
     assert_same_rows(results.table("tiles").read(), [(80.0, "80.0%", 1)])
     assert_same_rows(results.table("risk").read(), [("AA", 3.25, 1500.0)])
+    assert_same_rows(results.table("own").read(), [("AA",)])
     assert spark.catalog.currentDatabase() == "default"
 
 

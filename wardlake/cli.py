@@ -28,7 +28,7 @@ from wardlake.plans import (
     streams,
 )
 from wardlake.reporting.dashboard import refresh_dashboard
-from wardlake.reporting.sql_script import metrics_script, run_script
+from wardlake.reporting.sql_script import metrics_script, run_query, run_script
 from wardlake.session import build_session, child_session
 from wardlake.sources.catalog import crawl_store, describe_tables
 from wardlake.sources.landing import list_deliveries
@@ -105,6 +105,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(run_script(session, args.script or metrics_script(), args.output))
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one SQL statement, and save its result."""
+    _crawl_if_asked(spark, args)
+    run_query(spark, args.statement, args.database, args.output).show()
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the tables behind the dashboard."""
     _crawl_if_asked(spark, args)
@@ -157,26 +163,27 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load, watch, validate = map(command, (_load, _watch, _validate))
-    crawl, compact, sql, dashboard = map(command, (_crawl, _compact, _sql, _dashboard))
+    crawl, compact, sql, query, dashboard = map(command, (_crawl, _compact, _sql, _query, _dashboard))
     for each in (load, watch, validate):
         each.add_argument("--landing", required=True, help="folder of CSV files")
         each.add_argument("--registry", type=_registry, help="JSON file that maps file names to table names")
         each.add_argument("--key-columns", nargs="*", type=str.lower, default=[KEY_COLUMN], help="identifier headers")
     for each in (load, watch, validate, crawl, compact):
         each.add_argument("--store", required=True, help="root of the stored tables")
-    for each in (sql, dashboard):
+    for each in (sql, query, dashboard):
         each.add_argument("--store", help="register this store's tables first; needed without a metastore")
         each.add_argument("--output", required=True, help="folder for the result tables")
-    for each in (load, watch, validate, crawl, compact, sql, dashboard):
+    for each in (load, watch, validate, crawl, compact, sql, query, dashboard):
         each.add_argument("--prefix", default=DEFAULT_PREFIX, help="what precedes a table's name in the store")
     for each in (load, watch):
         each.add_argument("--skip-zero-iqr", action="store_true", help="don't cap a column whose quartiles are equal")
         each.add_argument("--rank-error", type=float, help="use approximate quantiles with this error, such as 0.001")
-    for each in (crawl, sql, dashboard):
+    for each in (crawl, sql, query, dashboard):
         each.add_argument("--database", required=True, help="catalog database of the tables")
     watch.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
     sql.add_argument("--script", type=_file_text, help="file of SQL statements")
+    query.add_argument("statement", help="SQL text")
     dashboard.add_argument("--provider-table", default=PROVIDER_TABLE)
     dashboard.add_argument("--performance-table", default=PERFORMANCE_TABLE)
 
