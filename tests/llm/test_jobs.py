@@ -14,6 +14,7 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import TOKENIZERS, library_ids, tokenizer_path
 from wardlake.llm import jobs, language_model
+from wardlake.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +108,8 @@ def test_simhash_near_dedup(spark, sample_dir, docs):
     least = brute_force.least_reachable_ids(docs["doc_id"], brute_force.hamming_links(fingerprints, 2))
     expected = zip(docs["doc_id"], (f"{value:016x}" for value in fingerprints), least, strict=True)
     assert_same_rows(jobs.simhash_near_dedup(spark, sample_dir), expected)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, docs, tmp_path):
+    main(["bpe_round_trip", "--data", sample_dir, "--output", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows == len(docs["doc_id"])

@@ -104,3 +104,16 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _n_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes")
+
+
+JOBS = (
+    language_predictions,
+    simhash_near_dedup,
+    embedding_near_dedup,
+    suffix_array_dedup,
+    bloom_lm_scores,
+    entropy_balanced_mix,
+    bpe_round_trip,
+    token_counts,
+    token_plane_files,
+)
