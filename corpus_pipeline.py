@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of ``sf_dir``. They hand over through the shared folder."""
     docs, written = read_table(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
-        with written:
-            written = Scratch(spark)
-            docs = written.keep(stage(spark, docs, sf_dir))
+        earlier, written = written, Scratch(spark)
+        docs = written.keep(stage(spark, docs, sf_dir))
+        earlier.close()
     return docs
