@@ -46,6 +46,7 @@ def test_entropy_balanced_mix(spark, sample_dir, docs):
     targets = brute_force.targets(sizes)
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     assert all(abs(taken[source] - target) <= longest[source] / 2 for source, target in targets.items())
+    assert taken == pytest.approx(targets, rel=0.02)
 
 
 def test_suffix_array_dedup(spark, sample_dir, docs):

@@ -27,6 +27,7 @@ TOLERANCE = 1e-5
 _NEGLIGIBLE_TOKENS = 0.1
 _FIGURE_BYTES = 64
 _TILT_OF_NOTHING = -1000.0
+_BEYOND_ALL_LOG_ODDS = 1000.0
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -78,7 +79,9 @@ def plan_mix(
 
     def columns(found: Column) -> dict[str, Column]:
         rate = _rate(found.tilt, max_copies)
-        rounds_up = F.when(_priority(draw, rate) <= found.cutoff, 1).otherwise(0)
+        priority = _priority(draw, rate, found.spare)
+        is_trimmed = F.struct("size", priority.alias("priority")) <= found.trimmed
+        rounds_up = F.when(is_trimmed, 0).when(priority <= found.cutoff, 1).otherwise(0)
         copies = (F.floor(rate) + rounds_up).cast("int")
         return {"source_size": found.source_size, "target": found.target, "rate": rate, "copies": copies}
 
@@ -186,20 +189,37 @@ def _uniform(hashed: Column) -> Column:
     return (F.shiftrightunsigned(hashed, 12) + 0.5) / 2.0**52
 
 
-def _priority(draw: Column, rate: Column) -> Column:
-    """Rosén's Pareto sampling key: taking the least keys rounds up with the chance of the rate's fraction."""
+def _priority(draw: Column, rate: Column, spare: Column) -> Column:
+    """Rosén's Pareto sampling key: taking the least keys rounds up with the chance of the rate's fraction.
+
+    A whole rate has none, and a document larger than all the ``spare`` tokens comes after those that are not.
+    """
     fraction = rate % 1
-    return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
+    log_odds = F.log(draw) - F.log(1 - draw) + F.log(1 - fraction) - F.log(fraction)
+    return log_odds + F.when(F.col("size") > spare, _BEYOND_ALL_LOG_ODDS).otherwise(0)
 
 
 def _with_cutoffs(units: DataFrame, tilts: DataFrame, max_copies: int, join: Join, work: Scratch) -> DataFrame:
-    """Add the greatest priority that is rounded up: the one that brings the source nearest to its target."""
-    undecided = join(units, tilts, ["source"]).select(
-        "source",
-        "spare",
-        F.expr("count * size AS tokens"),
-        _priority(F.col("draw"), _rate(F.col("tilt"), max_copies)).alias("priority"),
+    """Add which documents are rounded up: those of priority up to ``cutoff``, less those that are ``trimmed``.
+
+    Documents queue by priority until a source's spare tokens are used up. The last one may overshoot by much, so
+    the smallest documents give that excess back; ``trimmed`` is the size and priority of the last that does.
+    """
+    tokens, priority = F.col("tokens"), _priority(F.col("draw"), _rate(F.col("tilt"), max_copies), F.col("spare"))
+    undecided = (
+        join(units, tilts, ["source"])
+        .select("source", "spare", "size", F.expr("count * size AS tokens"), priority.alias("priority"))
+        .dropna(subset="priority")
+    )
+    queue = with_total_before(undecided, tokens, F.col("priority"), work, ["source"])
+    served = work.keep(queue.where("before < spare"))
+    cutoffs = served.groupBy("source").agg(F.expr("max(priority) AS cutoff"), F.expr("sum(tokens) - max(spare) excess"))
+    smallest_first = F.struct("size", "priority")
+    small = join(served.drop("before"), cutoffs, ["source"]).where("size / 2 <= excess")
+    trims = (
+        with_total_before(small, tokens, smallest_first, work, ["source"])
+        .where("before + tokens / 2 <= excess")
+        .groupBy("source")
+        .agg(F.max(smallest_first).alias("trimmed"))
     )
-    queue = with_total_before(undecided.dropna(subset="priority"), F.col("tokens"), F.col("priority"), work, ["source"])
-    cutoffs = queue.where("before + tokens / 2 <= spare").groupBy("source").agg(F.max("priority").alias("cutoff"))
-    return join(tilts, cutoffs, ["source"])
+    return join(join(tilts, cutoffs, ["source"]), trims, ["source"])
