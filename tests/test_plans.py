@@ -71,8 +71,12 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
         (indicators.risk_heatmap, 1),
         (quality.drop_duplicates, 1),
         (quality.clean_table, 1),
-        (indicators.correlation_extremes, 5),
     ],
 )
 def test_rows_are_shuffled_no_more_than_needed(plan_of, job, n_shuffles):
     assert len(re.findall(r"\(\d+\) Exchange", plan_of(job))) == n_shuffles
+
+
+def test_the_extreme_states_are_found_without_sorting_all(plan_of):
+    assert "rangepartitioning" in plan_of(indicators.staffing_readmission_corr)
+    assert "rangepartitioning" not in plan_of(indicators.correlation_extremes)
