@@ -84,11 +84,12 @@ def encodes_word_by_word(spec: dict) -> bool:
     pattern ends a match in both places, and none of the known normalizers looks across them.
     """
     normalizer, pre_tokenizer = spec["normalizer"] or {"normalizers": []}, spec["pre_tokenizer"] or {}
+    separators = set(string.whitespace + _CLOSING_MARKS)
     return (
         all(step in _WORD_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and pre_tokenizer.get("pretokenizers", [pre_tokenizer])[:1] == [_WORD_SPLIT]
         and not any(
-            token["single_word"] or set(token["content"]) & set(string.whitespace + _CLOSING_MARKS)
+            token["single_word"] or token["content"].isalpha() or set(token["content"]) & separators
             for token in spec["added_tokens"]
         )
     )
@@ -106,11 +107,21 @@ class TextEncoder:
     def of_library(cls, spec: dict, tokenizer: Tokenizer | None = None) -> TextEncoder:
         """An encoder whose ids all come from the ``tokenizers`` library."""
         tokenizer = tokenizer or library_tokenizer(spec)
+        model, letters = tokenizer.model, string.ascii_letters
 
-        def encode(texts: list[str]) -> Encoded:
-            return end_to_end(found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        def in_full(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
 
-        return cls(spec, encode)
+        def by_model(word: str) -> list[int]:
+            return [token.id for token in model.tokenize(word.lower())]
+
+        # Preparing a word costs more than merging it, and one of ASCII letters usually needs only lower case.
+        can_skip_preparation = encodes_word_by_word(spec) and by_model(letters) == in_full(letters)
+
+        def ids_of(text: str) -> list[int]:
+            return by_model(text) if can_skip_preparation and text.isascii() and text.isalpha() else in_full(text)
+
+        return cls(spec, lambda texts: end_to_end(map(ids_of, texts)))
 
     def __call__(self, texts: pa.Array) -> Encoded:
         if not self._is_word_by_word:
