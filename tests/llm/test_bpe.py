@@ -50,9 +50,9 @@ def test_a_full_word_cache_starts_afresh():
         asked.extend(words)
         return end_to_end([len(word)] for word in words)
 
-    encoder = TextEncoder(read_spec(), encode, cache_bytes=400)
+    encoder = TextEncoder(read_spec(), encode, cache_bytes=80)
     results = [encoder(pa.array([text]))[0].tolist() for text in ("a bb a", "bb ccc", "a")]
-    assert (results, asked) == ([[1, 2, 1], [2, 3], [1]], ["a", "bb", "ccc", "a"])
+    assert (results, sorted(asked)) == ([[1, 2, 1], [2, 3], [1]], ["a", "a", "bb", "ccc"])
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)

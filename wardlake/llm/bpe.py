@@ -69,32 +69,18 @@ def _shared_codec(docs: DataFrame, tokenizer_path: str | None):
     return per_worker(docs.sparkSession, spec, Codec)
 
 
+def _special_ids(spec: dict) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in spec["added_tokens"]}
+
+
 class Codec:
     """One worker's encoder and decoder for a tokenizer file."""
 
     def __init__(self, spec: dict):
-        model = spec["model"]
-        vocabulary, special = model["vocab"], {token["content"]: token["id"] for token in spec["added_tokens"]}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._merges = MergeTable(np.array(merges, np.int64))
-        self._encoder = TextEncoder(spec, self._encode_texts)
-
-        preparation = library_tokenizer(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
-        self._normalise = preparation.normalizer.normalize_str if preparation.normalizer else str
-        self._split = preparation.pre_tokenizer.pre_tokenize_str
-        longest_first = sorted(special, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        # A special token passes through the merges as a word of one letter that no byte has.
-        self._stand_ins = {token: chr(_FIRST_FREE_LETTER + n) for n, token in enumerate(special)}
-        letters = list(map(chr, range(_FIRST_FREE_LETTER)))
-        self._inner_ids, self._final_ids = (
-            np.array([*(vocabulary.get(letter + ending, -1) for letter in letters), *special.values()])
-            for ending in ("", model.get("end_of_word_suffix") or "")
-        )
-
+        self._encoder = TextEncoder(spec, _Merger(spec).encode)
         self._is_byte_level = spec["decoder"] is not None
-        spellings = {number: self._spelling(token) for token, number in (vocabulary | special).items()}
+        vocabulary = spec["model"]["vocab"] | _special_ids(spec)
+        spellings = {number: self._spelling(token) for token, number in vocabulary.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 2)), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -118,6 +104,30 @@ class Codec:
         is_in_bytes = self._is_byte_level and set(token) <= _BYTE_OF_LETTER.keys()
         return bytes(map(_BYTE_OF_LETTER.get, token)) if is_in_bytes else token.encode()
 
+
+class _Merger:
+    """Cuts texts into words, spells those as symbols, and merges the symbols of all distinct words together."""
+
+    def __init__(self, spec: dict):
+        model = spec["model"]
+        vocabulary, special = model["vocab"], _special_ids(spec)
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        self._merges = MergeTable(np.array(merges, np.int64))
+
+        preparation = library_tokenizer(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []})
+        self._normalise = preparation.normalizer.normalize_str if preparation.normalizer else str
+        self._split = preparation.pre_tokenizer.pre_tokenize_str
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # A special token passes through the merges as a word of one letter that no byte has.
+        self._stand_ins = {token: chr(_FIRST_FREE_LETTER + n) for n, token in enumerate(special)}
+        letters = list(map(chr, range(_FIRST_FREE_LETTER)))
+        self._inner_ids, self._final_ids = (
+            np.array([*(vocabulary.get(letter + ending, -1) for letter in letters), *special.values()])
+            for ending in ("", model.get("end_of_word_suffix") or "")
+        )
+
     def _words(self, text: str) -> list[str]:
         words = []
         for part in self._special.split(text):
@@ -127,7 +137,7 @@ class Codec:
                 words.extend(word for word, _ in self._split(self._normalise(part)))
         return words
 
-    def _encode_texts(self, texts: list[str]) -> Encoded:
+    def encode(self, texts: list[str]) -> Encoded:
         words = pa.array(list(map(self._words, texts)), pa.list_(pa.string()))
         numbered = words.flatten().dictionary_encode()
         distinct = numbered.dictionary.to_pylist()

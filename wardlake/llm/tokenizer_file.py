@@ -6,7 +6,8 @@ import itertools
 import json
 import os
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wardlake.llm import arrays
+from wardlake.llm.word_cache import WordCache
 
 Built = TypeVar("Built")
 # The ids of several texts end to end, and the n + 1 offsets of each text's ids.
@@ -23,8 +25,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 DEFAULT_FILE = "word_bpe_49k.json"
 ID_TYPE = "<u4"
-CACHE_BYTES = 160 << 20
-_BYTES_PER_CACHED_WORD = 140
+CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 8192
 
 # The text preparation of tokenizers that drop white space, as their files spell it.
@@ -99,9 +100,8 @@ class TextEncoder:
     """Encodes batches of texts by ``encode``; where the tokenizer allows, only words that it hasn't met lately."""
 
     def __init__(self, spec: dict, encode: Callable[[list[str]], Encoded], cache_bytes: int = CACHE_BYTES):
-        self._encode, self._is_word_by_word, self._cache_bytes = encode, encodes_word_by_word(spec), cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._encode, self._is_word_by_word = encode, encodes_word_by_word(spec)
+        self._cache = WordCache(partial(_encode_words, encode), cache_bytes)
 
     @classmethod
     def of_library(cls, spec: dict, tokenizer: Tokenizer | None = None) -> TextEncoder:
@@ -128,22 +128,13 @@ class TextEncoder:
             return self._encode(texts.to_pylist())
         words, word_offsets = arrays.split_words(texts, _marks_after_letters)
         numbered = words.dictionary_encode()
-        ids, offsets = arrays.flatten(self._ids_of(numbered.dictionary).take(numbered.indices), ID_TYPE)
+        ids, offsets = arrays.flatten(self._cache.values_of(numbered.dictionary).take(numbered.indices), ID_TYPE)
         return ids, offsets[word_offsets]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > self._cache_bytes:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(found, None))
-        for part in arrays.runs(np.arange(len(unknown)) // _WORDS_PER_CALL):
-            new = unknown[part]
-            ids, offsets = self._encode([word.decode() for word in words[new]])
-            found[new] = arrays.binaries(ids, offsets).to_numpy(zero_copy_only=False)
-            self._known.update(zip(words[new], found[new], strict=True))
-            self._known_bytes += sum(map(len, words[new])) + ids.nbytes + len(new) * _BYTES_PER_CACHED_WORD
-        return pa.array(found, pa.binary())
+
+def _encode_words(encode: Callable[[list[str]], Encoded], words: pa.Array) -> Iterator[pa.Array]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield arrays.binaries(*encode(words.slice(start, _WORDS_PER_CALL).view(pa.string()).to_pylist()))
 
 
 def _marks_after_letters(data: np.ndarray) -> np.ndarray:
