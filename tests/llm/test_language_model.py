@@ -19,7 +19,7 @@ def test_a_filter_never_undercounts_a_level_and_seldom_overcounts():
     keys, counts = chance.integers(0, 2**64, 40_000, np.uint64), chance.zipf(2, 40_000)
     counts[20_000:] = 0
     cells = filters.build(keys[:20_000], counts[:20_000])
-    found = filters.counts(keys, cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)))
+    found = filters.counts(cells, keys)
     middles = [count and (3 * 2 ** (count.bit_length() - 1) - 1) / 2 for count in counts.tolist()]
     assert (found >= middles).all() and (found > middles).mean() < 0.025
     assert cells.nbytes < 3 * 20_000

@@ -38,26 +38,25 @@ class FrequencyFilter:
             keys, counts = keys[reaches_next], counts[reaches_next]
         cells = np.zeros(max(1, math.ceil(sum(map(len, levels)) * self.bits_per_entry / 64)), np.uint64)
         for entries in levels:
-            np.bitwise_or.at(cells, *_cells_and_masks(entries, np.uint64(len(cells))))
+            np.bitwise_or.at(cells, *_cells_and_masks(entries, len(cells)))
         return cells
 
-    def counts(self, keys: np.ndarray, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The middle count of each key's level, or 0. Its filter is the ``sizes`` cells from ``starts`` on."""
-        counts, open_keys, sizes = np.zeros(len(keys)), np.arange(len(keys)), sizes.astype(np.uint64)
-        least = 1
-        while len(open_keys) and least < 2**63:
-            keys = keys + GOLDEN_RATIO
-            cell, mask = _cells_and_masks(keys, sizes)
-            present = np.flatnonzero(cells[starts + cell] & mask == mask)
-            keys, open_keys, starts, sizes = keys[present], open_keys[present], starts[present], sizes[present]
-            counts[open_keys] = (least + least * self.base - 1) / 2
-            least *= self.base
-        return counts
-
-
-def _cells_and_masks(entries: np.ndarray, n_cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def counts(self, cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The middle count of each key's highest level, or 0. The fewer keys are left, the more levels at a time."""
+        levels, open_keys, probed = np.zeros(len(keys)), np.arange(len(keys)), range(1, 2)
+        while len(open_keys) and self.base ** (probed.start - 1) < 2**63:
+            entries = keys[open_keys] + np.array(probed, np.uint64)[:, None] * GOLDEN_RATIO
+            cell, mask = _cells_and_masks(entries, len(cells))
+            present = np.logical_and.accumulate(cells[cell] & mask == mask)
+            levels[open_keys] += present.sum(axis=0)
+            open_keys, probed = open_keys[present[-1]], range(probed.stop, probed.stop + 3 * len(probed))
+        least = self.base ** (levels - 1)
+        return np.where(levels > 0, (least + least * self.base - 1) / 2, 0)
+
+
+def _cells_and_masks(entries: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     hashed = mix(entries)
     mask = np.zeros_like(hashed)
     for bit in range(_BITS_SET_PER_ENTRY):
         mask |= np.uint64(1) << (hashed >> 6 * bit & 63)
-    return ((hashed >> 32) * n_cells >> 32).view(np.int64), mask
+    return ((hashed >> 32) * np.uint64(n_cells) >> 32).view(np.int64), mask

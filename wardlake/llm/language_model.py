@@ -125,10 +125,16 @@ def score(
     scorer, text = model.scorer, text_of(text_column)
     if model.n_bytes > max_broadcast_bytes:
         return _score_by_mail(docs, model, identity(id_column, text_column), text)
-    tables = docs.sparkSession.sparkContext.broadcast(_lookup_tables(model.shards.toArrow()))
+    rows = model.shards.toLocalIterator()
+    shards = docs.sparkSession.sparkContext.broadcast({row.block: (row.words, row.counts, row.cells) for row in rows})
+
+    def counts_of(keys: np.ndarray) -> np.ndarray:
+        numbers, offsets = _by_shard(keys, scorer.n_shards)
+        parts = zip(map(shards.value.get, numbers.tolist()), np.split(keys, offsets[1:-1]), strict=True)
+        return np.concatenate([_counts(shard, own_keys, scorer.filters) for shard, own_keys in parts])
 
     def score_texts(texts: pa.Array) -> pa.Array:
-        return arrays.struct_of(**scorer.score(texts, partial(_counts, scorer=scorer, **tables.value)))
+        return arrays.struct_of(**scorer.score(texts, counts_of))
 
     return with_fields(docs, arrays.over_texts(score_texts, _SCORES, text))
 
@@ -199,37 +205,20 @@ def _build_shard(tallies: pa.Table, filters: FrequencyFilter) -> Columns:
     }
 
 
-def _lookup_tables(shards: pa.Table) -> dict[str, np.ndarray]:
-    """Some or all shards of a model as flat arrays, the arguments of ``_counts``."""
-    shards = shards.sort_by("block")
-    cells, cell_offsets = arrays.flatten(shards["cells"], "<u8")
-    return {
-        "shards": shards["block"].to_numpy(),
-        "words": arrays.flatten(shards["words"], "<u8")[0],
-        "word_counts": arrays.flatten(shards["counts"], "<i8")[0],
-        "cells": cells,
-        "cell_offsets": cell_offsets,
-    }
-
-
-def _counts(keys: np.ndarray, scorer: Scorer, shards, words, word_counts, cells, cell_offsets) -> np.ndarray:
-    """The count of each key: exact for words, by membership probes for n-grams, and 0 outside these shards."""
-    counts, is_word = np.zeros(len(keys)), keys & _END > 0
-    known, word = _find(words, keys, np.flatnonzero(is_word))
-    counts[known] = word_counts[word]
-    held, shard = _find(shards, _shard_of(keys, scorer.n_shards), np.flatnonzero(~is_word))
-    counts[held] = scorer.filters.counts(keys[held], cells, cell_offsets[shard], np.diff(cell_offsets)[shard])
+def _counts(shard: tuple[bytes, bytes, bytes] | None, keys: np.ndarray, filters: FrequencyFilter) -> np.ndarray:
+    """The counts in a shard's ``(words, counts, cells)``: exact for words, and by membership probes for n-grams."""
+    counts = np.zeros(len(keys))
+    if shard is None:
+        return counts
+    words, word_counts, cells = (np.frombuffer(part, "<u8") for part in shard)
+    is_word = keys & _END > 0
+    counts[~is_word] = filters.counts(cells, keys[~is_word])
+    if len(words):
+        places = np.searchsorted(words, keys[is_word], "right") - 1
+        counts[is_word] = np.where(words[places] == keys[is_word], word_counts[places], 0)
     return counts
 
 
-def _find(table: np.ndarray, values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the ``rows`` of ``values`` that a sorted table holds, and where it holds them."""
-    places = np.searchsorted(table, values[rows])
-    rows, places = rows[places < len(table)], places[places < len(table)]
-    is_found = table[places] == values[rows]
-    return rows[is_found], places[is_found]
-
-
 def _score_by_mail(docs: DataFrame, model: LanguageModel, key: dict[str, Column], text: Column) -> DataFrame:
     scorer = model.scorer
     texts = docs.select(*(value.alias(name) for name, value in key.items()), text.alias("text"))
@@ -251,22 +240,18 @@ def _score_by_mail(docs: DataFrame, model: LanguageModel, key: dict[str, Column]
     # Each shard's own row, which has no sender, streams past just before the questions for it.
     inboxes = model.shards.unionByName(questions, allowMissingColumns=True).repartition("block")
     answers = inboxes.sortWithinPartitions("block", "sender").mapInArrow(
-        partial(_answer, scorer=scorer), "block bigint, shard bigint, counts binary"
+        partial(_answer, filters=scorer.filters), "block bigint, shard bigint, counts binary"
     )
     scores = map_blocks_with_mail(blocks, answers, score_block, f"id bigint, tie bigint, {_SCORES}")
-    scores = Scratch(docs.sparkSession).keep(scores)
-    return look_up(docs, scores, key, lambda found: {name: found[name] for name in scores.columns if name not in key})
-
-
-def _answer(batches: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
-    shard, tables = None, {}
-    for batch in batches:
-        for run in arrays.runs(batch["block"].to_numpy()):
-            inbox = batch[run]
-            n_own_rows = inbox["sender"].null_count
-            if inbox["block"][0] != shard:
-                shard, tables = inbox["block"][0], _lookup_tables(pa.table(inbox[:n_own_rows]))
-            questions = inbox[n_own_rows:]
-            keys, offsets = arrays.flatten(questions["keys"], "<u8")
-            counts = arrays.binaries(_counts(keys, scorer, **tables), offsets)
-            yield pa.record_batch([questions["sender"], questions["block"], counts], ["block", "shard", "counts"])
+    return look_up(docs, Scratch(docs.sparkSession).keep(scores), key)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], filters: FrequencyFilter) -> Iterator[pa.RecordBatch]:
+    latest = {}
+    for inbox in (batch[run] for batch in batches for run in arrays.runs(batch["block"].to_numpy())):
+        (first,) = inbox[:1].to_pylist()
+        if first["sender"] is None:
+            latest, inbox = {first["block"]: (first["words"], first["counts"], first["cells"])}, inbox[1:]
+        keys, offsets = arrays.flatten(inbox["keys"], "<u8")
+        counts = arrays.binaries(_counts(latest.get(first["block"]), keys, filters), offsets)
+        yield pa.record_batch([inbox["sender"], inbox["block"], counts], ["block", "shard", "counts"])
