@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # A class loader per session would have every session compile the same generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One load generates more than the 100 classes that Spark keeps, so each further batch would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_JOBS = 8
