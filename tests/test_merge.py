@@ -1,13 +1,14 @@
 """Merging by whole-row identity and by key."""
 
 from itertools import permutations
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wardlake.operators.merge import latest_rows, merge_distinct, rows_not_in, screen, union_aligned, upsert_latest
-from wardlake.session import local_frame
+from wardlake.session import child_session, local_frame
 from wardlake.sources.scratch import Scratch
 from wardlake.sources.store import StoredTable
 
@@ -61,6 +62,28 @@ def test_a_batch_beyond_the_filter_lets_few_stored_rows_into_the_shuffle(spread_
     assert "BroadcastHashJoin" in plan and "Exchange" not in plan[: plan.index("BroadcastExchange")]
 
 
+def test_the_filter_broadcasts_few_bytes_per_batch_row_and_stays_sharp(spark):
+    planned_once = child_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    stored, batch = planned_once.range(1_000_000), planned_once.range(900_000, 1_100_000)
+    similar = screen(stored, 1_000_000, batch, Scratch(planned_once))
+    counts = similar.selectExpr("count_if(id >= 900000)", "count_if(id < 900000)")
+    [(n_shared, n_others)] = counts.collect()
+    assert n_shared == 100_000 and n_others < 0.025 * 900_000
+    node = counts._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "BroadcastExchange":
+        node = node.children().last()
+    n_bytes = 8 * node.output().size() * node.metrics().apply("numOutputRows").value()
+    assert 0 < n_bytes < 2 * 200_000
+
+
+def test_a_batch_beyond_the_filter_does_not_have_the_tables_hashes_broadcast(spark):
+    scratch = Mock(wraps=Scratch(spark))
+    screen(spark.range(5000), 5000, spark.range(4000, 6000), scratch, max_filter_cells=500)
+    [shared] = scratch.keep_counted.call_args.args
+    assert "Broadcast" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert shared.count() == 1000
+
+
 def test_a_column_that_changes_type_is_widened_without_losing_history(spark, table):
     batches = [([(1,), (2,)], "n int"), ([(2.0,), (2.5,)], "n double"), ([("<11",), ("2.5",)], "n string")]
     assert [merge_distinct(table, local_frame(spark, *batch)) for batch in batches] == [2, 1, 1]

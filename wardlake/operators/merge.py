@@ -29,7 +29,11 @@ from wardlake.sources.store import StoredTable
 MAX_FILTER_CELLS = 4_000_000
 # A table this much smaller than that is shuffled sooner than it is screened.
 _SMALL_TABLE_SHARE = 1 / 8
-_BITS_PER_HASH = 4
+# The filter has one row per block of cells, and a hash sets one bit in each cell of its block. Full blocks keep
+# the broadcast to about a byte per hash; a filter that is small anyway is left sparse, which makes it sharper.
+_CELLS_PER_BLOCK = 4
+_HASHES_PER_BLOCK = 28
+_MIN_BLOCKS = 4096
 
 _ROWS_AT_REWRITE = "upsert:rows_at_rewrite"
 _COPIES_PER_TASK = 100_000
@@ -94,19 +98,25 @@ def screen(
     row_hash = F.xxhash64(*map(quoted, batch.columns))
     hashes = batch.select(row_hash.alias("hash"))
     if n_hashes > max_filter_cells:
-        shared = hashes.distinct().join(stored.select(row_hash.alias("hash")).distinct(), "hash", "left_semi")
-        hashes, n_hashes = scratch.keep_counted(shared)
-
-    def cell(hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 6 * _BITS_PER_HASH) % max(1, min(n_hashes, max_filter_cells))
-
-    def bits(hashed: Column) -> Column:
-        places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_HASH))
-        ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-        return reduce(lambda some, more: some.bitwiseOR(more), ones)
-
-    bloom = hashes.groupBy(cell(F.col("hash")).alias("_cell")).agg(F.bit_or(bits(F.col("hash"))).alias("_bits"))
-    passes = (cell(row_hash) == F.col("_cell")) & (bits(row_hash).bitwiseAND(F.bitwise_not("_bits")) == 0)
+        # Spark goes by the size of the files, and would broadcast every hash of a table that compresses well.
+        stored_hashes = stored.select(row_hash.alias("hash")).distinct().hint("merge")
+        hashes, n_hashes = scratch.keep_counted(hashes.distinct().join(stored_hashes, "hash", "left_semi"))
+    n_blocks = max(n_hashes // _HASHES_PER_BLOCK, _MIN_BLOCKS)
+    n_blocks = max(1, min(n_blocks, max_filter_cells // _CELLS_PER_BLOCK))
+
+    def block(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 6 * _CELLS_PER_BLOCK) % n_blocks
+
+    def bit(hashed: Column, cell: int) -> Column:
+        place = F.shiftright(hashed, 6 * cell).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    cells = range(_CELLS_PER_BLOCK)
+    bloom = hashes.groupBy(block(F.col("hash")).alias("_block")).agg(
+        *(F.bit_or(bit(F.col("hash"), cell)).alias(f"_cell{cell}") for cell in cells)
+    )
+    are_set = (bit(row_hash, cell).bitwiseAND(F.col(f"_cell{cell}")) != 0 for cell in cells)
+    passes = reduce(lambda some, more: some & more, are_set, block(row_hash) == F.col("_block"))
     return stored.join(F.broadcast(bloom), passes, "left_semi")
 
 
