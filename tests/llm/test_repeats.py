@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpus import collected, documents, odd_rows, prose
+from wardlake.llm.blocks import map_blocks
 from wardlake.llm.previous_factors import longest_previous_factors
 from wardlake.llm.repeats import remove_repeats
 from wardlake.llm.rows import identity
@@ -46,6 +47,32 @@ def test_frequent_passages_and_periodic_texts_in_tiny_blocks_and_slices(spread_s
     assert_matches_brute_force(documents(spread_spark, rows), 100, block_bytes=700, slice_occurrences=6)
 
 
+def test_the_texts_around_a_common_line_do_not_cost_a_row_per_byte(spark, monkeypatch):
+    rows_by_pass = []
+
+    def counting(*arguments):
+        made = map_blocks(*arguments)
+        if "anchor" in made.columns:
+            rows_by_pass.append(made.count())
+        return made
+
+    monkeypatch.setattr("wardlake.llm.repeats.map_blocks", counting)
+    chance = random.Random(0)
+    line = chance.randbytes(38).hex()
+    rows = [(n, f"{chance.randbytes(60).hex()}{line}{chance.randbytes(60).hex()}") for n in range(200)]
+    assert_matches_brute_force(documents(spark, [*rows, (200, rows[0][1])]), 100, slice_occurrences=50)
+    first, *later = rows_by_pass
+    assert 0 < sum(later) < 3 * first
+
+
+def test_common_passages_of_nearly_a_window_are_matched_across_slices(spark):
+    chance = random.Random(1)
+    passages = [chance.randbytes(70).hex()[:length] for length in (70, 90, 98, 99, 130)]
+    flanks = ["".join(chance.choices("ab", k=20)) for _ in range(301)]
+    rows = [(n, f"{flanks[n]}{passages[n % 5]}{flanks[n + 1]}") for n in range(300)]
+    assert_matches_brute_force(documents(spark, rows), 100, block_bytes=4000, slice_occurrences=12)
+
+
 @pytest.mark.parametrize("length", [1, 9, 35])
 def test_other_lengths(spark, length):
     chance = random.Random(length)
