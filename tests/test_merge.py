@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.reads import ReadCounter
 from wardlake.operators.merge import latest_rows, merge_distinct, rows_not_in, screen, union_aligned, upsert_latest
 from wardlake.session import child_session, local_frame
 from wardlake.sources.scratch import Scratch
@@ -52,6 +53,22 @@ def test_a_batch_is_screened_against_a_large_table_exactly(spark, table, n_cells
     assert table.read().count() == table.read().distinct().count() == 202
 
 
+def test_a_batch_of_known_size_is_read_only_for_the_filter_and_the_merge(spark, table):
+    merge_distinct(table, spark.range(200))
+    reads = ReadCounter(spark)
+    assert merge_distinct(table, reads.watch(spark.range(190, 220)), max_filter_cells=100, n_batch=30) == 20
+    assert reads.n_rows == 2 * 30
+
+
+@pytest.mark.parametrize("n_batch", [0, len(NEW), 1000])
+def test_the_stated_size_of_a_batch_does_not_change_what_is_merged(spark, table, n_batch):
+    stored = [*OLD, *((None, str(number)) for number in range(20))]
+    merge_distinct(table, pairs(spark, stored))
+    added = [merge_distinct(table, pairs(spark, rows), max_filter_cells=100, n_batch=n_batch) for rows in ([], NEW)]
+    assert added == [0, 2]
+    assert_same_rows(table.read(), {*stored, *NEW})
+
+
 def test_a_batch_beyond_the_filter_lets_few_stored_rows_into_the_shuffle(spread_spark):
     def rows(first, stop):
         return spread_spark.range(first, stop).selectExpr("id", "repeat(string(id), 20) AS wide")

@@ -85,15 +85,24 @@ def rows_not_in(batch: DataFrame, history: DataFrame, copies_per_task: int = _CO
 
 
 def screen(
-    stored: DataFrame, n_stored: int, batch: DataFrame, scratch: Scratch, max_filter_cells: int = MAX_FILTER_CELLS
+    stored: DataFrame,
+    n_stored: int,
+    batch: DataFrame,
+    scratch: Scratch,
+    max_filter_cells: int = MAX_FILTER_CELLS,
+    n_batch: int | None = None,
 ) -> DataFrame:
     """The rows of ``stored`` that may agree with a row of ``batch`` in its columns, whose types must be the same.
 
     Only those need be shuffled to meet the batch. They are picked where they are read, by a Bloom filter of the
     batch's row hashes. A batch too large for the filter is first cut down to the hashes that the table has too,
     which shuffles 8 bytes of each row. A table that is small, or no larger than the batch, is returned whole.
+    A caller that knows the batch's number of rows, ``n_batch``, saves the scan that counts them.
     """
-    if n_stored < max_filter_cells * _SMALL_TABLE_SHARE or (n_hashes := batch.count()) >= n_stored:
+    if n_stored < max_filter_cells * _SMALL_TABLE_SHARE:
+        return stored
+    n_hashes = batch.count() if n_batch is None else n_batch
+    if n_hashes >= n_stored:
         return stored
     row_hash = F.xxhash64(*map(quoted, batch.columns))
     hashes = batch.select(row_hash.alias("hash"))
@@ -137,13 +146,15 @@ def merge_distinct(
     stamp: Mapping[str, Column] | None = None,
     is_distinct: bool = False,
     max_filter_cells: int = MAX_FILTER_CELLS,
+    n_batch: int | None = None,
 ) -> int:
     """Add the distinct rows of ``batch`` that ``table`` lacks, and return how many.
 
     No stored row is updated or removed, so merging a batch again changes nothing. Only the new rows
     are written, unless a column changes its type; then the table is rewritten. The ``stamp``
     columns are added to new rows and are no part of a row's identity. A first batch that
-    ``is_distinct`` already is stored without a shuffle.
+    ``is_distinct`` already is stored without a shuffle. A caller that knows the batch's number of
+    rows, ``n_batch``, saves a scan; the number only steers the plan, never the result.
     """
     stamp = dict(stamp or {})
     version = table.recover()
@@ -155,7 +166,7 @@ def merge_distinct(
     identity = StructType([field for field in schema if field.name not in stamp])
     stored, offered = conform(table.read_version(version), schema), conform(batch, identity)
     with Scratch(table.spark) as scratch:
-        known = screen(stored.drop(*stamp), version.n_rows, offered, scratch, max_filter_cells)
+        known = screen(stored.drop(*stamp), version.n_rows, offered, scratch, max_filter_cells, n_batch)
         added = conform(_count_unknown_rows(offered, known).withColumns(stamp), schema)
         if _keeps_types(version.schema, schema):
             return table.append(added, marks)
