@@ -8,11 +8,15 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.reads import ReadCounter
+from wardlake.ingest.parsed import clean_and_store
 from wardlake.operators.cleaning import Rules, cap_at_fences, clean, clean_and_audit, clean_to_fixed_point, fill_gaps
 from wardlake.operators.frequencies import commonest_values, distinct_estimates
 from wardlake.operators.profiling import narrow_integers
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.session import local_frame
+from wardlake.sources.scratch import Scratch
+from wardlake.sources.store import Store
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -118,6 +122,24 @@ def test_rows_that_capping_made_equal_are_told_apart_from_the_rest(spark, rules)
     assert_same_rows(cleaning.distinct_rows, rows[:11])
 
 
+def test_stored_deliveries_are_counted_with_null_keys_repeats_or_no_rows(spark, tmp_path):
+    schema = "ccn string, note string, x double"
+    odd = [(None, None, 1.0), (None, "a", NAN), (None, "a", 1.0), ("1", "a", 1.0), ("1", "a", 90.0)]
+    odd += [("1", "", 1.0), ("2", None, 1.0)]
+    deliveries = {"odd": odd, "blank": [(None, None, None)] * 2, "empty": []}
+    frames = {name: local_frame(spark, rows, schema) for name, rows in deliveries.items()}
+    report = clean_and_store(frames, Store(spark, str(tmp_path)))
+    assert_same_rows(report, [("odd", 7, 3, 5, 4), ("blank", 2, 2, 1, 1), ("empty", 0, 0, 0, 0)])
+
+
+def test_deduplicated_rows_are_not_read_again_to_count_them(spark, tmp_path, monkeypatch):
+    reads, keep = ReadCounter(spark), Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *arguments: reads.watch(keep(*arguments)))
+    report = clean_and_store({"keys": spark.range(30).selectExpr("id % 20 AS owner_id")}, Store(spark, str(tmp_path)))
+    assert_same_rows(report, [("keys", 30, 0, 20, 20)])
+    assert reads.n_rows == 20
+
+
 def test_the_audit_covers_complete_and_empty_columns_too(spark, rules):
     rows = [(-90, 1.0, None), (2, None, None), (3, 3.0, None), (4, 5.0, None), (101, NAN, None), (101, None, None)]
     _, audit = clean_and_audit(local_frame(spark, rows, "complete int, gappy double, empty double"), rules)

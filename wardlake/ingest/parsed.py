@@ -30,8 +30,8 @@ def clean_and_store(deliveries: Mapping[str, DataFrame], store: Store) -> DataFr
         with Scratch(store.spark) as scratch:
             cleaning = clean(frame, Rules(protect=identifier_columns(frame)), scratch=scratch)
             merge_distinct(table, cleaning.distinct_rows, is_distinct=True)
-            n_filled, n_deduplicated = _count_filled(frame, cleaning.shape), cleaning.deduplicated.count()
-        return name, cleaning.shape.n_rows, n_filled, n_deduplicated, table.version().n_rows
+        n_filled = _count_filled(frame, cleaning.shape)
+        return name, cleaning.shape.n_rows, n_filled, cleaning.n_deduplicated, table.version().n_rows
 
     return local_frame(store.spark, run_concurrently(store.spark, load, deliveries), _REPORT_SCHEMA)
 

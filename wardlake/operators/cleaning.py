@@ -68,12 +68,16 @@ class Rules:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """One cleaning: the ``shape`` of its input, the ``fills`` and ``fences`` it found, and the rows between."""
+    """One cleaning: the ``shape`` of its input, the ``fills`` and ``fences`` it found, and the rows between.
+
+    If those rows were written out, ``n_deduplicated`` is their number, counted on the way.
+    """
 
     shape: Shape
     fills: Figures
     deduplicated: DataFrame
     fences: Figures
+    n_deduplicated: int | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -107,13 +111,13 @@ def clean(
     keep = scratch is not None or shape.n_rows * len(raw.columns) > rules.max_values_in_task
     scratch = scratch or Scratch(frame.sparkSession)
     fills = _find_fills(raw, rules, shape, scratch)
-    deduplicated = _fill(raw, fills).distinct()
+    deduplicated, n_deduplicated = _fill(raw, fills).distinct(), None
     if keep:
         # Sorted groups let a reader of one group skip the pages of the others.
-        deduplicated = scratch.keep(
+        deduplicated, n_deduplicated = scratch.keep_counted(
             deduplicated.sortWithinPartitions(*map(quoted, rules.by)) if rules.by else deduplicated
         )
-    return Cleaning(shape, fills, deduplicated, _find_fences(deduplicated, rules, shape, scratch))
+    return Cleaning(shape, fills, deduplicated, _find_fences(deduplicated, rules, shape, scratch), n_deduplicated)
 
 
 def fill_gaps(frame: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -138,16 +142,15 @@ def clean_to_fixed_point(frame: DataFrame, rules: Rules = Rules()) -> tuple[Data
     Every pass but the last removes rows, so the loop ends. Each pass starts from a written table.
     """
     scratch = Scratch(frame.sparkSession)
-    cleaning = clean(frame, rules, scratch=scratch)
-    n_before, n_passes = cleaning.deduplicated.count(), 1
+    cleaning, n_passes = clean(frame, rules, scratch=scratch), 1
     while True:
         earlier, scratch = scratch, Scratch(frame.sparkSession)
         rows, n_rows = scratch.keep_counted(cleaning.distinct_rows)
         earlier.close()
-        if n_rows == n_before:
+        if n_rows == cleaning.n_deduplicated:
             return rows, n_passes
-        cleaning = replace(cleaning, deduplicated=rows, fences=_find_fences(rows, rules, cleaning.shape, scratch))
-        n_before, n_passes = n_rows, n_passes + 1
+        fences = _find_fences(rows, rules, cleaning.shape, scratch)
+        cleaning, n_passes = replace(cleaning, deduplicated=rows, fences=fences, n_deduplicated=n_rows), n_passes + 1
 
 
 def clean_and_audit(frame: DataFrame, rules: Rules = Rules(), tolerance: float = 0.0) -> tuple[DataFrame, DataFrame]:
