@@ -122,6 +122,15 @@ def test_rows_that_capping_made_equal_are_told_apart_from_the_rest(spark, rules)
     assert_same_rows(cleaning.distinct_rows, rows[:11])
 
 
+def test_rows_are_scanned_once_if_capping_makes_a_column_constant(spark, rules):
+    rows = [(key, 0.0, None) for key in (None, *"abcdefgh")]
+    outliers = [(None, 500.0, None), (None, 500.0, None), ("a", -3.0, None), ("b", None, None)]
+    frame = local_frame(spark, rows + outliers, "id string, fines double, empty double")
+    distinct = clean(frame, replace(rules, protect=["id"]), scratch=Scratch(spark)).distinct_rows
+    assert distinct._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert_same_rows(distinct, rows)
+
+
 def test_stored_deliveries_are_counted_with_null_keys_repeats_or_no_rows(spark, tmp_path):
     schema = "ccn string, note string, x double"
     odd = [(None, None, 1.0), (None, "a", NAN), (None, "a", 1.0), ("1", "a", 1.0), ("1", "a", 90.0)]

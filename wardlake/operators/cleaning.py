@@ -87,11 +87,11 @@ class Cleaning:
     @property
     def distinct_rows(self) -> DataFrame:
         """``rows`` without the repeats that capping made. Those have a value on a fence; no other row is shuffled."""
-        fence = self.fences.of
-        touches = [
-            (column(name) <= fence(name, "lower_fence")) | (column(name) >= fence(name, "upper_fence"))
-            for name in self.fences.columns
-        ]
+        touches = []
+        for name in self.fences.columns:
+            lower, upper = self.fences.of(name, "lower_fence"), self.fences.of(name, "upper_fence")
+            # No value lies between fences that meet. Saying so spares the scan for rows that touch none.
+            touches.append((lower == upper) | (column(name) <= lower) | (column(name) >= upper))
         on_fence = reduce(lambda either, other: either | other, touches, F.lit(False))
         rows = self.fences.with_columns(self.deduplicated, {**_capped(self.fences), "_on_fence": on_fence})
         return rows.where("_on_fence IS NOT TRUE").union(rows.where("_on_fence").distinct()).drop("_on_fence")
