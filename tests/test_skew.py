@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from wardlake.operators.components import connected_components
-from wardlake.operators.joins import null_safe_join, salted_join
+from wardlake.operators.joins import null_safe_join, salted_join, split_off_hot_keys
 from wardlake.operators.moments import correlation, pair_moments
 from wardlake.operators.ranking import with_ranks
 from wardlake.session import child_session, local_frame
@@ -32,6 +32,15 @@ def test_a_salted_join_equals_a_plain_one(spread_spark, how, null_safe):
     assert_same_rows(salted_join(left, right, ["k"], how, null_safe, rows_per_slice=10), plain.collect())
 
 
+@pytest.mark.parametrize("n_rows", [2000, 20_000])
+def test_hot_keys_are_split_off_and_the_partitions_of_the_rest_do_not_grow(spark, n_rows):
+    frame = spark.range(n_rows).selectExpr("if(id % 5 = 0, NULL, id) AS k")
+    ordinary, hot = split_off_hot_keys(frame, ["k"], rows_per_slice=100, rows_per_task=500)
+    assert_same_rows(ordinary.union(hot), frame.collect())
+    assert hot.where("k IS NULL").count() == n_rows / 5
+    assert largest_share(ordinary) * ordinary.count() < 600
+
+
 def test_a_salted_join_spreads_even_identical_rows(spread_spark):
     left = spread_spark.range(6400, numPartitions=32).selectExpr("if(id % 10 > 0, 0, id) AS k")
     right = spread_spark.range(6400).groupBy(F.col("id").alias("k")).agg(F.count("*").alias("n"))

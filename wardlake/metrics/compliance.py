Shuffle a facility's citations once in inspection_history

Symptom: inspection_history shuffled 254 MB for 0.04 GB of citations.
Evidence: The tool's event log has six exchanges: 119 MB to drop copies, 52 MB to gather the inspections that this had scattered, and 83 MB in four more to find each one's forerunner.
Fix: Citations are partitioned once by facility, in as many partitions as their count needs, and windows do the rest. Crowded facilities, found by counting a fixed number of hash buckets, keep the plan that shares them among tasks. Nothing is broadcast.
Effect: at 1 GB of input CPU 373 -> 334 s, shuffle 2.66 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.71 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 1476 -> 1090 s, shuffle 15.82 -> 5.61 GB, spill 0.34 -> 0.00 GB, read 2.72 -> 4.25 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 420 -> 348 s, shuffle 2.66 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.77 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlake.functions.columns import quoted
 from wardlake.functions.facility import ADEQUATE_HOURS, is_harm, keyed, padded_ccn
 from wardlake.metrics.facilities import distinct_facts
 from wardlake.metrics.history import final_rows
-from wardlake.operators.joins import salted_join
+from wardlake.operators.joins import salted_join, split_off_hot_keys
 from wardlake.operators.quantiles import exact_quantiles
 from wardlake.sources.datasets import without_arrival
 from wardlake.sources.scratch import Scratch
 
 _HALF_A_CENT = 0.005
 
+_INSPECTION = ("ccn", "survey_id")
+# A facility with no more citations than this is not worth sharing among tasks.
+_FEW_CITATIONS = 5_000
+
 
 def with_category(citations: DataFrame, tags: DataFrame) -> DataFrame:
     """Add the ``category`` of each citation's rule, null for an unknown one. Works on a stream too."""
@@ -74,39 +79,22 @@ def with_published_staffing(citations: DataFrame, releases: DataFrame) -> DataFr
     )
 
 
-def inspections_in_sequence(citations: DataFrame) -> DataFrame:
+def inspections_in_sequence(citations: DataFrame, few_citations: int = _FEW_CITATIONS) -> DataFrame:
     """One row per inspection of a facility, set against the dated one before it: by date, then by ``survey_id``.
 
-    An inspection finds its forerunner among those of its own day, or else takes the last one of an earlier day.
-    So no window holds more of a facility than one day's inspections, or one inspection per day.
+    A facility's citations are shuffled once, to the task that makes its whole history. Those of a crowded
+    facility are shared among tasks instead, which takes a shuffle for each step.
     """
-    severity = F.when(F.col("severity").rlike(r"\A[B-Lb-l]\z"), F.upper("severity"))
-    inspections = Scratch(citations.sparkSession).keep(
-        without_arrival(citations)
-        .dropna(subset=["ccn", "survey_id"])
-        .distinct()
-        .groupBy("ccn", "survey_id")
-        .agg(
-            F.min("survey_date").alias("survey_date"),
-            F.count("*").alias("n_citations"),
-            F.max(severity).alias("worst_severity"),
-            # The list of rules bounds the set, however many citations an inspection has.
-            F.collect_set("tag_code").alias("tags"),
-        )
-    )
-    day, summary = ["ccn", "survey_date"], F.struct("survey_id", "survey_date", "tags")
-    days = (
-        inspections.dropna(subset="survey_date")
-        .groupBy(*day)
-        .agg(F.max_by(summary, "survey_id").alias("last"))
-        .select(*day, F.lag("last").over(Window.partitionBy("ccn").orderBy("survey_date")).alias("day_before"))
-    )
-    same_day = F.lag(F.when(F.isnotnull("survey_date"), summary)).over(Window.partitionBy(*day).orderBy("survey_id"))
+    cited = without_arrival(citations).dropna(subset=_INSPECTION)
+    ordinary, crowded = split_off_hot_keys(cited, ["ccn"], few_citations)
     return (
-        inspections.join(days, day, "left")
-        .withColumn("previous", F.coalesce(same_day, "day_before"))
+        _history_in_one_task(ordinary)
+        .unionByName(_history_across_tasks(crowded))
         .selectExpr(
-            *inspections.drop("tags").columns,
+            *_INSPECTION,
+            "survey_date",
+            "n_citations",
+            "worst_severity",
             "previous.survey_id AS prev_survey_id",
             "datediff(survey_date, previous.survey_date) AS days_since_prev",
             "bigint(array_size(array_intersect(tags, previous.tags))) AS n_repeat_tags",
@@ -129,3 +117,56 @@ def reconcile_fines(providers: DataFrame, penalties: DataFrame) -> DataFrame:
         .fillna(0.0, "itemized_usd")
         .select("ccn", "reported_usd", "itemized_usd", status.alias("status"))
     )
+
+
+def _history_in_one_task(cited: DataFrame) -> DataFrame:
+    """Each inspection with the ``previous`` one. Citations that are partitioned by ``ccn`` are not shuffled again."""
+    by_content = Window.partitionBy(*_INSPECTION).orderBy(*map(quoted, cited.drop(*_INSPECTION).columns))
+    whole = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_date = Window.partitionBy("ccn").orderBy("survey_date", "survey_id")
+    return (
+        cited.select(
+            *_INSPECTION,
+            *(figure.over(whole).alias(name) for name, figure in _inspection_figures().items()),
+            # Copies share a rank, so that of an inspection's last row is the number of its distinct rows.
+            F.dense_rank().over(by_content).cast("bigint").alias("n_citations"),
+            F.lead("survey_id").over(by_content).isNull().alias("is_last"),
+        )
+        .where("is_last")
+        .drop("is_last")
+        .withColumn("previous", F.lag(_summary_if_dated()).over(by_date))
+    )
+
+
+def _history_across_tasks(cited: DataFrame) -> DataFrame:
+    """Each inspection with the ``previous`` one, however many rows a facility or an inspection has.
+
+    An inspection finds its forerunner among those of its own day, or else takes the last one of an earlier day.
+    So no window holds more of a facility than one day's inspections, or one inspection per day.
+    """
+    figures = [figure.alias(name) for name, figure in _inspection_figures().items()]
+    inspections = Scratch(cited.sparkSession).keep(
+        cited.distinct().groupBy(*_INSPECTION).agg(*figures, F.count("*").alias("n_citations"))
+    )
+    day, summary = ["ccn", "survey_date"], _summary_if_dated()
+    days = (
+        inspections.dropna(subset="survey_date")
+        .groupBy(*day)
+        .agg(F.max_by(summary, "survey_id").alias("last"))
+        .select(*day, F.lag("last").over(Window.partitionBy("ccn").orderBy("survey_date")).alias("day_before"))
+    )
+    same_day = F.lag(summary).over(Window.partitionBy(*day).orderBy("survey_id"))
+    previous = F.coalesce(same_day, "day_before").alias("previous")
+    # The days grow with the table, and a broadcast would save little: the window shuffles the rows by day anyway.
+    return inspections.join(days.hint("merge"), day, "left").select(*inspections.columns, previous)
+
+
+def _inspection_figures() -> dict[str, Column]:
+    """The aggregates of an inspection's citations that copies don't change."""
+    severity = F.when(F.col("severity").rlike(r"\A[B-Lb-l]\z"), F.upper("severity"))
+    # The list of rules bounds the set of tags, however many citations an inspection has.
+    return {"survey_date": F.min("survey_date"), "worst_severity": F.max(severity), "tags": F.collect_set("tag_code")}
+
+
+def _summary_if_dated() -> Column:
+    return F.when(F.isnotnull("survey_date"), F.struct("survey_id", "survey_date", "tags"))

@@ -73,6 +73,22 @@ def salted_join(
     return (null_safe_join(left, right, on, how) if null_safe else left.join(right, on, how)).drop(*salts)
 
 
+def split_off_hot_keys(
+    frame: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE, rows_per_task: int = ROWS_PER_SLICE
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and those whose key lies in an overfull hash bucket.
+
+    One scan of ``keys`` counts the buckets, whose number is fixed. It also tells how many partitions are
+    needed for each to get about ``rows_per_task`` rows.
+    """
+    bucket = F.pmod(F.xxhash64(*map(column, keys)), F.lit(KEY_BUCKETS))
+    counts = dict(frame.groupBy(bucket).count().collect())
+    overfull = _slices_by_rows(counts, rows_per_slice)
+    n_partitions = sum(n_rows for number, n_rows in counts.items() if number not in overfull) // rows_per_task + 1
+    is_hot = bucket.isin(list(overfull))
+    return frame.where(~is_hot).repartition(n_partitions, *map(quoted, keys)), frame.where(is_hot)
+
+
 def _slices_by_rows(counts: Mapping[int, int], rows_per_slice: int) -> dict[int, int]:
     """A slice holds at least twice the mean bucket, so an even other side grows by half at most."""
     limit = max(rows_per_slice, 2 * sum(counts.values()) / KEY_BUCKETS)
